@@ -1,0 +1,86 @@
+"""Upkeep of Bronze sales that the insert-only load does not do: removing repeats and applying corrections."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stratamart.frames import named
+from stratamart.functions.dates import time_literal
+from stratamart.functions.text import joined_labels
+from stratamart.operators.latest import latest_per_id
+from stratamart.operators.lookup import lookup
+from stratamart.plans.bronze import NEWEST, line_quarantine
+from stratamart.session import in_parallel
+from stratamart.sources.feeds import SALES
+from stratamart.sources.landing import read_deliveries, waiting_deliveries
+from stratamart.sources.lines import rejected, requiring_id, well_formed
+from stratamart.storage.scratch import materialize, scratch_scope
+from stratamart.storage.warehouse import Warehouse
+
+REMOVED_TABLE = "quarantine/raw_sales_removed"
+CHANGE_LOG_TABLE = "bronze/raw_sales_changes"
+
+
+def deduplicate_sales(warehouse: Warehouse) -> DataFrame:
+    """Keep only each transaction's latest row, and return the rows removed, which go to a side table.
+
+    Rows without an id are removed too. Rows are told apart by where they are stored, so that exactly one of
+    several identical copies survives without the copies ever being brought together.
+    """
+    table = warehouse.bronze(SALES.table)
+    stored = table.read()
+    if not table.head.parts:
+        return stored
+    place = ["_file", "_row"]
+    placed = stored.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row")
+    repeated = stored.groupBy(SALES.key).count().where("count > 1").select(SALES.key)
+    with scratch_scope(warehouse.spark):
+        contenders = materialize(lookup(placed, repeated, SALES.key, "left_semi"))
+        losers = contenders.join(latest_per_id(contenders, SALES.key), place, "left_anti")
+        removed = materialize(losers.unionByName(placed.where(F.isnull(SALES.key))))
+        logged = warehouse.table(REMOVED_TABLE, table.schema).log(removed, table)
+        if not removed.isEmpty():
+            table.replace(placed.join(removed, place, "left_anti"))
+    return logged
+
+
+def apply_corrections(warehouse: Warehouse, load_time: datetime) -> DataFrame:
+    """Upsert the newest sales delivery, and return the changes, which also go to a change log.
+
+    A changed transaction replaces all stored rows of its id. Malformed lines and null ids are quarantined.
+    """
+    table, quarantine = warehouse.bronze(SALES.table), line_quarantine(warehouse, "sales_corrections")
+    deliveries = waiting_deliveries(warehouse.landing, SALES)[NEWEST]
+    with scratch_scope(warehouse.spark):
+        parsed = requiring_id(read_deliveries(warehouse.landing, SALES, deliveries), SALES)
+        jobs = [
+            lambda: warehouse.table(CHANGE_LOG_TABLE).log(sales_changes(parsed, table.read()), table),
+            lambda: quarantine.replace_partitions(rejected(parsed), [file.file_name for file in deliveries]),
+        ]
+        changes, _ = in_parallel(warehouse.spark, jobs)
+    if not changes.isEmpty():
+        unchanged = lookup(table.read(), changes.select(SALES.key), SALES.key, "left_anti")
+        corrected = changes.select(*SALES.columns, time_literal(load_time).alias("ingested_at"))
+        table.replace(unchanged.unionByName(corrected))
+    return changes
+
+
+def sales_changes(parsed: DataFrame, raw_sales: DataFrame) -> DataFrame:
+    """The delivered transactions that Bronze lacks or holds with other values. An id's last line counts."""
+    key, compared = SALES.key, SALES.columns[1:]
+    lines = well_formed(parsed).select("line_no", *SALES.columns)
+    stored = latest_per_id(lookup(raw_sales, lines.select(key).distinct(), key, "left_semi"), key)
+    is_new = F.isnull("old")
+    differing = joined_labels({name: F.expr(f"{name} IS DISTINCT FROM old.{name}") for name in compared})
+    return (
+        latest_per_id(lines, key, "line_no")
+        .join(stored.select(key, F.struct(compared).alias("old")), key, "left")
+        .select(
+            key,
+            F.when(is_new, "INSERT").otherwise("UPDATE").alias("change_type"),
+            *compared,
+            *named(changed_columns=F.when(~is_new, differing), old_quantity=F.col("old.quantity")),
+        )
+        .where("change_type = 'INSERT' OR changed_columns IS NOT NULL")
+    )
