@@ -10,8 +10,8 @@ from stratamart.functions.dates import month_of
 from stratamart.functions.numbers import money_total
 from stratamart.operators.lookup import lookup
 from stratamart.operators.ordering import with_running_total
-from stratamart.operators.spans import as_of_join, in_force_on
-from stratamart.schemas import FIRST_TRADING_DAY, MONEY_TOTAL
+from stratamart.operators.spans import as_of_join, in_force_on, turning_points
+from stratamart.schemas import FIRST_TRADING_DAY, MONEY_TOTAL, OPEN_END
 from stratamart.storage.scratch import materialize
 
 # The name of the account that the tills share for anonymous shoppers.
@@ -86,9 +86,10 @@ def facts_as_of(facts: DataFrame, customers: DataFrame) -> DataFrame:
     Where versions overlap, the one that started last counts, then the greatest key.
     """
     owned = lookup(facts, customers.select("customer_sk", "customer_id"), "customer_sk")
-    owned = materialize(owned.select("sales_sk", "txn_date", "customer_sk", "customer_id"))
     version = F.struct("start_date", "customer_sk", "city")
-    return as_of_join(owned, customers, "customer_id", "txn_date", version).selectExpr(
+    days = turning_points(customers, "customer_id").where(F.col("start_date") <= OPEN_END)
+    changes = in_force_on(days, customers, "customer_id", "start_date", version)
+    return as_of_join(owned, changes, "customer_id", "txn_date").selectExpr(
         "sales_sk",
         "txn_date",
         "customer_id",
@@ -107,15 +108,15 @@ def city_balance(customers: DataFrame, first_month: date, last_month: date) -> D
     # Everything up to the end of the month before the first makes up the opening balance.
     opening = F.lit(first_month.replace(day=1) - timedelta(days=1))
     closing = F.last_day(F.lit(last_month))
-    turning_points = (
-        customers.selectExpr("customer_id", "explode(array(start_date, date_add(end_date, 1))) AS day")
-        .select("customer_id", F.greatest(F.last_day("day"), opening).alias("month_end"))
+    month_ends = (
+        turning_points(customers, "customer_id")
+        .select("customer_id", F.greatest(F.last_day("start_date"), opening).alias("month_end"))
         .where(F.col("month_end") <= closing)
     )
     # The city is wrapped in a struct to tell living in an unknown city from living nowhere.
     version = F.struct("start_date", "customer_sk", F.struct("city").alias("home"))
     moves = (
-        in_force_on(turning_points, customers, "customer_id", "month_end", version)
+        in_force_on(month_ends, customers, "customer_id", "month_end", version)
         .withColumn("home", F.col("in_force.home"))
         .withColumn("former", F.lag("home").over(Window.partitionBy("customer_id").orderBy("month_end")))
         .where("home IS DISTINCT FROM former")

@@ -29,8 +29,9 @@ def price_periods(raw_products: DataFrame) -> DataFrame:
 def sales_priced_as_of(raw_sales: DataFrame, raw_products: DataFrame) -> DataFrame:
     """Each sale with the price known on its date, today's price, and how much the latter restates it."""
     sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"))
-    periods, current = price_periods(raw_products), latest_per_id(_quotes(raw_products), "product_id")
-    priced = as_of_join(sales, periods, "product_id", "txn_date", F.col("unit_price"), with_sale_dates(raw_sales))
+    changes = price_periods(raw_products).withColumnRenamed("unit_price", "in_force")
+    priced = as_of_join(sales, changes, "product_id", "txn_date", keys_like=raw_sales)
+    current = latest_per_id(_quotes(raw_products), "product_id")
     return (
         lookup(priced, current.select("product_id", "unit_price"), "product_id", keys_like=raw_sales)
         .withColumnsRenamed({"in_force": "as_of_price", "unit_price": "current_price"})

@@ -8,7 +8,7 @@ from stratamart.frames import named
 from stratamart.functions.dates import month_of
 from stratamart.functions.numbers import money_total, total
 from stratamart.operators.lookup import lookup
-from stratamart.operators.pairs import repeated_pairs
+from stratamart.operators.pairs import repeated_pairs, with_item_values
 from stratamart.operators.star import active_customers, join_dimensions
 from stratamart.schemas import MONEY_TOTAL, Tables
 from stratamart.storage.scratch import materialize
@@ -105,14 +105,13 @@ def product_pairs(star: Tables) -> DataFrame:
         star["dim_product"].select("product_sk", "product_id"),
         how="inner",
     )
-    visit = F.struct("customer_id", "store_sk", "txn_date")
-    baskets = materialize(bought.select(*named(group=visit, item=F.col("product_id"))).distinct())
-    visits = baskets.groupBy("item").count()
-    pairs = repeated_pairs(baskets).toDF("product_a", "product_b", "pair_visits")
-    for side in ("a", "b"):
-        product = f"product_{side}"
-        frequencies = baskets.select(F.col("item").alias(product))
-        pairs = lookup(pairs, visits.toDF(product, f"visits_{side}"), product, keys_like=frequencies)
-    all_visits = baskets.agg(F.count_distinct("group")).scalar()
-    lift = F.expr("double(pair_visits)") * all_visits / F.expr("double(visits_a) * visits_b")
-    return pairs.select("product_a", "product_b", "pair_visits", "visits_a", "visits_b", lift.alias("lift"))
+    visit = ["customer_id", "store_sk", "txn_date"]
+    baskets = materialize(bought.selectExpr(*visit, "product_id AS item").distinct())
+    visits = measured(baskets.groupBy("item").agg(F.count("*").alias("visits")))
+    all_visits = baskets.agg(F.count_distinct(*visit)).scalar()
+    return with_item_values(repeated_pairs(baskets), visits, baskets).select(
+        *named(product_a=F.col("item_a"), product_b=F.col("item_b"), pair_visits=F.col("shared")),
+        "visits_a",
+        "visits_b",
+        (F.expr("double(shared)") * all_visits / F.expr("double(visits_a) * visits_b")).alias("lift"),
+    )

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.functions.text import folded
-from stratamart.operators.lookup import lookup
-from stratamart.storage.scratch import materialize, scratch_scope
+from stratamart.operators.lookup import lookup, measured
+from stratamart.storage.scratch import scratch_scope
 from stratamart.storage.warehouse import Warehouse
 
 PREDICTIONS_TABLE = "models/category_predictions"
@@ -39,7 +39,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(name_words)).alias("word"),
     )
     votes = (
-        lookup(words, materialize(_word_rules(words)), "word")
+        lookup(words, measured(_word_rules(words)), "word")
         .select("*", F.inline_outer("leaders"))
         .withColumn("support", F.expr("uses - int(category <=> known_category)"))
         .withColumn("reliability", F.expr(f"support / (all_uses - int(known_category IS NOT NULL) + {DOUBT})"))

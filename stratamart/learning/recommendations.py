@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stratamart.analytics.customers import identified_customers, purchases_until
 from stratamart.frames import named, union_all
 from stratamart.functions.text import folded
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import lookup, measured
 from stratamart.operators.ordering import with_row_number
 from stratamart.schemas import Tables
 from stratamart.storage.scratch import materialize
@@ -34,9 +34,8 @@ def recommend_products(star: Tables, last_day: date, count: int = 5) -> DataFram
     on_shelves = owned.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_RANGE))))
     popularity = on_shelves.groupBy("shelf", "product_id").agg(*named(buyers=F.count("*"), rarity=-F.count("*")))
     shelved = materialize(with_row_number(popularity, ["shelf", "rarity", "product_id"], "place"))
-    shelves = shelved.groupBy("shelf").agg(
-        *named(first_place=F.min("place"), last_place=F.max("place"), shelf_buyers=F.sum("buyers"))
-    )
+    extents = named(first_place=F.min("place"), last_place=F.max("place"), shelf_buyers=F.sum("buyers"))
+    shelves = measured(shelved.groupBy("shelf").agg(*extents))
 
     taste = F.when(F.col("shelf") == _WHOLE_RANGE, 0).otherwise(F.col("count") / F.col("shelf_buyers"))
     places = lookup(on_shelves.groupBy("customer_id", "shelf").count(), shelves, "shelf", keys_like=on_shelves).select(

@@ -34,12 +34,6 @@ def with_new_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above:
     )
 
 
-def fill_missing_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above: Column) -> DataFrame:
-    """Apply `with_new_keys` to the rows whose surrogate key is null. The others are not shuffled."""
-    new = with_new_keys(rows.where(F.isnull(surrogate_key)), natural_key, surrogate_key, above)
-    return rows.where(F.isnotnull(surrogate_key)).unionByName(new)
-
-
 def with_dense_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above: Column) -> DataFrame:
     """Like `with_new_keys`, but consecutive and in natural key order, at the price of a sort."""
     numbered = with_row_number(rows, [natural_key], surrogate_key)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.frames import Names, name_list
+from stratamart.storage.scratch import materialize
 
 # At most this many keys are spread out. Each remaining key holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -26,26 +27,49 @@ def lookup(
     """
     on = name_list(on)
     profiled = rows if keys_like is None else keys_like
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _input_bytes(profiled) <= threshold or _estimated_bytes(table) <= threshold:
+    if _has_small_inputs(profiled) or _fits_broadcast(table):
         return rows.join(table, on, how)
 
-    hot_keys = _hot_keys(profiled, on).toArrow()
-    if hot_keys.num_rows == 0:
-        return rows.join(table, on, how)
-
-    spread = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    spread = F.broadcast(rows.sparkSession.createDataFrame(_hot_keys(profiled, on).toArrow()))
     is_hot = F.xxhash64(*on) == F.col("_key_hash")
     salts = F.coalesce("_salts", F.lit(1))
     # Salting by input partition spreads even identical rows, and a retried task sends its rows the same way.
-    salted = rows.join(spread, is_hot, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    # A null key matches nothing, so its rows can go anywhere without copies of the table to meet them.
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in on))
+    salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
+    salted = rows.join(spread, is_hot, "left").withColumn("_salt", salt)
     same_types = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-    copies = same_types.join(spread, is_hot, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
+    copies = same_types.join(spread, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop(*spread.columns).join(copies.drop(*spread.columns), [*on, "_salt"], how).drop("_salt")
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """The same rows, stored first if the optimizer thinks them too large to broadcast.
+
+    It cannot tell how few rows survive a filter or an aggregation. Once they are stored it knows their size, and
+    if that is small, the large side of a join with them is not shuffled at all.
+    """
+    return table if _has_small_inputs(table) or _fits_broadcast(table) else materialize(table)
+
+
+def in_key_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """At least those rows whose key is in `other`: a cheap first cut before a join.
+
+    Ids rise over time, so the range of a recent batch lets a Parquet scan skip most of a long history.
+    """
+    if _has_small_inputs(rows):
+        return rows
+    return rows.where(F.col(key).between(*other.agg(F.min(key), F.max(key)).first()))
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that equal some row of `keys` in its columns."""
+    if not _has_small_inputs(rows):
+        keys = measured(keys.distinct())
+        rows = in_key_range(rows, keys, keys.columns[0])
+    return lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def unmatched(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
     """Of rows that were reduced to one per key, those whose key is nowhere in `other`. Null matches nothing.
 
@@ -56,6 +80,13 @@ def unmatched(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
     return rows.join(present, on, "left").where("_present IS NULL").select(rows.columns)
 
 
+def new_ids(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The distinct non-null ids of the rows that `known` lacks, in one shuffle of the ids alone."""
+    ids = rows.selectExpr(key, "false AS _known").unionByName(known.selectExpr(key, "true AS _known"))
+    flagged = ids.where(F.isnotnull(key)).groupBy(key).agg(F.bool_or("_known").alias("_known"))
+    return flagged.where("NOT _known").select(key)
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The hashes of the keys that would fill more than one shuffle task, with how many they would fill."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -66,9 +97,17 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     return hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which is what it compares with the broadcast threshold."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within the threshold, in which case Spark broadcasts the rows."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows)
+
+
+def _has_small_inputs(rows: DataFrame) -> bool:
+    return _input_bytes(rows) <= _broadcast_threshold(rows)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -1,8 +1,9 @@
 """MERGE for plain tables: each function returns the rows that the table should hold afterwards."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.frames import named
 from stratamart.operators.keys import with_new_keys
 from stratamart.operators.latest import latest_per_id
 from stratamart.operators.lookup import lookup, unmatched
@@ -35,8 +36,8 @@ def upsert_with_keys(target: DataFrame, source: DataFrame, dimension: Dimension,
     return update_matches(target, source, key).unionByName(inserted)
 
 
-def plan_merge(target: DataFrame, source: DataFrame, key: str, batch: str, update: bool) -> DataFrame:
-    """Decide what merging the source's batches one after the other does with each source row.
+def plan_merge(target: DataFrame, source: DataFrame, key: str, batches: int, update: bool) -> DataFrame:
+    """Decide what merging the source's batches, `batch_no` 1 to `batches`, in turn does with each source row.
 
     Adds `action` and `matched_rows`, the number of target rows with the key when the row's batch arrives:
 
@@ -45,20 +46,24 @@ def plan_merge(target: DataFrame, source: DataFrame, key: str, batch: str, updat
     - UPDATE if it matches and the batch has it once;
     - AMBIGUOUS if it matches and the batch has it several times, since no one row could win.
 
-    Any number of batches costs one pass over the target's keys. Once a key is in the target its row count
-    never changes, so a window over one row per key and batch is enough to replay them.
+    A key's number of rows is settled by the first batch that has it, counting the target as batch 0. So one
+    aggregation, of each key's rows per batch, is enough to replay all the batches.
     """
-    stored = target.groupBy(key).agg(F.count("*").alias("_stored"))
-    sent = source.where(F.isnotnull(key)).groupBy(key, batch).agg(F.count("*").alias("_sent"))
-    earlier_batches = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-    matches = (
-        sent.join(stored, key, "left")
-        .withColumn("matched_rows", F.coalesce("_stored", F.first("_sent").over(earlier_batches)))
-        .where("matched_rows IS NOT NULL")
+    keys = source.select(key, "batch_no").unionByName(target.selectExpr(key, "0 AS batch_no"))
+    per_batch = ", ".join(f"count_if(batch_no = {batch_no})" for batch_no in range(batches + 1))
+    met_again = (
+        keys.where(F.isnotnull(key))
+        .groupBy(key)
+        .agg(*named(_rows=F.expr(f"array({per_batch})"), _first=F.min("batch_no"), _last=F.max("batch_no")))
+        .where("_first < _last")
+    )
+    matches = F.expr("batch_no > _first")
+    on_match = F.when(F.expr("_rows[batch_no] = 1"), UPDATE).otherwise(AMBIGUOUS) if update else F.lit(IGNORE)
+    return lookup(source, met_again, key).select(
+        *source.columns,
+        F.when(matches, on_match).otherwise(INSERT).alias("action"),
+        F.when(matches, F.expr("_rows[_first]")).otherwise(0).alias("matched_rows"),
     )
-    on_match = F.when(F.col("_sent") == 1, UPDATE).otherwise(AMBIGUOUS) if update else F.lit(IGNORE)
-    verdicts = matches.select(key, batch, on_match.alias("action"), "matched_rows")
-    return lookup(source, verdicts, [key, batch]).fillna({"action": INSERT, "matched_rows": 0})
 
 
 def planned_inserts(target: DataFrame, plan: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def planned_inserts(target: DataFrame, plan: DataFrame) -> DataFrame:
     return plan.where(F.col("action") == INSERT).select(target.columns)
 
 
-def apply_merge(target: DataFrame, plan: DataFrame, key: str, batch: str) -> DataFrame:
+def apply_merge(target: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     """The target after a plan from `plan_merge`. Of several updates to a key, the last batch's stands."""
-    updates = latest_per_id(plan.where(F.col("action") == UPDATE).select(batch, *target.columns), key, batch)
-    return update_matches(target.unionByName(planned_inserts(target, plan)), updates.drop(batch), key)
+    updates = latest_per_id(plan.where(F.col("action") == UPDATE).select("batch_no", *target.columns), key, "batch_no")
+    return update_matches(target.unionByName(planned_inserts(target, plan)), updates.drop("batch_no"), key)

@@ -13,35 +13,47 @@ from pyspark.sql import functions as F
 
 from stratamart.storage.scratch import materialize
 
-
-def with_running_total(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
-    """Add the sum of `weight` over all rows up to and including each row. `order` must be unique."""
-    ranges = _in_ranges(rows, order)
-    sizes = ranges.groupBy("_range").agg(F.sum(weight).alias("size")).toArrow().sort_by("_range")
-    before = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    carried = _with_summary(ranges, pa.table({"_range": sizes["_range"], "_before": before}))
-    return carried.select(*rows.columns, (F.col("_before") + F.sum(weight).over(so_far)).alias(name))
+# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
+_IDS_PER_PARTITION = 2**33
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows 1, 2, 3 and so on. `order` must be unique."""
-    return with_running_total(rows, order, F.lit(1), name)
+    ranges = _with_total_before(_in_ranges(rows, order), F.lit(1))
+    return ranges.select(*rows.columns, F.expr("_before + _place + 1").alias(name))
+
+
+def with_running_total(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
+    """Add the sum of `weight` over all rows up to and including each row. `order` must be unique."""
+    ranges = _with_total_before(_in_ranges(rows, order), weight)
+    so_far = F.sum(weight).over(Window.partitionBy("_range").orderBy("_place"))
+    return ranges.select(*rows.columns, (F.col("_before") + so_far).alias(name))
 
 
 def with_next(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add a struct of the next row's `order` columns, null on the last row. `order` must be unique."""
     ranges = _in_ranges(rows, order)
     position = F.struct(*order)
-    heads = ranges.groupBy("_range").agg(F.min(position).alias("head")).toArrow().sort_by("_range")
+    heads = ranges.where("_place = 0").select("_range", position.alias("head")).toArrow().sort_by("_range")
     carried = _with_summary(ranges, pa.table({"_range": heads["_range"][:-1], "_beyond": heads["head"][1:]}))
-    following = F.lead(position).over(Window.partitionBy("_range").orderBy(*order))
+    following = F.lead(position).over(Window.partitionBy("_range").orderBy("_place"))
     return carried.select(*rows.columns, F.coalesce(following, "_beyond").alias(name))
 
 
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Spark draws range bounds anew for every action, so the assignment is stored before it is used twice."""
-    return materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    """Add each row's `_range` and its `_place` in it, from 0.
+
+    Spark draws range bounds anew for every action, so the assignment is stored before it is used twice.
+    """
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_place": place}))
+
+
+def _with_total_before(ranges: DataFrame, weight: Column) -> DataFrame:
+    sizes = ranges.groupBy("_range").agg(F.sum(weight).alias("size")).toArrow().sort_by("_range")
+    before = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
+    return _with_summary(ranges, pa.table({"_range": sizes["_range"], "_before": before}))
 
 
 def _with_summary(ranges: DataFrame, summary: pa.Table) -> DataFrame:

@@ -4,7 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import lookup, measured
+from stratamart.storage.scratch import materialize
 
 # A group with more items than this is large, and is never held whole by one task.
 TILE_SIZE = 1000
@@ -12,60 +13,63 @@ TILE_SIZE = 1000
 PROBED_GROUPS = 16
 
 
-def repeated_pairs(
-    members: DataFrame, tile_size: int = TILE_SIZE, probed_groups: int = PROBED_GROUPS
-) -> DataFrame:
-    """From distinct (`group`, `item`) rows, give `item_a` < `item_b` and `shared`, their groups in common.
+def repeated_pairs(members: DataFrame, tile_size: int = TILE_SIZE, probed_groups: int = PROBED_GROUPS) -> DataFrame:
+    """Give `item_a` < `item_b` and `shared`, their groups in common, from distinct rows of group columns and `item`.
 
     Pairing the items of a huge group would cost the square of its size, nearly all of it for pairs that occur
     nowhere else. So the largest groups are not paired. A pair in two groups is either in an ordinary group or
     in the overlap of two of the largest; only these are paired, and the largest are then probed for each
     candidate. `members` is read several times, so pass stored rows.
     """
-    sizes = members.groupBy("group").count().where(F.col("count") > tile_size)
-    largest = sizes.orderBy(F.desc("count"), "group").limit(probed_groups).select("group").toArrow()
+    group = _group_columns(members)
+    sizes = members.groupBy(group).count().where(F.col("count") > tile_size)
+    largest = sizes.orderBy(F.desc("count"), *group).limit(probed_groups).select(group).toArrow()
     if largest.num_rows == 0:
-        return _count(_pairs(members.withColumn("tiles", F.lit(1))), F.lit(1)).where("shared >= 2")
+        return _count(_pairs(members.withColumn("tiles", F.lit(1)), group), F.lit(1)).where("shared >= 2")
 
     numbered = largest.append_column("group_no", pa.array(range(largest.num_rows), pa.int32()))
     probed = F.broadcast(members.sparkSession.createDataFrame(numbered))
-    homes = members.join(probed, "group").groupBy("item").agg(F.collect_list("group_no").alias("homes"))
-    overlaps = (
-        homes.withColumn("one", F.explode("homes"))
-        .withColumn("other", F.explode("homes"))
-        .where("one < other")
-        .select(F.struct("one", "other").alias("group"), "item")
-    )
-    counted = _tiled_pairs(members.join(probed, "group", "left_anti"), tile_size).withColumn("seen", F.lit(1))
-    proposed = _tiled_pairs(overlaps, tile_size).withColumn("seen", F.lit(0))
-    candidates = _count(counted.unionByName(proposed), F.col("seen"))
-    for side in ("a", "b"):
-        item = f"item_{side}"
-        frequencies = members.select(F.col("item").alias(item))
-        candidates = lookup(candidates, homes.toDF(item, f"homes_{side}"), item, keys_like=frequencies)
+    homes = materialize(members.join(probed, group).groupBy("item").agg(F.collect_list("group_no").alias("homes")))
+    overlaps = homes.withColumn("home", F.explode("homes")).withColumn("other_home", F.explode("homes"))
+    counted = _tiled_pairs(members.join(probed, group, "left_anti"), tile_size).withColumn("seen", F.lit(1))
+    proposed = _tiled_pairs(overlaps.where("home < other_home").drop("homes"), tile_size).withColumn("seen", F.lit(0))
+    candidates = with_item_values(_count(counted.unionByName(proposed), F.col("seen")), homes, members)
     shared = "shared + coalesce(array_size(array_intersect(homes_a, homes_b)), 0) AS shared"
     return candidates.selectExpr("item_a", "item_b", shared).where("shared >= 2")
 
 
+def with_item_values(pairs: DataFrame, values: DataFrame, members: DataFrame) -> DataFrame:
+    """Look both items of each pair up in a frame of `item` and one value, adding it with the suffixes _a and _b."""
+    for side in ("a", "b"):
+        item, value = (f"{name}_{side}" for name in values.columns)
+        pairs = lookup(pairs, values.toDF(item, value), item, keys_like=members.select(F.col("item").alias(item)))
+    return pairs
+
+
+def _group_columns(members: DataFrame) -> list[str]:
+    return [name for name in members.columns if name != "item"]
+
+
 def _count(pairs: DataFrame, weight: Column) -> DataFrame:
     return pairs.groupBy("item_a", "item_b").agg(F.sum(weight).alias("shared"))
 
 
 def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
-    large = members.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
-    return _pairs(lookup(members, large, "group").fillna({"tiles": 1}))
+    group = _group_columns(members)
+    large = members.groupBy(group).agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
+    return _pairs(lookup(members, measured(large), group).fillna({"tiles": 1}), group)
 
 
-def _pairs(members: DataFrame) -> DataFrame:
+def _pairs(members: DataFrame, group: list[str]) -> DataFrame:
     """Hash each group's items into its `tiles` and pair them two tiles at a time, in separate tasks."""
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = members.selectExpr(
-        "group", "item", "pmod(xxhash64(item), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS partner"
+        *group, "item", "pmod(xxhash64(item), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS partner"
     ).withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
     # A fixed task count, because adaptive execution would size these tasks by their much smaller input.
     cells = (
-        placed.repartition(tasks, "group", "low", "high")
-        .groupBy("group", "low", "high")
+        placed.repartition(tasks, *group, "low", "high")
+        .groupBy(*group, "low", "high")
         .agg(
             F.expr("collect_list(item) FILTER (WHERE tile = low) AS lows"),
             F.expr("collect_list(item) FILTER (WHERE tile = high) AS highs"),

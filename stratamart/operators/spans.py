@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from stratamart.frames import union_all
 from stratamart.operators.lookup import lookup
 
+# The days of the years 1 to 9999 can be halved this many times.
+_LEVELS = 22
+
 
 def in_force_on(days: DataFrame, spans: DataFrame, key: str, day: str, value: Column) -> DataFrame:
     """One row per distinct non-null key and day, with `in_force`, the greatest `value` of a covering span.
@@ -50,12 +53,26 @@ def in_force_on(days: DataFrame, spans: DataFrame, key: str, day: str, value: Co
     )
 
 
+def turning_points(spans: DataFrame, key: str) -> DataFrame:
+    """The days, as `start_date`, on which what is in force for a key can change."""
+    return spans.selectExpr(key, "explode(array(start_date, date_add(end_date, 1))) AS start_date")
+
+
 def as_of_join(
-    rows: DataFrame, spans: DataFrame, key: str, day: str, value: Column, keys_like: DataFrame | None = None
+    rows: DataFrame, changes: DataFrame, key: str, day: str, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Add `in_force` (see `in_force_on`) to every row. `keys_like` is passed on to `lookup`."""
-    answers = in_force_on(rows, spans, key, day, value).where("in_force IS NOT NULL")
-    return lookup(rows, answers, [key, day], keys_like=keys_like)
+    """Add the `in_force` value of the key's last change on or before each row's day; null if there is none.
+
+    `changes` has at most one row per key and `start_date`, so the calendar bounds a key's timeline. Each row looks
+    its timeline up and searches it by halving. That shuffles the rows at most once, and never pairs a row with all
+    of its key's changes as a range join would. `keys_like` is passed on to `lookup`.
+    """
+    timeline = F.sort_array(F.collect_list(F.struct("start_date", "in_force"))).alias("_timeline")
+    searched = lookup(rows, changes.groupBy(key).agg(timeline), key, keys_like=keys_like).withColumn("_at", F.lit(-1))
+    for level in reversed(range(_LEVELS)):
+        ahead = f"_at + {2**level}"
+        searched = searched.withColumn("_at", F.expr(f"if(get(_timeline, {ahead}).start_date <= {day}, {ahead}, _at)"))
+    return searched.selectExpr(*rows.columns, "get(_timeline, _at).in_force AS in_force")
 
 
 def _day_number(day: str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stratamart.frames import union_all
 from stratamart.functions.dates import day_first_date, year_first_date
 from stratamart.functions.numbers import line_amount
-from stratamart.operators.keys import fill_missing_keys, highest_key
 from stratamart.operators.latest import greatest_per_group, latest_per_id
 from stratamart.operators.lookup import lookup
 from stratamart.schemas import DIMENSIONS, Tables
@@ -58,18 +57,21 @@ def resolve_sales(sales: DataFrame, star: Tables, keys_like: DataFrame | None =
     )
 
 
-def merge_facts(raw_sales: DataFrame, star: Tables, known_keys: DataFrame, day_first_dates: bool = False) -> DataFrame:
-    """The fact table after upserting each transaction's latest sale. `known_keys` maps ids to their `sales_sk`.
+def merge_facts(raw_sales: DataFrame, star: Tables, new_keys: DataFrame, day_first_dates: bool = False) -> DataFrame:
+    """The fact table after upserting each transaction's latest sale.
 
-    Sales meet their key while they are still partitioned by transaction from deduplication, and go through the
-    dimension lookups afterwards. The other way about they would have to be shuffled back.
+    `new_keys` has a `sales_sk` for each `transaction_id` that has no fact yet. Sales meet the stored facts while
+    they are still partitioned by transaction from deduplication, and go through the dimension lookups afterwards.
+    The other way about they would have to be shuffled back.
     """
-    facts = star["fact_sales"]
+    facts, identity = star["fact_sales"], ["sales_sk", "transaction_id"]
+    restated = [name for name in facts.columns if name not in identity]
+    stored = facts.withColumnsRenamed({name: f"_stored_{name}" for name in restated})
     sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"), day_first_dates)
-    matched = sales.join(known_keys.select("transaction_id", "sales_sk"), "transaction_id", "left")
-    keyed = fill_missing_keys(matched, "transaction_id", "sales_sk", highest_key("sales_sk", known_keys))
-    untouched = facts.join(sales, "transaction_id", "left_anti")
-    return union_all([untouched, resolve_sales(keyed, star, keys_like=raw_sales)]).select(facts.columns)
+    met = sales.withColumn("_sent", F.lit(True)).join(union_all([stored, new_keys]), "transaction_id", "full")
+    return resolve_sales(met, star, keys_like=raw_sales).selectExpr(
+        *identity, *[f"if(_sent, {name}, _stored_{name}) AS {name}" for name in restated]
+    )
 
 
 def per_dimension(rows: DataFrame, kind: KeyKind, name: str, *kept: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Merging deliveries into Bronze, each exactly once."""
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
@@ -11,11 +12,12 @@ from stratamart.frames import named, union_all
 from stratamart.functions.dates import time_literal
 from stratamart.functions.numbers import total
 from stratamart.operators import merge
+from stratamart.operators.lookup import in_key_range
 from stratamart.schemas import BIGINT, TEXT, TIME, columns
 from stratamart.session import in_parallel
-from stratamart.sources.feeds import FEEDS, Delivery, Feed, delivery_stamp
+from stratamart.sources.feeds import FEEDS, Delivery, Feed
 from stratamart.sources.landing import read_deliveries, waiting_deliveries
-from stratamart.sources.lines import REJECTED_LINES, rejected, well_formed
+from stratamart.sources.lines import REJECTED_LINES, rejected
 from stratamart.storage.journal import Journal
 from stratamart.storage.scratch import materialize, scratch_scope
 from stratamart.storage.table import Parts, Table
@@ -85,7 +87,7 @@ def _refuse_ambiguity(warehouse: Warehouse, selection: Selection) -> None:
         table = warehouse.bronze(feed.table)
         if feed.updates and (waiting := _unmerged(warehouse, table, deliveries)):
             with scratch_scope(warehouse.spark):
-                plan = _plan(table, feed, read_deliveries(warehouse.landing, feed, waiting), None)
+                plan = _plan(warehouse, table, feed, waiting, None)
                 if example := plan.where(F.col("action") == merge.AMBIGUOUS).first():
                     raise AmbiguousMerge(f"{example.file_name} repeats the stored id {example[feed.key]}")
 
@@ -117,57 +119,62 @@ def _complete_ledger(ledger: Journal, table: Table) -> None:
             ledger.record(entry["file_name"], [entry])
 
 
-def _plan(table: Table, feed: Feed, parsed: DataFrame, load_time: datetime | None) -> DataFrame:
-    rows = well_formed(parsed).withColumn("file_ts", delivery_stamp("file_name"))
-    rows = rows.withColumn("ingested_at", time_literal(load_time) if load_time else F.col("file_ts"))
-    # Ids rise over time, so the delivered range lets the scan skip most of a long history.
-    least, greatest = (rows.agg(bound(feed.key)).scalar() for bound in (F.min, F.max))
-    nearby = table.read().where(F.col(feed.key).between(least, greatest))
-    return merge.plan_merge(nearby, rows, feed.key, "file_ts", feed.updates)
+def _plan(
+    warehouse: Warehouse, table: Table, feed: Feed, deliveries: list[Delivery], load_time: datetime | None
+) -> DataFrame:
+    """Every data line of the deliveries with its merge `action`, or with the `reason` why it is refused."""
+    names = F.lit([delivery.file_name for delivery in deliveries])
+    times = F.array(*[time_literal(load_time or delivery.stamp) for delivery in deliveries])
+    # A malformed line is in no batch, and so counts for no key.
+    lines = read_deliveries(warehouse.landing, feed, deliveries).withColumn(
+        "batch_no", F.when(F.isnull("reason"), F.array_position(names, F.col("file_name")).cast("int"))
+    )
+    plan = merge.plan_merge(in_key_range(table.read(), lines, feed.key), lines, feed.key, len(deliveries), feed.updates)
+    return plan.withColumns(
+        {
+            "ingested_at": F.element_at(times, F.col("batch_no")),
+            "action": F.when(F.isnull("reason"), F.col("action")),
+            "reason": F.coalesce("reason", F.when(F.col("action") == merge.AMBIGUOUS, "ambiguous")),
+        }
+    )
 
 
 def _merge(
     warehouse: Warehouse, table: Table, feed: Feed, deliveries: list[Delivery], load_time: datetime | None
 ) -> None:
-    parsed = read_deliveries(warehouse.landing, feed, deliveries)
-    plan = materialize(_plan(table, feed, parsed, load_time))
+    stored, plan = table.read(), materialize(_plan(warehouse, table, feed, deliveries, load_time))
 
-    def stage_rows() -> tuple[Parts, int]:
+    def stage_rows() -> Parts:
         if feed.updates:
-            parts = table.stage(merge.apply_merge(table.read(), plan, feed.key, "file_ts"))
-        else:
-            parts = {**table.head.parts, **table.stage(merge.planned_inserts(table.read(), plan))}
-        return parts, table.read_parts(parts).count()
+            return table.stage(merge.apply_merge(stored, plan, feed.key))
+        return {**table.head.parts, **table.stage(merge.planned_inserts(stored, plan))}
 
     def quarantine_lines() -> None:
-        ambiguous = plan.where(F.col("action") == merge.AMBIGUOUS).withColumn("reason", F.lit("ambiguous"))
-        refused = rejected(parsed).unionByName(rejected(ambiguous))
-        line_quarantine(warehouse, feed.table).replace_partitions(refused, [file.file_name for file in deliveries])
+        names = [delivery.file_name for delivery in deliveries]
+        line_quarantine(warehouse, feed.table).replace_partitions(rejected(plan), names)
 
-    jobs = [stage_rows, partial(_count_lines, parsed, plan), quarantine_lines]
-    (parts, row_count), counts, _ = in_parallel(warehouse.spark, jobs)
-    table.commit(parts, {"deliveries": _ledger_entries(feed, deliveries, counts, row_count)})
+    jobs = [stage_rows, partial(_ledger_entries, feed, deliveries, stored, plan), quarantine_lines]
+    parts, entries, _ = in_parallel(warehouse.spark, jobs)
+    table.commit(parts, {"deliveries": entries})
 
 
-def _count_lines(parsed: DataFrame, plan: DataFrame) -> dict[str, dict]:
+def _ledger_entries(feed: Feed, deliveries: list[Delivery], stored: DataFrame, plan: DataFrame) -> list[dict]:
     action = F.col("action")
-    counts = named(
+    figures = named(
+        lines=F.count("*"),
         malformed_lines=F.count_if(action.isNull()),
         inserted_rows=F.count_if(action == merge.INSERT),
         updated_rows=total(F.when(action == merge.UPDATE, F.col("matched_rows"))),
         skipped_lines=F.count_if(action.isin(merge.IGNORE, merge.AMBIGUOUS)),
         ambiguous_lines=F.count_if(action == merge.AMBIGUOUS),
     )
-    per_file = union_all([plan, rejected(parsed)]).groupBy("file_name").agg(*counts)
-    return {row.file_name: row.asDict() for row in per_file.collect()}
-
-
-def _ledger_entries(feed: Feed, deliveries: list[Delivery], counts: dict[str, dict], final_rows: int) -> list[dict]:
-    row_count = final_rows - sum(file["inserted_rows"] for file in counts.values())
-    entries = []
+    # The stored rows are counted in the same job, as the lines of no file.
+    per_file = union_all([plan, stored.select()]).groupBy("file_name").agg(*figures)
+    counts = defaultdict(Counter, {row.file_name: row.asDict() for row in per_file.collect()})
+    row_count, entries = counts[None]["lines"], []
     for delivery in deliveries:
         entry = {"file_name": delivery.file_name, "table_name": feed.table, "file_ts": delivery.stamp.isoformat()}
-        entry |= counts.get(delivery.file_name, dict.fromkeys(_LINE_COUNTS, 0))
+        entry |= {name: counts[delivery.file_name][name] for name in _LINE_COUNTS}
         row_count += entry["inserted_rows"]
         entries.append({**entry, "row_count": row_count})
     return entries

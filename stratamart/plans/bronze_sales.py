@@ -9,7 +9,7 @@ from stratamart.frames import named
 from stratamart.functions.dates import time_literal
 from stratamart.functions.text import joined_labels
 from stratamart.operators.latest import latest_per_id
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import lookup, matching
 from stratamart.plans.bronze import NEWEST, line_quarantine
 from stratamart.session import in_parallel
 from stratamart.sources.feeds import SALES
@@ -36,7 +36,7 @@ def deduplicate_sales(warehouse: Warehouse) -> DataFrame:
     placed = stored.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row")
     repeated = stored.groupBy(SALES.key).count().where("count > 1").select(SALES.key)
     with scratch_scope(warehouse.spark):
-        contenders = materialize(lookup(placed, repeated, SALES.key, "left_semi"))
+        contenders = materialize(matching(placed, repeated))
         losers = contenders.join(latest_per_id(contenders, SALES.key), place, "left_anti")
         removed = materialize(losers.unionByName(placed.where(F.isnull(SALES.key))))
         logged = warehouse.table(REMOVED_TABLE, table.schema).log(removed, table)
@@ -70,7 +70,7 @@ def sales_changes(parsed: DataFrame, raw_sales: DataFrame) -> DataFrame:
     """The delivered transactions that Bronze lacks or holds with other values. An id's last line counts."""
     key, compared = SALES.key, SALES.columns[1:]
     lines = well_formed(parsed).select("line_no", *SALES.columns)
-    stored = latest_per_id(lookup(raw_sales, lines.select(key).distinct(), key, "left_semi"), key)
+    stored = latest_per_id(matching(raw_sales, lines.select(key)), key)
     is_new = F.isnull("old")
     differing = joined_labels({name: F.expr(f"{name} IS DISTINCT FROM old.{name}") for name in compared})
     return (

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from stratamart.operators.cleansing import customer_snapshot, product_snapshot, store_snapshot
 from stratamart.operators.history import HistoryRules, load_versions
-from stratamart.operators.keys import highest_key, with_dense_keys
-from stratamart.operators.lookup import unmatched
+from stratamart.operators.keys import highest_key, with_dense_keys, with_new_keys
+from stratamart.operators.lookup import new_ids
 from stratamart.operators.merge import upsert_with_keys
 from stratamart.operators.star import merge_facts
 from stratamart.schemas import BIGINT, BOOLEAN, CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension, columns
@@ -76,7 +76,11 @@ def load_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
 
     def rows() -> DataFrame:
         star = {name: stored.read() for name, stored in {**dimensions, "fact_sales": table}.items()}
-        return merge_facts(raw.read(), star, _sales_keys(warehouse), day_first_dates)
+        sales, facts, reserved = raw.read(), star["fact_sales"], _reserved_keys(warehouse)
+        unkeyed = new_ids(sales, facts, "transaction_id").join(reserved, "transaction_id", "left")
+        drawn = with_new_keys(unkeyed, "transaction_id", "drawn_sk", highest_key("sales_sk", facts, reserved))
+        new_keys = drawn.selectExpr("transaction_id", "coalesce(sales_sk, drawn_sk) AS sales_sk")
+        return merge_facts(sales, star, new_keys, day_first_dates)
 
     table.refresh(rows, [raw, *dimensions.values()], day_first_dates)
 
@@ -88,10 +92,10 @@ def sales_key_map(warehouse: Warehouse) -> Table:
 
 def reserve_sales_keys(warehouse: Warehouse) -> None:
     """Reserve consecutive keys, in id order, for the Bronze transactions that have none. Fact loads use them."""
-    known = _sales_keys(warehouse)
-    ids = warehouse.bronze("raw_sales").read().select("transaction_id").where("transaction_id IS NOT NULL").distinct()
+    stored = warehouse.silver("fact_sales").read().selectExpr("transaction_id", "sales_sk", "false AS is_new")
+    known = stored.unionByName(_reserved_keys(warehouse).join(stored, "transaction_id", "left_anti"))
+    unkeyed = new_ids(warehouse.bronze("raw_sales").read(), known, "transaction_id")
     with scratch_scope(warehouse.spark):
-        unkeyed = unmatched(ids, known, "transaction_id")
         reserved = with_dense_keys(unkeyed, "transaction_id", "sales_sk", highest_key("sales_sk", known))
         sales_key_map(warehouse).replace(known.unionByName(reserved.withColumn("is_new", F.lit(True))))
 
@@ -102,8 +106,5 @@ def keys_in_use(warehouse: Warehouse, dimension: Dimension) -> Column:
     return highest_key(dimension.surrogate_key, *stored)
 
 
-def _sales_keys(warehouse: Warehouse) -> DataFrame:
-    """The keys of the stored facts, and the reserved ones that no fact has taken up yet."""
-    stored = warehouse.silver("fact_sales").read().selectExpr("transaction_id", "sales_sk", "false AS is_new")
-    reserved = sales_key_map(warehouse).read().where("is_new")
-    return stored.unionByName(reserved.join(stored, "transaction_id", "left_anti"))
+def _reserved_keys(warehouse: Warehouse) -> DataFrame:
+    return sales_key_map(warehouse).read().where("is_new")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stratamart.frames import named, small_frame, union_all
 from stratamart.functions.dates import day_first_date, time_literal, within, year_first_date
 from stratamart.operators.latest import earliest_per_id
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import matching
 from stratamart.schemas import BOOLEAN, BRONZE, TEXT, Tables, columns
 
 # A day's usual volume is the median of the same weekday over this many earlier weeks.
@@ -161,7 +161,7 @@ def _duplicates(table_name: str, rows: DataFrame) -> DataFrame:
     key = rows.columns[0]
     repeated = rows.where(F.isnotnull(key)).groupBy(key).count().where("count > 1").select(key)
     variants = (
-        lookup(rows, repeated, key, "left_semi")
+        matching(rows, repeated)
         .groupBy(*named(natural_id=F.col(key), variant=F.struct(rows.drop(key, "ingested_at").columns)))
         .agg(*named(copies=F.count("*"), first_at=F.min("ingested_at"), last_at=F.max("ingested_at")))
         .withColumn("age", time_literal(datetime.max) - F.col("last_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stratamart.functions.text import folded
 from stratamart.operators.cleansing import customer_snapshot
 from stratamart.operators.components import component_roots
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import lookup, measured
 from stratamart.operators.ordering import with_next
 
 
@@ -79,7 +79,7 @@ def identity_clusters(raw_customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_id"), F.max("customer_id").alias("last_id"))
         .where("first_id < last_id")
     )
-    links = lookup(marks, shared, "mark", "inner").select("customer_id", "first_id")
+    links = lookup(marks, measured(shared), "mark", "inner").select("customer_id", "first_id")
 
     members = component_roots(links).toDF("customer_id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))

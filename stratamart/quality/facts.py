@@ -15,9 +15,6 @@ from stratamart.operators.ordering import with_next
 from stratamart.operators.star import join_dimensions, per_dimension, stacked_members, with_sale_dates
 from stratamart.schemas import AMOUNT_TOLERANCE, DIMENSIONS, MONEY_TOTAL, Tables
 
-# Transaction ids are examined in blocks of 2 ** this many consecutive values.
-_ID_BLOCK_BITS = 12
-
 
 def fact_faults(first_day: date, last_day: date) -> dict[str, Column]:
     """What makes a fact unfit for Gold on its own, by check name. The conditions are never null."""
@@ -105,14 +102,18 @@ def reconcile_with_bronze(raw_sales: DataFrame, star: Tables) -> DataFrame:
 def id_gaps(key: str, *tables: DataFrame) -> DataFrame:
     """The ranges of ids between the least and the greatest that none of the tables holds.
 
-    Ids are shuffled once, into blocks of bounded size, and each block is reduced to its runs of consecutive ids.
+    Ids are packed 64 to a word before they are shuffled, and each word is reduced to its runs of consecutive ids.
     Only the runs are then put in order.
     """
     ids = union_all(rows.select(F.col(key).alias("id")) for rows in tables).where("id IS NOT NULL")
-    blocks = ids.groupBy(F.shiftright("id", _ID_BLOCK_BITS)).agg(F.sort_array(F.collect_set("id")).alias("ids"))
-    runs = blocks.selectExpr(
-        "filter(ids, (id, i) -> id - get(ids, i - 1) IS DISTINCT FROM 1) AS first_id",
-        "filter(ids, (id, i) -> get(ids, i + 1) - id IS DISTINCT FROM 1) AS last_id",
+    words = ids.groupBy(F.expr("id & -64 AS base")).agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
+
+    def ids_in(mask: str) -> str:
+        return f"transform(filter(sequence(0, 63), place -> getbit({mask}, place) = 1), place -> base + place)"
+
+    runs = words.selectExpr(
+        ids_in("bits & ~shiftleft(bits, 1)") + " AS first_id",
+        ids_in("bits & ~shiftrightunsigned(bits, 1)") + " AS last_id",
     ).select(F.inline(F.arrays_zip("first_id", "last_id")))
     return (
         with_next(runs, ["first_id"], "next")

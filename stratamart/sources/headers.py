@@ -9,11 +9,10 @@ from stratamart.functions.csv_fields import field_value
 from stratamart.functions.dates import year_first_date
 from stratamart.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER, parse_number
 from stratamart.functions.text import ascii_lower
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import lookup, measured
 from stratamart.schemas import TEXT
 from stratamart.sources.feeds import Feed
 from stratamart.sources.lines import data_lines, with_fields
-from stratamart.storage.scratch import materialize
 
 # Inferred types from narrowest to widest. Each number type holds all values of the ones before it.
 _TYPES = ["int", "bigint", "double", "date", "string"]
@@ -62,8 +61,7 @@ def read_by_header(lines: DataFrame, feed: Feed) -> DataFrame:
     known = [F.array_position(folded_names, name).cast("int") - 1 for name in feed.header.lower().split(",")]
     layouts = _headers(lines).withColumn("known", F.array(*known))
     layouts = layouts.withColumn("others", F.expr("array_except(sequence(0, array_size(names) - 1), known)"))
-    # Stored, so that the optimizer sees that there is one row per file and does not shuffle the lines.
-    laid_out = lookup(with_fields(data_lines(lines)), materialize(layouts), "file_name", "inner")
+    laid_out = lookup(with_fields(data_lines(lines)), measured(layouts), "file_name", "inner")
 
     def value(at: int, field: StructField) -> Column:
         text = field_value(F.get("fields", F.col("known")[at]))

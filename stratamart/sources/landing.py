@@ -9,7 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -85,19 +85,21 @@ def write_files(lines: DataFrame, folder: Location) -> None:
     The lines are spread evenly over the tasks, and a file that falls to several tasks becomes a folder of
     parts. A file without a line 1 gets an empty one, so that none of its data is taken for the header.
     """
-    header = F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))), F.lit(""))
-    headers = lines.groupBy("file_name").agg(F.lit(1).alias("line_no"), header.alias("line_text"))
+    seen = Observation()
     ordered = (
-        headers.unionByName(lines.where("line_no > 1"))
+        lines.where("line_no >= 1")
         .repartitionByRange("file_name", "line_no")
+        .observe(seen, F.expr("collect_set(if(line_no = 1, file_name, NULL)) AS headed"))
         .sortWithinPartitions("file_name", "line_no")
     )
     with TemporaryFolder(folder.parent) as staging:
         ordered.drop("line_no").write.partitionBy("file_name").text(staging.uri, lineSep="\r\n")
         for partition in staging.names("file_name=*"):
-            parts = (staging / partition).names("part-*")
-            written = staging / partition / parts[0] if len(parts) == 1 else staging / partition
-            written.move_to(folder / unquote(partition.removeprefix("file_name=")))
+            name, written = unquote(partition.removeprefix("file_name=")), staging / partition
+            if name not in seen.get["headed"]:
+                (written / "part-").write_once("\r\n")
+            parts = written.names("part-*")
+            (written / parts[0] if len(parts) == 1 else written).move_to(folder / name)
 
 
 def _file_pattern(landing: Location, feeds: Iterable[Feed]) -> str:

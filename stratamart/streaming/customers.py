@@ -113,33 +113,23 @@ class SalesBeforeCustomer(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sales, customers = self.early_sales(), self.first_records()
+        table = self.arrivals()
         known = self.warehouse.silver("dim_customer").read().select("customer_id").distinct()
         arrived = materialize(lookup(batch, known, "customer_id", "left_anti"))
-        named_customers = arrived.select("customer_id")
-        stored = [
-            sales.rows_before(batch_id, named_customers).withColumnRenamed("sale_loaded", "loaded"),
-            customers.rows_before(batch_id, named_customers).withColumnRenamed("customer_loaded", "loaded"),
-        ]
-        firsts = materialize(union_all([arrived, *stored]).groupBy(sales.key).agg(F.min("loaded").alias("loaded")))
+        stored = table.rows_before(batch_id, arrived.select("customer_id"))
+        firsts = union_all([arrived, stored]).groupBy(table.key).agg(F.min("loaded").alias("loaded"))
         records = firsts.where("transaction_id IS NULL").selectExpr("customer_id", "loaded AS customer_loaded")
-        sold = firsts.where("transaction_id IS NOT NULL").withColumnRenamed("loaded", "sale_loaded")
         # Such a sale can be forgotten: only an earlier row of it, which brings its own date, could make it early.
-        not_early = F.expr("customer_loaded <= sale_loaded")
-        jobs = [
-            lambda: customers.upsert(batch_id, records),
-            lambda: sales.upsert(batch_id, lookup(sold, records, "customer_id"), delete_when=not_early),
-        ]
-        in_parallel(self.spark, jobs)
+        not_early = F.expr("transaction_id IS NOT NULL AND customer_loaded <= loaded")
+        table.upsert(batch_id, lookup(firsts, records, "customer_id"), delete_when=not_early)
 
     def result(self) -> DataFrame:
+        sales = self.arrivals().read().where("transaction_id IS NOT NULL").withColumnRenamed("loaded", "sale_loaded")
         wait_days = F.datediff("customer_loaded", "sale_loaded")
         status = F.when(wait_days <= self.grace_days, "RESOLVED").when(wait_days > self.grace_days, "LATE")
-        return self.early_sales().read().withColumns({"wait_days": wait_days, "status": status.otherwise("UNRESOLVED")})
-
-    def early_sales(self) -> KeyedTable:
-        schema = columns(transaction_id=BIGINT, customer_id=BIGINT, sale_loaded=DATE, customer_loaded=DATE)
-        return self.keyed_table("early_sales", schema, ["transaction_id", "customer_id"])
+        return sales.withColumns({"wait_days": wait_days, "status": status.otherwise("UNRESOLVED")})
 
-    def first_records(self) -> KeyedTable:
-        return self.keyed_table("first_records", columns(customer_id=BIGINT, customer_loaded=DATE), "customer_id")
+    def arrivals(self) -> KeyedTable:
+        """When each early sale was first loaded and, under a null `transaction_id`, each customer's record."""
+        schema = columns(transaction_id=BIGINT, customer_id=BIGINT, loaded=DATE, customer_loaded=DATE)
+        return self.keyed_table("arrivals", schema, ["transaction_id", "customer_id"])

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from stratamart.frames import Names, name_list
 from stratamart.operators.latest import greatest_per_group
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import matching
 from stratamart.schemas import BIGINT, BOOLEAN, columns
 from stratamart.storage.location import Location
 from stratamart.storage.table import Parts, Table
@@ -37,7 +37,7 @@ class KeyedTable:
 
     def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
         """The rows, as of before the batch, that match a row of `wanted`, which has some of the key columns."""
-        return self._current(lookup(self.changes_before(batch_id), wanted.distinct(), wanted.columns, "left_semi"))
+        return self._current(matching(self.changes_before(batch_id), wanted))
 
     def improvements(self, batch_id: int, candidates: DataFrame, rank: Column) -> DataFrame:
         """Of one candidate per key, those that are new or outrank the stored row, with that row as `stored`."""
@@ -45,12 +45,14 @@ class KeyedTable:
         held = stored.select(*self.key, F.struct(self.columns).alias("stored"), rank.alias("_held"))
         return candidates.join(held, self.key, "left").where(F.isnull("stored") | (rank > F.col("_held"))).drop("_held")
 
-    def upsert(self, batch_id: int, rows: DataFrame, delete_when: Column | bool = False) -> None:
-        """Commit a batch's changes, at most one row per key."""
+    def upsert(self, batch_id: int, rows: DataFrame, delete_when: Column | bool = False) -> DataFrame:
+        """Commit a batch's changes, at most one row per key, and return them as stored."""
         parts = self._parts_before(batch_id)
         if len(parts) >= BATCHES_PER_COMPACTION:
             parts = self._stage(self._current(self.changes.read_parts(parts)), batch_id - 1, False)
-        self.changes.commit({**parts, **self._stage(rows, batch_id, delete_when)})
+        written = self._stage(rows, batch_id, delete_when)
+        self.changes.commit({**parts, **written})
+        return self.changes.read_parts(written)
 
     def _stage(self, rows: DataFrame, batch_id: int, deleted: Column | bool) -> Parts:
         marked = rows.withColumns({"_batch": F.lit(batch_id), "_deleted": F.lit(deleted).eqNullSafe(True)})

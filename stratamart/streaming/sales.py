@@ -8,12 +8,11 @@ from pyspark.sql.types import DecimalType, StructType
 from stratamart.frames import union_all
 from stratamart.functions.dates import within, year_first_date
 from stratamart.functions.numbers import total
-from stratamart.operators.keys import fill_missing_keys, highest_key
+from stratamart.operators.keys import highest_key, with_new_keys
 from stratamart.operators.latest import latest_per_id
 from stratamart.operators.lookup import lookup
 from stratamart.operators.star import current_prices, resolve_sales, with_sale_dates
-from stratamart.schemas import BIGINT, BRONZE, DATE, FIRST_TRADING_DAY, INT, MONEY_TOTAL, STAR, columns
-from stratamart.storage.scratch import materialize
+from stratamart.schemas import BIGINT, BRONZE, DATE, DIMENSIONS, FIRST_TRADING_DAY, INT, MONEY_TOTAL, STAR, columns
 from stratamart.storage.table import Table
 from stratamart.streaming.job import StreamJob
 from stratamart.streaming.keyed_table import KeyedTable
@@ -21,6 +20,8 @@ from stratamart.streaming.keyed_table import KeyedTable
 # A raw sale in the order in which rows of one transaction are compared. It is stored to judge later arrivals by.
 _RAW_SALE = BRONZE["raw_sales"]
 _SENT = StructType([_RAW_SALE["ingested_at"], *_RAW_SALE.fields[1:-1]])
+# What one sale adds to the daily totals.
+_CONTRIBUTION = columns(store_id=BIGINT, txn_date=DATE, quantity=INT, revenue=MONEY_TOTAL)
 
 
 def _winning_sales(table: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -39,11 +40,11 @@ class LiveFacts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.facts()
-        winners = _winning_sales(table, batch, batch_id)
-        sales = materialize(winners.withColumn("sales_sk", F.col("stored.sales_sk")).drop("stored"))
         keys_in_use = highest_key("sales_sk", table.changes_before(batch_id))
-        keyed = fill_missing_keys(sales, "transaction_id", "sales_sk", keys_in_use)
-        table.upsert(batch_id, resolve_sales(keyed, self.warehouse.read_layer("silver"), keys_like=sales))
+        sales = with_new_keys(_winning_sales(table, batch, batch_id), "transaction_id", "drawn_sk", keys_in_use)
+        keyed = sales.withColumn("sales_sk", F.coalesce("stored.sales_sk", "drawn_sk"))
+        dimensions = {dimension.table: self.warehouse.silver(dimension.table).read() for dimension in DIMENSIONS}
+        table.upsert(batch_id, resolve_sales(keyed, dimensions, keys_like=batch))
 
     def result(self) -> DataFrame:
         return self.facts().read().drop("sent")
@@ -67,14 +68,15 @@ class StoreDailyTotals(StreamJob):
         counted, totals = self.counted_sales(), self.totals()
         prices = current_prices(self.warehouse.silver("dim_product").read())
         winners = lookup(_winning_sales(counted, batch, batch_id), prices, "product_id", keys_like=batch)
-        changes = materialize(winners.withColumn("revenue", F.expr("quantity * unit_price").cast(MONEY_TOTAL)))
-        counted.upsert(batch_id, changes)
+        replaced = F.struct([f"stored.{name}" for name in _CONTRIBUTION.names])
+        revenue = F.expr("quantity * unit_price").cast(MONEY_TOTAL)
+        changes = counted.upsert(batch_id, winners.withColumns({"revenue": revenue, "replaced": replaced}))
 
         def movement(sales: DataFrame, sign: int) -> DataFrame:
             amounts = [f"{sign} AS sale_count", f"{sign}L * quantity AS total_quantity", f"{sign} * revenue AS revenue"]
             return sales.where("txn_date IS NOT NULL").selectExpr(*totals.key, *amounts, "true AS moved")
 
-        movements = movement(changes, 1).unionByName(movement(changes.select("stored.*"), -1))
+        movements = movement(changes, 1).unionByName(movement(changes.select("replaced.*"), -1))
         sums = [total(name).alias(name) for name in ("sale_count", "total_quantity", "revenue")]
         updated = (
             union_all([movements, totals.rows_before(batch_id, movements.select("txn_date"))])
@@ -87,9 +89,7 @@ class StoreDailyTotals(StreamJob):
         return self.totals().read()
 
     def counted_sales(self) -> KeyedTable:
-        schema = columns(
-            transaction_id=BIGINT, sent=_SENT, store_id=BIGINT, txn_date=DATE, quantity=INT, revenue=MONEY_TOTAL
-        )
+        schema = StructType([*columns(transaction_id=BIGINT, sent=_SENT, replaced=_CONTRIBUTION), *_CONTRIBUTION])
         return self.keyed_table("counted_sales", schema, "transaction_id")
 
     def totals(self) -> KeyedTable:
