@@ -1,5 +1,8 @@
 """Estimates from sketches: summaries of bounded size that tasks build separately and that can be merged."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,11 @@ BUYER_SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# With this many ids in a frequent-items sketch, a count is off by well under COUNT_ERROR of all rows.
+TRACKED_IDS = 6000
+COUNT_ERROR = 0.001
+# The sketches of all tasks are first merged in this many groups, so that no one task has to merge them all.
+MERGE_GROUPS = 512
 
 
 def buyer_summaries(star: Tables) -> DataFrame:
@@ -50,3 +58,31 @@ def amount_quantiles(star: Tables) -> DataFrame:
         .withColumns(quantiles)
         .drop("cents")
     )
+
+
+def dominant_ids(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
+    """The ids that hold at least `share` of a column's non-null rows, such as shared accounts and defaults.
+
+    One scan fills a frequent-items sketch per column, and only sketches are shuffled. No such id is missed; one
+    that falls short by less than twice COUNT_ERROR may be listed too.
+    """
+    least_share = share - COUNT_ERROR
+    sketches = [f"approx_top_k_accumulate({name}, {TRACKED_IDS}) AS {name}_sketch" for name in names]
+    counts = [f"count({name}) AS {name}_rows" for name in names]
+    per_column = ", ".join(f"'{name}', {name}_sketch, {name}_rows" for name in names)
+    # Null is counted like an id, so it needs a place of its own.
+    places = math.ceil(1 / least_share) + 1
+    return (
+        rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(*map(F.expr, sketches + counts))
+        .selectExpr(f"stack({len(names)}, {per_column}) AS (column_name, sketch, rows)")
+        .groupBy("column_name")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED_IDS}) AS sketch"), F.sum("rows").alias("total_rows"))
+        .selectExpr(
+            "column_name",
+            f"inline(approx_top_k_estimate(sketch, {places})) AS (natural_id, estimated_rows)",
+            "total_rows",
+        )
+        .where(F.isnotnull("natural_id") & (F.col("estimated_rows") >= F.col("total_rows") * least_share))
+    )

@@ -32,6 +32,11 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def earliness(time: Column | str) -> Column:
+    """A value that is the greater the earlier the time is, to reverse its order within a struct."""
+    return F.try_subtract(time_literal(datetime.max), time)
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

@@ -1,12 +1,18 @@
-"""Surrogate keys for new rows. They depend only on the rows, so a retried task assigns the same ones."""
+"""Surrogate keys for new rows, assigned by all tasks at once.
+
+The three ways trade tidiness for cost: `with_dense_keys` sorts the rows, `with_new_keys` shuffles them, and
+`fill_missing_keys` does neither.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.frames import union_all
-from stratamart.operators.ordering import with_row_number
+from stratamart.operators.ordering import place_in_task, with_row_number
 
-KEY_LANES = 16384
+KEY_LANES = 2**14
+# More than any stage has tasks.
+TASK_LANES = 2**21
 # Values this close to the 64-bit limit are "unknown" markers, not keys that counting could ever reach.
 SENTINEL_KEYS_FROM = 2**63 - 2**32
 
@@ -25,7 +31,7 @@ def with_new_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above:
     """Give rows with distinct natural keys distinct surrogate keys greater than `above`, in a single pass.
 
     Rows are hashed into lanes, and lane n hands out every KEY_LANES-th key starting from n. Lanes fill about
-    evenly, so few keys are skipped, and no task needs to know how many rows another one has.
+    evenly, so few keys are skipped. The keys depend only on the rows, so a retried task assigns the same ones.
     """
     lane = F.pmod(F.xxhash64(natural_key), F.lit(KEY_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(natural_key)).cast("bigint") - 1
@@ -38,3 +44,16 @@ def with_dense_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above
     """Like `with_new_keys`, but consecutive and in natural key order, at the price of a sort."""
     numbered = with_row_number(rows, [natural_key], surrogate_key)
     return numbered.withColumn(surrogate_key, F.col(surrogate_key) + above)
+
+
+def fill_missing_keys(rows: DataFrame, surrogate_key: str, above: Column) -> DataFrame:
+    """Replace null surrogate keys by distinct ones greater than `above`. Make this the last step before a write.
+
+    Every task hands out the keys of a lane of its own. Spark keeps the files of exactly one attempt at each task,
+    so the stored keys are distinct whatever is retried. They leave wide gaps, which suits keys that no other table
+    carries.
+    """
+    lane = F.spark_partition_id()
+    drawn = F.when(lane < TASK_LANES, above + place_in_task() * TASK_LANES + lane + 1)
+    out_of_lanes = F.raise_error(F.lit(f"cannot assign keys in more than {TASK_LANES} tasks"))
+    return rows.withColumn(surrogate_key, F.coalesce(surrogate_key, drawn.otherwise(out_of_lanes)))

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.frames import Names, name_list
+from stratamart.sizes import fits_broadcast, has_small_inputs, input_bytes, shuffle_tasks
 from stratamart.storage.scratch import materialize
 
-# At most this many keys are spread out. Each remaining key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# A hot key is cut into pieces of which this many make up an average task.
+PIECES_PER_TASK = 4
+# At most this many keys are cut up. Each remaining key holds under a ten-thousandth of the rows.
+MAX_HOT_KEYS = 10_000
 # Key frequencies are estimated from about this much of the input. They steer placement only, never results.
-PROFILED_BYTES = 4 * 1024**2
+PROFILED_BYTES = 1024**2
 MIN_PROFILED_FRACTION = 1e-5
 
 
@@ -19,28 +22,18 @@ def lookup(
     """Join rows to a table that has at most one row per key; `how` is left, inner, left_semi or left_anti.
 
     A table within the session's broadcast threshold is left to Spark to broadcast. Beyond it both sides are
-    shuffled, and each key with more than one task's share of the rows (such as a walk-in account, or null) is
-    salted over as many tasks as it would fill. Adaptive skew handling alone does not do that when the table
-    comes straight out of an aggregation, as most lookup tables here do.
+    shuffled, and each key that would unbalance its task (such as a walk-in account, or null) is salted over as many
+    tasks as it needs. Adaptive skew handling alone does not do that when the table comes straight out of an
+    aggregation, as most lookup tables here do.
 
     `keys_like` is a frame with about the same key frequencies as `rows` that is cheaper to compute.
     """
     on = name_list(on)
     profiled = rows if keys_like is None else keys_like
-    if _has_small_inputs(profiled) or _fits_broadcast(table):
+    if has_small_inputs(profiled) or fits_broadcast(table):
         return rows.join(table, on, how)
-
-    spread = F.broadcast(rows.sparkSession.createDataFrame(_hot_keys(profiled, on).toArrow()))
-    is_hot = F.xxhash64(*on) == F.col("_key_hash")
-    salts = F.coalesce("_salts", F.lit(1))
-    # Salting by input partition spreads even identical rows, and a retried task sends its rows the same way.
-    # A null key matches nothing, so its rows can go anywhere without copies of the table to meet them.
-    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in on))
-    salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
-    salted = rows.join(spread, is_hot, "left").withColumn("_salt", salt)
-    same_types = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-    copies = same_types.join(spread, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop(*spread.columns).join(copies.drop(*spread.columns), [*on, "_salt"], how).drop("_salt")
+    hot_keys = rows.sparkSession.createDataFrame(_hot_keys(profiled, on).toArrow())
+    return _salted_join(rows, table, on, how, F.broadcast(hot_keys))
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -49,7 +42,7 @@ def measured(table: DataFrame) -> DataFrame:
     It cannot tell how few rows survive a filter or an aggregation. Once they are stored it knows their size, and
     if that is small, the large side of a join with them is not shuffled at all.
     """
-    return table if _has_small_inputs(table) or _fits_broadcast(table) else materialize(table)
+    return table if has_small_inputs(table) or fits_broadcast(table) else materialize(table)
 
 
 def in_key_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
@@ -57,17 +50,14 @@ def in_key_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 
     Ids rise over time, so the range of a recent batch lets a Parquet scan skip most of a long history.
     """
-    if _has_small_inputs(rows):
+    if has_small_inputs(rows):
         return rows
     return rows.where(F.col(key).between(*other.agg(F.min(key), F.max(key)).first()))
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that equal some row of `keys` in its columns."""
-    if not _has_small_inputs(rows):
-        keys = measured(keys.distinct())
-        rows = in_key_range(rows, keys, keys.columns[0])
-    return lookup(rows, keys, keys.columns, "left_semi").select(rows.columns)
+    """The rows of a large table that equal one of the distinct rows of `keys` in its columns."""
+    return lookup(in_key_range(rows, keys, keys.columns[0]), keys, keys.columns, "left_semi").select(rows.columns)
 
 
 def unmatched(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
@@ -87,30 +77,31 @@ def new_ids(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
     return flagged.where("NOT _known").select(key)
 
 
+def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null ids that are on more than one row, in one shuffle of the ids alone, `measured`."""
+    return measured(rows.where(F.isnotnull(key)).groupBy(key).count().where("count > 1").select(key))
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The hashes of the keys that would fill more than one shuffle task, with how many they would fill."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, max(MIN_PROFILED_FRACTION, PROFILED_BYTES / max(_input_bytes(rows), 1)))
+    """The `_key_hash` of each key that is worth cutting up, and the number of `_salts` to give it."""
+    fraction = min(1.0, max(MIN_PROFILED_FRACTION, PROFILED_BYTES / max(input_bytes(rows), 1)))
     counts = rows.select(on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("_key_hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = counts.select("_key_hash", F.ceil(share * tasks).cast("int").alias("_salts")).where("_salts > 1")
-    return hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
-
+    salts = F.ceil(share * shuffle_tasks(rows.sparkSession) * PIECES_PER_TASK).cast("int").alias("_salts")
+    return counts.select("_key_hash", salts).where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the threshold, in which case Spark broadcasts the rows."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_threshold(rows)
-
-
-def _has_small_inputs(rows: DataFrame) -> bool:
-    return _input_bytes(rows) <= _broadcast_threshold(rows)
-
-
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
+def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
+    """Give each row of a hot key one of the key's salts, and the table a copy of that key's row for each salt."""
+    is_hot = F.xxhash64(*on) == F.col("_key_hash")
+    # The input partition spreads even identical rows, and a retried task sends its rows the same way again.
+    scatter = F.hash(F.spark_partition_id(), *rows.columns)
+    # A null key matches nothing, so its rows can go anywhere without copies of the table to meet them.
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in on))
+    salt = F.when(has_null, scatter).when(F.isnull("_salts"), 0).otherwise(F.pmod(scatter, "_salts"))
+    salted = rows.join(hot_keys, is_hot, "left").withColumn("_salt", salt)
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the largest source that the rows are computed from."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    same_types = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    copies = same_types.join(hot_keys, is_hot, "left").withColumn("_salt", every_salt)
+    return salted.drop(*hot_keys.columns).join(copies.drop(*hot_keys.columns), [*on, "_salt"], how).drop("_salt")

@@ -17,6 +17,11 @@ from stratamart.storage.scratch import materialize
 _IDS_PER_PARTITION = 2**33
 
 
+def place_in_task() -> Column:
+    """How many rows the task has evaluated this for before the current one."""
+    return F.monotonically_increasing_id() % _IDS_PER_PARTITION
+
+
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows 1, 2, 3 and so on. `order` must be unique."""
     ranges = _with_total_before(_in_ranges(rows, order), F.lit(1))
@@ -45,9 +50,8 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Spark draws range bounds anew for every action, so the assignment is stored before it is used twice.
     """
-    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_place": place}))
+    return materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_place": place_in_task()}))
 
 
 def _with_total_before(ranges: DataFrame, weight: Column) -> DataFrame:

@@ -1,19 +1,15 @@
 """Moving between sales, facts and the dimensions of the star."""
 
-from typing import Literal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.frames import union_all
 from stratamart.functions.dates import day_first_date, year_first_date
 from stratamart.functions.numbers import line_amount
+from stratamart.operators.keys import fill_missing_keys, highest_key
 from stratamart.operators.latest import greatest_per_group, latest_per_id
 from stratamart.operators.lookup import lookup
 from stratamart.schemas import DIMENSIONS, Tables
 
-KeyKind = Literal["surrogate_key", "natural_key"]
-
 
 def join_dimensions(
     rows: DataFrame, *dimensions: DataFrame, how: str = "left", keys_like: DataFrame | None = None
@@ -57,32 +53,26 @@ def resolve_sales(sales: DataFrame, star: Tables, keys_like: DataFrame | None =
     )
 
 
-def merge_facts(raw_sales: DataFrame, star: Tables, new_keys: DataFrame, day_first_dates: bool = False) -> DataFrame:
-    """The fact table after upserting each transaction's latest sale.
+def merge_facts(
+    raw_sales: DataFrame, star: Tables, reserved_keys: DataFrame, day_first_dates: bool = False
+) -> DataFrame:
+    """The fact table after upserting each transaction's latest sale, ready to be written.
 
-    `new_keys` has a `sales_sk` for each `transaction_id` that has no fact yet. Sales meet the stored facts while
-    they are still partitioned by transaction from deduplication, and go through the dimension lookups afterwards.
-    The other way about they would have to be shuffled back.
+    A stored fact keeps its `sales_sk`. A new one takes that of its `transaction_id` in `reserved_keys`, or else a
+    fresh one. Sales meet the stored facts while they are still partitioned by transaction from deduplication, and go
+    through the dimension lookups afterwards, so each side is shuffled by transaction just once.
     """
     facts, identity = star["fact_sales"], ["sales_sk", "transaction_id"]
     restated = [name for name in facts.columns if name not in identity]
-    stored = facts.withColumnsRenamed({name: f"_stored_{name}" for name in restated})
-    sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"), day_first_dates)
-    met = sales.withColumn("_sent", F.lit(True)).join(union_all([stored, new_keys]), "transaction_id", "full")
-    return resolve_sales(met, star, keys_like=raw_sales).selectExpr(
-        *identity, *[f"if(_sent, {name}, _stored_{name}) AS {name}" for name in restated]
+    met = (
+        with_sale_dates(latest_per_id(raw_sales, "transaction_id"), day_first_dates)
+        .join(reserved_keys.selectExpr("transaction_id", "sales_sk AS _reserved_sk"), "transaction_id", "left")
+        .withColumn("_sent", F.lit(True))
+        .join(facts.select(*identity, F.struct(restated).alias("_kept")), "transaction_id", "full")
+        .withColumns({"sales_sk": F.coalesce("sales_sk", "_reserved_sk"), "_kept": F.expr("if(_sent, NULL, _kept)")})
+        .drop("ingested_at", "_reserved_sk", "_sent")
     )
-
-
-def per_dimension(rows: DataFrame, kind: KeyKind, name: str, *kept: str) -> DataFrame:
-    """Each row once per dimension, as `dimension_name` and the key it holds, so that one scan serves all three."""
-    keys = [F.col(getattr(dimension, kind)).alias(dimension.name) for dimension in DIMENSIONS]
-    return rows.unpivot(list(kept), keys, "dimension_name", name)
-
-
-def stacked_members(star: Tables, kind: KeyKind, name: str) -> DataFrame:
-    """The keys of all three dimensions, in the shape of `per_dimension`."""
-    return union_all(
-        star[dimension.table].select(F.lit(dimension.name), getattr(dimension, kind)).toDF("dimension_name", name)
-        for dimension in DIMENSIONS
+    merged = resolve_sales(met, star, keys_like=raw_sales).selectExpr(
+        *identity, *[f"if(_kept IS NULL, {name}, _kept.{name}) AS {name}" for name in restated]
     )
+    return fill_missing_keys(merged, "sales_sk", highest_key("sales_sk", facts, reserved_keys))

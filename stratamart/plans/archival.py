@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.frames import named, small_frame, union_all
-from stratamart.functions.dates import file_stamp
+from stratamart.functions.dates import earliness, file_stamp
 from stratamart.operators.latest import greatest_per_group
+from stratamart.plans.bronze import NEWEST, select_deliveries
 from stratamart.quality.gate import GateReport, record_gate
 from stratamart.schemas import FILE_LISTING, TEXT, columns
 from stratamart.sources.feeds import FEEDS, Feed
@@ -24,17 +25,21 @@ def archive_files(warehouse: Warehouse, listing: DataFrame | None = None, dry_ru
 
     The zones are listed unless a `listing`, such as an object store's inventory report, is given. With `dry_run`
     no file is touched. The newest file is never moved, so running this again after a crash plans exactly the
-    moves that are left.
+    moves that are left. Nor is a feed's newest delivery, which a misnamed file with a later stamp would otherwise
+    push out before it is loaded.
     """
+    newest = [file.file_name for files in select_deliveries(warehouse, NEWEST).values() for file in files]
+    is_spared = F.col("file_path").isin([f"{LANDING_FOLDER}/{name}" for name in newest])
     with scratch_scope(warehouse.spark):
         if listing is None:
             listing = materialize(list_files(warehouse.root, list(ZONES.values())))
         stored = warehouse.table(MANIFEST_TABLE)
         stored.replace(archival_manifest(listing))
         manifest = stored.read()
+        moves = planned_moves(manifest).where(~is_spared)
         if not dry_run:
-            move_files(warehouse.root, planned_moves(manifest))
-        warehouse.table(LISTING_TABLE, FILE_LISTING).replace(listing_after_moves(listing, manifest))
+            move_files(warehouse.root, moves)
+        warehouse.table(LISTING_TABLE, FILE_LISTING).replace(listing_after_moves(listing, moves))
     return manifest
 
 
@@ -51,7 +56,7 @@ def archival_manifest(listing: DataFrame) -> DataFrame:
     play no part, since copying a file changes them.
     """
     files, path = _source_files(listing), F.col("file_path")
-    newest_first = F.struct(-F.date_format("file_ts", "yyyyMMddHHmmss").cast("bigint"), path)
+    newest_first = F.struct(earliness("file_ts"), path)
     # At most one row per zone and source, whatever the size of the listing.
     keepers = F.broadcast(
         files.where("file_ts IS NOT NULL")
@@ -73,9 +78,9 @@ def planned_moves(manifest: DataFrame) -> DataFrame:
     return manifest.where("outcome = 'ARCHIVE'").groupBy("file_path").agg(F.min("final_path").alias("final_path"))
 
 
-def listing_after_moves(listing: DataFrame, manifest: DataFrame) -> DataFrame:
+def listing_after_moves(listing: DataFrame, moves: DataFrame) -> DataFrame:
     """The listing with one row per path once the moves are made. A moved file takes over a path that was in use."""
-    moved = listing.join(planned_moves(manifest), "file_path", "left").withColumns(
+    moved = listing.join(moves, "file_path", "left").withColumns(
         {"file_path": F.coalesce("final_path", "file_path"), "arrived": F.isnotnull("final_path")}
     )
     return greatest_per_group(moved, "file_path", "arrived").select(listing.columns)

@@ -27,6 +27,8 @@ from stratamart.storage.warehouse import Warehouse
 NEWEST = slice(-1, None)
 OLDEST = slice(0, 1)
 EVERY = slice(None)
+# A merge keeps a counter per id and delivery, so a longer backlog is worked off in several merges.
+DELIVERIES_PER_MERGE = 64
 
 _LINE_COUNTS = ("malformed_lines", "inserted_rows", "updated_rows", "skipped_lines", "ambiguous_lines")
 LEDGER = columns(file_name=TEXT, table_name=TEXT, file_ts=TIME, **dict.fromkeys(_LINE_COUNTS, BIGINT), row_count=BIGINT)
@@ -54,7 +56,7 @@ def select_deliveries(warehouse: Warehouse, which: slice = NEWEST, feeds: Sequen
 
 
 def load_bronze(warehouse: Warehouse, selection: Selection, load_time: datetime | None, strict: bool = False) -> None:
-    """Merge the selected deliveries into their tables, oldest first, with one commit per table.
+    """Merge the selected deliveries into their tables, oldest first.
 
     Rows get `load_time` as their `ingested_at`, or their delivery's stamp if that is None. Malformed lines are
     quarantined. So are ambiguous ones, unless `strict` makes them an error before anything is written.
@@ -66,7 +68,7 @@ def load_bronze(warehouse: Warehouse, selection: Selection, load_time: datetime
 
 
 def catch_up(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Merge every waiting delivery after missed runs. However many there are, each table is written once."""
+    """Merge every waiting delivery after missed runs, as if one by one but without a rewrite for each."""
     load_bronze(warehouse, select_deliveries(warehouse, EVERY, feeds), load_time=None)
 
 
@@ -94,11 +96,12 @@ def _refuse_ambiguity(warehouse: Warehouse, selection: Selection) -> None:
 
 def _load_feed(warehouse: Warehouse, feed: Feed, deliveries: Sequence[Delivery], load_time: datetime | None) -> None:
     table = warehouse.bronze(feed.table)
-    if waiting := _unmerged(warehouse, table, deliveries):
+    waiting = _unmerged(warehouse, table, deliveries)
+    for start in range(0, len(waiting), DELIVERIES_PER_MERGE):
         with scratch_scope(warehouse.spark):
-            _merge(warehouse, table, feed, waiting, load_time)
+            _merge(warehouse, table, feed, waiting[start : start + DELIVERIES_PER_MERGE], load_time)
         _complete_ledger(delivery_ledger(warehouse), table)
-    elif not table.exists:
+    if not table.exists:
         table.create()
 
 

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.frames import named
+from stratamart.frames import named, union_all
 from stratamart.functions.dates import time_literal
 from stratamart.functions.text import joined_labels
 from stratamart.operators.latest import latest_per_id
-from stratamart.operators.lookup import lookup, matching
+from stratamart.operators.lookup import lookup, matching, repeated_ids
 from stratamart.plans.bronze import NEWEST, line_quarantine
 from stratamart.session import in_parallel
 from stratamart.sources.feeds import SALES
@@ -25,24 +25,20 @@ CHANGE_LOG_TABLE = "bronze/raw_sales_changes"
 def deduplicate_sales(warehouse: Warehouse) -> DataFrame:
     """Keep only each transaction's latest row, and return the rows removed, which go to a side table.
 
-    Rows without an id are removed too. Rows are told apart by where they are stored, so that exactly one of
-    several identical copies survives without the copies ever being brought together.
+    Rows without an id are removed too. Only the rows of repeated ids are compared. They are numbered first, so that
+    exactly one of several identical copies survives without the copies ever being brought together.
     """
-    table = warehouse.bronze(SALES.table)
-    stored = table.read()
-    if not table.head.parts:
-        return stored
-    place = ["_file", "_row"]
-    placed = stored.selectExpr("*", "xxhash64(_metadata.file_path) AS _file", "_metadata.row_index AS _row")
-    repeated = stored.groupBy(SALES.key).count().where("count > 1").select(SALES.key)
+    table, key = warehouse.bronze(SALES.table), SALES.key
+    identified, unidentified = table.read().where(F.isnotnull(key)), table.read().where(F.isnull(key))
     with scratch_scope(warehouse.spark):
-        contenders = materialize(matching(placed, repeated))
-        losers = contenders.join(latest_per_id(contenders, SALES.key), place, "left_anti")
-        removed = materialize(losers.unionByName(placed.where(F.isnull(SALES.key))))
-        logged = warehouse.table(REMOVED_TABLE, table.schema).log(removed, table)
+        repeated = repeated_ids(identified, key)
+        contenders = materialize(matching(identified, repeated).withColumn("_copy", F.monotonically_increasing_id()))
+        winners = materialize(latest_per_id(contenders, key))
+        losers = union_all([contenders.join(winners, "_copy", "left_anti"), unidentified])
+        removed = warehouse.table(REMOVED_TABLE, table.schema).log(losers, table)
         if not removed.isEmpty():
-            table.replace(placed.join(removed, place, "left_anti"))
-    return logged
+            table.replace(union_all([lookup(identified, winners.select(key), key, "left_anti"), winners]))
+    return removed
 
 
 def apply_corrections(warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -70,7 +66,7 @@ def sales_changes(parsed: DataFrame, raw_sales: DataFrame) -> DataFrame:
     """The delivered transactions that Bronze lacks or holds with other values. An id's last line counts."""
     key, compared = SALES.key, SALES.columns[1:]
     lines = well_formed(parsed).select("line_no", *SALES.columns)
-    stored = latest_per_id(matching(raw_sales, lines.select(key)), key)
+    stored = latest_per_id(matching(raw_sales, lines.select(key).distinct()), key)
     is_new = F.isnull("old")
     differing = joined_labels({name: F.expr(f"{name} IS DISTINCT FROM old.{name}") for name in compared})
     return (

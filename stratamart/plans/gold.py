@@ -110,12 +110,15 @@ def refresh_monthly_facts(warehouse: Warehouse) -> DataFrame:
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The facts that only one state has, apart from their `sales_sk`, with `change` 'removed' or 'added'."""
-    content = F.struct([name for name in after.columns if name != "sales_sk"]).alias("content")
-    old = before.select(content, F.col("sales_sk").alias("old_sk"))
-    new = after.select(content, F.col("sales_sk").alias("new_sk"))
-    one_sided = old.join(new, "content", "full").where("old_sk IS NULL OR new_sk IS NULL")
+    content = F.struct(after.drop("sales_sk", "transaction_id").columns).alias("content")
+    old = before.select("transaction_id", content, F.col("sales_sk").alias("old_sk"))
+    new = after.select("transaction_id", content, F.col("sales_sk").alias("new_sk"))
+    one_sided = old.join(new, ["transaction_id", "content"], "full").where("old_sk IS NULL OR new_sk IS NULL")
     return one_sided.selectExpr(
-        "coalesce(new_sk, old_sk) AS sales_sk", "content.*", "if(old_sk IS NULL, 'added', 'removed') AS change"
+        "coalesce(new_sk, old_sk) AS sales_sk",
+        "transaction_id",
+        "content.*",
+        "if(old_sk IS NULL, 'added', 'removed') AS change",
     )
 
 

@@ -10,10 +10,10 @@ from stratamart.analytics.prices import price_periods
 from stratamart.frames import named, union_all
 from stratamart.operators.cleansing import clean_customers
 from stratamart.operators.history import HistoryRules, open_version, replay_versions, starts_run, with_end_dates
-from stratamart.operators.keys import with_new_keys
+from stratamart.operators.keys import fill_missing_keys, with_new_keys
 from stratamart.operators.latest import greatest_per_group, latest_per_id
-from stratamart.operators.lookup import lookup, unmatched
-from stratamart.operators.star import per_dimension, stacked_members, with_sale_dates
+from stratamart.operators.lookup import lookup
+from stratamart.operators.star import with_sale_dates
 from stratamart.plans.silver import STANDARD_HISTORY, keys_in_use
 from stratamart.schemas import BIGINT, CUSTOMER, DIMENSIONS, PRODUCT, STAR, Dimension, Tables, columns
 from stratamart.session import in_parallel
@@ -32,8 +32,8 @@ def backfill_customers(warehouse: Warehouse, rules: HistoryRules = STANDARD_HIST
     It is stored beside the live dimension, because the stored facts point at the live keys.
     """
     history = replayed_customers(warehouse.bronze("raw_customers").read(), rules)
-    versions = history.withColumn("_version", F.struct("customer_id", "version_no"))
-    keyed = with_new_keys(versions, "_version", "customer_sk", keys_in_use(warehouse, CUSTOMER))
+    unkeyed = history.withColumn("customer_sk", F.lit(None).cast(BIGINT))
+    keyed = fill_missing_keys(unkeyed, "customer_sk", keys_in_use(warehouse, CUSTOMER))
     table = warehouse.table(BACKFILL_TABLE)
     table.replace(keyed.select("customer_sk", "customer_id", "version_no", *STAR[CUSTOMER.table].names[2:]))
     return table.read()
@@ -133,12 +133,17 @@ def add_inferred_members(warehouse: Warehouse, run_date: date) -> DataFrame:
 
 def unknown_members(raw_sales: DataFrame, star: Tables) -> DataFrame:
     """The ids that sales name and their dimension lacks, with how many sales do and since when."""
-    sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"))
+    member = ["dimension_name", "natural_id"]
+    ids = [F.col(dimension.natural_key).alias(dimension.name) for dimension in DIMENSIONS]
     mentioned = (
-        per_dimension(sales, "natural_key", "natural_id", "txn_date")
+        with_sale_dates(latest_per_id(raw_sales, "transaction_id"))
+        .unpivot("txn_date", ids, *member)
         .where("natural_id IS NOT NULL")
-        .groupBy("dimension_name", "natural_id")
+        .groupBy(member)
         .agg(*named(sale_count=F.count("*"), first_sale_date=F.min("txn_date")))
     )
-    members = stacked_members(star, "natural_key", "natural_id")
-    return unmatched(mentioned, members, members.columns)
+    known = union_all(
+        star[dimension.table].select(F.lit(dimension.name), dimension.natural_key).toDF(*member)
+        for dimension in DIMENSIONS
+    )
+    return mentioned.join(known.distinct(), member, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratamart.operators.cleansing import customer_snapshot, product_snapshot, store_snapshot
 from stratamart.operators.history import HistoryRules, load_versions
-from stratamart.operators.keys import highest_key, with_dense_keys, with_new_keys
+from stratamart.operators.keys import highest_key, with_dense_keys
 from stratamart.operators.lookup import new_ids
 from stratamart.operators.merge import upsert_with_keys
 from stratamart.operators.star import merge_facts
@@ -76,11 +76,7 @@ def load_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
 
     def rows() -> DataFrame:
         star = {name: stored.read() for name, stored in {**dimensions, "fact_sales": table}.items()}
-        sales, facts, reserved = raw.read(), star["fact_sales"], _reserved_keys(warehouse)
-        unkeyed = new_ids(sales, facts, "transaction_id").join(reserved, "transaction_id", "left")
-        drawn = with_new_keys(unkeyed, "transaction_id", "drawn_sk", highest_key("sales_sk", facts, reserved))
-        new_keys = drawn.selectExpr("transaction_id", "coalesce(sales_sk, drawn_sk) AS sales_sk")
-        return merge_facts(sales, star, new_keys, day_first_dates)
+        return merge_facts(raw.read(), star, _reserved_keys(warehouse), day_first_dates)
 
     table.refresh(rows, [raw, *dimensions.values()], day_first_dates)
 

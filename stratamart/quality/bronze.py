@@ -1,52 +1,47 @@
 """Profiles of the Bronze tables: what Silver will have to clean, and whether loads look as they usually do."""
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from collections import defaultdict
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.frames import named, small_frame, union_all
-from stratamart.functions.dates import day_first_date, time_literal, within, year_first_date
+from stratamart.functions.dates import day_first_date, earliness, within, year_first_date
 from stratamart.operators.latest import earliest_per_id
-from stratamart.operators.lookup import matching
-from stratamart.schemas import BOOLEAN, BRONZE, TEXT, Tables, columns
+from stratamart.operators.lookup import matching, repeated_ids
+from stratamart.schemas import BOOLEAN, BRONZE, INT, TEXT, Tables, columns
 
 # A day's usual volume is the median of the same weekday over this many earlier weeks.
 BASELINE_WEEKS = 5
 
+_DECLARED_COLUMNS = columns(column_no=INT, table_name=TEXT, column_name=TEXT, is_text=BOOLEAN)
+
 
 def column_profile(bronze: Tables) -> DataFrame:
     """Per column: rows, nulls and exact distinct values, and for text the blank, padded and longest values.
 
-    Each table is scanned once to count every value of every column, and all measures come from those counts.
+    Every column is read once to count its values, and all measures come from those counts.
     """
-    cells = union_all(_cells(name, bronze[name]) for name in BRONZE)
-    measured = (
-        cells.groupBy("table_name", "column_name", "text", "number")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("sum(copies) FILTER (WHERE text IS NULL AND number IS NULL) AS null_count"),
-            F.expr("count(text) + count(number) AS distinct_count"),
-            F.expr("sum(copies) FILTER (WHERE trim(text) = '') AS blank_count"),
-            F.expr("sum(copies) FILTER (WHERE trim(text) NOT IN ('', text)) AS padded_count"),
-            F.expr("max(length(text)) AS max_length"),
-        )
-    )
+    fields = [(name, field) for name, schema in BRONZE.items() for field in schema]
+    cells_by_type = defaultdict(list)
+    for column_no, (name, field) in enumerate(fields):
+        cells = bronze[name].selectExpr(f"{column_no} AS column_no", f"{field.name} AS value")
+        cells_by_type[field.dataType].append(cells)
+    measures = union_all(_value_measures(union_all(cells)) for cells in cells_by_type.values())
+
+    # A column of an empty table has no measures, and is reported all the same.
     declared = [
-        {"table_name": name, "column_name": field.name, "is_text": field.dataType == TEXT}
-        for name, schema in BRONZE.items()
-        for field in schema
+        {"column_no": column_no, "table_name": name, "column_name": field.name, "is_text": field.dataType == TEXT}
+        for column_no, (name, field) in enumerate(fields)
     ]
     text_counts = ["blank_count", "padded_count"]
     return (
-        small_frame(cells.sparkSession, declared, columns(table_name=TEXT, column_name=TEXT, is_text=BOOLEAN))
-        .join(measured, ["table_name", "column_name"], "left")
+        small_frame(measures.sparkSession, declared, _DECLARED_COLUMNS)
+        .join(measures, "column_no", "left")
         .fillna(0, ["row_count", "null_count", "distinct_count", *text_counts])
         .withColumns({name: F.when(F.col("is_text"), F.col(name)) for name in text_counts})
-        .drop("is_text")
+        .drop("column_no", "is_text")
     )
 
 
@@ -130,41 +125,31 @@ def volume_anomalies(raw_sales: DataFrame) -> DataFrame:
     return days.withColumn("usual_count", usual_count).withColumn("status", F.expr(status))
 
 
-def dominant_ids(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The ids that hold at least `share` of a column's non-null rows, such as shared accounts and defaults.
-
-    The counts are exact. Tasks count their own rows first, so the more an id dominates, the less is shuffled.
-    """
-    ids = rows.unpivot([], list(names), "column_name", "natural_id").where("natural_id IS NOT NULL")
-    counts = ids.groupBy("column_name", "natural_id").agg(F.count("*").alias("estimated_rows"))
-    one_row_per_column = counts.groupBy("column_name").agg(F.sum("estimated_rows").alias("total_rows"))
-    return counts.join(F.broadcast(one_row_per_column), "column_name").where(
-        F.col("estimated_rows") / F.col("total_rows") >= share
-    )
-
-
-def _cells(table_name: str, rows: DataFrame) -> DataFrame:
-    """One row per value, as `text` or as a `number` that is distinct for distinct values of the column."""
-    as_number = {"decimal(10,2)": "{} * 100", "timestamp_ntz": "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'2000', {})"}
-    cells = [
-        f"'{name}', {name}, bigint(NULL)"
-        if data_type == "string"
-        else f"'{name}', string(NULL), bigint({as_number.get(data_type, '{}').format(name)})"
-        for name, data_type in rows.dtypes
+def _value_measures(cells: DataFrame) -> DataFrame:
+    """The measures of each `column_no`, from one row per `value`."""
+    measures = [
+        "sum(copies) AS row_count",
+        "sum(copies) FILTER (WHERE value IS NULL) AS null_count",
+        "count(value) AS distinct_count",
     ]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, number)"
-    return rows.selectExpr(f"'{table_name}' AS table_name", stacked)
+    if cells.schema["value"].dataType == TEXT:
+        measures += [
+            "sum(copies) FILTER (WHERE trim(value) = '') AS blank_count",
+            "sum(copies) FILTER (WHERE trim(value) NOT IN ('', value)) AS padded_count",
+            "max(length(value)) AS max_length",
+        ]
+    values = cells.groupBy("column_no", "value").agg(F.count("*").alias("copies"))
+    return values.groupBy("column_no").agg(*map(F.expr, measures))
 
 
 def _duplicates(table_name: str, rows: DataFrame) -> DataFrame:
     """Repeated ids are found from the id column alone; only their rows are then compared in full."""
     key = rows.columns[0]
-    repeated = rows.where(F.isnotnull(key)).groupBy(key).count().where("count > 1").select(key)
     variants = (
-        matching(rows, repeated)
+        matching(rows, repeated_ids(rows, key))
         .groupBy(*named(natural_id=F.col(key), variant=F.struct(rows.drop(key, "ingested_at").columns)))
         .agg(*named(copies=F.count("*"), first_at=F.min("ingested_at"), last_at=F.max("ingested_at")))
-        .withColumn("age", time_literal(datetime.max) - F.col("last_at"))
+        .withColumn("age", earliness("last_at"))
     )
     # The last load is tied exactly if its greatest and its least variant are not the same one.
     greatest_of_last = F.expr("max(struct(last_at, variant)).variant")

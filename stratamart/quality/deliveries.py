@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stratamart.frames import named, small_frame, union_all
 from stratamart.functions.dates import file_stamp, year_first_date
+from stratamart.operators.lookup import measured
 from stratamart.schemas import DATE, TEXT, TIME, columns
-from stratamart.sources.feeds import FEEDS, Delivery, Feed, delivery_stamp
+from stratamart.sources.feeds import FEEDS, Delivery, Feed
 from stratamart.sources.lines import data_lines, file_names, lines_of, parse_lines, rejected, well_formed
 from stratamart.storage.warehouse import LANDING_FOLDER
 
@@ -23,14 +24,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def merge_conflicts(parsed: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
     """The ids that one parsed delivery has on several lines, and whether that makes its merge ambiguous."""
     variants = well_formed(parsed).where(F.isnotnull(feed.key)).groupBy(feed.columns)
-    repeated = (
+    repeated = measured(
         variants.agg(*named(lines=F.count("*"), first_line=F.min("line_no")))
         .groupBy(feed.key)
         .agg(*named(line_count=F.sum("lines"), variant_count=F.count("*"), first_line_no=F.min("first_line")))
         .where("line_count > 1")
     )
+    stored_counts = stored.groupBy(feed.key).agg(F.count("*").alias("stored_rows"))
+    # Few ids are repeated as a rule. Spark then moves this join first, and counts only their stored rows.
+    relevant_counts = stored_counts.join(repeated, feed.key, "left_semi")
     return (
-        repeated.join(stored.groupBy(feed.key).agg(F.count("*").alias("stored_rows")), feed.key, "left")
+        repeated.join(relevant_counts, feed.key, "left")
         .fillna({"stored_rows": 0})
         .withColumnRenamed(feed.key, "natural_id")
         .withColumn("ambiguous", (F.col("stored_rows") > 0) & feed.updates)
@@ -46,17 +50,17 @@ def sales_control_totals(parsed: DataFrame, deliveries: Sequence[Delivery]) -> D
     """
     good = F.isnull("reason")
     txn_date = F.when(good, year_first_date(F.col("txn_date")))
-    transactions = parsed.groupBy("file_name", F.when(good, F.col("transaction_id")).alias("id")).agg(
+    transactions = parsed.groupBy("file_ts", F.when(good, F.col("transaction_id")).alias("id")).agg(
         F.count("*").alias("lines"),
         F.count_if(good).alias("good"),
         F.sum(F.when(good, F.col("quantity"))).alias("quantity"),
         F.min(txn_date).alias("earliest"),
         F.max(txn_date).alias("latest"),
     )
-    sending = F.row_number().over(Window.partitionBy("id").orderBy(delivery_stamp("file_name")))
+    sending = F.row_number().over(Window.partitionBy("id").orderBy("file_ts"))
     totals = (
         transactions.withColumn("sending", sending)
-        .groupBy("file_name")
+        .groupBy("file_ts")
         .agg(
             F.sum("lines").alias("data_lines"),
             F.sum("good").alias("good_lines"),
@@ -69,7 +73,7 @@ def sales_control_totals(parsed: DataFrame, deliveries: Sequence[Delivery]) -> D
     )
     stamps = [{"file_name": delivery.file_name, "file_ts": delivery.stamp} for delivery in deliveries]
     files = small_frame(parsed.sparkSession, stamps, columns(file_name=TEXT, file_ts=TIME))
-    return files.join(totals, "file_name", "left").fillna(0)
+    return files.join(totals, "file_ts", "left").select("file_name", *totals.columns).fillna(0)
 
 
 def delivery_gaps(listing: DataFrame, first_day: date, last_day: date) -> DataFrame:

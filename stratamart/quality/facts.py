@@ -10,10 +10,10 @@ from stratamart.functions.dates import month_of, within
 from stratamart.functions.numbers import money_total, total
 from stratamart.functions.text import joined_labels
 from stratamart.operators.latest import latest_per_id
-from stratamart.operators.lookup import lookup, unmatched
+from stratamart.operators.lookup import lookup
 from stratamart.operators.ordering import with_next
-from stratamart.operators.star import join_dimensions, per_dimension, stacked_members, with_sale_dates
-from stratamart.schemas import AMOUNT_TOLERANCE, DIMENSIONS, MONEY_TOTAL, Tables
+from stratamart.operators.star import join_dimensions, with_sale_dates
+from stratamart.schemas import AMOUNT_TOLERANCE, DIMENSIONS, MONEY_TOTAL, Dimension, Tables
 
 
 def fact_faults(first_day: date, last_day: date) -> dict[str, Column]:
@@ -45,17 +45,22 @@ def with_rejection_reasons(star: Tables, first_day: date, last_day: date) -> Dat
 def orphan_keys(star: Tables) -> DataFrame:
     """Each key of the facts, null included, that its dimension lacks, with the facts and money behind it.
 
-    Facts are summed per key before they meet the dimensions, so a busy key costs no more than any other.
+    Facts are summed per key before they meet a large dimension, so a busy key costs no more than any other. With a
+    dimension small enough to broadcast, Spark moves the join first, and only the orphans are shuffled.
     """
-    used = per_dimension(star["fact_sales"], "surrogate_key", "missing_sk", "amount", "txn_date")
-    usage = used.groupBy("dimension_name", "missing_sk").agg(
-        F.count("*").alias("fact_rows"),
-        money_total("amount").alias("total_amount"),
-        F.min("txn_date").alias("first_date"),
-        F.max("txn_date").alias("last_date"),
-    )
-    members = stacked_members(star, "surrogate_key", "missing_sk")
-    return unmatched(usage, members, members.columns)
+
+    def missing_from(dimension: Dimension) -> DataFrame:
+        key = dimension.surrogate_key
+        figures = named(
+            fact_rows=F.count("*"),
+            total_amount=money_total("amount"),
+            first_date=F.min("txn_date"),
+            last_date=F.max("txn_date"),
+        )
+        missing = star["fact_sales"].groupBy(key).agg(*figures).join(star[dimension.table], key, "left_anti")
+        return missing.withColumnRenamed(key, "missing_sk").select(F.lit(dimension.name).alias("dimension_name"), "*")
+
+    return union_all(map(missing_from, DIMENSIONS))
 
 
 def amount_mismatches(facts: DataFrame, products: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratamart.analytics.estimates import dominant_ids
 from stratamart.plans.bronze import NEWEST, catch_up, delivery_ledger, load_bronze, load_report, select_deliveries
 from stratamart.plans.bronze_sales import apply_corrections, deduplicate_sales
 from stratamart.plans.gates import check_bronze
@@ -93,7 +94,7 @@ def load_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The customers, products and stores that hold a hundredth or more of Bronze sales."""
     ids = [dimension.natural_key for dimension in DIMENSIONS]
-    return profiles.dominant_ids(Extract(spark, folder)[SALES.table], ids)
+    return dominant_ids(Extract(spark, folder)[SALES.table], ids)
 
 
 def _after_newest_delivery(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

@@ -5,11 +5,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from stratamart.functions.dates import file_stamp
 from stratamart.schemas import BRONZE
 
 
@@ -89,8 +86,3 @@ SALES = Feed(
     updates=False,
 )
 FEEDS = (CUSTOMERS, PRODUCTS, STORES, SALES)
-
-
-def delivery_stamp(file_name: Column | str) -> Column:
-    """The stamp in the name of a file that is known to be a delivery."""
-    return file_stamp(F.substring(file_name, -len("DDMMYYYYHHMMSS.csv"), len("DDMMYYYYHHMMSS")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stratamart.frames import small_frame
-from stratamart.schemas import BIGINT, TEXT, columns
+from stratamart.schemas import BIGINT, TEXT, TIME, columns
 from stratamart.sources.feeds import Delivery, Feed
 from stratamart.sources.lines import parse_lines
 from stratamart.storage.location import Location, TemporaryFolder
@@ -23,7 +23,7 @@ from stratamart.storage.scratch import materialize
 # Only a line feed ends a line, so that a stray carriage return stays inside its field.
 _LINE_END = "\n"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_SPLIT_SHIFTS = columns(_path=TEXT, _split=BIGINT, file_name=TEXT, _shift=BIGINT)
+_SPLIT_SHIFTS = columns(_path=TEXT, _split=BIGINT, file_name=TEXT, file_ts=TIME, _shift=BIGINT)
 
 
 def waiting_deliveries(landing: Location, feed: Feed) -> list[Delivery]:
@@ -60,7 +60,7 @@ def deliveries_in(batch: DataFrame, feeds: Iterable[Feed]) -> dict[Feed, list[De
 
 
 def parse_text(text: DataFrame, feed: Feed) -> DataFrame:
-    """The data lines of the feed's deliveries in the text: `file_name`, `line_no` and all of `parse_lines`.
+    """The data lines of the feed's deliveries in the text: `file_name`, `file_ts`, `line_no` and `parse_lines`.
 
     The text is parsed once, into scratch space. Line numbers then follow from each line's place in its split
     and the line counts of the splits before it, so no file is sorted or passes through a single task.
@@ -75,7 +75,7 @@ def parse_text(text: DataFrame, feed: Feed) -> DataFrame:
         stored.join(shifts, ["_path", "_split"])
         .withColumn("line_no", F.col("_place") + F.col("_shift"))
         .where("line_no > 1 AND line_text IS DISTINCT FROM ''")
-        .select("file_name", "line_no", "line_text", *feed.columns, "reason", "field_no")
+        .select("file_name", "file_ts", "line_no", "line_text", *feed.columns, "reason", "field_no")
     )
 
 
@@ -127,7 +127,7 @@ def _split_shifts(stored: DataFrame, feed: Feed) -> list[dict]:
     # Shorter names first, so that part-100000 follows part-99999.
     for path, split, first_place, lines in sorted(splits, key=lambda row: (len(row[0]), *row)):
         for delivery in _delivery_at(path, feed):
-            shift = lines_before[delivery] + 1 - first_place
-            shifts.append({"_path": path, "_split": split, "file_name": delivery.file_name, "_shift": shift})
+            origin = {"_path": path, "_split": split, "file_name": delivery.file_name, "file_ts": delivery.stamp}
+            shifts.append({**origin, "_shift": lines_before[delivery] + 1 - first_place})
             lines_before[delivery] += lines
     return shifts

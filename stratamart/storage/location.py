@@ -5,7 +5,7 @@ from __future__ import annotations
 from copy import copy
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -32,11 +32,7 @@ class Location:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the folder's entries that match the glob; none if there is no such folder."""
-        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
-
-    def count(self, pattern: str) -> int:
-        """How many of the folder's entries match the glob."""
-        return len(self._matches(pattern))
+        return sorted(entry.getPath().getName() for entry in self._files.globStatus((self / pattern)._path) or [])
 
     def make_folder(self) -> None:
         if not self.exists():
@@ -76,9 +72,6 @@ class Location:
         other.uri = uri
         return other
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus((self / pattern)._path) or []
-
 
 class TemporaryFolder:
     """A context that makes a new, uniquely named folder and removes that folder, and only it, at its end."""
@@ -91,3 +84,9 @@ class TemporaryFolder:
 
     def __exit__(self, *error) -> None:
         self._folder._files.delete(self._folder._path, True)
+
+
+def write_parquet(rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
+    """Write rows into a new folder. Nobody learns its name before it is complete, so it gets no success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder.uri, partitionBy=partition_by)

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratamart.storage.location import Location, TemporaryFolder
+from stratamart.storage.location import Location, TemporaryFolder, write_parquet
 
 _open_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
@@ -46,5 +46,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = (_open_scope.get() or shared_folder(spark)) / f"rows-{uuid4().hex}"
-    rows.write.parquet(folder.uri)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder.uri)

@@ -7,6 +7,7 @@ else.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stratamart.frames import small_frame
-from stratamart.storage.location import Location
+from stratamart.storage.location import Location, write_parquet
 
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -56,7 +57,7 @@ class Table:
         self.spark = location.spark
         self.partition_by = partition_by
         self.view = view
-        self.head = self.version((location / "_commits").count("*.json"))
+        self.head = self.version(self._last_number())
         self._declared_schema = schema
         self.schema = schema or (StructType.fromJson(self.head.schema) if self.exists else None)
 
@@ -140,12 +141,10 @@ class Table:
         write_id = uuid4().hex
         folder = f"data/write=w{write_id}"
         if self.partition_by is None:
-            rows.write.parquet(self._absolute(folder))
+            write_parquet(rows, self.location / folder)
             return {part or write_id: folder}
         # Rebalancing gathers a small partition into one file and still splits a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.parquet(
-            self._absolute(folder), partitionBy=self.partition_by
-        )
+        write_parquet(rows.hint("rebalance", self.partition_by), self.location / folder, self.partition_by)
         written = (self.location / folder).names(f"{self.partition_by}=*")
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in written}
 
@@ -172,6 +171,14 @@ class Table:
         scans = [f"SELECT {names} FROM parquet.`{path}`" for path in paths] or [f"SELECT {nulls} WHERE false"]
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} ({names}) AS {' UNION ALL '.join(scans)}")
 
+    def _last_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last one however many a stream has made."""
+        beyond = 1
+        while self._commit_record(beyond).exists():
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda number: not self._commit_record(number).exists())
+
     def _absolute(self, folder: str) -> str:
         """The table's own folders are recorded relative to it, so that a warehouse can be moved."""
         return folder if ":" in folder else (self.location / folder).uri

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.frames import union_all
+from stratamart.functions.dates import earliness
 from stratamart.operators.latest import greatest_per_group
 from stratamart.plans.bronze import EVERY, delivery_ledger, line_quarantine, load_bronze
 from stratamart.plans.daily import Policy, layer_tasks, run_tasks, task_log
 from stratamart.schemas import TEXT, TIME, columns
 from stratamart.session import in_parallel
-from stratamart.sources.feeds import SALES, delivery_stamp
+from stratamart.sources.feeds import SALES
 from stratamart.sources.landing import deliveries_in, parse_text, stream_paths, stream_text
 from stratamart.sources.lines import rejected, requiring_id, well_formed
 from stratamart.storage.journal import Journal
@@ -38,10 +39,10 @@ class SalesFileIngest(StreamJob):
         parsed = requiring_id(parse_text(batch, SALES), SALES)
 
         def merge_sales() -> None:
-            table, earliness = self.sales(), -F.date_format("file_ts", "yyyyMMddHHmmss").cast("bigint")
-            lines = well_formed(parsed).select(*SALES.columns, delivery_stamp("file_name").alias("file_ts"))
-            firsts = greatest_per_group(lines.withColumn("earliness", earliness), SALES.key, "earliness")
-            table.upsert(batch_id, table.improvements(batch_id, firsts, F.struct(earliness, *SALES.columns)))
+            table, rank = self.sales(), F.struct(earliness("file_ts"), *SALES.columns)
+            lines = well_formed(parsed).select(*SALES.columns, "file_ts")
+            firsts = greatest_per_group(lines.withColumn("earliness", earliness("file_ts")), SALES.key, "earliness")
+            table.upsert(batch_id, table.improvements(batch_id, firsts, rank, keys=lines))
 
         def account_for_files() -> None:
             names = [delivery.file_name for delivery in deliveries_in(batch, [SALES])[SALES]]

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from stratamart.frames import Names, name_list
 from stratamart.operators.latest import greatest_per_group
-from stratamart.operators.lookup import matching
+from stratamart.operators.lookup import in_key_range, matching
 from stratamart.schemas import BIGINT, BOOLEAN, columns
 from stratamart.storage.location import Location
 from stratamart.storage.table import Parts, Table
@@ -18,9 +18,8 @@ BATCHES_PER_COMPACTION = 32
 class KeyedTable:
     """Each batch appends only the rows it changed, and the last one written for a key counts.
 
-    A batch reads the table as it was before that batch, and its changes replace any that it wrote earlier. When
-    Spark replays a batch after a crash, the outcome is therefore the same, whichever of a job's tables the first
-    try had reached.
+    A batch reads the table as it was before that batch, and is committed at most once. When Spark replays a batch
+    after a crash, the outcome is therefore the same, whichever of a job's tables the first try had reached.
     """
 
     def __init__(self, location: Location, schema: StructType, key: Names):
@@ -31,28 +30,35 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._current(self.changes.read())
 
-    def changes_before(self, batch_id: int) -> DataFrame:
-        """Every row that earlier batches wrote, superseded ones included."""
-        return self.changes.read_parts(self._parts_before(batch_id))
-
     def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
         """The rows, as of before the batch, that match a row of `wanted`, which has some of the key columns."""
-        return self._current(matching(self.changes_before(batch_id), wanted))
+        parts, on = self._parts_before(batch_id), wanted.columns
+        earlier = self.changes.read_parts(parts)
+        if not parts:
+            return earlier.select(self.columns)
+        if on != self.key:
+            return self._current(matching(earlier, wanted.distinct()))
+        # A whole key is on at most one row per part, so none is hot, and one shuffle can serve all later steps.
+        return self._current(in_key_range(earlier, wanted, on[0]).join(wanted.distinct(), on, "left_semi"))
+
+    def improvements(self, batch_id: int, candidates: DataFrame, rank: Column, keys: DataFrame) -> DataFrame:
+        """Of one candidate per key, those that are new or outrank the stored row, with that row as `stored`.
 
-    def improvements(self, batch_id: int, candidates: DataFrame, rank: Column) -> DataFrame:
-        """Of one candidate per key, those that are new or outrank the stored row, with that row as `stored`."""
-        stored = self.rows_before(batch_id, candidates.select(self.key))
+        `keys` are the rows that the candidates were chosen from, which are cheaper to read again.
+        """
+        stored = self.rows_before(batch_id, keys.select(self.key))
         held = stored.select(*self.key, F.struct(self.columns).alias("stored"), rank.alias("_held"))
         return candidates.join(held, self.key, "left").where(F.isnull("stored") | (rank > F.col("_held"))).drop("_held")
 
     def upsert(self, batch_id: int, rows: DataFrame, delete_when: Column | bool = False) -> DataFrame:
-        """Commit a batch's changes, at most one row per key, and return them as stored."""
-        parts = self._parts_before(batch_id)
-        if len(parts) >= BATCHES_PER_COMPACTION:
-            parts = self._stage(self._current(self.changes.read_parts(parts)), batch_id - 1, False)
-        written = self._stage(rows, batch_id, delete_when)
-        self.changes.commit({**parts, **written})
-        return self.changes.read_parts(written)
+        """Commit a batch's changes, at most one row per key, unless that was done before. Return them as stored."""
+        part = str(batch_id)
+        if part not in self.changes.head.parts:
+            parts = self._parts_before(batch_id)
+            if len(parts) >= BATCHES_PER_COMPACTION:
+                parts = self._stage(self._current(self.changes.read_parts(parts)), batch_id - 1, False)
+            self.changes.commit({**parts, **self._stage(rows, batch_id, delete_when)})
+        return self.changes.read_parts({part: self.changes.head.parts[part]})
 
     def _stage(self, rows: DataFrame, batch_id: int, deleted: Column | bool) -> Parts:
         marked = rows.withColumns({"_batch": F.lit(batch_id), "_deleted": F.lit(deleted).eqNullSafe(True)})

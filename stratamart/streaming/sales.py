@@ -8,11 +8,12 @@ from pyspark.sql.types import DecimalType, StructType
 from stratamart.frames import union_all
 from stratamart.functions.dates import within, year_first_date
 from stratamart.functions.numbers import total
-from stratamart.operators.keys import highest_key, with_new_keys
+from stratamart.operators.keys import fill_missing_keys
 from stratamart.operators.latest import latest_per_id
 from stratamart.operators.lookup import lookup
 from stratamart.operators.star import current_prices, resolve_sales, with_sale_dates
 from stratamart.schemas import BIGINT, BRONZE, DATE, DIMENSIONS, FIRST_TRADING_DAY, INT, MONEY_TOTAL, STAR, columns
+from stratamart.storage.journal import Journal
 from stratamart.storage.table import Table
 from stratamart.streaming.job import StreamJob
 from stratamart.streaming.keyed_table import KeyedTable
@@ -27,7 +28,7 @@ _CONTRIBUTION = columns(store_id=BIGINT, txn_date=DATE, quantity=INT, revenue=MO
 def _winning_sales(table: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """The batch's sales that are new or later than the stored row of their transaction."""
     latest = latest_per_id(batch, "transaction_id").withColumn("sent", F.struct(_SENT.names))
-    return with_sale_dates(table.improvements(batch_id, latest, F.col("sent")))
+    return with_sale_dates(table.improvements(batch_id, latest, F.col("sent"), keys=batch))
 
 
 class LiveFacts(StreamJob):
@@ -39,12 +40,15 @@ class LiveFacts(StreamJob):
         return self.read_inbox("raw_sales")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.facts()
-        keys_in_use = highest_key("sales_sk", table.changes_before(batch_id))
-        sales = with_new_keys(_winning_sales(table, batch, batch_id), "transaction_id", "drawn_sk", keys_in_use)
-        keyed = sales.withColumn("sales_sk", F.coalesce("stored.sales_sk", "drawn_sk"))
+        table, marks = self.facts(), self.key_marks()
+        highest = marks.get(str(batch_id - 1))[0]["sales_sk"] if batch_id else 0
         dimensions = {dimension.table: self.warehouse.silver(dimension.table).read() for dimension in DIMENSIONS}
-        table.upsert(batch_id, resolve_sales(keyed, dimensions, keys_like=batch))
+        sales = _winning_sales(table, batch, batch_id).withColumn("sales_sk", F.col("stored.sales_sk"))
+        facts = resolve_sales(sales.drop("stored", "ingested_at"), dimensions, keys_like=batch)
+        written = table.upsert(batch_id, fill_missing_keys(facts, "sales_sk", F.lit(highest)))
+        if str(batch_id) not in marks:
+            (highest,) = written.agg(F.greatest(F.max("sales_sk"), F.lit(highest))).first()
+            marks.record(str(batch_id), [{"sales_sk": highest}])
 
     def result(self) -> DataFrame:
         return self.facts().read().drop("sent")
@@ -52,6 +56,10 @@ class LiveFacts(StreamJob):
     def facts(self) -> KeyedTable:
         return self.keyed_table("facts", StructType([*STAR["fact_sales"], *columns(sent=_SENT)]), "transaction_id")
 
+    def key_marks(self) -> Journal:
+        """The greatest key in use after each batch, so that the next need not scan all facts for it."""
+        return Journal(self.folder / "key_marks", columns(sales_sk=BIGINT))
+
 
 class StoreDailyTotals(StreamJob):
     """Sales, quantity and revenue per store and day, counting each transaction once.
