@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from stratamart.functions.text import folded, proper_name
 from stratamart.operators.latest import latest_per_id
 
+# How each text column that reaches a dimension is cleaned.
+CLEANING_RULES = {
+    "raw_customers": {"customer_name": proper_name, "email": folded, "city": F.trim, "address": F.trim},
+    "raw_products": {"product_name": F.trim, "category": F.trim},
+    "raw_stores": {"store_name": F.trim, "region": F.trim},
+}
+
 
 def clean_customers(rows: DataFrame) -> DataFrame:
     """Proper-case names, lower-case emails and trim all text. The sender's own update date is not used."""
-    cleaned = {"customer_name": proper_name("customer_name"), "email": folded("email")}
-    return _trimmed(rows, "city", "address").withColumns(cleaned).drop("last_updated")
+    return _cleaned(rows, "raw_customers").drop("last_updated")
 
 
 def customer_snapshot(raw_customers: DataFrame) -> DataFrame:
@@ -19,14 +25,14 @@ def customer_snapshot(raw_customers: DataFrame) -> DataFrame:
 
 
 def product_snapshot(raw_products: DataFrame) -> DataFrame:
-    """Each product's latest row, trimmed."""
-    return _trimmed(latest_per_id(raw_products, "product_id"), "product_name", "category").drop("ingested_at")
+    """Each product's latest row, cleaned."""
+    return _cleaned(latest_per_id(raw_products, "product_id"), "raw_products").drop("ingested_at")
 
 
 def store_snapshot(raw_stores: DataFrame) -> DataFrame:
-    """Each store's latest row, trimmed."""
-    return _trimmed(latest_per_id(raw_stores, "store_id"), "store_name", "region").drop("ingested_at")
+    """Each store's latest row, cleaned."""
+    return _cleaned(latest_per_id(raw_stores, "store_id"), "raw_stores").drop("ingested_at")
 
 
-def _trimmed(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.withColumns({name: F.trim(name) for name in names})
+def _cleaned(rows: DataFrame, table: str) -> DataFrame:
+    return rows.withColumns({name: clean(name) for name, clean in CLEANING_RULES[table].items()})

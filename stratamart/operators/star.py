@@ -7,7 +7,7 @@ from stratamart.functions.dates import day_first_date, year_first_date
 from stratamart.functions.numbers import line_amount
 from stratamart.operators.keys import fill_missing_keys, highest_key
 from stratamart.operators.latest import greatest_per_group, latest_per_id
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import in_key_range, lookup, unmatched
 from stratamart.schemas import DIMENSIONS, Tables
 
 
@@ -76,3 +76,15 @@ def merge_facts(
         *identity, *[f"if(_kept IS NULL, {name}, _kept.{name}) AS {name}" for name in restated]
     )
     return fill_missing_keys(merged, "sales_sk", highest_key("sales_sk", facts, reserved_keys))
+
+
+def new_facts(
+    raw_sales: DataFrame, star: Tables, reserved_keys: DataFrame, day_first_dates: bool = False
+) -> DataFrame:
+    """The facts that `merge_facts` would insert, ready to be appended. Of the stored facts only keys are read."""
+    facts = star["fact_sales"]
+    sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"), day_first_dates)
+    unloaded = unmatched(sales, in_key_range(facts, raw_sales, "transaction_id"), "transaction_id")
+    keyed = unloaded.join(reserved_keys.select("transaction_id", "sales_sk"), "transaction_id", "left")
+    resolved = resolve_sales(keyed, star, keys_like=raw_sales).select(facts.columns)
+    return fill_missing_keys(resolved, "sales_sk", highest_key("sales_sk", facts, reserved_keys))

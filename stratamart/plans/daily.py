@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 
 from stratamart.frames import small_frame, union_all
 from stratamart.operators.history import HistoryRules
-from stratamart.plans import bronze, gates
+from stratamart.plans import bronze, gates, silver
 from stratamart.plans.archival import archive_files, check_landing
 from stratamart.plans.gold import publish_gold
-from stratamart.plans.silver import STANDARD_HISTORY, load_silver
 from stratamart.quality.gate import GateReport
 from stratamart.schemas import BIGINT, FIRST_TRADING_DAY, INT, TEXT, columns
 from stratamart.sources.feeds import FEEDS, Feed
@@ -36,14 +35,16 @@ class Policy:
     strict: an ambiguous delivery is an error instead of being quarantined.
     history: when a customer gets a new version.
     day_first_dates: sale dates may also be written dd-MM-yyyy.
+    restate_facts: every load prices and keys all of Bronze's sales anew, instead of only adding the new ones.
     adjacent_versions: the Silver gate holds a version against the next one, not against the active one.
     first_day: the earliest sale date that the Gold gate accepts.
     """
 
     feeds: Sequence[Feed] = FEEDS
     strict: bool = False
-    history: HistoryRules = STANDARD_HISTORY
+    history: HistoryRules = silver.STANDARD_HISTORY
     day_first_dates: bool = False
+    restate_facts: bool = True
     adjacent_versions: bool = False
     first_day: date = FIRST_TRADING_DAY
 
@@ -97,10 +98,13 @@ def layer_tasks(
         selection = bronze.select_deliveries(warehouse, which, policy.feeds)
         bronze.load_bronze(warehouse, selection, load_time, policy.strict)
 
+    def load_silver() -> None:
+        silver.load_silver(warehouse, run_date, policy.history, policy.day_first_dates, policy.restate_facts)
+
     return {
         "bronze": load_bronze,
         "bronze_gate": lambda: gates.check_bronze(warehouse),
-        "silver": lambda: load_silver(warehouse, run_date, policy.history, policy.day_first_dates),
+        "silver": load_silver,
         "silver_gate": lambda: gates.check_silver(warehouse, policy.adjacent_versions),
         "gold": lambda: publish_gold(warehouse),
         "gold_gate": lambda: gates.check_gold(warehouse, policy.first_day, run_date),

@@ -137,5 +137,4 @@ def store_buyer_summaries(warehouse: Warehouse, layer: str = "gold") -> DataFram
 
 
 def _copy_to_gold(warehouse: Warehouse, name: str) -> None:
-    source = warehouse.silver(name)
-    warehouse.gold(name).refresh(source.read, [source])
+    warehouse.gold(name).copy_from(warehouse.silver(name))

@@ -11,7 +11,7 @@ from stratamart.operators.history import HistoryRules, load_versions
 from stratamart.operators.keys import highest_key, with_dense_keys
 from stratamart.operators.lookup import new_ids
 from stratamart.operators.merge import upsert_with_keys
-from stratamart.operators.star import merge_facts
+from stratamart.operators.star import merge_facts, new_facts
 from stratamart.schemas import BIGINT, BOOLEAN, CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension, columns
 from stratamart.session import in_parallel
 from stratamart.storage.scratch import scratch_scope
@@ -25,16 +25,20 @@ NULL_SAFE_HISTORY = HistoryRules(tracked=("city", "address"), nulls_differ=True,
 
 
 def load_silver(
-    warehouse: Warehouse, run_date: date, rules: HistoryRules = STANDARD_HISTORY, day_first_dates: bool = False
+    warehouse: Warehouse,
+    run_date: date,
+    rules: HistoryRules = STANDARD_HISTORY,
+    day_first_dates: bool = False,
+    restate_facts: bool = True,
 ) -> None:
-    """Load the three dimensions, then the facts against them."""
+    """Load the three dimensions, then the facts against them: by `load_facts`, or else by `append_facts`."""
     dimensions = [
         partial(load_customers, warehouse, run_date, rules),
         partial(load_products, warehouse, run_date),
         partial(load_stores, warehouse),
     ]
     in_parallel(warehouse.spark, dimensions)
-    load_facts(warehouse, day_first_dates)
+    (load_facts if restate_facts else append_facts)(warehouse, day_first_dates)
 
 
 def load_customers(warehouse: Warehouse, run_date: date, rules: HistoryRules = STANDARD_HISTORY) -> None:
@@ -81,6 +85,21 @@ def load_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
     table.refresh(rows, [raw, *dimensions.values()], day_first_dates)
 
 
+def append_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
+    """Add facts for the transactions that have none. Stored facts keep the price and the keys they were given.
+
+    Only what Bronze has gained since the last append is read, and nothing is rewritten, so the cost follows the
+    day's sales instead of all history.
+    """
+    raw, table = warehouse.bronze("raw_sales"), warehouse.silver("fact_sales")
+    loaded = set(table.head.note.get("bronze_folders", ()))
+    arrived = {part: folder for part, folder in raw.head.parts.items() if folder not in loaded}
+    if arrived or not table.exists:
+        star = warehouse.read_layer("silver")
+        facts = new_facts(raw.read_parts(arrived), star, _reserved_keys(warehouse), day_first_dates)
+        table.append(facts, note={"bronze_folders": list(raw.head.parts.values())})
+
+
 def sales_key_map(warehouse: Warehouse) -> Table:
     """The keys from `reserve_sales_keys`. `is_new` marks those that no fact had yet."""
     return warehouse.table("silver/sales_key_map", columns(transaction_id=BIGINT, sales_sk=BIGINT, is_new=BOOLEAN))

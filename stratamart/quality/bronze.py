@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stratamart.frames import named, small_frame, union_all
 from stratamart.functions.dates import day_first_date, earliness, within, year_first_date
+from stratamart.operators.cleansing import CLEANING_RULES
 from stratamart.operators.latest import earliest_per_id
 from stratamart.operators.lookup import matching, repeated_ids
 from stratamart.schemas import BOOLEAN, BRONZE, INT, TEXT, Tables, columns
@@ -45,6 +46,27 @@ def column_profile(bronze: Tables) -> DataFrame:
     )
 
 
+def cleansing_impact(bronze: Tables) -> DataFrame:
+    """Per cleaned column, how many of the ids' latest values cleaning changes, and how many it leaves empty.
+
+    A jump in changes shows that a sender's format has slipped. Empty values pass the Silver gate's null checks.
+    """
+
+    def impact(table_name: str) -> DataFrame:
+        rows, counts = bronze[table_name], {}
+        for name, clean in CLEANING_RULES[table_name].items():
+            changed, empty = F.count_if(F.col(name) != clean(name)), F.count_if(F.trim(name) == "")
+            counts[name] = F.struct(named(value_count=F.count(name), changed_values=changed, empty_values=empty))
+        return (
+            latest_per_id(rows, rows.columns[0])
+            .agg(*named(**counts))
+            .unpivot([], list(counts), "column_name", "counts")
+            .select(F.lit(table_name).alias("table_name"), "column_name", "counts.*")
+        )
+
+    return union_all(map(impact, CLEANING_RULES))
+
+
 def duplicate_ids(bronze: Tables) -> DataFrame:
     """The ids that a table holds more than once, with how many different rows there are among the copies.
 

@@ -55,6 +55,28 @@ def gold_checks(gold: Tables, silver: Tables, first_day: date, last_day: date) -
     return with_status(union_all(checks))
 
 
+def publication_drift(gold: Tables, silver: Tables) -> DataFrame:
+    """Per table, how Gold compares with Silver row by row, which equal counts do not tell.
+
+    A Gold row is current, stale (Silver has its key with other values) or withdrawn (Silver lacks its key).
+    Silver rows whose key Gold lacks are unpublished.
+    """
+
+    def drift(name: str) -> DataFrame:
+        key, *values = STAR[name].names
+        published = gold[name].select(key, F.struct(values).alias("published"))
+        loaded = silver[name].select(key, F.struct(values).alias("loaded"))
+        counts = named(
+            current_rows=_count("published = loaded"),
+            stale_rows=_count("published != loaded"),
+            withdrawn_rows=_count("loaded IS NULL"),
+            unpublished_rows=_count("published IS NULL"),
+        )
+        return published.join(loaded, key, "full").agg(F.lit(name).alias("table_name"), *counts)
+
+    return union_all(map(drift, STAR))
+
+
 def _count(condition: str) -> Column:
     return F.expr(f"count_if({condition})")
 

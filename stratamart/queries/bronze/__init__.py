@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stratamart.analytics.estimates import dominant_ids
 from stratamart.plans.bronze import NEWEST, catch_up, delivery_ledger, load_bronze, load_report, select_deliveries
-from stratamart.plans.bronze_sales import apply_corrections, deduplicate_sales
+from stratamart.plans.bronze_upkeep import apply_corrections, deduplicate
 from stratamart.plans.gates import check_bronze
 from stratamart.quality import bronze as profiles
 from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE, open_sandbox
@@ -57,13 +57,18 @@ def bronze_gate(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_sales_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze sales rewritten with one row per transaction, and how many rows each one lost."""
     warehouse = open_sandbox(spark, folder, [SALES.table])
-    removed = deduplicate_sales(warehouse).groupBy(SALES.key).agg(F.count("*").alias("removed_rows"))
+    removed = deduplicate(warehouse, SALES).groupBy(SALES.key).agg(F.count("*").alias("removed_rows"))
     return warehouse.bronze(SALES.table).read().join(removed, SALES.key, "left").fillna({"removed_rows": 0})
 
 
 def sales_corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts and corrections that upserting the newest sales file makes."""
-    return apply_corrections(open_sandbox(spark, folder, [SALES.table], [SALES]), LOAD_TIME)
+    return _corrections(spark, folder, SALES, "old_quantity")
+
+
+def product_corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The new products, and the new prices and names that the insert-only load ignores, in the newest file."""
+    return _corrections(spark, folder, PRODUCTS, "old_unit_price")
 
 
 def bronze_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +81,11 @@ def bronze_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.column_profile(Extract(spark, folder))
 
 
+def cleansing_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of each dimension's text columns the cleaning rules change."""
+    return profiles.cleansing_impact(Extract(spark, folder))
+
+
 def txn_date_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Every sale's date text with its form, the date it means and whether that is plausible."""
     return profiles.normalize_dates(Extract(spark, folder)[SALES.table], FIRST_TRADING_DAY, RUN_DATE)
@@ -101,3 +111,8 @@ def _after_newest_delivery(spark: SparkSession, folder: str, feed: Feed) -> Data
     warehouse = open_sandbox(spark, folder, [feed.table], [feed])
     load_bronze(warehouse, select_deliveries(warehouse, NEWEST, [feed]), LOAD_TIME)
     return warehouse.bronze(feed.table).read()
+
+
+def _corrections(spark: SparkSession, folder: str, feed: Feed, old_value: str) -> DataFrame:
+    changes = apply_corrections(open_sandbox(spark, folder, [feed.table], [feed]), feed, LOAD_TIME)
+    return changes.select(feed.key, "change_type", *feed.columns[1:], "changed_columns", old_value)

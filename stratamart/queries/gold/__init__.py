@@ -9,11 +9,12 @@ from stratamart.frames import union_all
 from stratamart.functions.numbers import money_total
 from stratamart.plans import gold
 from stratamart.plans.gates import check_gold
-from stratamart.plans.silver import load_facts
+from stratamart.plans.silver import load_facts, load_silver
 from stratamart.plans.summaries import month_summary, star_summary
+from stratamart.quality.checks import publication_drift
 from stratamart.quality.facts import is_faulty
 from stratamart.queries.sandbox import RUN_DATE, open_sandbox
-from stratamart.schemas import FIRST_TRADING_DAY, STAR
+from stratamart.schemas import BRONZE, FIRST_TRADING_DAY, STAR
 from stratamart.sources.extract import Extract
 from stratamart.storage.table import Table
 
@@ -32,6 +33,14 @@ def gold_gate(spark: SparkSession, folder: str) -> DataFrame:
     return check_gold(warehouse, FIRST_TRADING_DAY, RUN_DATE).results
 
 
+def gold_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far today's Silver load moves each table away from yesterday's Gold, row by row."""
+    warehouse = open_sandbox(spark, folder, [*BRONZE, *STAR])
+    gold.publish_gold(warehouse)
+    load_silver(warehouse, RUN_DATE)
+    return publication_drift(warehouse.read_layer("gold"), warehouse.read_layer("silver"))
+
+
 def gold_publish_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each fact was written to Gold or to the quarantine, and for which reasons."""
     warehouse = open_sandbox(spark, folder, STAR)

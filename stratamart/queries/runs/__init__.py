@@ -5,12 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stratamart.operators.star import join_dimensions
+from stratamart.plans.archival import archival_manifest, check_landing
 from stratamart.plans.daily import GATES, run_daily, run_first_load, run_incremental_load
 from stratamart.plans.drill import run_recovery_drill
+from stratamart.plans.gates import check_bronze, check_gold, check_silver
+from stratamart.plans.gold import publish_gold
 from stratamart.plans.summaries import catalog_columns, id_summary
-from stratamart.quality.gate import GateFailure
+from stratamart.quality.gate import GateFailure, gate_results, latest_verdicts
 from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE, open_sandbox, stored_table
-from stratamart.schemas import BRONZE, STAR
+from stratamart.schemas import BRONZE, FIRST_TRADING_DAY, STAR
 from stratamart.session import in_parallel
 from stratamart.sources.extract import Extract
 from stratamart.sources.feeds import FEEDS
@@ -71,6 +74,20 @@ def restart_after_crash(spark: SparkSession, folder: str) -> DataFrame:
     return id_summary(warehouse)
 
 
+def gate_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per gate, from the recorded results of all four: whether it passed, or which checks failed."""
+    warehouse = open_sandbox(spark, folder, _STORED_TABLES)
+    publish_gold(warehouse)
+    gates = [
+        partial(check_landing, warehouse, archival_manifest(Extract(spark, folder)["landing_files"])),
+        partial(check_bronze, warehouse),
+        partial(check_silver, warehouse),
+        partial(check_gold, warehouse, FIRST_TRADING_DAY, RUN_DATE),
+    ]
+    in_parallel(spark, gates)
+    return latest_verdicts(gate_results(warehouse).read())
+
+
 def _described_facts(facts: DataFrame, *dimensions: DataFrame) -> DataFrame:
     described = [name for dimension in dimensions for name in dimension.columns[1:]]
     return join_dimensions(facts, *dimensions).select("transaction_id", *described, "quantity", "amount", "txn_date")

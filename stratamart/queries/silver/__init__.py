@@ -47,6 +47,20 @@ def silver_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.silver("fact_sales").read()
 
 
+def fact_load_day_first_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after a load that also reads dates written dd-MM-yyyy, instead of leaving them null."""
+    warehouse = open_sandbox(spark, folder, ["raw_sales", *STAR])
+    silver.load_facts(warehouse, day_first_dates=True)
+    return warehouse.silver("fact_sales").read()
+
+
+def fact_append_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after adding only the transactions that had no fact, with history left as it was priced."""
+    warehouse = open_sandbox(spark, folder, ["raw_sales", *STAR])
+    silver.append_facts(warehouse)
+    return warehouse.silver("fact_sales").read()
+
+
 def silver_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each Silver table after loading the dimensions and then the facts."""
     warehouse = open_sandbox(spark, folder, [*BRONZE, *STAR])
@@ -68,6 +82,11 @@ def silver_gate(spark: SparkSession, folder: str) -> DataFrame:
     return check_silver(open_sandbox(spark, folder, STAR)).results
 
 
+def silver_gate_adjacent_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The Silver checks with each version held against the next one, so that customers who move twice pass."""
+    return check_silver(open_sandbox(spark, folder, STAR), adjacent_versions=True).results
+
+
 def dense_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction's key, with consecutive new ones for those that have no fact yet."""
     warehouse = open_sandbox(spark, folder, ["raw_sales", "fact_sales"])

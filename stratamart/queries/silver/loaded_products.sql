@@ -1,10 +1,5 @@
 -- The product dimension after the load. The new keys are one of many possible choices.
-WITH sent AS (
-    FROM raw_products WHERE product_id IS NOT NULL
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY product_id ORDER BY ingested_at DESC, product_name DESC, category DESC, unit_price DESC
-    )
-)
+WITH sent AS ${latest_products}
 FROM dim_product ANTI JOIN sent USING (product_id)
 UNION ALL
 SELECT coalesce(product_sk, 1_000_000_000_000_000 + row_number() OVER (ORDER BY product_id)), product_id,

@@ -1,8 +1,5 @@
 -- The store dimension after the load. The new keys are one of many possible choices.
-WITH sent AS (
-    FROM raw_stores WHERE store_id IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY store_id ORDER BY ingested_at DESC, store_name DESC, region DESC)
-)
+WITH sent AS ${latest_stores}
 FROM dim_store ANTI JOIN sent USING (store_id)
 UNION ALL
 SELECT coalesce(store_sk, 1_000_000_000_000_000 + row_number() OVER (ORDER BY store_id)), store_id,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratamart.schemas import BRONZE, FILE_LINES, FILE_LISTING, STAR
 
-_SCHEMAS = {**BRONZE, **STAR, "landing_files": FILE_LISTING, "landed_lines": FILE_LINES}
+EXTRACT_SCHEMAS = {**BRONZE, **STAR, "landing_files": FILE_LISTING, "landed_lines": FILE_LINES}
 
 
 class Extract(Mapping[str, DataFrame]):
@@ -21,13 +21,13 @@ class Extract(Mapping[str, DataFrame]):
         self.folder = str(folder).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(EXTRACT_SCHEMAS[name]).parquet(self.path(name))
 
     def __iter__(self) -> Iterator[str]:
-        return iter(_SCHEMAS)
+        return iter(EXTRACT_SCHEMAS)
 
     def __len__(self) -> int:
-        return len(_SCHEMAS)
+        return len(EXTRACT_SCHEMAS)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from stratamart.schemas import BRONZE
 
@@ -31,10 +31,14 @@ class Feed:
     header: str
     updates: bool
 
+    @property
+    def schema(self) -> StructType:
+        return BRONZE[self.table]
+
     @property
     def fields(self) -> list[StructField]:
         """The typed fields of a line, by position."""
-        return [field for field in BRONZE[self.table] if field.name != "ingested_at"]
+        return [field for field in self.schema if field.name != "ingested_at"]
 
     @property
     def columns(self) -> list[str]:

@@ -121,6 +121,18 @@ class Table:
         self.append(rows, part)
         return self.read_parts({part: self.head.parts[part]})
 
+    def copy_from(self, source: "Table") -> None:
+        """Make the table a full copy of `source`, in files of its own.
+
+        Committed folders never change, so those copied earlier are kept: after an append only the new rows move.
+        """
+        parts = {}
+        for part, folder in source.head.parts.items():
+            copied = self.head.parts.get(folder)
+            parts |= {folder: copied} if copied else self.stage(source.read_parts({part: folder}), folder)
+        if not self.exists or parts != self.head.parts:
+            self.commit(parts)
+
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Make the rows the content of the partitions with these values; any they leave empty is dropped."""
         replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
@@ -132,6 +144,18 @@ class Table:
         earlier = self.version(number)
         self.commit(earlier.parts, earlier.note)
 
+    def stale_folders(self, kept_versions: int) -> list[Location]:
+        """The data folders that none of the last `kept_versions` versions needs. A table never deletes them itself.
+
+        Ask while no job is writing, since a write that is not yet committed looks just like a broken-off one.
+        """
+        if kept_versions < 1:
+            raise ValueError("the current version is always kept")
+        kept = range(max(self.head.number - kept_versions, 0) + 1, self.head.number + 1)
+        needed = {"/".join(folder.split("/")[:2]) for number in kept for folder in self.version(number).parts.values()}
+        written = [f"data/{name}" for name in (self.location / "data").names()]
+        return [self.location / folder for folder in written if folder not in needed]
+
     def stage(self, rows: DataFrame, part: str | None = None) -> Parts:
         """Write rows where no reader looks, and return the parts that `commit` would make visible."""
         if self._declared_schema:
