@@ -1,14 +1,13 @@
 """Surrogate keys for new rows, assigned by all tasks at once.
 
-The three ways trade tidiness for cost: `with_dense_keys` sorts the rows, `with_new_keys` shuffles them, and
-`fill_missing_keys` does neither.
+The two ways trade tidiness for cost: `with_new_keys` shuffles the rows, and `fill_missing_keys` does not.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.frames import union_all
-from stratamart.operators.ordering import place_in_task, with_row_number
+from stratamart.operators.ordering import place_in_task
 
 KEY_LANES = 2**14
 # More than any stage has tasks.
@@ -40,12 +39,6 @@ def with_new_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above:
     )
 
 
-def with_dense_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above: Column) -> DataFrame:
-    """Like `with_new_keys`, but consecutive and in natural key order, at the price of a sort."""
-    numbered = with_row_number(rows, [natural_key], surrogate_key)
-    return numbered.withColumn(surrogate_key, F.col(surrogate_key) + above)
-
-
 def fill_missing_keys(rows: DataFrame, surrogate_key: str, above: Column) -> DataFrame:
     """Replace null surrogate keys by distinct ones greater than `above`. Make this the last step before a write.
 

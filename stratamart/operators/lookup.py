@@ -52,7 +52,9 @@ def in_key_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """
     if has_small_inputs(rows):
         return rows
-    return rows.where(F.col(key).between(*other.agg(F.min(key), F.max(key)).first()))
+    # The bounds travel as text, since a date before the year 1000 cannot be passed to Spark as a Python object.
+    bounds = other.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return rows.where(F.col(key).between(*[F.lit(bound).cast(other.schema[key].dataType) for bound in bounds]))
 
 
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -64,19 +66,12 @@ def unmatched(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
     """Of rows that were reduced to one per key, those whose key is nowhere in `other`. Null matches nothing.
 
     This is an outer join, because the optimizer may move an anti join below the aggregation that reduced the
-    rows, which would compute that aggregation a second time for its other readers.
+    rows. That would shuffle them unreduced, and compute the aggregation again for its other readers.
     """
     present = other.select(name_list(on)).distinct().withColumn("_present", F.lit(True))
     return rows.join(present, on, "left").where("_present IS NULL").select(rows.columns)
 
 
-def new_ids(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null ids of the rows that `known` lacks, in one shuffle of the ids alone."""
-    ids = rows.selectExpr(key, "false AS _known").unionByName(known.selectExpr(key, "true AS _known"))
-    flagged = ids.where(F.isnotnull(key)).groupBy(key).agg(F.bool_or("_known").alias("_known"))
-    return flagged.where("NOT _known").select(key)
-
-
 def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     """The non-null ids that are on more than one row, in one shuffle of the ids alone, `measured`."""
     return measured(rows.where(F.isnotnull(key)).groupBy(key).count().where("count > 1").select(key))

@@ -1,13 +1,13 @@
 """Moving between sales, facts and the dimensions of the star."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.functions.dates import day_first_date, year_first_date
 from stratamart.functions.numbers import line_amount
 from stratamart.operators.keys import fill_missing_keys, highest_key
 from stratamart.operators.latest import greatest_per_group, latest_per_id
-from stratamart.operators.lookup import in_key_range, lookup, unmatched
+from stratamart.operators.lookup import in_key_range, lookup, matching, measured, unmatched
 from stratamart.schemas import DIMENSIONS, Tables
 
 
@@ -21,6 +21,12 @@ def join_dimensions(
     return joined
 
 
+def with_natural_keys(facts: DataFrame, star: Tables) -> DataFrame:
+    """Add the three ids that the facts' keys stand for; null where a key is null or an orphan."""
+    id_maps = [star[dimension.table].select(dimension.surrogate_key, dimension.natural_key) for dimension in DIMENSIONS]
+    return join_dimensions(facts, *id_maps)
+
+
 def active_customers(customers: DataFrame, *attributes: str) -> DataFrame:
     """Each customer's active version. Of several the greatest key wins, so that lookups never multiply rows."""
     active = customers.where("is_active = 1").select("customer_id", "customer_sk", *attributes)
@@ -88,3 +94,27 @@ def new_facts(
     keyed = unloaded.join(reserved_keys.select("transaction_id", "sales_sk"), "transaction_id", "left")
     resolved = resolve_sales(keyed, star, keys_like=raw_sales).select(facts.columns)
     return fill_missing_keys(resolved, "sales_sk", highest_key("sales_sk", facts, reserved_keys))
+
+
+def lacks_a_key() -> Column:
+    """Whether a fact has a null key for any dimension."""
+    return F.greatest(*[F.isnull(dimension.surrogate_key) for dimension in DIMENSIONS])
+
+
+def completed_facts(raw_sales: DataFrame, star: Tables) -> DataFrame:
+    """The facts with a null key that the dimensions can now give, with those keys filled in.
+
+    Nothing that a fact already has is restated. One that gains its product is also priced, if it has no amount.
+    """
+    keys = [dimension.surrogate_key for dimension in DIMENSIONS]
+    incomplete = measured(star["fact_sales"].where(lacks_a_key()))
+    sales = latest_per_id(matching(raw_sales, incomplete.select("transaction_id").distinct()), "transaction_id")
+    ids = sales.select("transaction_id", *[dimension.natural_key for dimension in DIMENSIONS])
+    held = incomplete.withColumn("_held", F.struct(*keys, "amount")).drop(*keys, "amount")
+    return (
+        resolve_sales(held.join(ids, "transaction_id"), star)
+        .where(" OR ".join(f"(_held.{key} IS NULL AND {key} IS NOT NULL)" for key in keys))
+        .withColumns({key: F.coalesce(f"_held.{key}", key) for key in keys})
+        .withColumn("amount", F.expr("coalesce(_held.amount, if(_held.product_sk IS NULL, amount, NULL))"))
+        .select(incomplete.columns)
+    )

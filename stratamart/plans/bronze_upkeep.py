@@ -52,7 +52,8 @@ def deduplicate(warehouse: Warehouse, feed: Feed) -> DataFrame:
 def apply_corrections(warehouse: Warehouse, feed: Feed, load_time: datetime) -> DataFrame:
     """Upsert the newest delivery of an insert-only feed, and return the changes, which also go to a change log.
 
-    A changed row replaces all stored rows of its id. Malformed lines and null ids are quarantined.
+    A changed row replaces all stored rows of its id, and only the loads that held such a row are rewritten.
+    Malformed lines and null ids are quarantined.
     """
     table, quarantine = warehouse.bronze(feed.table), line_quarantine(warehouse, f"{feed.name}_corrections")
     deliveries = waiting_deliveries(warehouse.landing, feed)[NEWEST]
@@ -64,9 +65,11 @@ def apply_corrections(warehouse: Warehouse, feed: Feed, load_time: datetime) ->
         ]
         changes, _ = in_parallel(warehouse.spark, jobs)
     if not changes.isEmpty():
-        unchanged = lookup(table.read(), changes.select(feed.key), feed.key, "left_anti")
+        updated_ids = changes.where("change_type = 'UPDATE'").select(feed.key)
+        outdated = table.parts_holding(lambda rows: matching(rows, updated_ids))
+        unchanged = lookup(table.read_parts(outdated), updated_ids, feed.key, "left_anti")
         corrected = changes.select(*feed.columns, time_literal(load_time).alias("ingested_at"))
-        table.replace(unchanged.unionByName(corrected))
+        table.replace_parts(outdated, unchanged.unionByName(corrected))
     return changes
 
 

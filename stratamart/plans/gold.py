@@ -102,8 +102,9 @@ def refresh_monthly_facts(warehouse: Warehouse) -> DataFrame:
         table.replace(current)
         return table.read().withColumn("change", F.lit("added"))
     changes = warehouse.table(CHANGE_FEED_TABLE).log(fact_changes(table.read(), current), table)
-    if months := [row.txn_month for row in changes.select("txn_month").distinct().collect()]:
-        in_dated_month = F.col("txn_month").isin([month for month in months if month])
+    months = [row[0] for row in changes.select("txn_month").distinct().selectExpr("string(txn_month)").collect()]
+    if months:
+        in_dated_month = F.col("txn_month").isin([F.lit(month).cast("date") for month in months if month])
         table.replace_partitions(current.where(in_dated_month | (F.isnull("txn_month") & (None in months))), months)
     return changes
 

@@ -12,7 +12,7 @@ from stratamart.operators.cleansing import clean_customers
 from stratamart.operators.history import HistoryRules, open_version, replay_versions, starts_run, with_end_dates
 from stratamart.operators.keys import fill_missing_keys, with_new_keys
 from stratamart.operators.latest import greatest_per_group, latest_per_id
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import lookup, unmatched
 from stratamart.operators.star import with_sale_dates
 from stratamart.plans.silver import STANDARD_HISTORY, keys_in_use
 from stratamart.schemas import BIGINT, CUSTOMER, DIMENSIONS, PRODUCT, STAR, Dimension, Tables, columns
@@ -146,4 +146,4 @@ def unknown_members(raw_sales: DataFrame, star: Tables) -> DataFrame:
         star[dimension.table].select(F.lit(dimension.name), dimension.natural_key).toDF(*member)
         for dimension in DIMENSIONS
     )
-    return mentioned.join(known.distinct(), member, "left_anti")
+    return unmatched(mentioned, known, member)

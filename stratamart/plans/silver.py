@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from stratamart.operators.cleansing import customer_snapshot, product_snapshot, store_snapshot
 from stratamart.operators.history import HistoryRules, load_versions
-from stratamart.operators.keys import highest_key, with_dense_keys
-from stratamart.operators.lookup import new_ids
+from stratamart.operators.id_sets import numbered_new_ids
+from stratamart.operators.keys import highest_key
+from stratamart.operators.lookup import matching
 from stratamart.operators.merge import upsert_with_keys
-from stratamart.operators.star import merge_facts, new_facts
-from stratamart.schemas import BIGINT, BOOLEAN, CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension, columns
+from stratamart.operators.star import completed_facts, merge_facts, new_facts
+from stratamart.schemas import BIGINT, BOOLEAN, CUSTOMER, DIMENSIONS, PRODUCT, STAR, STORE, Dimension, columns
 from stratamart.session import in_parallel
 from stratamart.storage.scratch import scratch_scope
 from stratamart.storage.table import Table
@@ -23,6 +24,8 @@ STANDARD_HISTORY = HistoryRules(tracked=("city", "address"))
 # Rules that miss none of those changes.
 NULL_SAFE_HISTORY = HistoryRules(tracked=("city", "address"), nulls_differ=True, refresh_in_place=True)
 
+COMPLETED_FACTS_TABLE = "silver/completed_facts"
+
 
 def load_silver(
     warehouse: Warehouse,
@@ -31,14 +34,26 @@ def load_silver(
     day_first_dates: bool = False,
     restate_facts: bool = True,
 ) -> None:
-    """Load the three dimensions, then the facts against them: by `load_facts`, or else by `append_facts`."""
-    dimensions = [
+    """Load the three dimensions, then the facts against them.
+
+    The facts are restated by `load_facts`, or else only completed and added to.
+    """
+    load_dimensions(warehouse, run_date, rules)
+    if restate_facts:
+        load_facts(warehouse, day_first_dates)
+    else:
+        complete_facts(warehouse)
+        append_facts(warehouse, day_first_dates)
+
+
+def load_dimensions(warehouse: Warehouse, run_date: date, rules: HistoryRules = STANDARD_HISTORY) -> None:
+    """Load the customers, products and stores side by side."""
+    loads = [
         partial(load_customers, warehouse, run_date, rules),
         partial(load_products, warehouse, run_date),
         partial(load_stores, warehouse),
     ]
-    in_parallel(warehouse.spark, dimensions)
-    (load_facts if restate_facts else append_facts)(warehouse, day_first_dates)
+    in_parallel(warehouse.spark, loads)
 
 
 def load_customers(warehouse: Warehouse, run_date: date, rules: HistoryRules = STANDARD_HISTORY) -> None:
@@ -100,6 +115,23 @@ def append_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
         table.append(facts, note={"bronze_folders": list(raw.head.parts.values())})
 
 
+def complete_facts(warehouse: Warehouse) -> DataFrame:
+    """Fill in the keys of facts whose customer, product or store arrived after them, and return those facts.
+
+    `append_facts` never looks at a fact again, so without this a sale that came early would stay unresolved. The
+    completed facts also go to a side table, and only the loads that held one are rewritten.
+    """
+    table, log = warehouse.silver("fact_sales"), warehouse.table(COMPLETED_FACTS_TABLE, STAR["fact_sales"])
+    with scratch_scope(warehouse.spark):
+        raw_sales = warehouse.bronze("raw_sales").read()
+        completed = log.log(completed_facts(raw_sales, warehouse.read_layer("silver")), table)
+    if not completed.isEmpty():
+        outdated = table.parts_holding(lambda facts: matching(facts, completed.select("sales_sk")))
+        others = table.read_parts(outdated).join(completed, "sales_sk", "left_anti")
+        table.replace_parts(outdated, others.unionByName(completed), table.head.note)
+    return completed
+
+
 def sales_key_map(warehouse: Warehouse) -> Table:
     """The keys from `reserve_sales_keys`. `is_new` marks those that no fact had yet."""
     return warehouse.table("silver/sales_key_map", columns(transaction_id=BIGINT, sales_sk=BIGINT, is_new=BOOLEAN))
@@ -109,10 +141,10 @@ def reserve_sales_keys(warehouse: Warehouse) -> None:
     """Reserve consecutive keys, in id order, for the Bronze transactions that have none. Fact loads use them."""
     stored = warehouse.silver("fact_sales").read().selectExpr("transaction_id", "sales_sk", "false AS is_new")
     known = stored.unionByName(_reserved_keys(warehouse).join(stored, "transaction_id", "left_anti"))
-    unkeyed = new_ids(warehouse.bronze("raw_sales").read(), known, "transaction_id")
     with scratch_scope(warehouse.spark):
-        reserved = with_dense_keys(unkeyed, "transaction_id", "sales_sk", highest_key("sales_sk", known))
-        sales_key_map(warehouse).replace(known.unionByName(reserved.withColumn("is_new", F.lit(True))))
+        unkeyed = numbered_new_ids(warehouse.bronze("raw_sales").read(), known, "transaction_id", "sales_sk")
+        reserved = {"sales_sk": F.col("sales_sk") + highest_key("sales_sk", known), "is_new": F.lit(True)}
+        sales_key_map(warehouse).replace(known.unionByName(unkeyed.withColumns(reserved)))
 
 
 def keys_in_use(warehouse: Warehouse, dimension: Dimension) -> Column:

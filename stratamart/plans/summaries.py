@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stratamart.frames import named, union_all
 from stratamart.functions.numbers import money_total
+from stratamart.operators.star import lacks_a_key
 from stratamart.schemas import STAR, Tables
 from stratamart.storage.warehouse import LAYERS, Warehouse
 
@@ -38,8 +39,7 @@ def star_summary(star: Tables) -> DataFrame:
             null_cells=F.expr(" + ".join(f"count_if({column} IS NULL)" for column in rows.columns)),
         )
         if name == "fact_sales":
-            unresolved = F.expr("count_if(customer_sk IS NULL OR product_sk IS NULL OR store_sk IS NULL)")
-            figures += named(unresolved_rows=unresolved, total_amount=money_total("amount"))
+            figures += named(unresolved_rows=F.count_if(lacks_a_key()), total_amount=money_total("amount"))
         return rows.agg(*figures)
 
     return union_all(summary(name, star[name]) for name in STAR)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stratamart.frames import named, small_frame, union_all
 from stratamart.functions.dates import day_first_date, earliness, within, year_first_date
 from stratamart.operators.cleansing import CLEANING_RULES
-from stratamart.operators.latest import earliest_per_id
+from stratamart.operators.latest import earliest_per_id, latest_per_id
 from stratamart.operators.lookup import matching, repeated_ids
 from stratamart.schemas import BOOLEAN, BRONZE, INT, TEXT, Tables, columns
 

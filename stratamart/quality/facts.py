@@ -11,15 +11,14 @@ from stratamart.functions.numbers import money_total, total
 from stratamart.functions.text import joined_labels
 from stratamart.operators.latest import latest_per_id
 from stratamart.operators.lookup import lookup
-from stratamart.operators.ordering import with_next
-from stratamart.operators.star import join_dimensions, with_sale_dates
+from stratamart.operators.star import join_dimensions, lacks_a_key, with_natural_keys, with_sale_dates
 from stratamart.schemas import AMOUNT_TOLERANCE, DIMENSIONS, MONEY_TOTAL, Dimension, Tables
 
 
 def fact_faults(first_day: date, last_day: date) -> dict[str, Column]:
     """What makes a fact unfit for Gold on its own, by check name. The conditions are never null."""
     return {
-        "null_keys": F.expr("customer_sk IS NULL OR product_sk IS NULL OR store_sk IS NULL"),
+        "null_keys": lacks_a_key(),
         "amount_not_positive": F.expr("amount IS NULL OR amount <= 0"),
         "date_range": ~within(F.col("txn_date"), first_day, last_day),
     }
@@ -80,8 +79,7 @@ def amount_mismatches(facts: DataFrame, products: DataFrame) -> DataFrame:
 
 def reconcile_with_bronze(raw_sales: DataFrame, star: Tables) -> DataFrame:
     """Count, per month, the transactions that Bronze and the facts agree on, differ on, or hold alone."""
-    id_maps = [star[dimension.table].select(dimension.surrogate_key, dimension.natural_key) for dimension in DIMENSIONS]
-    facts = join_dimensions(star["fact_sales"], *id_maps)
+    facts = with_natural_keys(star["fact_sales"], star)
     sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"))
     compared = F.expr("struct(quantity, txn_date, struct(customer_id, product_id, store_id) AS ids)")
     verdict = """CASE
@@ -104,30 +102,6 @@ def reconcile_with_bronze(raw_sales: DataFrame, star: Tables) -> DataFrame:
     )
 
 
-def id_gaps(key: str, *tables: DataFrame) -> DataFrame:
-    """The ranges of ids between the least and the greatest that none of the tables holds.
-
-    Ids are packed 64 to a word before they are shuffled, and each word is reduced to its runs of consecutive ids.
-    Only the runs are then put in order.
-    """
-    ids = union_all(rows.select(F.col(key).alias("id")) for rows in tables).where("id IS NOT NULL")
-    words = ids.groupBy(F.expr("id & -64 AS base")).agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
-
-    def ids_in(mask: str) -> str:
-        return f"transform(filter(sequence(0, 63), place -> getbit({mask}, place) = 1), place -> base + place)"
-
-    runs = words.selectExpr(
-        ids_in("bits & ~shiftleft(bits, 1)") + " AS first_id",
-        ids_in("bits & ~shiftrightunsigned(bits, 1)") + " AS last_id",
-    ).select(F.inline(F.arrays_zip("first_id", "last_id")))
-    return (
-        with_next(runs, ["first_id"], "next")
-        .selectExpr("try_add(last_id, 1) AS gap_start", "next.first_id - 1 AS gap_end")
-        .where("gap_start <= gap_end")
-        .withColumn("missing_ids", F.expr("try_add(try_subtract(gap_end, gap_start), 1)"))
-    )
-
-
 def audit_sample(facts: DataFrame, per_store: int = 20, seed: int = 0) -> DataFrame:
     """A simple random sample of each store's facts, weighted to stand for the store.
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratamart.operators.id_sets import id_gaps
+from stratamart.operators.star import with_natural_keys
 from stratamart.plans import silver
 from stratamart.plans.gates import check_silver
 from stratamart.plans.history import add_inferred_members
@@ -10,6 +12,7 @@ from stratamart.quality import facts
 from stratamart.queries.sandbox import RUN_DATE, open_sandbox
 from stratamart.schemas import BRONZE, DIMENSIONS, STAR
 from stratamart.sources.extract import Extract
+from stratamart.sources.feeds import SALES
 
 
 def silver_customer_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +64,15 @@ def fact_append_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.silver("fact_sales").read()
 
 
+def late_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that were appended before their customer, product or store was loaded, as completed afterwards."""
+    warehouse = open_sandbox(spark, folder, [*BRONZE, *STAR])
+    silver.append_facts(warehouse)
+    silver.load_dimensions(warehouse, RUN_DATE)
+    completed = silver.complete_facts(warehouse)
+    return with_natural_keys(completed, warehouse.read_layer("silver")).select(*SALES.columns, "amount")
+
+
 def silver_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each Silver table after loading the dimensions and then the facts."""
     warehouse = open_sandbox(spark, folder, [*BRONZE, *STAR])
@@ -120,7 +132,7 @@ def bronze_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_id_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The ranges of transaction numbers that neither Bronze nor the facts hold."""
     extract = Extract(spark, folder)
-    return facts.id_gaps("transaction_id", extract["raw_sales"], extract["fact_sales"])
+    return id_gaps("transaction_id", extract["raw_sales"], extract["fact_sales"])
 
 
 def audit_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,15 @@ else.
 """
 
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.frames import small_frame
@@ -21,6 +23,7 @@ from stratamart.storage.location import Location, write_parquet
 
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITE_FOLDER = "data/write=w[0-9a-f]{32}"
 
 Parts = Mapping[str, str]
 
@@ -133,11 +136,23 @@ class Table:
         if not self.exists or parts != self.head.parts:
             self.commit(parts)
 
+    def parts_holding(self, pick: Callable[[DataFrame], DataFrame]) -> Parts:
+        """The parts that a change to some rows has to rewrite. `pick` filters the table down to those rows."""
+        if len(self.head.parts) <= 1:
+            return self.head.parts
+        picked = pick(self.read().withColumn("_folder", F.regexp_extract("_metadata.file_path", _WRITE_FOLDER, 0)))
+        found = {row[0] for row in picked.select("_folder").distinct().collect()}
+        return {part: folder for part, folder in self.head.parts.items() if _write_folder(folder) in found}
+
+    def replace_parts(self, parts: Collection[str], rows: DataFrame, note: Mapping | None = None) -> None:
+        """Put the rows in the place of these parts. All others stay as they are."""
+        untouched = {part: folder for part, folder in self.head.parts.items() if part not in parts}
+        self.commit({**untouched, **self.stage(rows)}, note)
+
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Make the rows the content of the partitions with these values; any they leave empty is dropped."""
         replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
-        untouched = {name: folder for name, folder in self.head.parts.items() if name not in replaced}
-        self.commit({**untouched, **self.stage(rows)})
+        self.replace_parts(replaced, rows)
 
     def restore(self, number: int) -> None:
         """Make an earlier version current again, as a new commit."""
@@ -152,7 +167,7 @@ class Table:
         if kept_versions < 1:
             raise ValueError("the current version is always kept")
         kept = range(max(self.head.number - kept_versions, 0) + 1, self.head.number + 1)
-        needed = {"/".join(folder.split("/")[:2]) for number in kept for folder in self.version(number).parts.values()}
+        needed = {_write_folder(folder) for number in kept for folder in self.version(number).parts.values()}
         written = [f"data/{name}" for name in (self.location / "data").names()]
         return [self.location / folder for folder in written if folder not in needed]
 
@@ -209,3 +224,9 @@ class Table:
 
     def _commit_record(self, number: int) -> Location:
         return self.location / f"_commits/{number:010d}.json"
+
+
+def _write_folder(path: str) -> str:
+    """The folder of the write that made the path; empty for linked data from elsewhere."""
+    found = re.search(_WRITE_FOLDER, path)
+    return found[0] if found else ""

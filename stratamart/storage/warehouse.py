@@ -1,5 +1,7 @@
 """The layout of a warehouse under its storage root."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -43,7 +45,7 @@ class Warehouse:
             folder = self.root / layer
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION :folder", {"folder": folder.uri})
             details = dict(self.spark.sql(f"DESCRIBE SCHEMA {name}").collect())
-            if details["Location"] != folder.uri:
+            if unquote(details["Location"]) != folder.uri:
                 raise ValueError(f"namespace {name} belongs to {details['Location']}; choose another prefix")
             self._known_namespaces.add(name)
         return name

@@ -1,5 +1,7 @@
 """A table that a stream upserts into without rewriting it for every batch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,8 @@ from stratamart.storage.table import Parts, Table
 # The changes of this many batches are folded into one part.
 BATCHES_PER_COMPACTION = 32
 
+_CHANGE_MARKS = columns(_batch=BIGINT, _deleted=BOOLEAN)
+
 
 class KeyedTable:
     """Each batch appends only the rows it changed, and the last one written for a key counts.
@@ -25,29 +29,32 @@ class KeyedTable:
     def __init__(self, location: Location, schema: StructType, key: Names):
         self.key = name_list(key)
         self.columns = schema.names
-        self.changes = Table(location, StructType([*schema, *columns(_batch=BIGINT, _deleted=BOOLEAN)]))
+        self.changes = Table(location, StructType([*schema, *_CHANGE_MARKS]))
 
-    def read(self) -> DataFrame:
-        return self._current(self.changes.read())
+    def read(self, only: Sequence[str] = ()) -> DataFrame:
+        """The current rows. Asking for `only` some columns, the key among them, keeps the rest out of the shuffle."""
+        return self._current(self.changes.read(), only)
 
-    def rows_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+    def rows_before(self, batch_id: int, wanted: DataFrame, only: Sequence[str] = ()) -> DataFrame:
         """The rows, as of before the batch, that match a row of `wanted`, which has some of the key columns."""
         parts, on = self._parts_before(batch_id), wanted.columns
         earlier = self.changes.read_parts(parts)
         if not parts:
-            return earlier.select(self.columns)
+            return self._current(earlier, only)
         if on != self.key:
-            return self._current(matching(earlier, wanted.distinct()))
+            return self._current(matching(earlier, wanted.distinct()), only)
         # A whole key is on at most one row per part, so none is hot, and one shuffle can serve all later steps.
-        return self._current(in_key_range(earlier, wanted, on[0]).join(wanted.distinct(), on, "left_semi"))
+        return self._current(in_key_range(earlier, wanted, on[0]).join(wanted.distinct(), on, "left_semi"), only)
 
-    def improvements(self, batch_id: int, candidates: DataFrame, rank: Column, keys: DataFrame) -> DataFrame:
+    def improvements(
+        self, batch_id: int, candidates: DataFrame, rank: Column, keys: DataFrame, only: Sequence[str] = ()
+    ) -> DataFrame:
         """Of one candidate per key, those that are new or outrank the stored row, with that row as `stored`.
 
         `keys` are the rows that the candidates were chosen from, which are cheaper to read again.
         """
-        stored = self.rows_before(batch_id, keys.select(self.key))
-        held = stored.select(*self.key, F.struct(self.columns).alias("stored"), rank.alias("_held"))
+        stored = self.rows_before(batch_id, keys.select(self.key), only)
+        held = stored.select(*self.key, F.struct(stored.columns).alias("stored"), rank.alias("_held"))
         return candidates.join(held, self.key, "left").where(F.isnull("stored") | (rank > F.col("_held"))).drop("_held")
 
     def upsert(self, batch_id: int, rows: DataFrame, delete_when: Column | bool = False) -> DataFrame:
@@ -70,5 +77,6 @@ class KeyedTable:
             raise RuntimeError(f"{self.changes.location} is ahead of its stream, whose checkpoint must have been lost")
         return {batch: folder for batch, folder in parts.items() if int(batch) < batch_id}
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        return greatest_per_group(changes, self.key, "_batch").where("NOT _deleted").select(self.columns)
+    def _current(self, changes: DataFrame, only: Sequence[str] = ()) -> DataFrame:
+        needed = changes.select(*(only or self.columns), "_batch", "_deleted")
+        return greatest_per_group(needed, self.key, "_batch").where("NOT _deleted").drop("_batch", "_deleted")

@@ -25,10 +25,11 @@ _SENT = StructType([_RAW_SALE["ingested_at"], *_RAW_SALE.fields[1:-1]])
 _CONTRIBUTION = columns(store_id=BIGINT, txn_date=DATE, quantity=INT, revenue=MONEY_TOTAL)
 
 
-def _winning_sales(table: KeyedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The batch's sales that are new or later than the stored row of their transaction."""
+def _winning_sales(table: KeyedTable, batch: DataFrame, batch_id: int, *carried: str) -> DataFrame:
+    """The batch's sales that are new or later than the stored row, with its `carried` columns in `stored`."""
     latest = latest_per_id(batch, "transaction_id").withColumn("sent", F.struct(_SENT.names))
-    return with_sale_dates(table.improvements(batch_id, latest, F.col("sent"), keys=batch))
+    needed = ["transaction_id", "sent", *carried]
+    return with_sale_dates(table.improvements(batch_id, latest, F.col("sent"), keys=batch, only=needed))
 
 
 class LiveFacts(StreamJob):
@@ -43,7 +44,7 @@ class LiveFacts(StreamJob):
         table, marks = self.facts(), self.key_marks()
         highest = marks.get(str(batch_id - 1))[0]["sales_sk"] if batch_id else 0
         dimensions = {dimension.table: self.warehouse.silver(dimension.table).read() for dimension in DIMENSIONS}
-        sales = _winning_sales(table, batch, batch_id).withColumn("sales_sk", F.col("stored.sales_sk"))
+        sales = _winning_sales(table, batch, batch_id, "sales_sk").withColumn("sales_sk", F.col("stored.sales_sk"))
         facts = resolve_sales(sales.drop("stored", "ingested_at"), dimensions, keys_like=batch)
         written = table.upsert(batch_id, fill_missing_keys(facts, "sales_sk", F.lit(highest)))
         if str(batch_id) not in marks:
@@ -51,7 +52,7 @@ class LiveFacts(StreamJob):
             marks.record(str(batch_id), [{"sales_sk": highest}])
 
     def result(self) -> DataFrame:
-        return self.facts().read().drop("sent")
+        return self.facts().read(only=STAR["fact_sales"].names)
 
     def facts(self) -> KeyedTable:
         return self.keyed_table("facts", StructType([*STAR["fact_sales"], *columns(sent=_SENT)]), "transaction_id")
@@ -75,7 +76,8 @@ class StoreDailyTotals(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted, totals = self.counted_sales(), self.totals()
         prices = current_prices(self.warehouse.silver("dim_product").read())
-        winners = lookup(_winning_sales(counted, batch, batch_id), prices, "product_id", keys_like=batch)
+        sales = _winning_sales(counted, batch, batch_id, *_CONTRIBUTION.names)
+        winners = lookup(sales, prices, "product_id", keys_like=batch)
         replaced = F.struct([f"stored.{name}" for name in _CONTRIBUTION.names])
         revenue = F.expr("quantity * unit_price").cast(MONEY_TOTAL)
         changes = counted.upsert(batch_id, winners.withColumns({"revenue": revenue, "replaced": replaced}))
