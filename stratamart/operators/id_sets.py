@@ -34,8 +34,8 @@ def id_gaps(key: str, *tables: DataFrame) -> DataFrame:
         ids_in("bits & ~shiftrightunsigned(bits, 1)") + " AS last_id",
     ).select(F.inline(F.arrays_zip("first_id", "last_id")))
     return (
-        with_next(runs, ["first_id"], "next")
-        .selectExpr("try_add(last_id, 1) AS gap_start", "next.first_id - 1 AS gap_end")
+        with_next(runs, ["first_id"], F.col("first_id"), "next_id")
+        .selectExpr("try_add(last_id, 1) AS gap_start", "next_id - 1 AS gap_end")
         .where("gap_start <= gap_end")
         .withColumn("missing_ids", F.expr("try_add(try_subtract(gap_end, gap_start), 1)"))
     )

@@ -4,17 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.frames import Names, name_list
-from stratamart.sizes import fits_broadcast, has_small_inputs, input_bytes, shuffle_tasks
+from stratamart.operators.skew import hot_keys, salted_join
+from stratamart.sizes import fits_broadcast, has_small_inputs
 from stratamart.storage.scratch import materialize
 
-# A hot key is cut into pieces of which this many make up an average task.
-PIECES_PER_TASK = 4
-# At most this many keys are cut up. Each remaining key holds under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
-# Key frequencies are estimated from about this much of the input. They steer placement only, never results.
-PROFILED_BYTES = 1024**2
-MIN_PROFILED_FRACTION = 1e-5
-
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Names, how: str = "left", keys_like: DataFrame | None = None
@@ -32,8 +25,8 @@ def lookup(
     profiled = rows if keys_like is None else keys_like
     if has_small_inputs(profiled) or fits_broadcast(table):
         return rows.join(table, on, how)
-    hot_keys = rows.sparkSession.createDataFrame(_hot_keys(profiled, on).toArrow())
-    return _salted_join(rows, table, on, how, F.broadcast(hot_keys))
+    hot = hot_keys(profiled, on)
+    return salted_join(rows, table, on, how, hot) if hot.num_rows else rows.join(table, on, how)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -75,28 +68,3 @@ def unmatched(rows: DataFrame, other: DataFrame, on: Names) -> DataFrame:
 def repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     """The non-null ids that are on more than one row, in one shuffle of the ids alone, `measured`."""
     return measured(rows.where(F.isnotnull(key)).groupBy(key).count().where("count > 1").select(key))
-
-
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
-    """The `_key_hash` of each key that is worth cutting up, and the number of `_salts` to give it."""
-    fraction = min(1.0, max(MIN_PROFILED_FRACTION, PROFILED_BYTES / max(input_bytes(rows), 1)))
-    counts = rows.select(on).sample(fraction, seed=0).groupBy(F.xxhash64(*on).alias("_key_hash")).count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(share * shuffle_tasks(rows.sparkSession) * PIECES_PER_TASK).cast("int").alias("_salts")
-    return counts.select("_key_hash", salts).where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
-    """Give each row of a hot key one of the key's salts, and the table a copy of that key's row for each salt."""
-    is_hot = F.xxhash64(*on) == F.col("_key_hash")
-    # The input partition spreads even identical rows, and a retried task sends its rows the same way again.
-    scatter = F.hash(F.spark_partition_id(), *rows.columns)
-    # A null key matches nothing, so its rows can go anywhere without copies of the table to meet them.
-    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in on))
-    salt = F.when(has_null, scatter).when(F.isnull("_salts"), 0).otherwise(F.pmod(scatter, "_salts"))
-    salted = rows.join(hot_keys, is_hot, "left").withColumn("_salt", salt)
-
-    same_types = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    copies = same_types.join(hot_keys, is_hot, "left").withColumn("_salt", every_salt)
-    return salted.drop(*hot_keys.columns).join(copies.drop(*hot_keys.columns), [*on, "_salt"], how).drop("_salt")

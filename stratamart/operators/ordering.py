@@ -35,16 +35,29 @@ def with_running_total(rows: DataFrame, order: Sequence[str], weight: Column, na
     return ranges.select(*rows.columns, (F.col("_before") + so_far).alias(name))
 
 
-def with_next(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add a struct of the next row's `order` columns, null on the last row. `order` must be unique."""
+def with_next(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the next row's `value`, null on the last row. `order` must be unique."""
     ranges = _in_ranges(rows, order)
-    position = F.struct(*order)
-    heads = ranges.where("_place = 0").select("_range", position.alias("head")).toArrow().sort_by("_range")
+    heads = ranges.where("_place = 0").select("_range", value.alias("head")).toArrow().sort_by("_range")
     carried = _with_summary(ranges, pa.table({"_range": heads["_range"][:-1], "_beyond": heads["head"][1:]}))
-    following = F.lead(position).over(Window.partitionBy("_range").orderBy("_place"))
+    following = F.lead(value).over(Window.partitionBy("_range").orderBy("_place"))
     return carried.select(*rows.columns, F.coalesce(following, "_beyond").alias(name))
 
 
+def with_next_in_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: Column, name: str, skewed: bool
+) -> DataFrame:
+    """Add the `value` of the group's next row, null on its last. `order` must be unique within a group.
+
+    A window gives each group to one task, so `skewed` rows are put in one order and cut into ranges instead.
+    """
+    if not skewed:
+        return rows.withColumn(name, F.lead(value).over(Window.partitionBy(*group).orderBy(*order)))
+    own_group = F.struct(*group)
+    following = with_next(rows, [*group, *order], F.struct(own_group.alias("group"), value.alias("value")), name)
+    return following.withColumn(name, F.when(F.col(name)["group"] == own_group, F.col(name)["value"]))
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each row's `_range` and its `_place` in it, from 0.
 

@@ -7,7 +7,8 @@ from stratamart.functions.text import folded
 from stratamart.operators.cleansing import customer_snapshot
 from stratamart.operators.components import component_roots
 from stratamart.operators.lookup import lookup, measured
-from stratamart.operators.ordering import with_next
+from stratamart.operators.ordering import with_next_in_group
+from stratamart.operators.skew import is_skewed
 
 
 def history_problems(customers: DataFrame) -> DataFrame:
@@ -16,12 +17,10 @@ def history_problems(customers: DataFrame) -> DataFrame:
     The faults are 'gap', 'overlap' and 'inverted', each with its length in days, and 'active_not_last' and
     'last_not_active'.
     """
-    order = ["customer_id", "start_date", "customer_sk"]
-    versions = (
-        with_next(customers.select(*order, "end_date", "is_active"), order, "next")
-        .withColumn("next", F.expr("if(next.customer_id = customer_id, next, NULL)"))
-        .withColumn("days_between", F.expr("datediff(next.start_date, end_date) - 1"))
-    )
+    order, skewed = ["start_date", "customer_sk"], is_skewed(customers, "customer_id")
+    spans = customers.select("customer_id", *order, "end_date", "is_active")
+    chained = with_next_in_group(spans, ["customer_id"], order, F.struct(order), "next", skewed)
+    versions = chained.withColumn("days_between", F.expr("datediff(next.start_date, end_date) - 1"))
     faults = """stack(5,
         'gap',             days_between > 0,                       days_between,
         'overlap',         days_between < 0,                       -days_between,

@@ -1,19 +1,21 @@
 """Streams of customer records that may come late or twice."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.frames import union_all
+from stratamart.functions.dates import earliness
 from stratamart.operators.cleansing import clean_customers
-from stratamart.operators.history import starts_run
 from stratamart.operators.latest import greatest_per_group, latest_per_id
 from stratamart.operators.lookup import lookup
+from stratamart.operators.ordering import with_next_in_group
+from stratamart.operators.skew import is_skewed
 from stratamart.schemas import BIGINT, BOOLEAN, BRONZE, DATE, TIME, columns
 from stratamart.session import in_parallel
 from stratamart.storage.scratch import materialize
 from stratamart.storage.table import Table
-from stratamart.streaming.job import StreamJob
+from stratamart.streaming.job import StreamJob, set_aside
 from stratamart.streaming.keyed_table import KeyedTable
 
 _RECORD = BRONZE["raw_customers"]
@@ -37,7 +39,7 @@ class CurrentCustomers(StreamJob):
         latest = latest_per_id(records, "customer_id", in_all=F.sum("rows_seen"))
         jobs = [
             lambda: table.upsert(batch_id, latest.withColumn("rows_seen", F.col("in_all"))),
-            lambda: self.quarantine().append(batch.where("customer_id IS NULL"), part=str(batch_id)),
+            lambda: set_aside(self.quarantine(), batch.where("customer_id IS NULL"), batch_id),
         ]
         in_parallel(self.spark, jobs)
 
@@ -65,16 +67,14 @@ class AddressHistory(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.records()
-        stored = table.rows_before(batch_id, batch.select("customer_id")).select(_RECORD.names)
-        place = [F.trim(name).alias(name) for name in ("city", "address")]
-        latest_first = Window.partitionBy("customer_id").orderBy(F.desc("ingested_at"))
-        later_records = latest_first.rowsBetween(Window.unboundedPreceding, -1)
-        records = (
-            greatest_per_group(stored.unionByName(batch), table.key, [])
-            .withColumn("opens", starts_run("customer_id", "ingested_at", place))
-            .withColumn("valid_to", F.min(F.when(F.col("opens"), F.col("ingested_at"))).over(later_records))
-        )
-        table.upsert(batch_id, records)
+        sent = table.rows_before(batch_id, batch.select("customer_id"), only=_RECORD.names).unionByName(batch)
+        skewed, place = is_skewed(sent, "customer_id"), F.array(F.trim("city"), F.trim("address"))
+        records = greatest_per_group(sent, table.key, []).withColumn("age", earliness("ingested_at"))
+        compared = with_next_in_group(records, ["customer_id"], ["age"], place, "place_before", skewed)
+        marked = compared.withColumn("opens", ~place.eqNullSafe(F.col("place_before")))
+        next_opening = F.when(F.col("opens"), F.col("ingested_at"))
+        ended = with_next_in_group(marked, ["customer_id", "opens"], ["ingested_at"], next_opening, "valid_to", skewed)
+        table.upsert(batch_id, ended)
 
     def result(self) -> DataFrame:
         versions = clean_customers(self.records().read().where("opens"))
@@ -117,11 +117,17 @@ class SalesBeforeCustomer(StreamJob):
         known = self.warehouse.silver("dim_customer").read().select("customer_id").distinct()
         arrived = materialize(lookup(batch, known, "customer_id", "left_anti"))
         stored = table.rows_before(batch_id, arrived.select("customer_id"))
-        firsts = union_all([arrived, stored]).groupBy(table.key).agg(F.min("loaded").alias("loaded"))
+        dates = F.struct("loaded", "customer_loaded")
+        firsts = (
+            union_all([arrived, stored.withColumn("stored_dates", dates)])
+            .groupBy(table.key)
+            .agg(F.min("loaded").alias("loaded"), F.max("stored_dates").alias("stored_dates"))
+        )
         records = firsts.where("transaction_id IS NULL").selectExpr("customer_id", "loaded AS customer_loaded")
         # Such a sale can be forgotten: only an earlier row of it, which brings its own date, could make it early.
-        not_early = F.expr("transaction_id IS NOT NULL AND customer_loaded <= loaded")
-        table.upsert(batch_id, lookup(firsts, records, "customer_id"), delete_when=not_early)
+        not_early = F.expr("transaction_id IS NOT NULL AND (customer_loaded <= loaded) IS TRUE")
+        is_change = ~F.when(~not_early, dates).eqNullSafe(F.col("stored_dates"))
+        table.upsert(batch_id, lookup(firsts, records, "customer_id").where(is_change), delete_when=not_early)
 
     def result(self) -> DataFrame:
         sales = self.arrivals().read().where("transaction_id IS NOT NULL").withColumnRenamed("loaded", "sale_loaded")

@@ -1,19 +1,19 @@
 """Streams of the CSV files that arrive in the landing folder."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratamart.frames import union_all
 from stratamart.functions.dates import earliness
 from stratamart.operators.latest import greatest_per_group
-from stratamart.plans.bronze import EVERY, delivery_ledger, line_quarantine, load_bronze
-from stratamart.plans.daily import Policy, layer_tasks, run_tasks, task_log
-from stratamart.schemas import TEXT, TIME, columns
+from stratamart.plans.bronze import EVERY, Selection, delivery_ledger, line_quarantine, load_bronze
+from stratamart.plans.daily import TASK_LOG, Policy, layer_tasks, run_tasks, task_log
+from stratamart.schemas import BIGINT, TEXT, TIME, columns
 from stratamart.session import in_parallel
-from stratamart.sources.feeds import SALES
+from stratamart.sources.feeds import SALES, Feed
 from stratamart.sources.landing import deliveries_in, parse_text, stream_paths, stream_text
 from stratamart.sources.lines import rejected, requiring_id, well_formed
 from stratamart.storage.journal import Journal
@@ -22,11 +22,32 @@ from stratamart.streaming.job import StreamJob
 from stratamart.streaming.keyed_table import KeyedTable
 
 
-class SalesFileIngest(StreamJob):
+class LandingStream(StreamJob):
+    """A job on the files that arrive in the landing folder, which archives those it has finished.
+
+    A batch's files are moved when the next batch starts, because only then is it certain that Spark will not read
+    them again. A file whose name the archive already has stays where it is.
+    """
+
+    def take_deliveries(self, batch: DataFrame, batch_id: int, feeds: Sequence[Feed]) -> Selection:
+        """Note and return the deliveries in the batch, and archive those of the batch before."""
+        taken = Journal(self.folder / "batch_files", columns(source_name=TEXT, file_name=TEXT))
+        for entry in taken.get(str(batch_id - 1)) if batch_id else []:
+            landed = self.warehouse.landing / entry["file_name"]
+            archived = self.warehouse.root / "archive/sftp" / entry["source_name"] / entry["file_name"]
+            if landed.exists() and not archived.exists():
+                landed.move_to(archived)
+        arrived = deliveries_in(batch, feeds)
+        if str(batch_id) not in taken:
+            files = [(feed.name, delivery.file_name) for feed in feeds for delivery in arrived[feed]]
+            taken.record(str(batch_id), [dict(zip(taken.schema.names, file)) for file in files])
+        return arrived
+
+
+class SalesFileIngest(LandingStream):
     """Every delivered transaction once, as its earliest-stamped delivery has it, in whatever order files come.
 
-    Malformed lines and null ids are quarantined. A batch's files go to the archive when the next batch starts,
-    because only then is it certain that Spark will not read them again.
+    Malformed lines and null ids are quarantined.
     """
 
     name = "sales_file_ingest"
@@ -35,22 +56,14 @@ class SalesFileIngest(StreamJob):
         return stream_text(self.warehouse.landing, [SALES])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._archive_files_of(batch_id - 1)
-        parsed = requiring_id(parse_text(batch, SALES), SALES)
-
-        def merge_sales() -> None:
-            table, rank = self.sales(), F.struct(earliness("file_ts"), *SALES.columns)
-            lines = well_formed(parsed).select(*SALES.columns, "file_ts")
-            firsts = greatest_per_group(lines.withColumn("earliness", earliness("file_ts")), SALES.key, "earliness")
-            table.upsert(batch_id, table.improvements(batch_id, firsts, rank, keys=lines))
-
-        def account_for_files() -> None:
-            names = [delivery.file_name for delivery in deliveries_in(batch, [SALES])[SALES]]
-            line_quarantine(self.warehouse, self.name).replace_partitions(rejected(parsed), names)
-            if str(batch_id) not in self.batch_files():
-                self.batch_files().record(str(batch_id), [{"file_name": name} for name in names])
-
-        in_parallel(self.spark, [merge_sales, account_for_files])
+        reads = [partial(parse_text, batch, SALES), partial(self.take_deliveries, batch, batch_id, [SALES])]
+        lines, arrived = in_parallel(self.spark, reads)
+        parsed, names = requiring_id(lines, SALES), [delivery.file_name for delivery in arrived[SALES]]
+        writes = [
+            partial(self._merge, well_formed(parsed).select(*SALES.columns, "file_ts"), batch_id),
+            partial(line_quarantine(self.warehouse, self.name).replace_partitions, rejected(parsed), names),
+        ]
+        in_parallel(self.spark, writes)
 
     def result(self) -> DataFrame:
         return self.sales().read()
@@ -58,22 +71,17 @@ class SalesFileIngest(StreamJob):
     def sales(self) -> KeyedTable:
         return self.keyed_table("sales", StructType([*SALES.fields, *columns(file_ts=TIME)]), SALES.key)
 
-    def batch_files(self) -> Journal:
-        return Journal(self.folder / "batch_files", columns(file_name=TEXT))
-
-    def _archive_files_of(self, batch_id: int) -> None:
-        for entry in self.batch_files().get(str(batch_id)) if batch_id >= 0 else []:
-            landed = self.warehouse.landing / entry["file_name"]
-            archived = self.warehouse.root / "archive/sftp" / SALES.name / entry["file_name"]
-            if landed.exists() and not archived.exists():
-                landed.move_to(archived)
+    def _merge(self, lines: DataFrame, batch_id: int) -> None:
+        table, rank = self.sales(), F.struct(earliness("file_ts"), *SALES.columns)
+        firsts = greatest_per_group(lines.withColumn("earliness", earliness("file_ts")), SALES.key, "earliness")
+        table.upsert(batch_id, table.improvements(batch_id, firsts, rank, keys=lines))
 
 
-class ContinuousWarehouse(StreamJob):
+class ContinuousWarehouse(LandingStream):
     """The whole warehouse, run for each batch of arriving files: Bronze, Silver and Gold, each with its gate.
 
     The run date is that of the latest delivery so far. A gate that fails and is not `waived` stops the stream
-    with Gold as it was; started again, the stream takes that batch up at the gate.
+    before the next task; started again, the stream takes that batch up at the gate.
     """
 
     name = "continuous_warehouse"
@@ -87,7 +95,7 @@ class ContinuousWarehouse(StreamJob):
         return stream_paths(self.warehouse.landing, self.policy.feeds)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = deliveries_in(batch, self.policy.feeds)
+        arrived = self.take_deliveries(batch, batch_id, self.policy.feeds)
         if not any(arrived.values()):
             return
         merged = delivery_ledger(self.warehouse).keys()
@@ -96,11 +104,9 @@ class ContinuousWarehouse(StreamJob):
             **layer_tasks(self.warehouse, EVERY, run_date, None, self.policy),
             "bronze": lambda: load_bronze(self.warehouse, arrived, None, self.policy.strict),
         }
-        run_tasks(self.warehouse, f"{self.name}/{batch_id}", tasks, self.waived)
+        run_tasks(self.warehouse, f"{self.name}/batch_no={batch_id}", tasks, self.waived)
 
     def result(self) -> DataFrame:
-        """The outcome of every task of every batch."""
-        batches = task_log(self.warehouse, self.name).location.names() or ["0"]
-        logs = {int(batch): task_log(self.warehouse, f"{self.name}/{batch}").read() for batch in batches}
-        outcomes = union_all(log.select(F.lit(batch).alias("batch_no"), "*") for batch, log in logs.items())
-        return outcomes.where("status != 'WAIVED'")
+        """The outcome of every task of every batch, whose logs are read as the partitions of one table."""
+        logs = Journal(task_log(self.warehouse, self.name).location, StructType([*columns(batch_no=BIGINT), *TASK_LOG]))
+        return logs.read().where("status != 'WAIVED'").select(logs.schema.names)

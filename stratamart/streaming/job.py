@@ -11,6 +11,7 @@ from stratamart.schemas import BRONZE
 from stratamart.sources.landing import file_stream
 from stratamart.storage.location import Location
 from stratamart.storage.scratch import scratch_scope
+from stratamart.storage.table import Table
 from stratamart.storage.warehouse import Warehouse
 from stratamart.streaming.keyed_table import KeyedTable
 
@@ -20,6 +21,12 @@ def inbox(warehouse: Warehouse, table: str) -> Location:
     return warehouse.root / "inbox" / table
 
 
+def set_aside(quarantine: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's refused rows to the table, once. A batch without any leaves no empty part behind."""
+    if not rows.isEmpty():
+        quarantine.append(rows, part=str(batch_id))
+
+
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables together under `streams/<name>` in the warehouse."""
 

@@ -15,7 +15,7 @@ from stratamart.operators.star import current_prices, resolve_sales, with_sale_d
 from stratamart.schemas import BIGINT, BRONZE, DATE, DIMENSIONS, FIRST_TRADING_DAY, INT, MONEY_TOTAL, STAR, columns
 from stratamart.storage.journal import Journal
 from stratamart.storage.table import Table
-from stratamart.streaming.job import StreamJob
+from stratamart.streaming.job import StreamJob, set_aside
 from stratamart.streaming.keyed_table import KeyedTable
 
 # A raw sale in the order in which rows of one transaction are compared. It is stored to judge later arrivals by.
@@ -158,7 +158,7 @@ class QualityMonitor(StreamJob):
         finally:
             self.spark.conf.set(setting, partitions)
         untimed = self.read_inbox("raw_sales").where("ingested_at IS NULL").writeStream
-        writer = untimed.foreachBatch(lambda rows, batch_id: self.quarantine().append(rows, part=str(batch_id)))
+        writer = untimed.foreachBatch(lambda rows, batch_id: set_aside(self.quarantine(), rows, batch_id))
         return [*queries, self.launch(writer, "quarantine_progress", interval)]
 
     def result(self) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from stratamart.operators.components import component_roots
 from stratamart.operators.id_sets import id_gaps, numbered_new_ids
 from stratamart.operators.lookup import lookup, matching
-from stratamart.operators.ordering import with_next, with_row_number, with_running_total
+from stratamart.operators.ordering import with_next, with_next_in_group, with_row_number, with_running_total
 from stratamart.operators.pairs import repeated_pairs
+from stratamart.operators.skew import is_skewed
 from stratamart.operators.spans import as_of_join, in_force_on
 from tests.support import bag, frame
 
@@ -49,10 +50,17 @@ def test_numbers_totals_and_next_rows_carry_across_ranges(large_spark):
     values = random.Random(1).sample(range(-5000, 5000), 700)
     rows, ordered = frame(large_spark, "value bigint", zip(values)), sorted(values)
     totals = with_running_total(rows, ["value"], F.col("value"), "total")
-    following = with_next(rows, ["value"], "next")
+    following = with_next(rows, ["value"], F.col("value"), "next")
     assert bag(with_row_number(rows, ["value"], "number")) == bag(zip(ordered, itertools.count(1)))
     assert bag(totals) == bag(zip(ordered, itertools.accumulate(ordered)))
-    assert bag(following, "value", "next.value") == bag(zip(ordered, [*ordered[1:], None]))
+    assert bag(following) == bag(zip(ordered, [*ordered[1:], None]))
+
+
+def test_the_next_row_of_a_hot_group_is_that_of_a_window(large_spark):
+    rows = skewed_rows(large_spark)
+    assert is_skewed(rows, "key") and not is_skewed(rows, "id")
+    cut, whole = (with_next_in_group(rows, ["key"], ["id"], -F.col("id"), "next", way) for way in (True, False))
+    assert bag(cut) == bag(whole)
 
 
 def test_id_sets_agree_with_python_sets(large_spark):
