@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.operators.keys import with_new_keys
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import lookup, unmatched
 from stratamart.schemas import OPEN_END, Dimension
 
 
@@ -69,7 +69,7 @@ def load_versions(
     """
     key = dimension.natural_key
     stored = expire_changed(versions, snapshot, key, rules, run_date)
-    unserved = snapshot.join(stored.where("is_active = 1").select(key).distinct(), key, "left_anti")
+    unserved = unmatched(snapshot, stored.where("is_active = 1"), key)
     opened = with_new_keys(unserved, key, dimension.surrogate_key, keys_above)
     return stored.unionByName(opened.withColumns(open_version(run_date)))
 

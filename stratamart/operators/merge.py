@@ -1,4 +1,4 @@
-"""MERGE for plain tables: each function returns the rows that the table should hold afterwards."""
+"""MERGE for plain tables: the rows that a table should hold afterwards, and how they differ from those before."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,19 @@ def upsert_with_keys(target: DataFrame, source: DataFrame, dimension: Dimension,
     return update_matches(target, source, key).unionByName(inserted)
 
 
+def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The rows that only one of two states of a table has, with `change` 'removed' or 'added'. `key` is unique."""
+    content = F.struct(after.drop(key).columns)
+    return (
+        before.select(key, content.alias("removed"))
+        .join(after.select(key, content.alias("added")), key, "full")
+        .where("removed IS DISTINCT FROM added")
+        .unpivot(key, ["removed", "added"], "change", "content")
+        .where("content IS NOT NULL")
+        .select(key, "content.*", "change")
+    )
+
+
 def plan_merge(target: DataFrame, source: DataFrame, key: str, batches: int, update: bool) -> DataFrame:
     """Decide what merging the source's batches, `batch_no` 1 to `batches`, in turn does with each source row.
 

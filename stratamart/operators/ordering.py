@@ -4,7 +4,7 @@ The rows are cut into ranges of about equal size, each range is scanned on its o
 per range, so never more rows than shuffle partitions, carries the result across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +16,8 @@ from stratamart.storage.scratch import materialize
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
 
+_Values = pa.ChunkedArray
+
 
 def place_in_task() -> Column:
     """How many rows the task has evaluated this for before the current one."""
@@ -38,8 +40,8 @@ def with_running_total(rows: DataFrame, order: Sequence[str], weight: Column, na
 def with_next(rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the next row's `value`, null on the last row. `order` must be unique."""
     ranges = _in_ranges(rows, order)
-    heads = ranges.where("_place = 0").select("_range", value.alias("head")).toArrow().sort_by("_range")
-    carried = _with_summary(ranges, pa.table({"_range": heads["_range"][:-1], "_beyond": heads["head"][1:]}))
+    heads = ranges.where("_place = 0").select("_range", value.alias("_beyond"))
+    carried = _with_summary(ranges, heads, lambda values: values[1:])
     following = F.lead(value).over(Window.partitionBy("_range").orderBy("_place"))
     return carried.select(*rows.columns, F.coalesce(following, "_beyond").alias(name))
 
@@ -68,10 +70,13 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _with_total_before(ranges: DataFrame, weight: Column) -> DataFrame:
-    sizes = ranges.groupBy("_range").agg(F.sum(weight).alias("size")).toArrow().sort_by("_range")
-    before = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["size"])
-    return _with_summary(ranges, pa.table({"_range": sizes["_range"], "_before": before}))
+    totals = ranges.groupBy("_range").agg(F.sum(weight).alias("_before"))
+    return _with_summary(ranges, totals, lambda sizes: pc.subtract(pc.cumulative_sum(sizes), sizes))
 
 
-def _with_summary(ranges: DataFrame, summary: pa.Table) -> DataFrame:
-    return ranges.join(F.broadcast(ranges.sparkSession.createDataFrame(summary)), "_range", "left")
+def _with_summary(ranges: DataFrame, summary: DataFrame, carry: Callable[[_Values], _Values]) -> DataFrame:
+    """Join one value per range, which `carry` works out from the summary's values of all ranges in their order."""
+    numbers, values = summary.toArrow().sort_by("_range").columns
+    carried = carry(values)
+    table = pa.table([numbers[: len(carried)], carried], summary.columns)
+    return ranges.join(F.broadcast(ranges.sparkSession.createDataFrame(table, summary.schema)), "_range", "left")

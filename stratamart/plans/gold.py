@@ -11,6 +11,7 @@ from stratamart.analytics.estimates import buyer_summaries
 from stratamart.analytics.sales import wide_sales
 from stratamart.frames import union_all
 from stratamart.functions.dates import month_of
+from stratamart.operators.merge import row_changes
 from stratamart.quality.facts import with_rejection_reasons
 from stratamart.schemas import DIMENSIONS, STAR
 from stratamart.session import in_parallel
@@ -101,7 +102,7 @@ def refresh_monthly_facts(warehouse: Warehouse) -> DataFrame:
     if not table.exists:
         table.replace(current)
         return table.read().withColumn("change", F.lit("added"))
-    changes = warehouse.table(CHANGE_FEED_TABLE).log(fact_changes(table.read(), current), table)
+    changes = warehouse.table(CHANGE_FEED_TABLE).log(row_changes(table.read(), current, "sales_sk"), table)
     months = [row[0] for row in changes.select("txn_month").distinct().selectExpr("string(txn_month)").collect()]
     if months:
         in_dated_month = F.col("txn_month").isin([F.lit(month).cast("date") for month in months if month])
@@ -109,20 +110,6 @@ def refresh_monthly_facts(warehouse: Warehouse) -> DataFrame:
     return changes
 
 
-def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The facts that only one state has, apart from their `sales_sk`, with `change` 'removed' or 'added'."""
-    content = F.struct(after.drop("sales_sk", "transaction_id").columns).alias("content")
-    old = before.select("transaction_id", content, F.col("sales_sk").alias("old_sk"))
-    new = after.select("transaction_id", content, F.col("sales_sk").alias("new_sk"))
-    one_sided = old.join(new, ["transaction_id", "content"], "full").where("old_sk IS NULL OR new_sk IS NULL")
-    return one_sided.selectExpr(
-        "coalesce(new_sk, old_sk) AS sales_sk",
-        "transaction_id",
-        "content.*",
-        "if(old_sk IS NULL, 'added', 'removed') AS change",
-    )
-
-
 def export_wide_sales(warehouse: Warehouse, layer: str = "gold") -> DataFrame:
     """Replace the flat export for reporting tools, stored by month, from the layer's star, and return it."""
     table = warehouse.table(WIDE_EXPORT_TABLE, partition_by="txn_month")

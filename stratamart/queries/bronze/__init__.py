@@ -36,7 +36,7 @@ def bronze_sales_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """What each Bronze table receives from its source's newest file."""
-    warehouse = open_sandbox(spark, folder, BRONZE, FEEDS)
+    warehouse = open_sandbox(spark, folder, BRONZE, FEEDS, landed=NEWEST)
     newest = select_deliveries(warehouse, NEWEST)
     load_bronze(warehouse, newest, LOAD_TIME)
     return load_report(warehouse, newest)
@@ -114,5 +114,5 @@ def _after_newest_delivery(spark: SparkSession, folder: str, feed: Feed) -> Data
 
 
 def _corrections(spark: SparkSession, folder: str, feed: Feed, old_value: str) -> DataFrame:
-    changes = apply_corrections(open_sandbox(spark, folder, [feed.table], [feed]), feed, LOAD_TIME)
+    changes = apply_corrections(open_sandbox(spark, folder, [feed.table], [feed], landed=NEWEST), feed, LOAD_TIME)
     return changes.select(feed.key, "change_type", *feed.columns[1:], "changed_columns", old_value)

@@ -3,8 +3,8 @@ later AS (SELECT * EXCLUDE (sales_sk) FROM ${loaded_facts}),
 tagged AS (
     SELECT 'before' AS tag, * FROM earlier
     UNION ALL SELECT 'after', * FROM later
-    UNION ALL SELECT 'added', later.* FROM later ANTI JOIN earlier ON later IS NOT DISTINCT FROM earlier
-    UNION ALL SELECT 'removed', earlier.* FROM earlier ANTI JOIN later ON later IS NOT DISTINCT FROM earlier
+    UNION ALL SELECT 'added', * FROM (FROM later EXCEPT ALL FROM earlier)
+    UNION ALL SELECT 'removed', * FROM (FROM earlier EXCEPT ALL FROM later)
 )
 SELECT date_trunc('month', txn_date)::DATE AS txn_month,
     count(*) FILTER (tag = 'before') AS rows_before, count(*) FILTER (tag = 'after') AS rows_after,

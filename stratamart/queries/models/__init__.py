@@ -41,7 +41,7 @@ def customer_lapse_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's chance, as seen at the end of 2022, of buying nothing for a quarter, and whether they did."""
     extract, warehouse = Extract(spark, folder), open_sandbox(spark, folder)
     purchases = purchases_until(extract["fact_sales"], extract["dim_customer"], END_OF_2022 + QUARTER)
-    purchase_days = purchases.select("customer_id", "txn_date").distinct()
+    purchase_days = materialize(purchases.select("customer_id", "txn_date").distinct())
     train_lapse_model(warehouse, purchase_days, END_OF_2022)
     scored = score_lapse(warehouse, standing_on(purchase_days, END_OF_2022))
     return scored.select("customer_id", "idle_days", "lapsed", "lapse_chance")

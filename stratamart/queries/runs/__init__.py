@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratamart.operators.star import join_dimensions
 from stratamart.plans.archival import archival_manifest, check_landing
+from stratamart.plans.bronze import NEWEST, OLDEST
 from stratamart.plans.daily import GATES, run_daily, run_first_load, run_incremental_load
 from stratamart.plans.drill import run_recovery_drill
 from stratamart.plans.gates import check_bronze, check_gold, check_silver
@@ -43,7 +44,7 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The Gold facts, with their dimensions' values, after building a warehouse from the oldest files."""
-    warehouse = open_sandbox(spark, folder, feeds=FEEDS, catalog=True)
+    warehouse = open_sandbox(spark, folder, feeds=FEEDS, landed=OLDEST, catalog=True)
     run_first_load(warehouse, RUN_DATE, LOAD_TIME, waived=GATES)
     gold = warehouse.read_layer("gold")
     return _described_facts(
@@ -56,7 +57,7 @@ def first_full_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """The Gold facts, with their dimensions' values, after taking the newest files through the warehouse."""
-    warehouse = open_sandbox(spark, folder, _STORED_TABLES, FEEDS)
+    warehouse = open_sandbox(spark, folder, _STORED_TABLES, FEEDS, landed=NEWEST)
     run_incremental_load(warehouse, RUN_DATE, LOAD_TIME, waived=GATES)
     gold = warehouse.read_layer("gold")
     return _described_facts(
@@ -69,7 +70,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def restart_after_crash(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and ids of all twelve tables after a load that was broken off and restarted three times."""
-    warehouse = open_sandbox(spark, folder, _STORED_TABLES, FEEDS)
+    warehouse = open_sandbox(spark, folder, _STORED_TABLES, FEEDS, landed=NEWEST)
     run_recovery_drill(warehouse, RUN_DATE, LOAD_TIME)
     return id_summary(warehouse)
 

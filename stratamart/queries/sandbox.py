@@ -1,13 +1,14 @@
 """Throwaway warehouses, in the shared checkpoint folder, that start out as an extract describes."""
 
+import re
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
+from stratamart.plans.bronze import EVERY
 from stratamart.schemas import BRONZE
 from stratamart.session import in_parallel
 from stratamart.sources.extract import Extract
@@ -24,9 +25,14 @@ LOAD_TIME = datetime(2024, 2, 1, 5, 30)
 
 
 def open_sandbox(
-    spark: SparkSession, folder: str, tables: Iterable[str] = (), feeds: Sequence[Feed] = (), catalog: bool = False
+    spark: SparkSession,
+    folder: str,
+    tables: Iterable[str] = (),
+    feeds: Sequence[Feed] = (),
+    landed: slice = EVERY,
+    catalog: bool = False,
 ) -> Warehouse:
-    """A new warehouse that holds the extract's `tables`, with the files of its `feeds` in the landing folder.
+    """A new warehouse that holds the extract's `tables`, with the `landed` deliveries of its `feeds` waiting as files.
 
     The tables are linked, not copied. With `catalog`, the layers get namespaces under a prefix of their own.
     """
@@ -35,7 +41,7 @@ def open_sandbox(
     extract = Extract(spark, folder)
     steps = [partial(stored_table(warehouse, table).link, Location(spark, extract.path(table))) for table in tables]
     if feeds:
-        steps.append(partial(restore_files, extract, feeds, warehouse.landing))
+        steps.append(partial(restore_files, extract, feeds, warehouse.landing, landed))
     in_parallel(spark, steps)
     return warehouse
 
@@ -45,7 +51,13 @@ def stored_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.bronze(name) if name in BRONZE else warehouse.silver(name)
 
 
-def restore_files(extract: Extract, feeds: Sequence[Feed], folder: Location) -> None:
-    """Write the feeds' landed lines back into files, misnamed ones too if every file system allows the name."""
-    prefixes = "|".join(feed.prefix for feed in feeds)
-    write_files(extract["landed_lines"].where(F.col("file_name").rlike(rf"\A({prefixes})[\w.-]{{0,200}}\z")), folder)
+def restore_files(extract: Extract, feeds: Sequence[Feed], folder: Location, which: slice = EVERY) -> None:
+    """Write the feeds' deliveries back into files. Their misnamed files come too, for the jobs to pass over."""
+    safe_name = re.compile(rf"({'|'.join(feed.prefix for feed in feeds)})[\w.-]{{0,200}}", re.ASCII)
+
+    def choose(names: list[str]) -> list[str]:
+        sent = [feed.deliveries(names) for feed in feeds]
+        unwanted = {file.file_name for files in sent for file in set(files) - set(files[which])}
+        return [name for name in names if safe_name.fullmatch(name) and name not in unwanted]
+
+    write_files(extract["landed_lines"], folder, choose)

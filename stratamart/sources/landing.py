@@ -5,25 +5,32 @@ other in name order. Either way it is read by as many tasks as it has splits. Se
 whole, after writing it under another name.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from stratamart.frames import small_frame
+from stratamart.frames import named, small_frame
 from stratamart.schemas import BIGINT, TEXT, TIME, columns
 from stratamart.sources.feeds import Delivery, Feed
 from stratamart.sources.lines import parse_lines
 from stratamart.storage.location import Location, TemporaryFolder
 from stratamart.storage.scratch import materialize
 
+# A task that writes a file takes about this many of its lines.
+LINES_PER_PART = 250_000
+
 # Only a line feed ends a line, so that a stray carriage return stays inside its field.
 _LINE_END = "\n"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SPLIT_SHIFTS = columns(_path=TEXT, _split=BIGINT, file_name=TEXT, file_ts=TIME, _shift=BIGINT)
+_FILE_LAYOUT = columns(file_name=TEXT, first_task=BIGINT, part_length=BIGINT)
+
+# From the names of all files to the names of those that are wanted.
+FileChoice = Callable[[list[str]], Iterable[str]]
 
 
 def waiting_deliveries(landing: Location, feed: Feed) -> list[Delivery]:
@@ -79,27 +86,38 @@ def parse_text(text: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def write_files(lines: DataFrame, folder: Location) -> None:
-    """Turn a table of lines back into files in the folder, each appearing whole or not at all.
+def write_files(
+    lines: DataFrame, folder: Location, choose: FileChoice = list, lines_per_part: int = LINES_PER_PART
+) -> None:
+    """Turn a table of lines back into the files that `choose` picks by name, each appearing whole or not at all.
 
-    The lines are spread evenly over the tasks, and a file that falls to several tasks becomes a folder of
-    parts. A file without a line 1 gets an empty one, so that none of its data is taken for the header.
+    A long file is written by several tasks and becomes a folder of parts. A file without a line 1 gets an empty one,
+    so that none of its data is taken for the header.
     """
-    seen = Observation()
+    lines = lines.where("line_no >= 1")
+    figures = named(lines=F.count("*"), first=F.min("line_no"), last=F.max("line_no"))
+    extents = {file.file_name: file for file in lines.groupBy("file_name").agg(*figures).collect()}
+    layout, tasks = [], 0
+    for name in choose(sorted(extents)):
+        parts = math.ceil(extents[name].lines / lines_per_part)
+        layout.append({"file_name": name, "first_task": tasks, "part_length": (extents[name].last - 1) // parts + 1})
+        tasks += parts
+    if not layout:
+        return
+    # The layout has one row per file, however long the files are.
     ordered = (
-        lines.where("line_no >= 1")
-        .repartitionByRange("file_name", "line_no")
-        .observe(seen, F.expr("collect_set(if(line_no = 1, file_name, NULL)) AS headed"))
-        .sortWithinPartitions("file_name", "line_no")
+        lines.join(F.broadcast(small_frame(lines.sparkSession, layout, _FILE_LAYOUT)), "file_name")
+        .repartitionById(tasks, F.expr("int(first_task + (line_no - 1) DIV part_length)"))
+        .sortWithinPartitions("first_task", "line_no")
     )
     with TemporaryFolder(folder.parent) as staging:
-        ordered.drop("line_no").write.partitionBy("file_name").text(staging.uri, lineSep="\r\n")
-        for partition in staging.names("file_name=*"):
-            name, written = unquote(partition.removeprefix("file_name=")), staging / partition
-            if name not in seen.get["headed"]:
+        ordered.select("first_task", "line_text").write.partitionBy("first_task").text(staging.uri, lineSep="\r\n")
+        for file in layout:
+            written = staging / f"first_task={file['first_task']}"
+            if extents[file["file_name"]].first > 1:
                 (written / "part-").write_once("\r\n")
             parts = written.names("part-*")
-            (written / parts[0] if len(parts) == 1 else written).move_to(folder / name)
+            (written / parts[0] if len(parts) == 1 else written).move_to(folder / file["file_name"])
 
 
 def _file_pattern(landing: Location, feeds: Iterable[Feed]) -> str:

@@ -1,47 +1,44 @@
 """Listing and moving files on the executors, for folders that hold too many to handle one by one.
 
 Tasks reach the storage through `pyarrow.fs`. Their functions are nested so that they travel with the task and
-executors need not have this package.
+executors need not have this package. On storage that only Hadoop can open, the same functions run in this process.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import count
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stratamart.frames import small_frame
 from stratamart.schemas import FILE_LISTING, TEXT, columns
-from stratamart.storage.location import Location
+from stratamart.storage.location import HadoopFiles, Location
+
+# From a file system, the root's path on it and one input row, to any number of output rows.
+FileWork = Callable[[fs.FileSystem | HadoopFiles, str, dict], Iterable[dict]]
 
 
 def list_files(root: Location, folders: Sequence[str]) -> DataFrame:
     """The files directly in the folders, by path from the root. A folder named `*.csv` counts as one file."""
-    root_uri, schema = _arrow_uri(root), to_arrow_schema(FILE_LISTING)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = fs.FileSystem.from_uri(root_uri)
 
+    def list_folder(files: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
         def entries(path: str) -> list[fs.FileInfo]:
             found = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
             return [entry for entry in found if not entry.base_name.startswith(".")]
 
-        def describe(folder: str, entry: fs.FileInfo) -> dict:
-            size = entry.size if entry.is_file else sum(part.size or 0 for part in entries(entry.path))
-            return {"file_path": f"{folder}/{entry.base_name}", "size_bytes": size, "modified_at": entry.mtime}
-
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                listed = [entry for entry in entries(f"{base}/{folder}") if entry.is_file or entry.extension == "csv"]
-                yield pa.RecordBatch.from_pylist([describe(folder, entry) for entry in listed], schema)
+        for entry in entries(f"{base}/{row['folder']}"):
+            if entry.is_file or entry.extension == "csv":
+                size = entry.size if entry.is_file else sum(part.size or 0 for part in entries(entry.path))
+                path = f"{row['folder']}/{entry.base_name}"
+                yield {"file_path": path, "size_bytes": size, "modified_at": entry.mtime}
 
     names = small_frame(root.spark, [{"folder": folder} for folder in folders], columns(folder=TEXT))
-    return names.mapInArrow(list_folders, FILE_LISTING)
+    return _for_each_row(root, names, list_folder, FILE_LISTING)
 
 
 def move_files(root: Location, moves: DataFrame) -> int:
@@ -50,11 +47,8 @@ def move_files(root: Location, moves: DataFrame) -> int:
     A file that is no longer there is passed over, so a retried task or a restarted job finishes the rest.
     Nothing is overwritten: an earlier file at the destination is kept as `<name>.1`, `<name>.2` and so on.
     """
-    root_uri = _arrow_uri(root)
-
-    def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = fs.FileSystem.from_uri(root_uri)
 
+    def move_file(files: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
         def exists(path: str) -> bool:
             return files.get_file_info(path).type != fs.FileType.NotFound
 
@@ -62,9 +56,7 @@ def move_files(root: Location, moves: DataFrame) -> int:
             folder, _, name = path.rpartition("/")
             return f"{folder}/.{name}.crc"
 
-        def move(source: str, target: str) -> bool:
-            if not exists(source):
-                return False
+        def move(source: str, target: str) -> None:
             if exists(target):
                 move(target, next(f"{target}.{n}" for n in count(1) if not exists(f"{target}.{n}")))
             files.create_dir(target.rpartition("/")[0])
@@ -72,16 +64,35 @@ def move_files(root: Location, moves: DataFrame) -> int:
             if exists(checksum(source)):
                 files.move(checksum(source), checksum(target))
             files.move(source, target)
-            return True
 
-        for batch in batches:
-            moved = [move(f"{base}/{row['file_path']}", f"{base}/{row['final_path']}") for row in batch.to_pylist()]
-            yield pa.record_batch({"moved": [sum(moved)]})
+        if exists(f"{base}/{row['file_path']}"):
+            move(f"{base}/{row['file_path']}", f"{base}/{row['final_path']}")
+            yield row
 
     spread = moves.repartition(root.spark.sparkContext.defaultParallelism, "final_path")
-    return spread.mapInArrow(move_all, "moved bigint").agg(F.sum("moved")).first()[0] or 0
+    return _for_each_row(root, spread, move_file, columns(file_path=TEXT)).count()
 
 
-def _arrow_uri(root: Location) -> str:
-    """Arrow calls the scheme of Hadoop's S3 connector plain s3, and wants special characters escaped."""
-    return quote(re.sub(r"^s3[an]:", "s3:", root.uri), safe=":/@")
+def _for_each_row(root: Location, rows: DataFrame, work: FileWork, schema: StructType) -> DataFrame:
+    # Arrow calls the scheme of Hadoop's S3 connector plain s3, and wants special characters escaped.
+    uri, arrow_schema = quote(re.sub(r"^s3[an]:", "s3:", root.uri), safe=":/@"), to_arrow_schema(schema)
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            results = [result for row in batch.to_pylist() for result in work(files, base, row)]
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    if _arrow_finds(uri):
+        return rows.mapInArrow(in_task, schema)
+    done = (result for row in rows.toLocalIterator() for result in work(HadoopFiles(root), root.uri, row.asDict()))
+    return small_frame(root.spark, done, schema)
+
+
+def _arrow_finds(uri: str) -> bool:
+    """Arrow knows fewer schemes than Hadoop, and none of the credentials that are set only in Hadoop's settings."""
+    try:
+        files, base = fs.FileSystem.from_uri(uri)
+        return files.get_file_info(base).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False

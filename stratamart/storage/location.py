@@ -5,6 +5,7 @@ from __future__ import annotations
 from copy import copy
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -73,6 +74,29 @@ class Location:
         return other
 
 
+class HadoopFiles:
+    """A location's file system, behind the three methods of a `pyarrow.fs.FileSystem` that archival needs."""
+
+    def __init__(self, root: Location):
+        self._at = root._at
+
+    def get_file_info(self, path: str | fs.FileSelector) -> fs.FileInfo | list[fs.FileInfo]:
+        if isinstance(path, fs.FileSelector):
+            return [self.get_file_info(f"{path.base_dir}/{name}") for name in self._at(path.base_dir).names()]
+        entry = self._at(path)
+        if not entry.exists():
+            return fs.FileInfo(path, fs.FileType.NotFound)
+        status = entry._files.getFileStatus(entry._path)
+        kind = fs.FileType.File if status.isFile() else fs.FileType.Directory
+        return fs.FileInfo(path, kind, size=status.getLen(), mtime=status.getModificationTime() / 1000)
+
+    def create_dir(self, path: str) -> None:
+        self._at(path).make_folder()
+
+    def move(self, source: str, target: str) -> None:
+        self._at(source).move_to(self._at(target))
+
+
 class TemporaryFolder:
     """A context that makes a new, uniquely named folder and removes that folder, and only it, at its end."""
 

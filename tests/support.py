@@ -55,10 +55,9 @@ def local_path(location: Location) -> Path:
 
 def deliver(warehouse: Warehouse, feed: Feed, stamp: datetime, *lines: str) -> str:
     """Put a file with the feed's header and the lines into the landing folder, and return its name."""
-    path = local_path(warehouse.landing) / f"{feed.prefix}_{stamp:%d%m%Y%H%M%S}.csv"
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{line}\n" for line in (feed.header, *lines)), encoding="utf-8")
-    return path.name
+    name = f"{feed.prefix}_{stamp:%d%m%Y%H%M%S}.csv"
+    (warehouse.landing / name).write_once("".join(f"{line}\n" for line in (feed.header, *lines)))
+    return name
 
 
 def database(extract: str | Path) -> duckdb.DuckDBPyConnection:

@@ -1,6 +1,7 @@
 """Real files: reading them, merging them into Bronze and archiving them. Their lines are made up."""
 
 from datetime import datetime
+from uuid import uuid4
 
 import pytest
 
@@ -17,6 +18,16 @@ from tests.support import bag, deliver, frame, local_path
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 4 - month) for month in (1, 2, 3))
 
 
+@pytest.fixture(params=["local", "mounted"])
+def anywhere(request, spark, warehouse, tmp_path):
+    """A warehouse on the local disk, and one on a file system that only Hadoop can open."""
+    if request.param == "local":
+        return warehouse
+    mount = f"mount{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
+    return Warehouse(spark, f"viewfs://{mount}/data/shop", None)
+
+
 def read_stores(warehouse):
     return read_deliveries(warehouse.landing, STORES, waiting_deliveries(warehouse.landing, STORES))
 
@@ -46,10 +57,17 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(large_spark, tmp
 def test_lines_survive_being_written_as_files_by_many_tasks(large_spark, tmp_path):
     warehouse, name = Warehouse(large_spark, str(tmp_path), None), "stores_src_01022024000000.csv"
     lines = [(name, line, f'{line}," a\r""b"" ",😀\\') for line in range(1, 400)]
-    write_files(frame(large_spark, "landed_lines", reversed(lines)), warehouse.landing)
+    write_files(frame(large_spark, "landed_lines", reversed(lines)), warehouse.landing, lines_per_part=30)
+    assert len((warehouse.landing / name).names()) == 14
     assert bag(read_stores(warehouse), "file_name", "line_no", "line_text") == bag(lines[1:])
 
 
+def test_a_file_without_a_first_line_loses_no_data_to_the_header(spark, warehouse):
+    lines = [("stores_src_01022024000000.csv", line, f"{line},Mill,West") for line in (2, 3, 2**63 - 1)]
+    write_files(frame(spark, "landed_lines", lines), warehouse.landing, lines_per_part=1)
+    assert bag(read_stores(warehouse), "store_id") == bag([(2,), (3,), (2**63 - 1,)])
+
+
 def test_refused_lines_are_quarantined_and_a_delivery_is_merged_once(warehouse):
     deliver(warehouse, STORES, JANUARY, "1,Mill,West", "2,Dock,East")
     load_newest(warehouse)
@@ -94,7 +112,8 @@ def test_a_long_backlog_is_merged_in_stamp_order(warehouse, monkeypatch):
     assert bag(ledger, "file_ts", "row_count") == bag([(JANUARY, 2), (FEBRUARY, 3), (MARCH, 4)])
 
 
-def test_an_interrupted_archival_is_finished_and_loses_no_file(warehouse):
+def test_an_interrupted_archival_is_finished_and_loses_no_file(anywhere):
+    warehouse = anywhere
     *older, newest = [deliver(warehouse, SALES, stamp, str(stamp)) for stamp in (JANUARY, FEBRUARY, MARCH)]
     planned = planned_moves(archive_files(warehouse, dry_run=True))
     assert move_files(warehouse.root, planned.where(planned.file_path.endswith(older[0]))) == 1
@@ -110,7 +129,7 @@ def test_a_file_sent_again_does_not_overwrite_its_archived_namesake(warehouse):
     for text in ("first", "second"):
         deliver(warehouse, SALES, JANUARY, text)
         archive_files(warehouse)
-    archived = sorted(local_path(warehouse.root / "archive/sftp/sales").iterdir())
+    archived = sorted(local_path(warehouse.root / "archive/sftp/sales").glob(f"{SALES.prefix}*"))
     assert [path.read_text().splitlines()[-1] for path in archived] == ["second", "first"]
 
 
