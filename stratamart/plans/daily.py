@@ -35,7 +35,7 @@ class Policy:
     strict: an ambiguous delivery is an error instead of being quarantined.
     history: when a customer gets a new version.
     day_first_dates: sale dates may also be written dd-MM-yyyy.
-    restate_facts: every load prices and keys all of Bronze's sales anew, instead of only adding the new ones.
+    restate_facts: every run prices, keys and checks all sales anew, instead of only the new ones.
     adjacent_versions: the Silver gate holds a version against the next one, not against the active one.
     first_day: the earliest sale date that the Gold gate accepts.
     """
@@ -93,6 +93,7 @@ def layer_tasks(
     warehouse: Warehouse, which: slice, run_date: date, load_time: datetime | None, policy: Policy = Policy()
 ) -> Tasks:
     """The three loads, each followed by its gate. `which` deliveries to load is settled when Bronze starts."""
+    new_facts_only = not policy.restate_facts
 
     def load_bronze() -> None:
         selection = bronze.select_deliveries(warehouse, which, policy.feeds)
@@ -105,9 +106,9 @@ def layer_tasks(
         "bronze": load_bronze,
         "bronze_gate": lambda: gates.check_bronze(warehouse),
         "silver": load_silver,
-        "silver_gate": lambda: gates.check_silver(warehouse, policy.adjacent_versions),
+        "silver_gate": lambda: gates.check_silver(warehouse, policy.adjacent_versions, new_facts_only),
         "gold": lambda: publish_gold(warehouse),
-        "gold_gate": lambda: gates.check_gold(warehouse, policy.first_day, run_date),
+        "gold_gate": lambda: gates.check_gold(warehouse, policy.first_day, run_date, new_facts_only),
     }
 
 

@@ -1,9 +1,18 @@
-"""The gate after each layer. Each records all its results; call `enforce()` on the report to stop on a failure."""
+"""The gate after each layer. Each records all its results; call `enforce()` on the report to stop on a failure.
 
+With `new_facts_only`, the checks on single facts pass over the folders that were already there when the gate last
+passed. That suits a fact table that is only added to: its history keeps old prices, and is too long to check daily.
+"""
+
+from collections.abc import Callable
 from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from stratamart.quality.checks import bronze_checks, gold_checks, silver_checks
 from stratamart.quality.gate import GateReport, record_gate
+from stratamart.schemas import BIGINT, columns
 from stratamart.storage.scratch import scratch_scope
 from stratamart.storage.warehouse import Warehouse
 
@@ -13,13 +22,29 @@ def check_bronze(warehouse: Warehouse) -> GateReport:
     return record_gate(warehouse, "bronze_gate", bronze_checks(warehouse.read_layer("bronze")))
 
 
-def check_silver(warehouse: Warehouse, adjacent_versions: bool = False) -> GateReport:
+def check_silver(warehouse: Warehouse, adjacent_versions: bool = False, new_facts_only: bool = False) -> GateReport:
     """Run `silver_checks` on the stored Silver tables."""
-    with scratch_scope(warehouse.spark):
-        return record_gate(warehouse, "silver_gate", silver_checks(warehouse.read_layer("silver"), adjacent_versions))
 
+    def checks(facts: DataFrame) -> DataFrame:
+        return silver_checks({**warehouse.read_layer("silver"), "fact_sales": facts}, adjacent_versions)
+
+    return _check_star(warehouse, "silver", checks, new_facts_only)
 
-def check_gold(warehouse: Warehouse, first_day: date, last_day: date) -> GateReport:
+
+def check_gold(warehouse: Warehouse, first_day: date, last_day: date, new_facts_only: bool = False) -> GateReport:
     """Run `gold_checks` on the published tables, whose sales must be dated from `first_day` to `last_day`."""
-    checks = gold_checks(warehouse.read_layer("gold"), warehouse.read_layer("silver"), first_day, last_day)
-    return record_gate(warehouse, "gold_gate", checks)
+    checks = partial(gold_checks, warehouse.read_layer("gold"), warehouse.read_layer("silver"), first_day, last_day)
+    return _check_star(warehouse, "gold", checks, new_facts_only)
+
+
+def _check_star(
+    warehouse: Warehouse, layer: str, checks: Callable[[DataFrame], DataFrame], new_facts_only: bool
+) -> GateReport:
+    table = warehouse.layer_table(layer, "fact_sales")
+    passed = warehouse.journal(f"passed_facts/{layer}", columns(version=BIGINT))
+    last_passed = max(map(int, passed.keys()), default=0) if new_facts_only else 0
+    with scratch_scope(warehouse.spark):
+        report = record_gate(warehouse, f"{layer}_gate", checks(table.read_parts(table.parts_since(last_passed))))
+    if new_facts_only and not report.failed_checks and table.head.number > last_passed:
+        passed.record(str(table.head.number), [{"version": table.head.number}])
+    return report

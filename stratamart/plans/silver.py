@@ -103,16 +103,14 @@ def load_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
 def append_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
     """Add facts for the transactions that have none. Stored facts keep the price and the keys they were given.
 
-    Only what Bronze has gained since the last append is read, and nothing is rewritten, so the cost follows the
-    day's sales instead of all history.
+    Only what Bronze has gained since the last append is shuffled and written. Of the history just keys are scanned.
     """
     raw, table = warehouse.bronze("raw_sales"), warehouse.silver("fact_sales")
-    loaded = set(table.head.note.get("bronze_folders", ()))
-    arrived = {part: folder for part, folder in raw.head.parts.items() if folder not in loaded}
+    arrived = raw.parts_since(table.head.note.get("bronze_version", 0))
     if arrived or not table.exists:
         star = warehouse.read_layer("silver")
         facts = new_facts(raw.read_parts(arrived), star, _reserved_keys(warehouse), day_first_dates)
-        table.append(facts, note={"bronze_folders": list(raw.head.parts.values())})
+        table.append(facts, note={"bronze_version": raw.head.number})
 
 
 def complete_facts(warehouse: Warehouse) -> DataFrame:

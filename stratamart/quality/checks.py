@@ -39,9 +39,14 @@ def silver_checks(silver: Tables, adjacent_versions: bool = False) -> DataFrame:
     return with_status(union_all(checks))
 
 
-def gold_checks(gold: Tables, silver: Tables, first_day: date, last_day: date) -> DataFrame:
-    """Eleven checks: Gold is as large as Silver, and every fact has known keys, an amount and a likely date."""
-    faults = fact_faults(first_day, last_day)
+def gold_checks(
+    gold: Tables, silver: Tables, first_day: date, last_day: date, facts: DataFrame | None = None
+) -> DataFrame:
+    """Eleven checks: Gold is as large as Silver, and every fact has known keys, an amount and a likely date.
+
+    The checks on single facts look at `facts`, if given, instead of all of Gold's.
+    """
+    facts, faults = gold["fact_sales"] if facts is None else facts, fact_faults(first_day, last_day)
     sizes = (
         union_all([_sizes(gold, "gold_count"), _sizes(silver, "silver_count")])
         .groupBy("check_name")
@@ -49,8 +54,8 @@ def gold_checks(gold: Tables, silver: Tables, first_day: date, last_day: date) -
     )
     checks = [
         sizes.withColumn("failures", F.expr("abs(gold_count - silver_count)")),
-        _tally(gold["fact_sales"], **{name: F.count_if(fault) for name, fault in faults.items()}),
-        _orphan_checks(orphan_keys(gold)),
+        _tally(facts, **{name: F.count_if(fault) for name, fault in faults.items()}),
+        _orphan_checks(orphan_keys({**gold, "fact_sales": facts})),
     ]
     return with_status(union_all(checks))
 

@@ -136,6 +136,11 @@ class Table:
         if not self.exists or parts != self.head.parts:
             self.commit(parts)
 
+    def parts_since(self, number: int) -> Parts:
+        """The current parts that an earlier version did not have. They hold every row added or changed since."""
+        earlier = set(self.version(number).parts.values())
+        return {part: folder for part, folder in self.head.parts.items() if folder not in earlier}
+
     def parts_holding(self, pick: Callable[[DataFrame], DataFrame]) -> Parts:
         """The parts that a change to some rows has to rewrite. `pick` filters the table down to those rows."""
         if len(self.head.parts) <= 1:

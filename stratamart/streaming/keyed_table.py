@@ -13,8 +13,8 @@ from stratamart.schemas import BIGINT, BOOLEAN, columns
 from stratamart.storage.location import Location
 from stratamart.storage.table import Parts, Table
 
-# The changes of this many batches are folded into one part.
-BATCHES_PER_COMPACTION = 32
+# Every so many batches are folded into one part, every so many of those parts into one, and so on.
+PARTS_PER_FOLD = 8
 
 _CHANGE_MARKS = columns(_batch=BIGINT, _deleted=BOOLEAN)
 
@@ -61,15 +61,23 @@ class KeyedTable:
         """Commit a batch's changes, at most one row per key, unless that was done before. Return them as stored."""
         part = str(batch_id)
         if part not in self.changes.head.parts:
-            parts = self._parts_before(batch_id)
-            if len(parts) >= BATCHES_PER_COMPACTION:
-                parts = self._stage(self._current(self.changes.read_parts(parts)), batch_id - 1, False)
-            self.changes.commit({**parts, **self._stage(rows, batch_id, delete_when)})
+            marked = rows.withColumns({"_batch": F.lit(batch_id), "_deleted": F.lit(delete_when).eqNullSafe(True)})
+            self.changes.commit({**self._folded_before(batch_id), **self.changes.stage(marked, part)})
         return self.changes.read_parts({part: self.changes.head.parts[part]})
 
-    def _stage(self, rows: DataFrame, batch_id: int, deleted: Column | bool) -> Parts:
-        marked = rows.withColumns({"_batch": F.lit(batch_id), "_deleted": F.lit(deleted).eqNullSafe(True)})
-        return self.changes.stage(marked, part=str(batch_id))
+    def _folded_before(self, batch_id: int) -> Parts:
+        """The earlier parts, the youngest merged if they are due. The older a row is, the more rarely it moves."""
+        parts, span = self._parts_before(batch_id), 1
+        while batch_id and batch_id % (span * PARTS_PER_FOLD) == 0:
+            span *= PARTS_PER_FOLD
+        if span == 1:
+            return parts
+        older = {batch: folder for batch, folder in parts.items() if int(batch) < batch_id - span}
+        due = self.changes.read_parts({batch: folder for batch, folder in parts.items() if batch not in older})
+        last_changes = greatest_per_group(due, self.key, "_batch")
+        # A deletion has to stay for as long as an older part may hold its key.
+        folded = last_changes if older else last_changes.where("NOT _deleted")
+        return {**older, **self.changes.stage(folded, str(batch_id - 1))}
 
     def _parts_before(self, batch_id: int) -> Parts:
         parts = self.changes.head.parts

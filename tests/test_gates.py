@@ -6,10 +6,11 @@ from decimal import Decimal
 import pytest
 
 from stratamart.frames import union_all
+from stratamart.plans.gates import check_silver
 from stratamart.quality.checks import bronze_checks, gold_checks, silver_checks
 from stratamart.quality.gate import GateFailure, gate_results, latest_verdicts, record_gate
 from stratamart.schemas import FIRST_TRADING_DAY, OPEN_END
-from tests.support import bag, frame
+from tests.support import bag, frame, store
 
 DAY, NOON = date(2024, 2, 1), datetime(2024, 2, 1, 12)
 ANN = ("Ann Lee", "ann@example.test", "Oakby", "1 Mill Lane")
@@ -105,6 +106,18 @@ def test_each_gold_fault_is_counted_by_its_check(spark):
     }
 
 
+def test_a_gate_on_new_facts_checks_each_until_it_has_passed(spark, warehouse):
+    def failed_checks():
+        return check_silver(warehouse, new_facts_only=True).failed_checks
+
+    store(warehouse, **SOUND_STAR)
+    assert failed_checks() == []
+    store(warehouse, dim_product=[(1, 7, "Tea", "Drinks", Decimal(3), DAY)])
+    warehouse.silver("fact_sales").append(frame(spark, "fact_sales", [(3, 3, 2, 1, 9, 1, Decimal(3), DAY)]))
+    assert failed_checks() == failed_checks() == ["store_orphan"]
+    assert check_silver(warehouse).failed_checks == ["amount_mismatch", "store_orphan"]
+
+
 def test_all_results_are_recorded_before_a_failure_is_raised(spark, warehouse):
     schema = "check_name string, failures bigint, status string"
     report = record_gate(warehouse, "door", frame(spark, schema, [("lock", 2, "FAIL"), ("hinge", 0, "PASS")]))

@@ -75,12 +75,14 @@ def test_an_earlier_file_that_comes_late_wins_and_finished_files_are_archived(wa
 
 
 def test_compaction_keeps_the_current_rows_and_a_lost_checkpoint_is_noticed(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(keyed_table, "BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(keyed_table, "PARTS_PER_FOLD", 2)
     table = keyed_table.KeyedTable(warehouse.root / "keyed", columns(id=BIGINT, value=BIGINT), "id")
-    batches = [[(1, 1), (2, 1), (None, 1)], [(1, None), (3, 2)], [(2, 3)], [(None, 4), (3, None)], [(1, 5)]]
-    for batch_id, rows in enumerate(batches):
-        table.upsert(batch_id, frame(spark, "id bigint, value bigint", rows), delete_when=F.isnull("value"))
-    assert bag(table.read()) == bag([(1, 5), (2, 3), (None, 4)])
-    assert len(table.changes.head.parts) == 2
+    batches = [{1: 1, 2: 1, None: 1}, {1: None, 3: 2}, {2: 3}, {None: 4, 3: None}, {2: None}, {1: 6}, {4: 7}]
+    current = {}
+    for batch_id, changes in enumerate(batches):
+        table.upsert(batch_id, frame(spark, "id bigint, value bigint", changes.items()), delete_when=F.isnull("value"))
+        current |= changes
+        assert bag(table.read()) == bag(row for row in current.items() if row[1] is not None)
+    assert list(table.changes.head.parts) == ["3", "5", "6"]
     with pytest.raises(RuntimeError, match="ahead of its stream"):
         table.upsert(0, table.read())
