@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from stratamart.analytics import prices
 from stratamart.analytics.customers import facts_as_of
+from stratamart.operators.cleansing import customer_snapshot
+from stratamart.operators.history import expire_changed
 from stratamart.plans import history
+from stratamart.plans.silver import STANDARD_HISTORY
 from stratamart.plans.summaries import with_fact_counts
 from stratamart.quality.customers import change_preview, history_problems, identity_clusters
 from stratamart.queries.sandbox import RUN_DATE, open_sandbox
@@ -18,6 +21,13 @@ def customer_change_preview(spark: SparkSession, folder: str) -> DataFrame:
     return change_preview(extract["raw_customers"], extract["dim_customer"])
 
 
+def expiring_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The active versions that the next customer load would end, as it would leave them."""
+    extract = Extract(spark, folder)
+    active, sent = extract["dim_customer"].where("is_active = 1"), customer_snapshot(extract["raw_customers"])
+    return expire_changed(active, sent, "customer_id", STANDARD_HISTORY, RUN_DATE).where("is_active = 0")
+
+
 def customer_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The gaps, overlaps and misplaced active flags in the customer history."""
     return history_problems(Extract(spark, folder)["dim_customer"])

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratamart.operators.cleansing import customer_snapshot
 from stratamart.operators.id_sets import id_gaps
-from stratamart.operators.star import with_natural_keys
+from stratamart.operators.latest import latest_per_id
+from stratamart.operators.star import resolve_sales, with_natural_keys, with_sale_dates
 from stratamart.plans import silver
 from stratamart.plans.gates import check_silver
 from stratamart.plans.history import add_inferred_members
@@ -15,6 +17,11 @@ from stratamart.sources.extract import Extract
 from stratamart.sources.feeds import SALES
 
 
+def customer_cleanse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's latest Bronze record, cleaned, as the customer load sees it."""
+    return customer_snapshot(Extract(spark, folder)["raw_customers"])
+
+
 def silver_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after expiring the versions of customers who moved and opening new ones."""
     warehouse = open_sandbox(spark, folder, ["raw_customers", "dim_customer"])
@@ -43,6 +50,13 @@ def silver_store_load(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.silver("dim_store").read()
 
 
+def resolved_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction's latest Bronze sale with its keys, amount and date, as the fact load would merge it."""
+    extract = Extract(spark, folder)
+    sales = with_sale_dates(latest_per_id(extract[SALES.table], SALES.key))
+    return resolve_sales(sales, extract, keys_like=extract[SALES.table]).select(STAR["fact_sales"].names[1:])
+
+
 def silver_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after upserting Bronze sales, keyed and priced by the dimensions as they are."""
     warehouse = open_sandbox(spark, folder, ["raw_sales", *STAR])

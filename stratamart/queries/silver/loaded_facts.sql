@@ -1,14 +1,6 @@
 -- The fact table after the load. The new keys are one of many possible choices.
-WITH resolved AS (
-    SELECT transaction_id, quantity, sale_date,
-        (SELECT max(customer_sk) FROM dim_customer WHERE customer_id = s.customer_id AND is_active = 1) AS customer_sk,
-        (SELECT max(product_sk) FROM dim_product WHERE product_id = s.product_id) AS product_sk,
-        (SELECT max(store_sk) FROM dim_store WHERE store_id = s.store_id) AS store_sk
-    FROM ${latest_sales} AS s
-)
+WITH resolved AS ${resolved_sales}
 FROM fact_sales ANTI JOIN resolved USING (transaction_id)
 UNION ALL
-SELECT coalesce(sales_sk, 1_000_000_000_000_000 + row_number() OVER (ORDER BY transaction_id)), transaction_id,
-    r.customer_sk, r.product_sk, r.store_sk, r.quantity,
-    try_cast(r.quantity * unit_price::DECIMAL(24, 2) AS DECIMAL(10, 2)), sale_date
-FROM resolved AS r LEFT JOIN dim_product USING (product_sk) LEFT JOIN fact_sales USING (transaction_id)
+SELECT coalesce(sales_sk, 1_000_000_000_000_000 + row_number() OVER (ORDER BY transaction_id)), resolved.*
+FROM resolved LEFT JOIN fact_sales USING (transaction_id)

@@ -6,6 +6,7 @@ import pytest
 
 from stratamart.queries.index import all_queries
 from stratamart.queries.plain_sql import plain_sql
+from stratamart.schemas import DIMENSIONS
 from tests.extracts import awkward_tables, write_extract
 from tests.support import AS_IF_LARGE, bag, database, session_with
 
@@ -20,25 +21,21 @@ KEYED_LOADS = {
     "fact_load_day_first_dates": ("day_first_loaded_facts", "fact_sales"),
     "fact_append_load": ("appended_facts", "fact_sales"),
 }
-# Queries whose keys are all new: the SQL for the other columns, and the columns that are unique, the key last.
-NEWLY_KEYED = {
-    "inferred_dimension_members": ("unknown_members", ["dimension_name", "new_sk"]),
-    "stream_fact_load": ("streamed_facts", ["sales_sk"]),
+# Queries with chosen, estimated or learned values, and the SQL for their other columns.
+PARTLY_STATED = {
+    "inferred_dimension_members": "unknown_members",
+    "stream_fact_load": "streamed_facts",
+    "approx_distinct_buyers": "sales_to_known_buyers",
+    "approx_amount_quantiles": "amount_ranges",
+    "audit_sample": "audit_strata",
+    "customer_segments": "buying_habits",
+    "category_imputation": "known_categories",
+    "demand_forecast": "actual_demand",
+    "customer_lapse_scores": "lapse_outcomes",
+    "product_recommendations": "recommendation_ranks",
 }
-# Estimates, samples and models, with the columns that identify a row. Their values have tests of their own.
-UNSTATED = {
-    "approx_hot_keys": ["column_name", "natural_id"],
-    "approx_distinct_buyers": ["grain", "region", "txn_month"],
-    "approx_amount_quantiles": ["category"],
-    "audit_sample": ["store_sk", "sample_no"],
-    "customer_segments": ["customer_id"],
-    "category_imputation": [],
-    "demand_forecast": [],
-    "customer_lapse_scores": ["customer_id"],
-    "product_recommendations": ["customer_id", "rank_no"],
-    "stream_all_layers": ["batch_no", "task_no"],
-}
-EXACT = [name for name in QUERIES if name not in KEYED_LOADS | NEWLY_KEYED | UNSTATED]
+UNSTATED = ["approx_hot_keys", "stream_all_layers"]
+EXACT = [name for name in QUERIES if name not in [*KEYED_LOADS, *PARTLY_STATED, *UNSTATED]]
 
 pytestmark = pytest.mark.parametrize("case", ["sample", "awkward", "shuffled", "empty"])
 
@@ -63,8 +60,9 @@ def runs(request, spark, extracts):
         return QUERIES[name](session_with(spark, shuffled if case == "shuffled" else {}), extracts[case]).toArrow()
 
     selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    wanted = dict.fromkeys((test["case"], test["name"]) for test in selected)
     with ThreadPoolExecutor(6) as pool:
-        yield {(test["case"], test["name"]): pool.submit(run, **test) for test in selected}
+        yield {query: pool.submit(run, *query) for query in wanted}
         pool.shutdown(cancel_futures=True)
 
 
@@ -99,17 +97,43 @@ def test_load_keeps_stored_keys_and_adds_greater_ones(name, result, db):
     assert sorted(keys)[: len(stored_keys)] == sorted(stored_keys)
 
 
-@pytest.mark.parametrize("name", NEWLY_KEYED)
-def test_result_equals_its_sql_apart_from_distinct_keys(name, result, db):
-    statement, unique = NEWLY_KEYED[name]
-    assert bag(rows_of(result.drop_columns(unique[-1]))) == bag(db.sql(plain_sql(statement)).fetchall())
-    assert result[unique[-1]].null_count == 0
-    assert len(set(rows_of(result.select(unique)))) == result.num_rows
+@pytest.mark.parametrize("name", PARTLY_STATED)
+def test_stated_columns_equal_their_sql(name, result, db):
+    expected = db.sql(plain_sql(PARTLY_STATED[name]))
+    assert rounded(rows_of(result.select(expected.columns))) == rounded(expected.fetchall())
+
+
+@pytest.mark.parametrize("name", ["stream_fact_load"])
+def test_streamed_facts_have_distinct_keys(name, result):
+    assert len(set(result["sales_sk"].to_pylist()) - {None}) == result.num_rows
+
+
+@pytest.mark.parametrize("name", ["inferred_dimension_members"])
+def test_placeholders_have_distinct_keys_above_the_stored_ones(name, result, db):
+    for dimension in DIMENSIONS:
+        stored = sorted(row[0] for row in db.sql(f"FROM {dimension.table}").fetchall())
+        added = sorted(row["new_sk"] for row in result.to_pylist() if row["dimension_name"] == dimension.name)
+        assert stored + added == sorted({*stored, *added})
+
+
+@pytest.mark.parametrize("name", ["approx_hot_keys"])
+def test_hot_ids_are_within_their_bounds(name, result, db):
+    listed = {row[:2]: row[2:] for row in rows_of(result)}
+    for column, natural_id, rows, total in db.sql(plain_sql("id_frequencies")).fetchall():
+        if estimate := listed.pop((column, natural_id), None):
+            assert rows >= 0.008 * total and estimate == (pytest.approx(rows, abs=0.001 * total), total)
+        else:
+            assert rows < 0.01 * total
+    assert not listed
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_result_without_sql_has_no_row_twice(name, result):
-    assert max(bag(rows_of(result.select(UNSTATED[name]))).values(), default=1) == 1
+@pytest.mark.parametrize("name", ["stream_all_layers"])
+def test_the_continuous_warehouse_ends_with_every_file_merged_and_gold_as_large_as_silver(name, result, db):
+    sizes = dict(rows_of(result.sort_by("batch_no").select(["task_name", "layer_rows"])))
+    ledger = db.sql(f"SELECT max(row_count) FROM ({plain_sql('missed_deliveries_catch_up')}) GROUP BY table_name")
+    assert sizes.get("bronze", 0) == sum(row[0] for row in ledger.fetchall())
+    assert sizes.get("gold") == sizes.get("silver")
+    assert len(set(rows_of(result.select(["batch_no", "task_no"])))) == result.num_rows == 2 * len(sizes)
 
 
 def rows_of(table):
