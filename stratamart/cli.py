@@ -20,7 +20,7 @@ from stratamart.quality.gate import GateFailure, gate_results, latest_verdicts
 from stratamart.queries.index import all_queries
 from stratamart.schemas import FIRST_TRADING_DAY
 from stratamart.session import build_session
-from stratamart.sources.feeds import FEEDS
+from stratamart.sources.feeds import FEEDS, Feed
 from stratamart.storage.warehouse import LAYERS, Warehouse
 from stratamart.streaming.customers import AddressHistory, CurrentCustomers, SalesBeforeCustomer
 from stratamart.streaming.files import ContinuousWarehouse, SalesFileIngest
@@ -44,6 +44,31 @@ _STREAMS = {
     )
 }
 
+_ARGUMENTS = {
+    "root": dict(help="the warehouse's storage root"),
+    "layer": dict(choices=LAYERS),
+    "feed": dict(choices=_FEEDS),
+    "job": dict(choices=_STREAMS),
+    "--namespace-prefix": dict(default="", help="put before the catalog names bronze, silver and gold"),
+    "--run-date": dict(type=date.fromisoformat, default=date.today(), help="default: today"),
+    "--load-time": dict(type=datetime.fromisoformat, help=f"default: {SCHEDULED_TIME} on the run date"),
+    "--waive": dict(action="append", default=[], choices=GATES, help="go on if this gate fails"),
+    "--upsert": dict(action="append", default=[], choices=_FEEDS, help="let this feed overwrite rows"),
+    "--strict": dict(action="store_true", help="refuse an ambiguous file instead of quarantining lines"),
+    "--null-safe-history": dict(action="store_true", help="let changes to or from null open a version"),
+    "--day-first-dates": dict(action="store_true", help="also read sale dates written dd-MM-yyyy"),
+    "--append-facts": dict(action="store_true", help="add and check new sales only; do not restate history"),
+    "--adjacent-versions": dict(action="store_true", help="check a version against the next one only"),
+    "--first-day": dict(type=date.fromisoformat, default=FIRST_TRADING_DAY, help="the earliest likely sale date"),
+    "--dry-run": dict(action="store_true", help="only store the manifest"),
+    "--interval": dict(help="such as '1 minute'; without it, stop when nothing is waiting"),
+    "--keep": dict(type=int, default=7, help="how many versions of each table must stay readable"),
+}
+_WHEN = ("--run-date", "--load-time")
+_MERGING = ("--upsert", "--strict")
+_CHECKING = ("--adjacent-versions", "--first-day")
+_WHOLE_RUN = ("--waive", *_MERGING, "--null-safe-history", "--day-first-dates", "--append-facts", *_CHECKING)
+
 Action = Callable[[Warehouse, Namespace], DataFrame | None]
 
 
@@ -74,44 +99,34 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--output", help="write the whole result as Parquet into this new folder")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, purpose: str, action: Action, *groups: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose, parents=groups)
-        added.add_argument("root", help="the warehouse's storage root")
-        added.add_argument("--namespace-prefix", default="", help="put before the catalog names bronze, silver, gold")
+    def command(name: str, purpose: str, action: Action, *arguments: str) -> None:
+        added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(action=action)
-        return added
+        for argument in ("root", "--namespace-prefix", *arguments):
+            added.add_argument(argument, **_ARGUMENTS[argument])
 
-    dated, policy = _date_options(), _policy_options()
     command("setup", "create the namespaces and tables that are missing", _plain(Warehouse.setup))
-    command("first-load", "build all layers from the oldest files", partial(_run, run_first_load), dated, policy)
-    command("daily", "archive older files and take the newest to Gold", partial(_run, run_daily), dated, policy)
-    command("catch-up", "merge every waiting file into Bronze in stamp order", _catch_up, policy)
-    command("archive", "move all but the newest files to the archive", _archive).add_argument(
-        "--dry-run", action="store_true", help="only store the manifest"
-    )
-    command("gate", "check one layer", _gate, dated, policy).add_argument("layer", choices=LAYERS)
+    command("first-load", "build all layers from the oldest files", partial(_run, run_first_load), *_WHEN, *_WHOLE_RUN)
+    command("daily", "archive older files and take the newest to Gold", partial(_run, run_daily), *_WHEN, *_WHOLE_RUN)
+    command("catch-up", "merge every waiting file into Bronze in stamp order", _catch_up, *_MERGING)
+    command("archive", "move all but the newest files to the archive", _archive, "--dry-run")
+    command("gate", "check one layer", _gate, "layer", "--run-date", *_CHECKING)
     command("status", "show the last verdict of each gate", _status)
+    command("continuous", "take files through all layers as they arrive", _continuous, "--interval", *_WHOLE_RUN)
+    command("stream", "run one streaming job", _stream, "job", "--interval")
 
-    continuous = command("continuous", "take files through all layers as they arrive", _continuous, policy)
-    stream = command("stream", "run one streaming job", _stream)
-    stream.add_argument("job", choices=_STREAMS)
-    for streaming in (continuous, stream):
-        streaming.add_argument("--interval", help="such as '1 minute'; without it, stop when nothing is waiting")
-
-    command("deduplicate", "keep one Bronze row per id", _deduplicate).add_argument("feed", choices=_FEEDS)
-    command("correct", "upsert a feed's newest file into Bronze", _correct, dated).add_argument("feed", choices=_FEEDS)
+    command("deduplicate", "keep one Bronze row per id", _deduplicate, "feed")
+    command("correct", "upsert a feed's newest file into Bronze", _correct, "feed", *_WHEN)
     command("reserve-keys", "reserve consecutive keys for new sales", _plain(reserve_sales_keys))
-    command("infer-members", "add placeholders for unknown ids", _on_run_date(history.add_inferred_members), dated)
-    command("retire-customers", "close vanished customers", _on_run_date(history.retire_absent_customers), dated)
+    command("infer-members", "add placeholders for unknown ids", _dated(history.add_inferred_members), "--run-date")
+    command("retire-customers", "close vanished customers", _dated(history.retire_absent_customers), "--run-date")
     command("repair-customers", "mend customer histories and repoint the facts", _plain(history.repair_customers))
     command("backfill-customers", "rebuild customer history from Bronze", _plain(history.backfill_customers))
     command("price-history", "store the periods of each product's prices", _plain(history.build_price_history))
-    command("publish-passing", "publish Gold with bad facts set aside", _publish_passing, dated, policy)
+    command("publish-passing", "publish Gold with bad facts set aside", _publish_passing, "--run-date", "--first-day")
     command("refresh-months", "update the Gold facts that are stored by month", _plain(gold.refresh_monthly_facts))
     command("export", "write Gold as one flat sales table", _plain(gold.export_wide_sales))
-    command("stale-folders", "list the layers' folders that only old versions need", _stale_folders).add_argument(
-        "--keep", type=int, default=7, help="how many versions of each table must stay readable"
-    )
+    command("stale-folders", "list the layers' folders that only old versions need", _stale_folders, "--keep")
 
     rehearse = commands.add_parser("rehearse", help="run a job or report on an extract, changing nothing")
     queries = rehearse.add_subparsers(dest="query", required=True, metavar="QUERY")
@@ -121,29 +136,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _date_options() -> ArgumentParser:
-    group = ArgumentParser(add_help=False)
-    group.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    group.add_argument("--load-time", type=datetime.fromisoformat, help=f"default: {SCHEDULED_TIME} on the run date")
-    return group
-
-
-def _policy_options() -> ArgumentParser:
-    group = ArgumentParser(add_help=False)
-    group.add_argument("--waive", action="append", default=[], choices=GATES, help="go on if this gate fails")
-    group.add_argument("--upsert", action="append", default=[], choices=_FEEDS, help="let this feed overwrite rows")
-    group.add_argument("--strict", action="store_true", help="refuse an ambiguous file instead of quarantining lines")
-    group.add_argument("--null-safe-history", action="store_true", help="let changes to or from null open a version")
-    group.add_argument("--day-first-dates", action="store_true", help="also read sale dates written dd-MM-yyyy")
-    group.add_argument("--append-facts", action="store_true", help="add new sales only; do not restate history")
-    group.add_argument("--adjacent-versions", action="store_true", help="check a version against the next one only")
-    group.add_argument("--first-day", type=date.fromisoformat, default=FIRST_TRADING_DAY, help="earliest sale date")
-    return group
+def _feeds(options: Namespace) -> list[Feed]:
+    return [replace(feed, updates=feed.updates or feed.name in options.upsert) for feed in FEEDS]
 
 
 def _policy(options: Namespace) -> Policy:
     return Policy(
-        feeds=[replace(feed, updates=feed.updates or feed.name in options.upsert) for feed in FEEDS],
+        feeds=_feeds(options),
         strict=options.strict,
         history=NULL_SAFE_HISTORY if options.null_safe_history else STANDARD_HISTORY,
         day_first_dates=options.day_first_dates,
@@ -161,7 +160,7 @@ def _plain(job: Callable[[Warehouse], DataFrame | None]) -> Action:
     return lambda warehouse, options: job(warehouse)
 
 
-def _on_run_date(job: Callable[[Warehouse, date], DataFrame | None]) -> Action:
+def _dated(job: Callable[[Warehouse, date], DataFrame | None]) -> Action:
     return lambda warehouse, options: job(warehouse, options.run_date)
 
 
@@ -170,7 +169,7 @@ def _run(run: Callable[..., DataFrame], warehouse: Warehouse, options: Namespace
 
 
 def _catch_up(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    catch_up(warehouse, _policy(options).feeds)
+    catch_up(warehouse, _feeds(options), options.strict)
     return delivery_ledger(warehouse).read().orderBy("file_ts", ascending=False)
 
 

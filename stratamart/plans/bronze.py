@@ -67,9 +67,9 @@ def load_bronze(warehouse: Warehouse, selection: Selection, load_time: datetime
     in_parallel(warehouse.spark, loads)
 
 
-def catch_up(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
+def catch_up(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, strict: bool = False) -> None:
     """Merge every waiting delivery after missed runs, as if one by one but without a rewrite for each."""
-    load_bronze(warehouse, select_deliveries(warehouse, EVERY, feeds), load_time=None)
+    load_bronze(warehouse, select_deliveries(warehouse, EVERY, feeds), load_time=None, strict=strict)
 
 
 def load_report(warehouse: Warehouse, selection: Selection) -> DataFrame:

@@ -38,9 +38,11 @@ class LandingStream(StreamJob):
             if landed.exists() and not archived.exists():
                 landed.move_to(archived)
         arrived = deliveries_in(batch, feeds)
+        entries = [{"source_name": feed.name, "file_name": file.file_name} for feed in feeds for file in arrived[feed]]
         if str(batch_id) not in taken:
-            files = [(feed.name, delivery.file_name) for feed in feeds for delivery in arrived[feed]]
-            taken.record(str(batch_id), [dict(zip(taken.schema.names, file)) for file in files])
+            taken.record(str(batch_id), entries)
+        elif taken.get(str(batch_id)) != entries:
+            raise RuntimeError(f"batch {batch_id} had other files before, so the checkpoint must have been lost")
         return arrived
 
 

@@ -93,6 +93,21 @@ def test_the_command_line_stops_at_a_gate_and_goes_on_when_it_is_waived(spark, t
     assert spark.sql("SELECT sum(amount) FROM cli_gold.fact_sales").first()[0] == 5
 
 
+def test_the_command_line_keeps_history_as_priced_when_facts_are_appended(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), "appending_")
+    options = [str(tmp_path), "--namespace-prefix", "appending_", "--append-facts", "--upsert", "products"]
+    deliver_first_day(warehouse)
+    assert main(["first-load", *options, "--run-date", "2024-03-01"]) == 0
+    first_files = set(warehouse.gold("fact_sales").read().inputFiles())
+    deliver_a_move(warehouse, SECOND, "Elm")
+    deliver(warehouse, PRODUCTS, SECOND, "7,Tea,Drinks,9.99")
+    deliver(warehouse, SALES, SECOND, "2,7,7,7,1,01-03-2024")
+    assert main(["daily", *options, "--run-date", "2024-03-02", "--day-first-dates"]) == 0
+    assert published(warehouse) == bag([FIRST_SALE, (2, "Ann Lee", "Elm", Decimal("9.99"))])
+    assert first_files < set(warehouse.gold("fact_sales").read().inputFiles())
+    assert spark.table("appending_gold.fact_sales").count() == 2
+
+
 def test_the_command_line_rehearses_a_query_on_an_extract(spark, data_dir, tmp_path):
     output = str(tmp_path / "checks")
     assert main(["--output", output, "rehearse", "bronze_gate", str(data_dir / "sf0.001")]) == 0
