@@ -67,7 +67,7 @@ def top_products_by_region(star: Tables, top: int = 10) -> DataFrame:
         .withColumn("market", F.struct("region", "quarter_start"))
     )
     # Spark applies the rank limit in every task before the shuffle, so a market is never gathered whole.
-    rank_no = F.row_number().over(Window.partitionBy("market").orderBy(F.desc("revenue"), "product_id"))
+    rank_no = F.row_number().over(Window.partitionBy("market").orderBy(F.desc("revenue"), "product_id", "product_sk"))
     return (
         sold.withColumn("rank_no", rank_no)
         .where(F.col("rank_no") <= top)

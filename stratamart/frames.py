@@ -5,6 +5,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -26,6 +27,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """How many rows each frame has, from one query. Stored tables are counted without reading any column."""
+    return dict(union_all(rows.agg(F.lit(name).alias("name"), F.count("*")) for name, rows in frames.items()).collect())
+
+
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A few control records as a local relation, which needs neither a job nor a Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

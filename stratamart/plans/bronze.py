@@ -1,6 +1,5 @@
 """Merging deliveries into Bronze, each exactly once."""
 
-from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
@@ -156,28 +155,25 @@ def _merge(
         names = [delivery.file_name for delivery in deliveries]
         line_quarantine(warehouse, feed.table).replace_partitions(rejected(plan), names)
 
-    jobs = [stage_rows, partial(_ledger_entries, feed, deliveries, stored, plan), quarantine_lines]
-    parts, entries, _ = in_parallel(warehouse.spark, jobs)
+    jobs = [stage_rows, stored.count, partial(_line_counts, plan), quarantine_lines]
+    parts, row_count, line_counts, _ = in_parallel(warehouse.spark, jobs)
+    entries = []
+    for delivery in deliveries:
+        counts = line_counts.get(delivery.file_name) or dict.fromkeys(_LINE_COUNTS, 0)
+        row_count += counts["inserted_rows"]
+        origin = {"file_name": delivery.file_name, "table_name": feed.table, "file_ts": delivery.stamp.isoformat()}
+        entries.append({**origin, **counts, "row_count": row_count})
     table.commit(parts, {"deliveries": entries})
 
 
-def _ledger_entries(feed: Feed, deliveries: list[Delivery], stored: DataFrame, plan: DataFrame) -> list[dict]:
+def _line_counts(plan: DataFrame) -> dict[str, dict]:
+    """What the lines of each file do, by file name."""
     action = F.col("action")
     figures = named(
-        lines=F.count("*"),
         malformed_lines=F.count_if(action.isNull()),
         inserted_rows=F.count_if(action == merge.INSERT),
         updated_rows=total(F.when(action == merge.UPDATE, F.col("matched_rows"))),
         skipped_lines=F.count_if(action.isin(merge.IGNORE, merge.AMBIGUOUS)),
         ambiguous_lines=F.count_if(action == merge.AMBIGUOUS),
     )
-    # The stored rows are counted in the same job, as the lines of no file.
-    per_file = union_all([plan, stored.select()]).groupBy("file_name").agg(*figures)
-    counts = defaultdict(Counter, {row.file_name: row.asDict() for row in per_file.collect()})
-    row_count, entries = counts[None]["lines"], []
-    for delivery in deliveries:
-        entry = {"file_name": delivery.file_name, "table_name": feed.table, "file_ts": delivery.stamp.isoformat()}
-        entry |= {name: counts[delivery.file_name][name] for name in _LINE_COUNTS}
-        row_count += entry["inserted_rows"]
-        entries.append({**entry, "row_count": row_count})
-    return entries
+    return {row.file_name: row.asDict() for row in plan.groupBy("file_name").agg(*figures).collect()}

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from stratamart.frames import small_frame, union_all
+from stratamart.frames import row_counts, small_frame
 from stratamart.operators.history import HistoryRules
 from stratamart.plans import bronze, gates, silver
 from stratamart.plans.archival import archive_files, check_landing
@@ -142,7 +142,7 @@ def run_tasks(warehouse: Warehouse, run: str, tasks: Tasks, waived: Collection[s
                 task_no=task_no,
                 task_name=name,
                 failed_checks=len(report.failed_checks) if report else None,
-                layer_rows=_layer_rows(warehouse, name) if name in LAYERS else None,
+                layer_rows=sum(row_counts(warehouse.read_layer(name)).values()) if name in LAYERS else None,
                 status=status,
             )
             if report and name not in waived:
@@ -151,7 +151,3 @@ def run_tasks(warehouse: Warehouse, run: str, tasks: Tasks, waived: Collection[s
             record(task_no=task_no, task_name=name, status="WAIVED")
     outcomes = {entry["task_no"]: entry for entry in entries if entry["status"] != "WAIVED"}
     return small_frame(warehouse.spark, outcomes.values(), TASK_LOG)
-
-
-def _layer_rows(warehouse: Warehouse, layer: str) -> int:
-    return union_all(rows.select() for rows in warehouse.read_layer(layer).values()).count()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stratamart.analytics.estimates import buyer_summaries
 from stratamart.analytics.sales import wide_sales
-from stratamart.frames import union_all
+from stratamart.frames import row_counts
 from stratamart.functions.dates import month_of
 from stratamart.operators.merge import row_changes
 from stratamart.quality.facts import with_rejection_reasons
@@ -41,9 +41,8 @@ def publish_with_quarantine(warehouse: Warehouse, first_day: date, last_day: dat
         failing = quarantine.stage(with_rejection_reasons(star, first_day, last_day).where("reasons IS NOT NULL"))
         set_aside = quarantine.read_parts(failing)
         passing = gold.stage(star["fact_sales"].join(set_aside, "sales_sk", "left_anti"))
-        signed = [(star["fact_sales"], -1), (set_aside, 1), (gold.read_parts(passing), 1)]
-        balance = union_all(rows.select(F.lit(sign).alias("sign")) for rows, sign in signed).agg(F.sum("sign"))
-        if difference := balance.first()[0]:
+        rows = row_counts({"silver": star["fact_sales"], "gold": gold.read_parts(passing), "set_aside": set_aside})
+        if difference := rows["gold"] + rows["set_aside"] - rows["silver"]:
             raise RuntimeError(f"published and quarantined facts differ from Silver by {difference:+} rows")
         return failing, passing
 

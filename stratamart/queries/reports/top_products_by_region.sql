@@ -5,7 +5,7 @@ WITH sold AS (
     WHERE amount IS NOT NULL AND txn_date IS NOT NULL
     GROUP BY ALL
 )
-SELECT region, quarter_start, (row_number() OVER (market ORDER BY revenue DESC, product_id))::INTEGER AS rank_no,
+SELECT region, quarter_start, (row_number() OVER (market ORDER BY revenue DESC, product_id, product_sk))::INTEGER AS rank_no,
     product_id, product_name, revenue, revenue::DOUBLE / nullif(sum(revenue) OVER market, 0)::DOUBLE AS revenue_share
 FROM sold WINDOW market AS (PARTITION BY region, quarter_start)
 QUALIFY rank_no <= 10

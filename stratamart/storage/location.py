@@ -110,7 +110,9 @@ class TemporaryFolder:
         self._folder._files.delete(self._folder._path, True)
 
 
-def write_parquet(rows: DataFrame, folder: Location, partition_by: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame, folder: Location, partition_by: str | None = None, compression: str | None = None
+) -> None:
     """Write rows into a new folder. Nobody learns its name before it is complete, so it gets no success marker."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(folder.uri, partitionBy=partition_by)
+    writer.parquet(folder.uri, partitionBy=partition_by, compression=compression)

@@ -11,6 +11,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.frames import small_frame
+from stratamart.session import in_parallel
 from stratamart.storage.location import Location, write_parquet
 
+# Facts take about three fifths of the space that they need with Snappy, and no longer to write or read.
+COMPRESSION = "zstd"
+
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_FOLDER = "data/write=w[0-9a-f]{32}"
@@ -129,10 +134,13 @@ class Table:
 
         Committed folders never change, so those copied earlier are kept: after an append only the new rows move.
         """
-        parts = {}
-        for part, folder in source.head.parts.items():
+
+        def copy(folder: str) -> Parts:
             copied = self.head.parts.get(folder)
-            parts |= {folder: copied} if copied else self.stage(source.read_parts({part: folder}), folder)
+            return {folder: copied} if copied else self.stage(source.read_parts({folder: folder}), folder)
+
+        copies = in_parallel(self.spark, [partial(copy, folder) for folder in source.head.parts.values()])
+        parts = {part: folder for copied in copies for part, folder in copied.items()}
         if not self.exists or parts != self.head.parts:
             self.commit(parts)
 
@@ -184,12 +192,13 @@ class Table:
             self.schema = rows.schema.toNullable()
         write_id = uuid4().hex
         folder = f"data/write=w{write_id}"
+        target = self.location / folder
         if self.partition_by is None:
-            write_parquet(rows, self.location / folder)
+            write_parquet(rows, target, compression=COMPRESSION)
             return {part or write_id: folder}
         # Rebalancing gathers a small partition into one file and still splits a large one over many tasks.
-        write_parquet(rows.hint("rebalance", self.partition_by), self.location / folder, self.partition_by)
-        written = (self.location / folder).names(f"{self.partition_by}=*")
+        write_parquet(rows.hint("rebalance", self.partition_by), target, self.partition_by, COMPRESSION)
+        written = target.names(f"{self.partition_by}=*")
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in written}
 
     def commit(self, parts: Parts, note: Mapping | None = None) -> None:

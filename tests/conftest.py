@@ -9,7 +9,7 @@ from tests.support import AS_IF_LARGE, session_with
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose clock is not on UTC, so that any dependence on the time zone shows."""
+    """A session that retries a failed task once. Its clock is not on UTC, so that any dependence on that shows."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         # The jobs here are over before the JVM's optimizing compiler could pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -3,14 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stratamart import Warehouse
+from stratamart.operators.keys import fill_missing_keys
 from stratamart.schemas import BIGINT, columns
+from stratamart.storage.location import Location
 from stratamart.storage.scratch import materialize, scratch_scope
 from stratamart.storage.table import ConcurrentCommit
-from tests.support import bag, frame, local_path, session_with, store
+from tests.support import bag, frame, session_with, store
 
 NUMBERS = columns(id=BIGINT)
 
@@ -44,6 +47,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, table):
     assert ids(warehouse.table("numbers").read()) == [0, 1, 2]
 
 
+def test_tasks_that_die_halfway_leave_no_rows_or_keys_twice(spark, warehouse):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 50_000, 1, 2).mapInArrow(dying_once, NUMBERS).withColumn("sk", F.lit(None).cast(BIGINT))
+    table = warehouse.table("keyed")
+    table.replace(fill_missing_keys(rows, "sk", F.lit(0)))
+    assert table.read().agg(F.count("*"), F.count_distinct("id"), F.count_distinct("sk")).first() == (50_000,) * 3
+
+
 def test_the_slower_of_two_writers_is_refused(spark, warehouse, table):
     warehouse.table("numbers").append(spark.range(7, 8))
     with pytest.raises(ConcurrentCommit):
@@ -109,12 +124,12 @@ def test_a_journal_entry_is_written_once(warehouse):
     assert journal.keys() == ["first"] and ids(journal.read()) == [1, 2]
 
 
-def test_scratch_rows_lie_in_the_checkpoint_folder_until_their_scope_ends(spark, warehouse):
+def test_scratch_rows_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
     lasting = materialize(spark.range(2))
     with scratch_scope(spark):
         (path,) = materialize(spark.range(0, 2, 1, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
-    assert not local_path(Warehouse(spark, path).root).exists()
+    assert not Location(spark, path).exists()
     assert ids(lasting) == [0, 1]
 
 
