@@ -3,7 +3,7 @@
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, time
@@ -57,7 +57,7 @@ _ARGUMENTS = {
     "--strict": dict(action="store_true", help="refuse an ambiguous file instead of quarantining lines"),
     "--null-safe-history": dict(action="store_true", help="let changes to or from null open a version"),
     "--day-first-dates": dict(action="store_true", help="also read sale dates written dd-MM-yyyy"),
-    "--append-facts": dict(action="store_true", help="add and check new sales only; do not restate history"),
+    "--append-facts": dict(action=BooleanOptionalAction, help="add and check new sales only; do not restate history"),
     "--adjacent-versions": dict(action="store_true", help="check a version against the next one only"),
     "--first-day": dict(type=date.fromisoformat, default=FIRST_TRADING_DAY, help="the earliest likely sale date"),
     "--dry-run": dict(action="store_true", help="only store the manifest"),
@@ -113,6 +113,7 @@ def _parser() -> ArgumentParser:
     command("gate", "check one layer", _gate, "layer", "--run-date", *_CHECKING)
     command("status", "show the last verdict of each gate", _status)
     command("continuous", "take files through all layers as they arrive", _continuous, "--interval", *_WHOLE_RUN)
+    commands.choices["continuous"].set_defaults(append_facts=True)
     command("stream", "run one streaming job", _stream, "job", "--interval")
 
     command("deduplicate", "keep one Bronze row per id", _deduplicate, "feed")

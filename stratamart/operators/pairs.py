@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.operators.lookup import lookup, measured
+from stratamart.sizes import shuffle_tasks
 from stratamart.storage.scratch import materialize
 
 # A group with more items than this is large, and is never held whole by one task.
@@ -62,7 +63,7 @@ def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
 
 def _pairs(members: DataFrame, group: list[str]) -> DataFrame:
     """Hash each group's items into its `tiles` and pair them two tiles at a time, in separate tasks."""
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(members.sparkSession)
     placed = members.selectExpr(
         *group, "item", "pmod(xxhash64(item), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS partner"
     ).withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})

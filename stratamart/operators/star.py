@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.frames import union_all
 from stratamart.functions.dates import day_first_date, year_first_date
 from stratamart.functions.numbers import line_amount
 from stratamart.operators.keys import fill_missing_keys, highest_key
@@ -81,11 +82,11 @@ def merge_facts(
     merged = resolve_sales(met, star, keys_like=raw_sales).selectExpr(
         *identity, *[f"if(_kept IS NULL, {name}, _kept.{name}) AS {name}" for name in restated]
     )
-    return fill_missing_keys(merged, "sales_sk", highest_key("sales_sk", facts, reserved_keys))
+    return fill_missing_keys(merged, "sales_sk", highest_key("sales_sk", union_all([facts, reserved_keys])))
 
 
 def new_facts(
-    raw_sales: DataFrame, star: Tables, reserved_keys: DataFrame, day_first_dates: bool = False
+    raw_sales: DataFrame, star: Tables, reserved_keys: DataFrame, keys_above: Column, day_first_dates: bool = False
 ) -> DataFrame:
     """The facts that `merge_facts` would insert, ready to be appended. Of the stored facts only keys are read."""
     facts = star["fact_sales"]
@@ -93,7 +94,7 @@ def new_facts(
     unloaded = unmatched(sales, in_key_range(facts, raw_sales, "transaction_id"), "transaction_id")
     keyed = unloaded.join(reserved_keys.select("transaction_id", "sales_sk"), "transaction_id", "left")
     resolved = resolve_sales(keyed, star, keys_like=raw_sales).select(facts.columns)
-    return fill_missing_keys(resolved, "sales_sk", highest_key("sales_sk", facts, reserved_keys))
+    return fill_missing_keys(resolved, "sales_sk", keys_above)
 
 
 def lacks_a_key() -> Column:

@@ -93,7 +93,7 @@ def layer_tasks(
     warehouse: Warehouse, which: slice, run_date: date, load_time: datetime | None, policy: Policy = Policy()
 ) -> Tasks:
     """The three loads, each followed by its gate. `which` deliveries to load is settled when Bronze starts."""
-    new_facts_only = not policy.restate_facts
+    new_sales_only = not policy.restate_facts
 
     def load_bronze() -> None:
         selection = bronze.select_deliveries(warehouse, which, policy.feeds)
@@ -104,11 +104,11 @@ def layer_tasks(
 
     return {
         "bronze": load_bronze,
-        "bronze_gate": lambda: gates.check_bronze(warehouse),
+        "bronze_gate": lambda: gates.check_bronze(warehouse, new_sales_only),
         "silver": load_silver,
-        "silver_gate": lambda: gates.check_silver(warehouse, policy.adjacent_versions, new_facts_only),
+        "silver_gate": lambda: gates.check_silver(warehouse, policy.adjacent_versions, new_sales_only),
         "gold": lambda: publish_gold(warehouse),
-        "gold_gate": lambda: gates.check_gold(warehouse, policy.first_day, run_date, new_facts_only),
+        "gold_gate": lambda: gates.check_gold(warehouse, policy.first_day, run_date, new_sales_only),
     }
 
 

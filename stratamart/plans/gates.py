@@ -1,50 +1,65 @@
 """The gate after each layer. Each records all its results; call `enforce()` on the report to stop on a failure.
 
-With `new_facts_only`, the checks on single facts pass over the folders that were already there when the gate last
-passed. That suits a fact table that is only added to: its history keeps old prices, and is too long to check daily.
+With `new_sales_only`, a gate passes over the sales that were already stored when it last passed. That suits tables
+that are only added to: their history keeps old prices, and is too long to check in every run.
 """
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stratamart.operators.lookup import in_key_range
 from stratamart.quality.checks import bronze_checks, gold_checks, silver_checks
 from stratamart.quality.gate import GateReport, record_gate
 from stratamart.schemas import BIGINT, columns
 from stratamart.storage.scratch import scratch_scope
+from stratamart.storage.table import Table
 from stratamart.storage.warehouse import Warehouse
 
+# A gate's checks, given the sales to check and those that have passed before, if any.
+Checks = Callable[[DataFrame, DataFrame | None], DataFrame]
 
-def check_bronze(warehouse: Warehouse) -> GateReport:
+
+def check_bronze(warehouse: Warehouse, new_sales_only: bool = False) -> GateReport:
     """Run `bronze_checks` on the stored Bronze tables."""
-    return record_gate(warehouse, "bronze_gate", bronze_checks(warehouse.read_layer("bronze")))
+
+    def checks(sales: DataFrame, passed: DataFrame | None) -> DataFrame:
+        bronze = {**warehouse.read_layer("bronze"), "raw_sales": sales}
+        if passed is None:
+            return bronze_checks(bronze)
+        # A new sale can repeat the id of an old one, and a day without new sales does not make the table empty.
+        bronze["raw_sales"] = sales.unionByName(in_key_range(passed, sales, "transaction_id"))
+        return bronze_checks(bronze).where("table_name != 'raw_sales' OR check_name != 'not_empty'")
+
+    return _run_gate(warehouse, "bronze_gate", warehouse.bronze("raw_sales"), checks, new_sales_only)
 
 
-def check_silver(warehouse: Warehouse, adjacent_versions: bool = False, new_facts_only: bool = False) -> GateReport:
+def check_silver(warehouse: Warehouse, adjacent_versions: bool = False, new_sales_only: bool = False) -> GateReport:
     """Run `silver_checks` on the stored Silver tables."""
 
-    def checks(facts: DataFrame) -> DataFrame:
+    def checks(facts: DataFrame, passed: DataFrame | None) -> DataFrame:
         return silver_checks({**warehouse.read_layer("silver"), "fact_sales": facts}, adjacent_versions)
 
-    return _check_star(warehouse, "silver", checks, new_facts_only)
+    return _run_gate(warehouse, "silver_gate", warehouse.silver("fact_sales"), checks, new_sales_only)
 
 
-def check_gold(warehouse: Warehouse, first_day: date, last_day: date, new_facts_only: bool = False) -> GateReport:
+def check_gold(warehouse: Warehouse, first_day: date, last_day: date, new_sales_only: bool = False) -> GateReport:
     """Run `gold_checks` on the published tables, whose sales must be dated from `first_day` to `last_day`."""
-    checks = partial(gold_checks, warehouse.read_layer("gold"), warehouse.read_layer("silver"), first_day, last_day)
-    return _check_star(warehouse, "gold", checks, new_facts_only)
+
+    def checks(facts: DataFrame, passed: DataFrame | None) -> DataFrame:
+        return gold_checks(warehouse.read_layer("gold"), warehouse.read_layer("silver"), first_day, last_day, facts)
+
+    return _run_gate(warehouse, "gold_gate", warehouse.gold("fact_sales"), checks, new_sales_only)
 
 
-def _check_star(
-    warehouse: Warehouse, layer: str, checks: Callable[[DataFrame], DataFrame], new_facts_only: bool
-) -> GateReport:
-    table = warehouse.layer_table(layer, "fact_sales")
-    passed = warehouse.journal(f"passed_facts/{layer}", columns(version=BIGINT))
-    last_passed = max(map(int, passed.keys()), default=0) if new_facts_only else 0
+def _run_gate(warehouse: Warehouse, gate: str, sales: Table, checks: Checks, new_sales_only: bool) -> GateReport:
+    passed_versions = warehouse.journal(f"passed_versions/{gate}", columns(version=BIGINT))
+    last_passed = max(map(int, passed_versions.keys()), default=0) if new_sales_only else 0
+    new = sales.parts_since(last_passed)
+    old = {part: folder for part, folder in sales.head.parts.items() if part not in new}
     with scratch_scope(warehouse.spark):
-        report = record_gate(warehouse, f"{layer}_gate", checks(table.read_parts(table.parts_since(last_passed))))
-    if new_facts_only and not report.failed_checks and table.head.number > last_passed:
-        passed.record(str(table.head.number), [{"version": table.head.number}])
+        report = record_gate(warehouse, gate, checks(sales.read_parts(new), sales.read_parts(old) if old else None))
+    if new_sales_only and not report.failed_checks and sales.head.number > last_passed:
+        passed_versions.record(str(sales.head.number), [{"version": sales.head.number}])
     return report

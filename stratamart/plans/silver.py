@@ -103,13 +103,17 @@ def load_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
 def append_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
     """Add facts for the transactions that have none. Stored facts keep the price and the keys they were given.
 
-    Only what Bronze has gained since the last append is shuffled and written. Of the history just keys are scanned.
+    Only what Bronze has gained since the last append is read, and nothing is rewritten, so the cost follows the
+    day's sales instead of all history.
     """
     raw, table = warehouse.bronze("raw_sales"), warehouse.silver("fact_sales")
     arrived = raw.parts_since(table.head.note.get("bronze_version", 0))
     if arrived or not table.exists:
-        star = warehouse.read_layer("silver")
-        facts = new_facts(raw.read_parts(arrived), star, _reserved_keys(warehouse), day_first_dates)
+        star, reserved = warehouse.read_layer("silver"), _reserved_keys(warehouse)
+        # The last part has the greatest key as a rule, so the others are only searched for a greater one.
+        last_part = table.read_parts(dict(list(table.head.parts.items())[-1:]))
+        keys_above = highest_key("sales_sk", last_part, table.read(), reserved)
+        facts = new_facts(raw.read_parts(arrived), star, reserved, keys_above, day_first_dates)
         table.append(facts, note={"bronze_version": raw.head.number})
 
 
@@ -117,9 +121,13 @@ def complete_facts(warehouse: Warehouse) -> DataFrame:
     """Fill in the keys of facts whose customer, product or store arrived after them, and return those facts.
 
     `append_facts` never looks at a fact again, so without this a sale that came early would stay unresolved. The
-    completed facts also go to a side table, and only the loads that held one are rewritten.
+    completed facts also go to a side table, and only the loads that held one are rewritten. Until a dimension has
+    changed again, there is nothing to do.
     """
     table, log = warehouse.silver("fact_sales"), warehouse.table(COMPLETED_FACTS_TABLE, STAR["fact_sales"])
+    basis = {dimension.table: warehouse.silver(dimension.table).head.number for dimension in DIMENSIONS}
+    if log.head.note == basis or not table.head.parts:
+        return log.read_parts({})
     with scratch_scope(warehouse.spark):
         raw_sales = warehouse.bronze("raw_sales").read()
         completed = log.log(completed_facts(raw_sales, warehouse.read_layer("silver")), table)
@@ -127,6 +135,7 @@ def complete_facts(warehouse: Warehouse) -> DataFrame:
         outdated = table.parts_holding(lambda facts: matching(facts, completed.select("sales_sk")))
         others = table.read_parts(outdated).join(completed, "sales_sk", "left_anti")
         table.replace_parts(outdated, others.unionByName(completed), table.head.note)
+    log.commit(log.head.parts, basis)
     return completed
 
 

@@ -21,6 +21,9 @@ from stratamart.storage.warehouse import Warehouse
 from stratamart.streaming.job import StreamJob
 from stratamart.streaming.keyed_table import KeyedTable
 
+# Restating all facts for every batch would make each cost as much as the whole history.
+CONTINUOUS_POLICY = Policy(restate_facts=False)
+
 
 class LandingStream(StreamJob):
     """A job on the files that arrive in the landing folder, which archives those it has finished.
@@ -82,13 +85,14 @@ class SalesFileIngest(LandingStream):
 class ContinuousWarehouse(LandingStream):
     """The whole warehouse, run for each batch of arriving files: Bronze, Silver and Gold, each with its gate.
 
-    The run date is that of the latest delivery so far. A gate that fails and is not `waived` stops the stream
-    before the next task; started again, the stream takes that batch up at the gate.
+    A batch adds facts for its own sales, fills in the keys of earlier ones whose records it brings, and copies only
+    changed folders to Gold. The run date is that of the latest delivery so far. A gate that fails and is not
+    `waived` stops the stream before the next task; started again, the stream takes that batch up at the gate.
     """
 
     name = "continuous_warehouse"
 
-    def __init__(self, warehouse: Warehouse, waived: Collection[str] = (), policy: Policy = Policy()):
+    def __init__(self, warehouse: Warehouse, waived: Collection[str] = (), policy: Policy = CONTINUOUS_POLICY):
         super().__init__(warehouse)
         self.waived = waived
         self.policy = policy

@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from stratamart import Warehouse
 from stratamart.frames import union_all
-from stratamart.plans.gates import check_silver
+from stratamart.plans.gates import check_bronze, check_silver
 from stratamart.quality.checks import bronze_checks, gold_checks, silver_checks
 from stratamart.quality.gate import GateFailure, gate_results, latest_verdicts, record_gate
 from stratamart.schemas import FIRST_TRADING_DAY, OPEN_END
@@ -108,7 +109,7 @@ def test_each_gold_fault_is_counted_by_its_check(spark):
 
 def test_a_gate_on_new_facts_checks_each_until_it_has_passed(spark, warehouse):
     def failed_checks():
-        return check_silver(warehouse, new_facts_only=True).failed_checks
+        return check_silver(warehouse, new_sales_only=True).failed_checks
 
     store(warehouse, **SOUND_STAR)
     assert failed_checks() == []
@@ -118,6 +119,15 @@ def test_a_gate_on_new_facts_checks_each_until_it_has_passed(spark, warehouse):
     assert check_silver(warehouse).failed_checks == ["amount_mismatch", "store_orphan"]
 
 
+def test_a_bronze_gate_on_new_sales_accepts_a_quiet_day_and_finds_a_repeat_of_an_old_id(large_spark, tmp_path):
+    warehouse = Warehouse(large_spark, str(tmp_path), None)
+    store(warehouse, **SOUND_BRONZE)
+    for _ in range(2):
+        check_bronze(warehouse, new_sales_only=True).enforce()
+    warehouse.bronze("raw_sales").append(frame(large_spark, "raw_sales", SOUND_BRONZE["raw_sales"]))
+    assert check_bronze(warehouse, new_sales_only=True).failed_checks == ["raw_sales.duplicate_id"]
+
+
 def test_all_results_are_recorded_before_a_failure_is_raised(spark, warehouse):
     schema = "check_name string, failures bigint, status string"
     report = record_gate(warehouse, "door", frame(spark, schema, [("lock", 2, "FAIL"), ("hinge", 0, "PASS")]))
