@@ -23,12 +23,10 @@ def highest_key(key: str, table: DataFrame, *referrers: DataFrame) -> Column:
     given an orphan's key and silently inherit its facts. They are searched only for keys above the table's, which
     lets a Parquet scan skip nearly all of them.
     """
-    own = table.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    if not referrers:
-        return own
-    is_beyond = (F.col(key) > own) & (F.col(key) < SENTINEL_KEYS_FROM)
-    beyond = union_all(rows.select(key).where(is_beyond) for rows in referrers)
-    return F.greatest(own, beyond.agg(F.max(key)).scalar())
+    highest = F.coalesce(F.max(key), F.lit(0))
+    is_beyond = (F.col(key) > table.agg(highest).scalar()) & (F.col(key) < SENTINEL_KEYS_FROM)
+    pointed_at = [rows.select(key).where(is_beyond) for rows in referrers]
+    return union_all([table.select(key), *pointed_at]).agg(highest).scalar()
 
 
 def with_new_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above: Column) -> DataFrame:

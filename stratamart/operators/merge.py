@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stratamart.frames import named
 from stratamart.operators.keys import with_new_keys
 from stratamart.operators.latest import latest_per_id
-from stratamart.operators.lookup import lookup, unmatched
+from stratamart.operators.lookup import lookup, measured, unmatched
 from stratamart.schemas import Dimension
 
 INSERT = "insert"
@@ -60,7 +60,8 @@ def plan_merge(target: DataFrame, source: DataFrame, key: str, batches: int, upd
     - AMBIGUOUS if it matches and the batch has it several times, since no one row could win.
 
     A key's number of rows is settled by the first batch that has it, counting the target as batch 0. So one
-    aggregation, of each key's rows per batch, is enough to replay all the batches.
+    aggregation, of each key's rows per batch, is enough to replay all the batches. If few keys come again, the
+    source's rows are not shuffled at all.
     """
     keys = source.select(key, "batch_no").unionByName(target.selectExpr(key, "0 AS batch_no"))
     per_batch = ", ".join(f"count_if(batch_no = {batch_no})" for batch_no in range(batches + 1))
@@ -72,7 +73,7 @@ def plan_merge(target: DataFrame, source: DataFrame, key: str, batches: int, upd
     )
     matches = F.expr("batch_no > _first")
     on_match = F.when(F.expr("_rows[batch_no] = 1"), UPDATE).otherwise(AMBIGUOUS) if update else F.lit(IGNORE)
-    return lookup(source, met_again, key).select(
+    return lookup(source, measured(met_again), key).select(
         *source.columns,
         F.when(matches, on_match).otherwise(INSERT).alias("action"),
         F.when(matches, F.expr("_rows[_first]")).otherwise(0).alias("matched_rows"),

@@ -17,8 +17,6 @@ MAX_HOT_KEYS = 10_000
 # The sample is about this much of the input.
 PROFILED_BYTES = 1024**2
 MIN_PROFILED_FRACTION = 1e-5
-# A task may hold its share of a lookup table in memory if that share comes from at most this much stored data.
-HASHED_BYTES_PER_TASK = 8 * 1024**2
 
 
 def hot_keys(rows: DataFrame, on: list[str]) -> pa.Table:
@@ -52,7 +50,4 @@ def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot:
     same_types = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
     copies = same_types.join(salts, is_hot, "left").withColumn("_salt", every_salt).drop(*salts.columns)
-    # Hashing the table saves sorting the rows. A larger one gets a sort-merge join, which can spill.
-    if input_bytes(table) <= HASHED_BYTES_PER_TASK * shuffle_tasks(rows.sparkSession):
-        copies = copies.hint("shuffle_hash")
     return salted.drop(*salts.columns).join(copies, [*on, "_salt"], how).drop("_salt")

@@ -14,6 +14,7 @@ from stratamart.operators import merge
 from stratamart.operators.lookup import in_key_range
 from stratamart.schemas import BIGINT, TEXT, TIME, columns
 from stratamart.session import in_parallel
+from stratamart.sizes import has_small_inputs
 from stratamart.sources.feeds import FEEDS, Delivery, Feed
 from stratamart.sources.landing import read_deliveries, waiting_deliveries
 from stratamart.sources.lines import REJECTED_LINES, rejected
@@ -144,7 +145,10 @@ def _plan(
 def _merge(
     warehouse: Warehouse, table: Table, feed: Feed, deliveries: list[Delivery], load_time: datetime | None
 ) -> None:
-    stored, plan = table.read(), materialize(_plan(warehouse, table, feed, deliveries, load_time))
+    stored, plan = table.read(), _plan(warehouse, table, feed, deliveries, load_time)
+    # Each job below would repeat the plan's joins. Only for a large insert is that cheaper than writing it twice.
+    if feed.updates or has_small_inputs(plan):
+        plan = materialize(plan)
 
     def stage_rows() -> Parts:
         if feed.updates:
