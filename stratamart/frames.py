@@ -1,5 +1,6 @@
 """Small conveniences for building DataFrames."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -35,3 +36,8 @@ def row_counts(frames: Mapping[str, DataFrame]) -> dict[str, int]:
 def small_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A few control records as a local relation, which needs neither a job nor a Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array that is part of the plan. It is sent as one text, where `lit` would make a JVM call per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -5,7 +5,9 @@ and Beyond" (2014). They take a number of passes that is polylogarithmic in the
 add edges. After each pass every task also collapses the edges it holds, which saves most of the passes.
 """
 
+import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.operators.lookup import lookup
-from stratamart.storage.scratch import materialize
+from stratamart.storage.location import TemporaryFolder
+from stratamart.storage.scratch import materialize, shared_folder
 
 # A task holds about this many edges in memory at a time.
 EDGES_IN_MEMORY = 2_000_000
@@ -22,15 +25,24 @@ EDGES_IN_MEMORY = 2_000_000
 def component_roots(links: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Turn a frame of two node columns into (`node`, `root`), where root is the component's least node.
 
-    Roots themselves, and nodes that are linked only to themselves, get no row.
+    Roots themselves, and nodes that are linked only to themselves, get no row. The edges of a pass are removed
+    from shared storage as soon as those of the next are complete.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    while True:
-        edges = materialize(_collapse_locally(edges.where("node != root").distinct(), edges_in_memory))
-        if _is_forest_of_stars(edges):
-            return edges
-        edges = _small_star(materialize(_large_star(edges)))
+    with ExitStack() as last_pass:
+        while True:
+            with ExitStack() as this_pass:
+                folder = this_pass.enter_context(TemporaryFolder(shared_folder(links.sparkSession)))
+                edges = materialize(edges.where("node != root").distinct(), folder)
+                last_pass.close()
+                # The more edges a task sees together, the more of them it can collapse.
+                tasks = max(1, math.ceil(edges.count() / edges_in_memory))
+                edges = _collapse_locally(edges.coalesce(tasks), edges_in_memory)
+                if tasks == 1 or _is_forest_of_stars(edges := materialize(edges, folder)):
+                    return materialize(edges)
+                edges = _small_star(materialize(_large_star(edges), folder))
+                last_pass.push(this_pass.pop_all())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

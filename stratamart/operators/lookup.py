@@ -26,7 +26,7 @@ def lookup(
     if has_small_inputs(profiled) or fits_broadcast(table):
         return rows.join(table, on, how)
     hot = hot_keys(profiled, on)
-    return salted_join(rows, table, on, how, hot) if hot.num_rows else rows.join(table, on, how)
+    return salted_join(rows, table, on, how, hot) if hot else rows.join(table, on, how)
 
 
 def measured(table: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 Key frequencies are estimated from a sample. They steer only where rows are sent, never which rows come out.
 """
 
-import numpy as np
-import pyarrow as pa
+import math
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.frames import Names, constant_array, name_list
 from stratamart.sizes import has_small_inputs, input_bytes, shuffle_tasks
 
 # A hot key is cut into pieces of which this many make up an average task.
@@ -18,30 +21,47 @@ MAX_HOT_KEYS = 10_000
 PROFILED_BYTES = 1024**2
 MIN_PROFILED_FRACTION = 1e-5
 
+# From the hash of each key that is worth cutting up, null included, to the number of salts to give it.
+HotKeys = dict[int, int]
+
+
+def hot_keys(rows: DataFrame, on: Names) -> HotKeys:
+    """The values of one key that hold more than their share of a task."""
+    return profile_keys(rows, [on])[0]
+
 
-def hot_keys(rows: DataFrame, on: list[str]) -> pa.Table:
-    """The `_key_hash` of each key that is worth cutting up, null included, and the number of `_salts` to give it."""
+def profile_keys(rows: DataFrame, keys: Sequence[Names]) -> list[HotKeys]:
+    """The hot values of each of several keys, from a single pass over the rows."""
     fraction = min(1.0, max(MIN_PROFILED_FRACTION, PROFILED_BYTES / max(input_bytes(rows), 1)))
-    counts = rows.select(on).sample(fraction, seed=0).rollup(F.xxhash64(*on).alias("_key_hash")).count()
+    pieces = shuffle_tasks(rows.sparkSession) * PIECES_PER_TASK
+    sample = rows.select(F.array(*[F.xxhash64(*name_list(on)) for on in keys]).alias("hashes")).sample(fraction, seed=0)
+    counts = sample.select(F.posexplode("hashes").alias("key", "hash")).groupingSets([["key", "hash"], []], "key", "hash")
+    most = len(keys) * min(pieces, MAX_HOT_KEYS)
     # The grand total, which has no hash, comes first.
-    largest = counts.orderBy(F.desc("count"), "_key_hash").limit(MAX_HOT_KEYS + 1).toArrow()
-    sizes = largest["count"].to_numpy()
-    salts = np.ceil(sizes[1:] / sizes[:1] * shuffle_tasks(rows.sparkSession) * PIECES_PER_TASK)
-    return pa.table({"_key_hash": largest["_key_hash"][1:], "_salts": salts.astype("int32")}).filter(salts > 1)
+    largest = counts.count().orderBy(F.desc("count"), "hash").limit(most + 1).collect()
+    hot = [{} for _ in keys]
+    for key, key_hash, seen in largest[1:]:
+        salts = math.ceil(pieces * seen * len(keys) / largest[0]["count"])
+        if seen > 1 and salts > 1:
+            hot[key][key_hash] = salts
+    return hot
 
 
 def is_skewed(rows: DataFrame, key: str) -> bool:
     """Whether the rows are many and some key holds more than its share of a task."""
-    return not has_small_inputs(rows) and hot_keys(rows, [key]).num_rows > 0
+    return not has_small_inputs(rows) and bool(hot_keys(rows, key))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: pa.Table) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: HotKeys) -> DataFrame:
     """Give each row of a `hot` key one of the key's salts, and the table a copy of that key's row for each salt."""
-    # At most MAX_HOT_KEYS rows of two numbers.
-    salts = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    entries = ({"_key_hash": key_hash, "_salts": count} for key_hash, count in hot.items())
+    listed = F.inline(constant_array(entries, "struct<_key_hash: bigint, _salts: int>"))
+    # A few times MAX_HOT_KEYS rows of two numbers at most.
+    salts = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(listed))
     is_hot = F.xxhash64(*on) == F.col("_key_hash")
     # The input partition spreads even identical rows, and a retried task sends its rows the same way again.
-    scatter = F.hash(F.spark_partition_id(), *rows.columns)
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"map<|variant", kind)]
+    scatter = F.hash(F.spark_partition_id(), *hashable)
     # A null key matches nothing, so its rows can go anywhere without copies of the table to meet them.
     has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in on))
     salt = F.when(has_null, scatter).when(F.isnull("_salts"), 0).otherwise(F.pmod(scatter, "_salts"))

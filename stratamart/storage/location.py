@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from copy import copy
+from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
+class UnreachableFromTasks(OSError):
+    """Hadoop can open a folder, but Python code on the executors cannot."""
+
+
 class Location:
     """A file or folder, reached through Hadoop so that it resolves exactly as in Spark's reads and writes."""
 
@@ -28,6 +35,21 @@ class Location:
     def parent(self) -> Location:
         return self._at(self.uri.rpartition("/")[0])
 
+    def arrow_uri(self) -> str:
+        """This folder as tasks open it, with `pyarrow.fs`. Raises UnreachableFromTasks if they could not.
+
+        Arrow knows fewer schemes than Hadoop, and none of the credentials that are set only in Hadoop's settings.
+        """
+        # Arrow calls the scheme of Hadoop's S3 connector plain s3, and wants special characters escaped.
+        uri = quote(re.sub(r"^s3[an]:", "s3:", self.uri), safe=":/@")
+        try:
+            files, path = fs.FileSystem.from_uri(uri)
+            if files.get_file_info(path).type != fs.FileType.Directory and self.exists():
+                raise FileNotFoundError(path)
+        except (OSError, pa.ArrowException) as error:
+            raise UnreachableFromTasks(f"pyarrow.fs cannot open {self}") from error
+        return uri
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -39,12 +39,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _open_scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into shared storage and read them back.
+def materialize(rows: DataFrame, under: Location | None = None) -> DataFrame:
+    """Compute the rows once into a new folder, by default in shared storage, and read them back.
 
     This cuts lineage, fixes values that depend on partitioning, and gives the optimizer their true size.
     """
     spark = rows.sparkSession
-    folder = (_open_scope.get() or shared_folder(spark)) / f"rows-{uuid4().hex}"
+    folder = (under or _open_scope.get() or shared_folder(spark)) / f"rows-{uuid4().hex}"
     write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder.uri)
