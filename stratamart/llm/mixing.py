@@ -61,9 +61,9 @@ def mix_sources(
 
     copies = F.col("whole_epochs") + (_place(F.col("whole_epochs"), seed) < F.col("end")).cast("long")
     drawn = lookup(keyed, plans, "source", "inner").withColumn("copies", copies).where("copies > 0")
-    position = (F.col("epoch") + _place(F.col("epoch"), seed) / 2**KEY_BITS) / (
-        F.col("whole_epochs") + F.col("end") / 2**KEY_BITS
-    )
+    epochs = F.col("whole_epochs") + F.col("end") / 2**KEY_BITS
+    # Rounding would put a source's very last document at 1.
+    position = F.least((F.col("epoch") + _place(F.col("epoch"), seed) / 2**KEY_BITS) / epochs, F.lit(1 - 2**-53))
     repeated = drawn.withColumn("epoch", F.expr("explode(sequence(0L, copies - 1))")).withColumn("position", position)
     return unpack(repeated, "n_tokens", "weight", "epoch", "position")
 

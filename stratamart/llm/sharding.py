@@ -2,7 +2,7 @@
 
 Every row gets an integer key. A sample of keys, drawn in proportion to size, gives quantile splitters that cut the
 keys into many small ranges. The ranges are measured exactly, overfull ones are sampled and cut again, and
-consecutive ranges are dealt to the shards. The driver holds a fixed number of samples per range whatever the size
+consecutive ranges are dealt to the shards. A fixed number of samples per range is collected, whatever the size
 of the input, and the rows themselves are shuffled once.
 """
 
