@@ -10,6 +10,7 @@ from stratamart.functions.dates import month_of
 from stratamart.functions.numbers import money_total
 from stratamart.operators.lookup import lookup
 from stratamart.operators.ordering import with_running_total
+from stratamart.operators.skew import KeyProfile
 from stratamart.operators.spans import as_of_join, in_force_on, turning_points
 from stratamart.schemas import FIRST_TRADING_DAY, MONEY_TOTAL, OPEN_END
 from stratamart.storage.scratch import materialize
@@ -85,11 +86,14 @@ def facts_as_of(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
     Where versions overlap, the one that started last counts, then the greatest key.
     """
-    owned = lookup(facts, customers.select("customer_sk", "customer_id"), "customer_sk")
+    owners = customers.select("customer_sk", "customer_id")
+    # Sampling the facts before they are joined finds the hot keys of both joins without running the first twice.
+    profile = KeyProfile(facts, owners.columns, lambda sample: sample.join(owners, "customer_sk", "left"))
+    owned = lookup(facts, owners, "customer_sk", keys_like=profile)
     version = F.struct("start_date", "customer_sk", "city")
     days = turning_points(customers, "customer_id").where(F.col("start_date") <= OPEN_END)
     changes = in_force_on(days, customers, "customer_id", "start_date", version)
-    return as_of_join(owned, changes, "customer_id", "txn_date").selectExpr(
+    return as_of_join(owned, changes, "customer_id", "txn_date", profile).selectExpr(
         "sales_sk",
         "txn_date",
         "customer_id",

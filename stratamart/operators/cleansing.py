@@ -16,7 +16,7 @@ CLEANING_RULES = {
 
 def clean_customers(rows: DataFrame) -> DataFrame:
     """Proper-case names, lower-case emails and trim all text. The sender's own update date is not used."""
-    return _cleaned(rows, "raw_customers").drop("last_updated")
+    return cleaned(rows, "raw_customers").drop("last_updated")
 
 
 def customer_snapshot(raw_customers: DataFrame) -> DataFrame:
@@ -26,13 +26,14 @@ def customer_snapshot(raw_customers: DataFrame) -> DataFrame:
 
 def product_snapshot(raw_products: DataFrame) -> DataFrame:
     """Each product's latest row, cleaned."""
-    return _cleaned(latest_per_id(raw_products, "product_id"), "raw_products").drop("ingested_at")
+    return cleaned(latest_per_id(raw_products, "product_id"), "raw_products").drop("ingested_at")
 
 
 def store_snapshot(raw_stores: DataFrame) -> DataFrame:
     """Each store's latest row, cleaned."""
-    return _cleaned(latest_per_id(raw_stores, "store_id"), "raw_stores").drop("ingested_at")
+    return cleaned(latest_per_id(raw_stores, "store_id"), "raw_stores").drop("ingested_at")
 
 
-def _cleaned(rows: DataFrame, table: str) -> DataFrame:
+def cleaned(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of a Bronze table with its CLEANING_RULES applied."""
     return rows.withColumns({name: clean(name) for name, clean in CLEANING_RULES[table].items()})

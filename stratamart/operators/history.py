@@ -20,13 +20,15 @@ class HistoryRules:
 
     tracked: the columns whose changes are history.
     nulls_differ: a change to or from null counts too.
-    refresh_in_place: a version that stays active takes the incoming values, and a version is not expired on
-        the day it started, which would make it end before it began.
+    refresh_in_place: a version that stays active takes the incoming values. This includes the next rule.
+    replace_same_day: a version that changes on the day it started is overwritten. Expiring it would make it end
+        before it began.
     """
 
     tracked: Sequence[str]
     nulls_differ: bool = False
     refresh_in_place: bool = False
+    replace_same_day: bool = False
 
     def changed(self, old: Column, new: Column) -> Column:
         """Whether a tracked field differs between two structs; never null."""
@@ -44,12 +46,12 @@ def expire_changed(
     attributes = [name for name in snapshot.columns if name != key]
     compared = lookup(versions, snapshot.select(key, F.struct(attributes).alias("_incoming")), key)
     is_met = F.expr("is_active = 1 AND _incoming IS NOT NULL")
-    expires = is_met & rules.changed(F.struct(*rules.tracked), F.col("_incoming"))
+    expires = differs = is_met & rules.changed(F.struct(*rules.tracked), F.col("_incoming"))
     changes = {}
-    if rules.refresh_in_place:
-        expires &= F.col("start_date") < run_date
-        stays = is_met & ~expires
-        changes = {name: F.when(stays, F.col(f"_incoming.{name}")).otherwise(F.col(name)) for name in attributes}
+    if rules.refresh_in_place or rules.replace_same_day:
+        expires = differs & (F.col("start_date") < run_date)
+        yields = (is_met if rules.refresh_in_place else differs) & ~expires
+        changes = {name: F.when(yields, F.col(f"_incoming.{name}")).otherwise(F.col(name)) for name in attributes}
     changes["end_date"] = F.when(expires, run_date - timedelta(days=1)).otherwise(F.col("end_date"))
     changes["is_active"] = F.when(expires, 0).otherwise(F.col("is_active"))
     return compared.withColumns(changes).select(versions.columns)

@@ -1,39 +1,38 @@
-"""Surrogate keys for new rows, assigned by all tasks at once.
-
-The two ways trade tidiness for cost: `with_new_keys` shuffles the rows, and `fill_missing_keys` does not.
-"""
+"""Surrogate keys for new rows, assigned by all tasks at once."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.frames import union_all
-from stratamart.operators.ordering import place_in_task
 
 KEY_LANES = 2**14
-# More than any stage has tasks.
-TASK_LANES = 2**21
-# Values this close to the 64-bit limit are "unknown" markers, not keys that counting could ever reach.
+# A fact that points this close to the 64-bit limit means "unknown", not a key that counting could ever reach.
 SENTINEL_KEYS_FROM = 2**63 - 2**32
 
 
-def highest_key(key: str, table: DataFrame, *referrers: DataFrame) -> Column:
-    """The greatest key in use, 0 if there is none, as a scalar subquery.
+def highest_key(key: str, table: DataFrame, *others: DataFrame) -> Column:
+    """The greatest key of all these frames, 0 if there is none, as a scalar subquery.
 
-    Keys that `referrers` point at count as used even if the table lacks them. Otherwise a new row could be
-    given an orphan's key and silently inherit its facts. They are searched only for keys above the table's, which
-    lets a Parquet scan skip nearly all of them.
+    The `others` are searched only for keys above the table's, which lets a Parquet scan skip nearly all of them.
     """
     highest = F.coalesce(F.max(key), F.lit(0))
-    is_beyond = (F.col(key) > table.agg(highest).scalar()) & (F.col(key) < SENTINEL_KEYS_FROM)
-    pointed_at = [rows.select(key).where(is_beyond) for rows in referrers]
-    return union_all([table.select(key), *pointed_at]).agg(highest).scalar()
+    beyond = [rows.select(key).where(F.col(key) > table.agg(highest).scalar()) for rows in others]
+    return union_all([table.select(key), *beyond]).agg(highest).scalar()
+
 
+def highest_dimension_key(key: str, dimension: DataFrame, facts: DataFrame) -> Column:
+    """The greatest key that a dimension has or that a fact points at.
+
+    Otherwise a new member could be given an orphan's key and silently inherit its facts.
+    """
+    return highest_key(key, dimension, facts.where(F.col(key) < SENTINEL_KEYS_FROM))
 
-def with_new_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above: Column) -> DataFrame:
+
+def with_new_keys(rows: DataFrame, natural_key: str | Column, surrogate_key: str, above: Column) -> DataFrame:
     """Give rows with distinct natural keys distinct surrogate keys greater than `above`, in a single pass.
 
     Rows are hashed into lanes, and lane n hands out every KEY_LANES-th key starting from n. Lanes fill about
-    evenly, so few keys are skipped. The keys depend only on the rows, so a retried task assigns the same ones.
+    evenly, so a large load skips few keys. The keys depend only on the rows, so a retried task assigns the same ones.
     """
     lane = F.pmod(F.xxhash64(natural_key), F.lit(KEY_LANES))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(natural_key)).cast("bigint") - 1
@@ -42,14 +41,7 @@ def with_new_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above:
     )
 
 
-def fill_missing_keys(rows: DataFrame, surrogate_key: str, above: Column) -> DataFrame:
-    """Replace null surrogate keys by distinct ones greater than `above`. Make this the last step before a write.
-
-    Every task hands out the keys of a lane of its own. Spark keeps the files of exactly one attempt at each task,
-    so the stored keys are distinct whatever is retried. They leave wide gaps, which suits keys that no other table
-    carries.
-    """
-    lane = F.spark_partition_id()
-    drawn = F.when(lane < TASK_LANES, above + place_in_task() * TASK_LANES + lane + 1)
-    out_of_lanes = F.raise_error(F.lit(f"cannot assign keys in more than {TASK_LANES} tasks"))
-    return rows.withColumn(surrogate_key, F.coalesce(surrogate_key, drawn.otherwise(out_of_lanes)))
+def fill_missing_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above: Column) -> DataFrame:
+    """Apply `with_new_keys` to the rows whose surrogate key is null. Only those are shuffled."""
+    is_new = F.isnull(surrogate_key)
+    return rows.where(~is_new).unionByName(with_new_keys(rows.where(is_new), natural_key, surrogate_key, above))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.frames import Names, name_list
-from stratamart.operators.skew import hot_keys, salted_join
+from stratamart.operators.skew import KeyProfile, salted_join
 from stratamart.sizes import fits_broadcast, has_small_inputs
 from stratamart.storage.scratch import materialize
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Names, how: str = "left", keys_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: Names, how: str = "left", keys_like: DataFrame | KeyProfile | None = None
 ) -> DataFrame:
     """Join rows to a table that has at most one row per key; `how` is left, inner, left_semi or left_anti.
 
@@ -19,13 +19,16 @@ def lookup(
     tasks as it needs. Adaptive skew handling alone does not do that when the table comes straight out of an
     aggregation, as most lookup tables here do.
 
-    `keys_like` is a frame with about the same key frequencies as `rows` that is cheaper to compute.
+    `keys_like` is a frame with about the same key frequencies as `rows` that is cheaper to compute, or a profile of
+    one that several lookups share.
     """
     on = name_list(on)
-    profiled = rows if keys_like is None else keys_like
-    if has_small_inputs(profiled) or fits_broadcast(table):
+    profile = rows if keys_like is None else keys_like
+    if not isinstance(profile, KeyProfile):
+        profile = KeyProfile(profile, [on])
+    if has_small_inputs(profile.rows) or fits_broadcast(table):
         return rows.join(table, on, how)
-    hot = hot_keys(profiled, on)
+    hot = profile.hot(on)
     return salted_join(rows, table, on, how, hot) if hot else rows.join(table, on, how)
 
 

@@ -80,6 +80,13 @@ def plan_merge(target: DataFrame, source: DataFrame, key: str, batches: int, upd
     )
 
 
+def ignoring_stale_updates(plan: DataFrame, target: DataFrame, key: str, time: str) -> DataFrame:
+    """Turn each UPDATE of a plan into IGNORE if the target has a row of its key with a later `time`."""
+    met = lookup(plan, target.groupBy(key).agg(F.max(time).alias("_stored_time")), key)
+    is_stale = (F.col("action") == UPDATE) & (F.col("_stored_time") > F.col(time))
+    return met.withColumn("action", F.when(is_stale, IGNORE).otherwise(F.col("action"))).select(plan.columns)
+
+
 def planned_inserts(target: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows that a plan from `plan_merge` adds. Appending them completes an insert-only merge."""
     return plan.where(F.col("action") == INSERT).select(target.columns)

@@ -5,7 +5,8 @@ Key frequencies are estimated from a sample. They steer only where rows are sent
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,31 +26,43 @@ MIN_PROFILED_FRACTION = 1e-5
 HotKeys = dict[int, int]
 
 
-def hot_keys(rows: DataFrame, on: Names) -> HotKeys:
-    """The values of one key that hold more than their share of a task."""
-    return profile_keys(rows, [on])[0]
+class KeyProfile:
+    """The hot values of several keys of the same rows, found by a single pass when the first of them is asked for.
 
+    `extend` adds keys to the sample that the rows will only get from a later join.
+    """
 
-def profile_keys(rows: DataFrame, keys: Sequence[Names]) -> list[HotKeys]:
-    """The hot values of each of several keys, from a single pass over the rows."""
-    fraction = min(1.0, max(MIN_PROFILED_FRACTION, PROFILED_BYTES / max(input_bytes(rows), 1)))
-    pieces = shuffle_tasks(rows.sparkSession) * PIECES_PER_TASK
-    sample = rows.select(F.array(*[F.xxhash64(*name_list(on)) for on in keys]).alias("hashes")).sample(fraction, seed=0)
-    counts = sample.select(F.posexplode("hashes").alias("key", "hash")).groupingSets([["key", "hash"], []], "key", "hash")
-    most = len(keys) * min(pieces, MAX_HOT_KEYS)
-    # The grand total, which has no hash, comes first.
-    largest = counts.count().orderBy(F.desc("count"), "hash").limit(most + 1).collect()
-    hot = [{} for _ in keys]
-    for key, key_hash, seen in largest[1:]:
-        salts = math.ceil(pieces * seen * len(keys) / largest[0]["count"])
-        if seen > 1 and salts > 1:
-            hot[key][key_hash] = salts
-    return hot
+    def __init__(self, rows: DataFrame, keys: Sequence[Names], extend: Callable[[DataFrame], DataFrame] | None = None):
+        self.rows = rows
+        self._keys = list(map(name_list, keys))
+        self._extend = extend
+
+    def hot(self, on: Names) -> HotKeys:
+        return self._hot_by_key[self._keys.index(name_list(on))]
+
+    @cached_property
+    def _hot_by_key(self) -> list[HotKeys]:
+        fraction = min(1.0, max(MIN_PROFILED_FRACTION, PROFILED_BYTES / max(input_bytes(self.rows), 1)))
+        needed = [name for name in self.rows.columns if any(name in on for on in self._keys)]
+        sample = self.rows.select(needed).sample(fraction, seed=0)
+        hashes = F.posexplode(F.array(*[F.xxhash64(*on) for on in self._keys])).alias("key", "hash")
+        values = (self._extend(sample) if self._extend else sample).select(hashes)
+        counts = values.groupingSets([["key", "hash"], []], "key", "hash").count()
+        pieces = shuffle_tasks(self.rows.sparkSession) * PIECES_PER_TASK
+        # The grand total, which has no hash, comes first.
+        most = 1 + len(self._keys) * min(pieces, MAX_HOT_KEYS)
+        largest = counts.orderBy(F.desc("count"), "hash").limit(most).collect()
+        hot = [{} for _ in self._keys]
+        for key, key_hash, seen in largest[1:]:
+            salts = math.ceil(pieces * seen * len(self._keys) / largest[0]["count"])
+            if seen > 1 and salts > 1:
+                hot[key][key_hash] = salts
+        return hot
 
 
 def is_skewed(rows: DataFrame, key: str) -> bool:
     """Whether the rows are many and some key holds more than its share of a task."""
-    return not has_small_inputs(rows) and bool(hot_keys(rows, key))
+    return not has_small_inputs(rows) and bool(KeyProfile(rows, [key]).hot(key))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot: HotKeys) -> DataFrame:
@@ -67,7 +80,7 @@ def salted_join(rows: DataFrame, table: DataFrame, on: list[str], how: str, hot:
     salt = F.when(has_null, scatter).when(F.isnull("_salts"), 0).otherwise(F.pmod(scatter, "_salts"))
     salted = rows.join(salts, is_hot, "left").withColumn("_salt", salt)
 
-    same_types = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+    same_types = table.withColumns({name: F.col(name).cast(kind) for name, kind in rows.dtypes if name in on})
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
     copies = same_types.join(salts, is_hot, "left").withColumn("_salt", every_salt).drop(*salts.columns)
     return salted.drop(*salts.columns).join(copies, [*on, "_salt"], how).drop("_salt")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stratamart.frames import union_all
 from stratamart.operators.lookup import lookup
+from stratamart.operators.skew import KeyProfile
 
 # The days of the years 1 to 9999 can be halved this many times.
 _LEVELS = 22
@@ -59,7 +60,7 @@ def turning_points(spans: DataFrame, key: str) -> DataFrame:
 
 
 def as_of_join(
-    rows: DataFrame, changes: DataFrame, key: str, day: str, keys_like: DataFrame | None = None
+    rows: DataFrame, changes: DataFrame, key: str, day: str, keys_like: DataFrame | KeyProfile | None = None
 ) -> DataFrame:
     """Add the `in_force` value of the key's last change on or before each row's day; null if there is none.
 

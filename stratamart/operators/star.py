@@ -9,6 +9,7 @@ from stratamart.functions.numbers import line_amount
 from stratamart.operators.keys import fill_missing_keys, highest_key
 from stratamart.operators.latest import greatest_per_group, latest_per_id
 from stratamart.operators.lookup import in_key_range, lookup, matching, measured, unmatched
+from stratamart.operators.skew import KeyProfile
 from stratamart.schemas import DIMENSIONS, Tables
 
 
@@ -16,10 +17,10 @@ def join_dimensions(
     rows: DataFrame, *dimensions: DataFrame, how: str = "left", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of each dimension, joined on its first column, which must be unique."""
-    joined = rows
+    profile = KeyProfile(rows if keys_like is None else keys_like, [dimension.columns[0] for dimension in dimensions])
     for dimension in dimensions:
-        joined = lookup(joined, dimension, dimension.columns[0], how, rows if keys_like is None else keys_like)
-    return joined
+        rows = lookup(rows, dimension, dimension.columns[0], how, profile)
+    return rows
 
 
 def with_natural_keys(facts: DataFrame, star: Tables) -> DataFrame:
@@ -66,23 +67,15 @@ def merge_facts(
     """The fact table after upserting each transaction's latest sale, ready to be written.
 
     A stored fact keeps its `sales_sk`. A new one takes that of its `transaction_id` in `reserved_keys`, or else a
-    fresh one. Sales meet the stored facts while they are still partitioned by transaction from deduplication, and go
-    through the dimension lookups afterwards, so each side is shuffled by transaction just once.
+    fresh one. Only Bronze sales go through the dimension lookups. Facts that Bronze no longer holds are added back
+    as they are.
     """
-    facts, identity = star["fact_sales"], ["sales_sk", "transaction_id"]
-    restated = [name for name in facts.columns if name not in identity]
-    met = (
-        with_sale_dates(latest_per_id(raw_sales, "transaction_id"), day_first_dates)
-        .join(reserved_keys.selectExpr("transaction_id", "sales_sk AS _reserved_sk"), "transaction_id", "left")
-        .withColumn("_sent", F.lit(True))
-        .join(facts.select(*identity, F.struct(restated).alias("_kept")), "transaction_id", "full")
-        .withColumns({"sales_sk": F.coalesce("sales_sk", "_reserved_sk"), "_kept": F.expr("if(_sent, NULL, _kept)")})
-        .drop("ingested_at", "_reserved_sk", "_sent")
-    )
-    merged = resolve_sales(met, star, keys_like=raw_sales).selectExpr(
-        *identity, *[f"if(_kept IS NULL, {name}, _kept.{name}) AS {name}" for name in restated]
-    )
-    return fill_missing_keys(merged, "sales_sk", highest_key("sales_sk", union_all([facts, reserved_keys])))
+    facts = star["fact_sales"]
+    sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"), day_first_dates)
+    met = sales.join(facts.select("transaction_id", "sales_sk"), "transaction_id", "left")
+    keyed = _with_sales_keys(met, reserved_keys, highest_key("sales_sk", union_all([facts, reserved_keys])))
+    untouched = facts.join(raw_sales.select("transaction_id").distinct(), "transaction_id", "left_anti")
+    return resolve_sales(keyed, star, keys_like=raw_sales).select(facts.columns).unionByName(untouched)
 
 
 def new_facts(
@@ -92,9 +85,8 @@ def new_facts(
     facts = star["fact_sales"]
     sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"), day_first_dates)
     unloaded = unmatched(sales, in_key_range(facts, raw_sales, "transaction_id"), "transaction_id")
-    keyed = unloaded.join(reserved_keys.select("transaction_id", "sales_sk"), "transaction_id", "left")
-    resolved = resolve_sales(keyed, star, keys_like=raw_sales).select(facts.columns)
-    return fill_missing_keys(resolved, "sales_sk", keys_above)
+    keyed = _with_sales_keys(unloaded.withColumn("sales_sk", F.lit(None)), reserved_keys, keys_above)
+    return resolve_sales(keyed, star, keys_like=raw_sales).select(facts.columns)
 
 
 def lacks_a_key() -> Column:
@@ -105,7 +97,8 @@ def lacks_a_key() -> Column:
 def completed_facts(raw_sales: DataFrame, star: Tables) -> DataFrame:
     """The facts with a null key that the dimensions can now give, with those keys filled in.
 
-    Nothing that a fact already has is restated. One that gains its product is also priced, if it has no amount.
+    Nothing that a fact already has is restated. One that gains its product is also priced, if it has no amount,
+    and is then marked as `newly_priced`.
     """
     keys = [dimension.surrogate_key for dimension in DIMENSIONS]
     incomplete = measured(star["fact_sales"].where(lacks_a_key()))
@@ -117,5 +110,12 @@ def completed_facts(raw_sales: DataFrame, star: Tables) -> DataFrame:
         .where(" OR ".join(f"(_held.{key} IS NULL AND {key} IS NOT NULL)" for key in keys))
         .withColumns({key: F.coalesce(f"_held.{key}", key) for key in keys})
         .withColumn("amount", F.expr("coalesce(_held.amount, if(_held.product_sk IS NULL, amount, NULL))"))
-        .select(incomplete.columns)
+        .selectExpr(*incomplete.columns, "_held.amount IS DISTINCT FROM amount AS newly_priced")
     )
+
+
+def _with_sales_keys(sales: DataFrame, reserved_keys: DataFrame, keys_above: Column) -> DataFrame:
+    """Give each sale without a `sales_sk` its reserved key, or else a new one."""
+    met = sales.join(reserved_keys.selectExpr("transaction_id", "sales_sk AS _reserved"), "transaction_id", "left")
+    known = met.withColumn("sales_sk", F.coalesce("sales_sk", "_reserved")).drop("_reserved", "ingested_at")
+    return fill_missing_keys(known, "transaction_id", "sales_sk", keys_above)

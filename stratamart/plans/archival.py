@@ -1,12 +1,15 @@
 """Keeping one file per source in each zone, and moving the older ones to the archive."""
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.frames import named, small_frame, union_all
 from stratamart.functions.dates import earliness, file_stamp
+from stratamart.functions.numbers import total
 from stratamart.operators.latest import greatest_per_group
-from stratamart.plans.bronze import NEWEST, select_deliveries
 from stratamart.quality.gate import GateReport, record_gate
 from stratamart.schemas import FILE_LISTING, TEXT, columns
 from stratamart.sources.feeds import FEEDS, Feed
@@ -25,27 +28,54 @@ def archive_files(warehouse: Warehouse, listing: DataFrame | None = None, dry_ru
 
     The zones are listed unless a `listing`, such as an object store's inventory report, is given. With `dry_run`
     no file is touched. The newest file is never moved, so running this again after a crash plans exactly the
-    moves that are left. Nor is a feed's newest delivery, which a misnamed file with a later stamp would otherwise
-    push out before it is loaded.
+    moves that are left.
     """
-    newest = [file.file_name for files in select_deliveries(warehouse, NEWEST).values() for file in files]
-    is_spared = F.col("file_path").isin([f"{LANDING_FOLDER}/{name}" for name in newest])
     with scratch_scope(warehouse.spark):
         if listing is None:
-            listing = materialize(list_files(warehouse.root, list(ZONES.values())))
+            listing = materialize(list_files(warehouse.root, list(ZONES.values()), warehouse.serial_files))
         stored = warehouse.table(MANIFEST_TABLE)
         stored.replace(archival_manifest(listing))
         manifest = stored.read()
-        moves = planned_moves(manifest).where(~is_spared)
+        moves = planned_moves(manifest)
         if not dry_run:
-            move_files(warehouse.root, moves)
+            move_files(warehouse.root, moves, warehouse.serial_files)
         warehouse.table(LISTING_TABLE, FILE_LISTING).replace(listing_after_moves(listing, moves))
     return manifest
 
 
-def check_landing(warehouse: Warehouse, manifest: DataFrame) -> GateReport:
-    """Record whether archival leaves any zone with several files of one source."""
-    return record_gate(warehouse, "archival", landing_checks(manifest))
+def check_landing(warehouse: Warehouse, manifest: DataFrame, required_zones: Collection[str] = ()) -> GateReport:
+    """Record the `landing_checks` of a manifest: the gate for a listing whose folders cannot be looked at."""
+    return record_gate(warehouse, "archival", landing_checks(manifest, required_zones))
+
+
+def recount_landing(warehouse: Warehouse, required_zones: Collection[str] = ()) -> GateReport:
+    """List the real folders, and record for each zone and source how many files are active and how many archived.
+
+    The results' `status` is 'MISSING', 'OK' with the one file's `file_name`, or 'SEVERAL'. The last always fails the
+    gate, and the first does in the `required_zones`.
+    """
+    slots = [
+        {"zone_name": zone, "source_name": feed.name, "folder": f"archive/{zone}/{feed.name}"}
+        for zone in ZONES
+        for feed in FEEDS
+    ]
+    archives = small_frame(warehouse.spark, slots, columns(zone_name=TEXT, source_name=TEXT, folder=TEXT))
+    folders = [*ZONES.values(), *[slot["folder"] for slot in slots]]
+    with scratch_scope(warehouse.spark):
+        listing = materialize(list_files(warehouse.root, folders, warehouse.serial_files))
+        sizes = listing.groupBy(F.substring_index("file_path", "/", 3).alias("folder")).count()
+        counted = (
+            union_all([_source_files(listing), archives.join(sizes, "folder", "left")])
+            .groupBy("zone_name", "source_name")
+            .agg(*named(active_files=F.count("file_name"), archived_files=total("count"), first=F.min("file_name")))
+        )
+        counts = warehouse.spark.createDataFrame(counted.toArrow())
+    checks = counts.drop("first").withColumn("status", _slot_status(F.col("active_files"), required_zones))
+    described = {
+        "status": F.expr("CASE active_files WHEN 0 THEN 'MISSING' WHEN 1 THEN 'OK' ELSE 'SEVERAL' END"),
+        "file_name": F.expr("if(active_files = 1, first, NULL)"),
+    }
+    return replace(record_gate(warehouse, "archival", checks), results=counts.withColumns(described).drop("first"))
 
 
 def archival_manifest(listing: DataFrame) -> DataFrame:
@@ -86,8 +116,11 @@ def listing_after_moves(listing: DataFrame, moves: DataFrame) -> DataFrame:
     return greatest_per_group(moved, "file_path", "arrived").select(listing.columns)
 
 
-def landing_checks(manifest: DataFrame) -> DataFrame:
-    """File counts before and after archival for every zone and source; 'FAIL' where more than one is left."""
+def landing_checks(manifest: DataFrame, required_zones: Collection[str] = ()) -> DataFrame:
+    """File counts before and after archival for every zone and source.
+
+    The status is 'FAIL' where more than one file is left, and in the `required_zones` also where none is.
+    """
     slots = [{"zone_name": zone, "source_name": feed.name} for zone in ZONES for feed in FEEDS]
     every_slot = small_frame(manifest.sparkSession, slots, columns(zone_name=TEXT, source_name=TEXT))
     return (
@@ -95,10 +128,17 @@ def landing_checks(manifest: DataFrame) -> DataFrame:
         .groupBy("zone_name", "source_name")
         .agg(*named(files_before=F.count("file_path"), files_archived=F.expr("count_if(outcome = 'ARCHIVE')")))
         .withColumn("files_left", F.expr("files_before - files_archived"))
-        .withColumn("status", F.expr("if(files_left <= 1, 'OK', 'FAIL')"))
+        .withColumn("status", _slot_status(F.col("files_left"), required_zones))
     )
 
 
+def _slot_status(files: Column, required_zones: Collection[str]) -> Column:
+    if unknown := set(required_zones) - set(ZONES):
+        raise ValueError(f"no such zones: {sorted(unknown)}")
+    is_missing = (files == 0) & F.col("zone_name").isin(list(required_zones))
+    return F.when((files > 1) | is_missing, "FAIL").otherwise("OK")
+
+
 def _source_files(listing: DataFrame) -> DataFrame:
     path, name = F.col("file_path"), F.col("file_name")
     zone_name = F.coalesce(*[F.when(path.rlike(rf"\A{folder}/[^/]*\z"), zone) for zone, folder in ZONES.items()])

@@ -72,6 +72,16 @@ def catch_up(warehouse: Warehouse, feeds: Sequence[Feed] = FEEDS, strict: bool =
     load_bronze(warehouse, select_deliveries(warehouse, EVERY, feeds), load_time=None, strict=strict)
 
 
+def latest_stamp(table: Table) -> datetime:
+    """The greatest stamp of all deliveries merged into a Bronze table, without a look at the ledger."""
+    return datetime.fromisoformat(_last_merge(table).get("latest_stamp", datetime.min.isoformat()))
+
+
+def read_selected(warehouse: Warehouse, feed: Feed, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The parsed lines of deliveries, whether they are still waiting or were archived after being selected."""
+    return read_deliveries(warehouse.landing, feed, deliveries, warehouse.landing_archive(feed.name))
+
+
 def load_report(warehouse: Warehouse, selection: Selection) -> DataFrame:
     """Per table, what the last of its selected deliveries did and how many rows it holds now."""
     ledger, reports = delivery_ledger(warehouse), []
@@ -116,12 +126,17 @@ def _complete_ledger(ledger: Journal, table: Table) -> None:
 
     They are first stored in the note of the merge's own commit, so a crash can never part them from the rows.
     """
-    notes = (table.version(number).note for number in range(table.head.number, 0, -1))
-    for entry in next((note["deliveries"] for note in notes if "deliveries" in note), []):
+    for entry in _last_merge(table).get("deliveries", []):
         if entry["file_name"] not in ledger:
             ledger.record(entry["file_name"], [entry])
 
 
+def _last_merge(table: Table) -> Mapping:
+    """The note of the table's last commit that merged deliveries."""
+    notes = (table.version(number).note for number in range(table.head.number, 0, -1))
+    return next((note for note in notes if "deliveries" in note), {})
+
+
 def _plan(
     warehouse: Warehouse, table: Table, feed: Feed, deliveries: list[Delivery], load_time: datetime | None
 ) -> DataFrame:
@@ -129,17 +144,21 @@ def _plan(
     names = F.lit([delivery.file_name for delivery in deliveries])
     times = F.array(*[time_literal(load_time or delivery.stamp) for delivery in deliveries])
     # A malformed line is in no batch, and so counts for no key.
-    lines = read_deliveries(warehouse.landing, feed, deliveries).withColumn(
+    lines = read_selected(warehouse, feed, deliveries).withColumn(
         "batch_no", F.when(F.isnull("reason"), F.array_position(names, F.col("file_name")).cast("int"))
     )
     plan = merge.plan_merge(in_key_range(table.read(), lines, feed.key), lines, feed.key, len(deliveries), feed.updates)
-    return plan.withColumns(
+    plan = plan.withColumns(
         {
             "ingested_at": F.element_at(times, F.col("batch_no")),
             "action": F.when(F.isnull("reason"), F.col("action")),
             "reason": F.coalesce("reason", F.when(F.col("action") == merge.AMBIGUOUS, "ambiguous")),
         }
     )
+    if feed.updates and feed.keeps_later_rows:
+        later = table.read().where(F.col("ingested_at") > times[0])
+        return merge.ignoring_stale_updates(plan, later, feed.key, "ingested_at")
+    return plan
 
 
 def _merge(
@@ -167,7 +186,8 @@ def _merge(
         row_count += counts["inserted_rows"]
         origin = {"file_name": delivery.file_name, "table_name": feed.table, "file_ts": delivery.stamp.isoformat()}
         entries.append({**origin, **counts, "row_count": row_count})
-    table.commit(parts, {"deliveries": entries})
+    latest = max(latest_stamp(table), deliveries[-1].stamp)
+    table.commit(parts, {"deliveries": entries, "latest_stamp": latest.isoformat()})
 
 
 def _line_counts(plan: DataFrame) -> dict[str, dict]:

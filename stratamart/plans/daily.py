@@ -4,17 +4,18 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stratamart.frames import row_counts, small_frame
 from stratamart.operators.history import HistoryRules
 from stratamart.plans import bronze, gates, silver
-from stratamart.plans.archival import archive_files, check_landing
+from stratamart.plans.archival import archive_files, check_landing, recount_landing
 from stratamart.plans.gold import publish_gold
 from stratamart.quality.gate import GateReport
 from stratamart.schemas import BIGINT, FIRST_TRADING_DAY, INT, TEXT, columns
-from stratamart.sources.feeds import FEEDS, Feed
+from stratamart.sources.feeds import FEEDS, SALES, Feed
 from stratamart.storage.journal import Journal
 from stratamart.storage.warehouse import LAYERS, Warehouse
 
@@ -38,6 +39,7 @@ class Policy:
     restate_facts: every run prices, keys and checks all sales anew, instead of only the new ones.
     adjacent_versions: the Silver gate holds a version against the next one, not against the active one.
     first_day: the earliest sale date that the Gold gate accepts.
+    required_zones: the zones in which a source without a file stops a daily run.
     """
 
     feeds: Sequence[Feed] = FEEDS
@@ -47,6 +49,11 @@ class Policy:
     restate_facts: bool = True
     adjacent_versions: bool = False
     first_day: date = FIRST_TRADING_DAY
+    required_zones: Collection[str] = ()
+
+    def __post_init__(self):
+        if not self.restate_facts and any(feed.updates and feed.table == SALES.table for feed in self.feeds):
+            raise ValueError("sales cannot be upserted while facts are only appended: no correction would reach them")
 
 
 def run_daily(
@@ -59,13 +66,22 @@ def run_daily(
 ) -> DataFrame:
     """Archive older files and take the newest ones through to Gold. See `run_tasks` for stopping and resuming.
 
-    The run date and load time identify the run. `listing` is passed on to `archive_files`.
+    The run date and load time identify the run. The newest deliveries are noted before any file moves, since a
+    misnamed file with a later stamp sends them to the archive; they are then loaded from there. After the moves the
+    folders are counted again. If a `listing` is given, both archival and its gate go by that instead.
     """
-    tasks = {
-        "archival": lambda: check_landing(warehouse, archive_files(warehouse, listing)),
-        **layer_tasks(warehouse, bronze.NEWEST, run_date, load_time, policy),
-    }
-    return run_tasks(warehouse, run_name("daily", run_date, load_time), tasks, waived)
+    run = run_name("daily", run_date, load_time)
+    note_newest = partial(_note_newest, warehouse, run, policy.feeds)
+
+    def archive() -> GateReport:
+        note_newest()
+        manifest = archive_files(warehouse, listing)
+        if listing is None:
+            return recount_landing(warehouse, policy.required_zones)
+        return check_landing(warehouse, manifest, policy.required_zones)
+
+    tasks = {"archival": archive, **layer_tasks(warehouse, note_newest, run_date, load_time, policy)}
+    return run_tasks(warehouse, run, tasks, waived)
 
 
 def run_first_load(
@@ -90,13 +106,20 @@ def run_name(kind: str, run_date: date, load_time: datetime) -> str:
 
 
 def layer_tasks(
-    warehouse: Warehouse, which: slice, run_date: date, load_time: datetime | None, policy: Policy = Policy()
+    warehouse: Warehouse,
+    which: slice | Callable[[], bronze.Selection],
+    run_date: date,
+    load_time: datetime | None,
+    policy: Policy = Policy(),
 ) -> Tasks:
-    """The three loads, each followed by its gate. `which` deliveries to load is settled when Bronze starts."""
+    """The three loads, each followed by its gate.
+
+    `which` deliveries to load is settled when Bronze starts: a slice of those waiting, or what a function selects.
+    """
     new_sales_only = not policy.restate_facts
 
     def load_bronze() -> None:
-        selection = bronze.select_deliveries(warehouse, which, policy.feeds)
+        selection = which() if callable(which) else bronze.select_deliveries(warehouse, which, policy.feeds)
         bronze.load_bronze(warehouse, selection, load_time, policy.strict)
 
     def load_silver() -> None:
@@ -151,3 +174,13 @@ def run_tasks(warehouse: Warehouse, run: str, tasks: Tasks, waived: Collection[s
             record(task_no=task_no, task_name=name, status="WAIVED")
     outcomes = {entry["task_no"]: entry for entry in entries if entry["status"] != "WAIVED"}
     return small_frame(warehouse.spark, outcomes.values(), TASK_LOG)
+
+
+def _note_newest(warehouse: Warehouse, run: str, feeds: Sequence[Feed]) -> bronze.Selection:
+    """Note each feed's newest waiting delivery, and return the newest of all that the run has noted so far."""
+    notes = warehouse.journal(f"noted_deliveries/{run}", columns(file_name=TEXT))
+    for files in bronze.select_deliveries(warehouse, bronze.NEWEST, feeds).values():
+        if files and files[0].file_name not in notes:
+            notes.record(files[0].file_name, [{"file_name": files[0].file_name}])
+    names = notes.keys()
+    return {feed: feed.deliveries(names)[bronze.NEWEST] for feed in feeds}

@@ -37,9 +37,9 @@ class UnreliableWarehouse(Warehouse):
 
 
 class _DyingTable(Table):
-    def stage(self, rows: DataFrame, part: str | None = None) -> Parts:
+    def _write(self, rows: DataFrame, split_by: str | None = None) -> Parts:
         """Leave the first task's output in the table's folder, as a writer that is killed would."""
-        super().stage(rows.where("spark_partition_id() = 0"), part)
+        super()._write(rows.where("spark_partition_id() = 0"), split_by)
         raise BrokenOff(f"while writing {self.location}")
 
 

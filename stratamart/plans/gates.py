@@ -1,65 +1,96 @@
 """The gate after each layer. Each records all its results; call `enforce()` on the report to stop on a failure.
 
-With `new_sales_only`, a gate passes over the sales that were already stored when it last passed. That suits tables
-that are only added to: their history keeps old prices, and is too long to check in every run.
+With `new_sales_only`, a gate does not look again at sales that were stored when it last passed, as long as no
+dimension has lost a key since. That suits tables that are only added to: their history keeps old prices, and is too
+long to check in every run.
 """
 
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from stratamart.frames import union_all
 from stratamart.operators.lookup import in_key_range
+from stratamart.plans.fact_ranges import newly_priced
 from stratamart.quality.checks import bronze_checks, gold_checks, silver_checks
 from stratamart.quality.gate import GateReport, record_gate
-from stratamart.schemas import BIGINT, columns
+from stratamart.schemas import DIMENSIONS, Dimension, Tables, columns
 from stratamart.storage.scratch import scratch_scope
-from stratamart.storage.table import Table
+from stratamart.storage.table import Parts, Table
 from stratamart.storage.warehouse import Warehouse
 
-# A gate's checks, given the sales to check and those that have passed before, if any.
-Checks = Callable[[DataFrame, DataFrame | None], DataFrame]
+# A gate's checks, given the parts of the sales that are new since it last passed, and all that are due a check.
+Checks = Callable[[Parts, Parts], DataFrame]
+# By table name, a dimension's greatest key and a checksum of its keys.
+KeyMarks = dict[str, list]
 
 
 def check_bronze(warehouse: Warehouse, new_sales_only: bool = False) -> GateReport:
     """Run `bronze_checks` on the stored Bronze tables."""
+    table = warehouse.bronze("raw_sales")
 
-    def checks(sales: DataFrame, passed: DataFrame | None) -> DataFrame:
-        bronze = {**warehouse.read_layer("bronze"), "raw_sales": sales}
-        if passed is None:
-            return bronze_checks(bronze)
-        # A new sale can repeat the id of an old one, and a day without new sales does not make the table empty.
-        bronze["raw_sales"] = sales.unionByName(in_key_range(passed, sales, "transaction_id"))
-        return bronze_checks(bronze).where("table_name != 'raw_sales' OR check_name != 'not_empty'")
+    def checks(new: Parts, due: Parts) -> DataFrame:
+        sales = None
+        if passed := {part: folder for part, folder in table.head.parts.items() if part not in due}:
+            # A new sale can repeat the id of an old one.
+            sales = table.read_parts(due)
+            sales = sales.unionByName(in_key_range(table.read_parts(passed), sales, "transaction_id"))
+        return bronze_checks(warehouse.read_layer("bronze"), sales)
 
-    return _run_gate(warehouse, "bronze_gate", warehouse.bronze("raw_sales"), checks, new_sales_only)
+    return _run_gate(warehouse, "bronze", table, checks, new_sales_only)
 
 
 def check_silver(warehouse: Warehouse, adjacent_versions: bool = False, new_sales_only: bool = False) -> GateReport:
     """Run `silver_checks` on the stored Silver tables."""
+    table = warehouse.silver("fact_sales")
 
-    def checks(facts: DataFrame, passed: DataFrame | None) -> DataFrame:
-        return silver_checks({**warehouse.read_layer("silver"), "fact_sales": facts}, adjacent_versions)
+    def checks(new: Parts, due: Parts) -> DataFrame:
+        priced = table.read_parts(newly_priced(new)) if new_sales_only else None
+        star = {**warehouse.read_layer("silver"), "fact_sales": table.read_parts(due)}
+        return silver_checks(star, adjacent_versions, priced)
 
-    return _run_gate(warehouse, "silver_gate", warehouse.silver("fact_sales"), checks, new_sales_only)
+    return _run_gate(warehouse, "silver", table, checks, new_sales_only)
 
 
 def check_gold(warehouse: Warehouse, first_day: date, last_day: date, new_sales_only: bool = False) -> GateReport:
     """Run `gold_checks` on the published tables, whose sales must be dated from `first_day` to `last_day`."""
+    table = warehouse.gold("fact_sales")
 
-    def checks(facts: DataFrame, passed: DataFrame | None) -> DataFrame:
-        return gold_checks(warehouse.read_layer("gold"), warehouse.read_layer("silver"), first_day, last_day, facts)
+    def checks(new: Parts, due: Parts) -> DataFrame:
+        gold, silver = warehouse.read_layer("gold"), warehouse.read_layer("silver")
+        return gold_checks(gold, silver, first_day, last_day, table.read_parts(due))
 
-    return _run_gate(warehouse, "gold_gate", warehouse.gold("fact_sales"), checks, new_sales_only)
+    return _run_gate(warehouse, "gold", table, checks, new_sales_only)
 
 
-def _run_gate(warehouse: Warehouse, gate: str, sales: Table, checks: Checks, new_sales_only: bool) -> GateReport:
-    passed_versions = warehouse.journal(f"passed_versions/{gate}", columns(version=BIGINT))
-    last_passed = max(map(int, passed_versions.keys()), default=0) if new_sales_only else 0
-    new = sales.parts_since(last_passed)
-    old = {part: folder for part, folder in sales.head.parts.items() if part not in new}
+def _run_gate(warehouse: Warehouse, layer: str, sales: Table, checks: Checks, new_sales_only: bool) -> GateReport:
+    gate = f"{layer}_gate"
     with scratch_scope(warehouse.spark):
-        report = record_gate(warehouse, gate, checks(sales.read_parts(new), sales.read_parts(old) if old else None))
-    if new_sales_only and not report.failed_checks and sales.head.number > last_passed:
-        passed_versions.record(str(sales.head.number), [{"version": sales.head.number}])
+        if not new_sales_only:
+            return record_gate(warehouse, gate, checks(sales.head.parts, sales.head.parts))
+        passes = warehouse.table(f"control/last_pass/{gate}", columns())
+        new = sales.parts_since(passes.head.note.get("version", 0))
+        marks, has_lost_keys = _key_marks(warehouse.read_layer(layer), passes.head.note.get("keys", {}))
+        report = record_gate(warehouse, gate, checks(new, sales.head.parts if has_lost_keys else new))
+    if not report.failed_checks:
+        passes.commit({}, {"version": sales.head.number, "keys": marks})
     return report
+
+
+def _key_marks(tables: Tables, earlier: KeyMarks) -> tuple[KeyMarks, bool]:
+    """The marks of the dimensions among the tables, and whether the keys that earlier marks stood for have changed.
+
+    New keys are greater than all earlier ones, so only a lost key alters the checksum up to the earlier greatest.
+    """
+
+    def measure(dimension: Dimension) -> DataFrame:
+        key, (highest, checksum) = F.col(dimension.surrogate_key), earlier.get(dimension.table, (None, None))
+        has_changed = ~F.bit_xor(F.when(key <= highest, F.xxhash64(key))).eqNullSafe(checksum)
+        figures = [F.lit(dimension.table), F.array(F.max(key), F.bit_xor(F.xxhash64(key))), has_changed]
+        return tables[dimension.table].agg(*figures).toDF("table", "mark", "has_changed")
+
+    measures = [measure(dimension) for dimension in DIMENSIONS if dimension.table in tables]
+    rows = union_all(measures).collect() if measures else []
+    return {row.table: row.mark for row in rows}, any(row.has_changed for row in rows)

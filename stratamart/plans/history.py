@@ -10,7 +10,7 @@ from stratamart.analytics.prices import price_periods
 from stratamart.frames import named, union_all
 from stratamart.operators.cleansing import clean_customers
 from stratamart.operators.history import HistoryRules, open_version, replay_versions, starts_run, with_end_dates
-from stratamart.operators.keys import fill_missing_keys, with_new_keys
+from stratamart.operators.keys import with_new_keys
 from stratamart.operators.latest import greatest_per_group, latest_per_id
 from stratamart.operators.lookup import lookup, unmatched
 from stratamart.operators.star import with_sale_dates
@@ -32,8 +32,8 @@ def backfill_customers(warehouse: Warehouse, rules: HistoryRules = STANDARD_HIST
     It is stored beside the live dimension, because the stored facts point at the live keys.
     """
     history = replayed_customers(warehouse.bronze("raw_customers").read(), rules)
-    unkeyed = history.withColumn("customer_sk", F.lit(None).cast(BIGINT))
-    keyed = fill_missing_keys(unkeyed, "customer_sk", keys_in_use(warehouse, CUSTOMER))
+    version = F.struct("customer_id", "version_no")
+    keyed = with_new_keys(history, version, "customer_sk", keys_in_use(warehouse, CUSTOMER))
     table = warehouse.table(BACKFILL_TABLE)
     table.replace(keyed.select("customer_sk", "customer_id", "version_no", *STAR[CUSTOMER.table].names[2:]))
     return table.read()

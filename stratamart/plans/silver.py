@@ -6,14 +6,16 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.frames import union_all
 from stratamart.operators.cleansing import customer_snapshot, product_snapshot, store_snapshot
 from stratamart.operators.history import HistoryRules, load_versions
 from stratamart.operators.id_sets import numbered_new_ids
-from stratamart.operators.keys import highest_key
+from stratamart.operators.keys import highest_dimension_key, highest_key
 from stratamart.operators.lookup import matching
 from stratamart.operators.merge import upsert_with_keys
 from stratamart.operators.star import completed_facts, merge_facts, new_facts
-from stratamart.schemas import BIGINT, BOOLEAN, CUSTOMER, DIMENSIONS, PRODUCT, STAR, STORE, Dimension, columns
+from stratamart.plans.fact_ranges import CARRIED, PRICED, merge_short_parts, stage_ranges
+from stratamart.schemas import BIGINT, BOOLEAN, CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension, columns
 from stratamart.session import in_parallel
 from stratamart.storage.scratch import scratch_scope
 from stratamart.storage.table import Table
@@ -42,6 +44,7 @@ def load_silver(
     if restate_facts:
         load_facts(warehouse, day_first_dates)
     else:
+        merge_short_parts(warehouse.silver("fact_sales"))
         complete_facts(warehouse)
         append_facts(warehouse, day_first_dates)
 
@@ -113,30 +116,36 @@ def append_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
         # The last part has the greatest key as a rule, so the others are only searched for a greater one.
         last_part = table.read_parts(dict(list(table.head.parts.items())[-1:]))
         keys_above = highest_key("sales_sk", last_part, table.read(), reserved)
-        facts = new_facts(raw.read_parts(arrived), star, reserved, keys_above, day_first_dates)
-        table.append(facts, note={"bronze_version": raw.head.number})
+        sales = raw.read_parts(arrived)
+        facts = new_facts(sales, star, reserved, keys_above, day_first_dates)
+        table.swap_parts((), stage_ranges(table, facts, sales.count(), PRICED), {"bronze_version": raw.head.number})
 
 
 def complete_facts(warehouse: Warehouse) -> DataFrame:
     """Fill in the keys of facts whose customer, product or store arrived after them, and return those facts.
 
     `append_facts` never looks at a fact again, so without this a sale that came early would stay unresolved. The
-    completed facts also go to a side table, and only the loads that held one are rewritten. Until a dimension has
-    changed again, there is nothing to do.
+    completed facts are also a version of a side table, and only the id ranges that held one are rewritten. Until a
+    dimension has changed again, there is nothing to do.
     """
-    table, log = warehouse.silver("fact_sales"), warehouse.table(COMPLETED_FACTS_TABLE, STAR["fact_sales"])
+    table, report = warehouse.silver("fact_sales"), warehouse.table(COMPLETED_FACTS_TABLE)
     basis = {dimension.table: warehouse.silver(dimension.table).head.number for dimension in DIMENSIONS}
-    if log.head.note == basis or not table.head.parts:
-        return log.read_parts({})
+    if report.head.note == basis or not table.head.parts:
+        return table.read_parts({})
     with scratch_scope(warehouse.spark):
-        raw_sales = warehouse.bronze("raw_sales").read()
-        completed = log.log(completed_facts(raw_sales, warehouse.read_layer("silver")), table)
-    if not completed.isEmpty():
-        outdated = table.parts_holding(lambda facts: matching(facts, completed.select("sales_sk")))
-        others = table.read_parts(outdated).join(completed, "sales_sk", "left_anti")
-        table.replace_parts(outdated, others.unionByName(completed), table.head.note)
-    log.commit(log.head.parts, basis)
-    return completed
+        found = report.stage(completed_facts(warehouse.bronze("raw_sales").read(), warehouse.read_layer("silver")))
+    completed = report.read_parts(found)
+    size, priced = completed.agg(F.count("*"), F.count_if("newly_priced")).first()
+    if size:
+        outdated = table.parts_holding(lambda facts: matching(facts, completed.select("transaction_id", "sales_sk")))
+        stored = table.read_parts(outdated)
+        carried = union_all([stored.join(completed, "sales_sk", "left_anti"), completed.where("NOT newly_priced")])
+        staged = stage_ranges(table, carried, stored.count(), CARRIED)
+        if priced:
+            staged = {**staged, **stage_ranges(table, completed.where("newly_priced"), priced, PRICED)}
+        table.swap_parts(outdated, staged, table.head.note)
+    report.commit(found, basis)
+    return completed.drop("newly_priced")
 
 
 def sales_key_map(warehouse: Warehouse) -> Table:
@@ -157,7 +166,7 @@ def reserve_sales_keys(warehouse: Warehouse) -> None:
 def keys_in_use(warehouse: Warehouse, dimension: Dimension) -> Column:
     """The greatest key that the dimension has or that a fact points at."""
     stored = (warehouse.silver(name).read() for name in (dimension.table, "fact_sales"))
-    return highest_key(dimension.surrogate_key, *stored)
+    return highest_dimension_key(dimension.surrogate_key, *stored)
 
 
 def _reserved_keys(warehouse: Warehouse) -> DataFrame:

@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from stratamart.frames import named, union_all
 from stratamart.functions.numbers import total
 from stratamart.quality.customers import history_problems
-from stratamart.quality.facts import amount_mismatches, fact_faults, orphan_keys
+from stratamart.quality.facts import amount_mismatches, fact_faults, lacks_an_amount
 from stratamart.quality.gate import with_status
 from stratamart.schemas import BRONZE, DIMENSIONS, STAR, Dimension, Tables
 
 
-def bronze_checks(bronze: Tables) -> DataFrame:
-    """Four checks per table: it has rows, every row has an id and a load time, and no id comes twice."""
-    return with_status(union_all(_raw_table_checks(name, bronze[name]) for name in BRONZE))
+def bronze_checks(bronze: Tables, sales: DataFrame | None = None) -> DataFrame:
+    """Four checks per table: it has rows, every row has an id and a load time, and no id comes twice.
 
+    The checks on ids and load times look at `sales`, if given, instead of all of Bronze's.
+    """
+    return with_status(
+        union_all(_raw_table_checks(name, bronze[name], sales if name == "raw_sales" else None) for name in BRONZE)
+    )
 
-def silver_checks(silver: Tables, adjacent_versions: bool = False) -> DataFrame:
+
+def silver_checks(silver: Tables, adjacent_versions: bool = False, priced: DataFrame | None = None) -> DataFrame:
     """Seventeen checks on surrogate keys, required columns, customer history, amounts and references.
 
     `date_continuity` holds every expired version against the active one, which a sound history of three or more
     versions fails. With `adjacent_versions` it holds each version against the next one instead.
+    Amounts are held against the current prices for all facts, or only for those given as `priced`.
     """
     facts, customers = silver["fact_sales"], silver["dim_customer"]
+    mismatches = amount_mismatches(facts if priced is None else priced, silver["dim_product"])
     history = _history_checks(customers)
     if adjacent_versions:
         breaks = _tally(history_problems(customers), date_continuity=_count("problem IN ('gap', 'overlap')"))
@@ -32,9 +39,8 @@ def silver_checks(silver: Tables, adjacent_versions: bool = False) -> DataFrame:
     checks = [
         *[_dimension_checks(dimension, silver[dimension.table]) for dimension in DIMENSIONS],
         history,
-        _tally(amount_mismatches(facts, silver["dim_product"]), amount_mismatch=F.count("amount")),
-        _tally(facts, amount_not_positive=_count("amount IS NULL OR amount <= 0")),
-        _orphan_checks(orphan_keys(silver).where("missing_sk IS NOT NULL")),
+        _tally(mismatches, amount_mismatch=F.count("amount")),
+        _fact_checks(facts, silver, {"amount_not_positive": lacks_an_amount()}, null_is_orphan=False),
     ]
     return with_status(union_all(checks))
 
@@ -54,8 +60,7 @@ def gold_checks(
     )
     checks = [
         sizes.withColumn("failures", F.expr("abs(gold_count - silver_count)")),
-        _tally(facts, **{name: F.count_if(fault) for name, fault in faults.items()}),
-        _orphan_checks(orphan_keys({**gold, "fact_sales": facts})),
+        _fact_checks(facts, gold, faults, null_is_orphan=True),
     ]
     return with_status(union_all(checks))
 
@@ -91,18 +96,19 @@ def _tally(rows: DataFrame, **failures: Column) -> DataFrame:
     return rows.agg(*named(**failures)).unpivot([], list(failures), "check_name", "failures")
 
 
-def _raw_table_checks(name: str, rows: DataFrame) -> DataFrame:
-    ids = rows.groupBy(F.col(rows.columns[0]).alias("id")).agg(
+def _raw_table_checks(name: str, rows: DataFrame, checked: DataFrame | None) -> DataFrame:
+    ids = (rows if checked is None else checked).groupBy(F.col(rows.columns[0]).alias("id")).agg(
         *named(copies=F.count("*"), untimed=_count("ingested_at IS NULL"))
     )
+    row_count = total("copies") if checked is None else rows.agg(F.count("*")).scalar()
     failures = {
-        "not_empty": F.expr("bigint(count(*) = 0)"),
+        "not_empty": (row_count == 0).cast("bigint"),
         "null_id": total(F.expr("if(id IS NULL, copies, 0)")),
         "null_ingested_at": total("untimed"),
         "duplicate_id": _count("id IS NOT NULL AND copies > 1"),
     }
     return (
-        ids.agg(*named(row_count=total("copies"), **failures))
+        ids.agg(*named(row_count=row_count, **failures))
         .unpivot("row_count", list(failures), "check_name", "failures")
         .select(F.lit(name).alias("table_name"), "check_name", "row_count", "failures")
     )
@@ -138,11 +144,28 @@ def _history_checks(customers: DataFrame) -> DataFrame:
     )
 
 
-def _orphan_checks(orphans: DataFrame) -> DataFrame:
-    def facts_missing(dimension: Dimension) -> Column:
-        return total(F.when(F.col("dimension_name") == dimension.name, F.col("fact_rows")))
+def _fact_checks(facts: DataFrame, star: Tables, faults: dict[str, Column], null_is_orphan: bool) -> DataFrame:
+    """The facts with each of the `faults`, and those whose key each dimension lacks, from a single scan.
 
-    return _tally(orphans, **{f"{dimension.name}_orphan": facts_missing(dimension) for dimension in DIMENSIONS})
+    Facts are counted per key before they meet the dimensions, so a busy key costs no more than any other.
+    """
+    keys = [dimension.surrogate_key for dimension in DIMENSIONS]
+    uses = (
+        facts.select(F.posexplode(F.array(keys)).alias("dimension", "key"), *named(**faults))
+        .groupBy("dimension", "key")
+        .agg(*named(facts=F.count("*"), **{name: _count(f"dimension = 0 AND {name}") for name in faults}))
+    )
+    known = union_all(
+        star[dimension.table].selectExpr(f"{number} AS dimension", f"{dimension.surrogate_key} AS key", "true AS known")
+        for number, dimension in enumerate(DIMENSIONS)
+    )
+    is_orphan = F.isnull("known") & (F.isnotnull("key") | null_is_orphan)
+    orphans = {
+        f"{dimension.name}_orphan": total(F.when(is_orphan & (F.col("dimension") == number), F.col("facts")))
+        for number, dimension in enumerate(DIMENSIONS)
+    }
+    met = uses.join(known.distinct(), ["dimension", "key"], "left")
+    return _tally(met, **{name: total(name) for name in faults}, **orphans)
 
 
 def _sizes(star: Tables, count_name: str) -> DataFrame:

@@ -15,11 +15,16 @@ from stratamart.operators.star import join_dimensions, lacks_a_key, with_natural
 from stratamart.schemas import AMOUNT_TOLERANCE, DIMENSIONS, MONEY_TOTAL, Dimension, Tables
 
 
+def lacks_an_amount() -> Column:
+    """Whether a fact's amount is missing, zero or negative."""
+    return F.expr("amount IS NULL OR amount <= 0")
+
+
 def fact_faults(first_day: date, last_day: date) -> dict[str, Column]:
     """What makes a fact unfit for Gold on its own, by check name. The conditions are never null."""
     return {
         "null_keys": lacks_a_key(),
-        "amount_not_positive": F.expr("amount IS NULL OR amount <= 0"),
+        "amount_not_positive": lacks_an_amount(),
         "date_range": ~within(F.col("txn_date"), first_day, last_day),
     }
 

@@ -1,6 +1,5 @@
 """Throwaway warehouses, in the shared checkpoint folder, that start out as an extract describes."""
 
-import re
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -12,7 +11,7 @@ from stratamart.plans.bronze import EVERY
 from stratamart.schemas import BRONZE
 from stratamart.session import in_parallel
 from stratamart.sources.extract import Extract
-from stratamart.sources.feeds import Feed
+from stratamart.sources.feeds import FEEDS, Feed
 from stratamart.sources.landing import write_files
 from stratamart.storage.location import Location
 from stratamart.storage.scratch import shared_folder
@@ -52,12 +51,16 @@ def stored_table(warehouse: Warehouse, name: str) -> Table:
 
 
 def restore_files(extract: Extract, feeds: Sequence[Feed], folder: Location, which: slice = EVERY) -> None:
-    """Write the feeds' deliveries back into files. Their misnamed files come too, for the jobs to pass over."""
-    safe_name = re.compile(rf"({'|'.join(feed.prefix for feed in feeds)})[\w.-]{{0,200}}", re.ASCII)
+    """Write `which` of the feeds' deliveries back into files, with all files that are no delivery of any feed."""
 
     def choose(names: list[str]) -> list[str]:
-        sent = [feed.deliveries(names) for feed in feeds]
-        unwanted = {file.file_name for files in sent for file in set(files) - set(files[which])}
-        return [name for name in names if safe_name.fullmatch(name) and name not in unwanted]
+        delivered = {file.file_name for feed in FEEDS for file in feed.deliveries(names)}
+        wanted = [file.file_name for feed in feeds for file in feed.deliveries(names)[which]]
+        return wanted + [name for name in names if name not in delivered and _can_name_a_file(name)]
 
     write_files(extract["landed_lines"], folder, choose)
+
+
+def _can_name_a_file(name: str) -> bool:
+    """Hadoop allows no colon in a name, and needs five of the usual 255 bytes for the name of its checksum file."""
+    return name not in ("", ".", "..") and set(name).isdisjoint("/:\0") and len(name.encode()) <= 250

@@ -25,7 +25,7 @@ def stream_sales_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_all_layers(spark: SparkSession, folder: str) -> DataFrame:
-    """Each task's outcome when first the older files and then the newest stream through the warehouse.
+    """Each task's outcome when the newest files stream through the warehouse, and all older ones come late.
 
     Gates are run and recorded, but waived.
     """
@@ -35,7 +35,7 @@ def stream_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     names = outbox.names()
     newest = [delivery.file_name for feed in FEEDS for delivery in feed.deliveries(names)[-1:]]
     older = [name for name in names if name not in newest]
-    return replay_files(warehouse, partial(ContinuousWarehouse, waived=GATES), outbox, [older, newest])
+    return replay_files(warehouse, partial(ContinuousWarehouse, waived=GATES), outbox, [newest, older])
 
 
 def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,6 +92,9 @@ STAR = {
     ),
 }
 
+# The table of the star that each Bronze table is loaded into.
+STAR_TABLE_OF = dict(zip(BRONZE, STAR))
+
 # A listing of the storage root, with paths relative to it, and the text of landed files line by line.
 FILE_LISTING = columns(file_path=TEXT, size_bytes=BIGINT, modified_at=TIME)
 FILE_LINES = columns(file_name=TEXT, line_no=BIGINT, line_text=TEXT)

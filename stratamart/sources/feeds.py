@@ -22,7 +22,8 @@ class Delivery:
 class Feed:
     """A source system's files and the Bronze table they go to.
 
-    With `updates`, a row that is sent again overwrites the stored one. Without, the first one stands.
+    With `updates`, a row that is sent again overwrites the stored one. Without, the first one stands. With
+    `keeps_later_rows`, it does not overwrite a row that has a later load time, so files may come in any order.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Feed:
     table: str
     header: str
     updates: bool
+    keeps_later_rows: bool = False
 
     @property
     def schema(self) -> StructType:

@@ -38,9 +38,12 @@ def waiting_deliveries(landing: Location, feed: Feed) -> list[Delivery]:
     return feed.deliveries(landing.names(f"{feed.prefix}_*.csv"))
 
 
-def read_deliveries(landing: Location, feed: Feed, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The data lines of the deliveries, as `parse_text` gives them."""
-    paths = [(landing / delivery.file_name).uri for delivery in deliveries]
+def read_deliveries(
+    landing: Location, feed: Feed, deliveries: Sequence[Delivery], archive: Location | None = None
+) -> DataFrame:
+    """The data lines of the deliveries, as `parse_text` gives them. One that has left is read from the `archive`."""
+    names = [delivery.file_name for delivery in deliveries]
+    paths = [(archive / name if archive and not (landing / name).exists() else landing / name).uri for name in names]
     return parse_text(_with_origin(landing.spark.read.text(paths, lineSep=_LINE_END)), feed)
 
 

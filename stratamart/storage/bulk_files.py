@@ -1,13 +1,12 @@
 """Listing and moving files on the executors, for folders that hold too many to handle one by one.
 
 Tasks reach the storage through `pyarrow.fs`. Their functions are nested so that they travel with the task and
-executors need not have this package. On storage that only Hadoop can open, the same functions run in this process.
+executors need not have this package. Storage that only Hadoop can open raises UnreachableFromTasks, unless the
+caller asks for `serial` work: the same functions then run in this process, one file after another.
 """
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import count
-from urllib.parse import quote
+from itertools import count, islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,33 +14,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stratamart.frames import small_frame
+from stratamart.frames import small_frame, union_all
 from stratamart.schemas import FILE_LISTING, TEXT, columns
 from stratamart.storage.location import HadoopFiles, Location
+from stratamart.storage.scratch import materialize
+
+ROWS_PER_BATCH = 10_000
 
 # From a file system, the root's path on it and one input row, to any number of output rows.
 FileWork = Callable[[fs.FileSystem | HadoopFiles, str, dict], Iterable[dict]]
 
 
-def list_files(root: Location, folders: Sequence[str]) -> DataFrame:
-    """The files directly in the folders, by path from the root. A folder named `*.csv` counts as one file."""
+def list_files(root: Location, folders: Sequence[str], serial: bool = False) -> DataFrame:
+    """The files directly in the folders, by path from the root, without the checksum files that Hadoop keeps.
+
+    A folder that has `.csv` in its name is a file written in parts, and counts as one.
+    """
 
     def list_folder(files: fs.FileSystem, base: str, row: dict) -> Iterator[dict]:
-        def entries(path: str) -> list[fs.FileInfo]:
-            found = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            return [entry for entry in found if not entry.base_name.startswith(".")]
+        def entries(path: str) -> Iterator[fs.FileInfo]:
+            for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                if not (entry.base_name.startswith(".") and entry.extension == "crc"):
+                    yield entry
 
         for entry in entries(f"{base}/{row['folder']}"):
-            if entry.is_file or entry.extension == "csv":
+            if entry.is_file or ".csv" in entry.base_name:
                 size = entry.size if entry.is_file else sum(part.size or 0 for part in entries(entry.path))
                 path = f"{row['folder']}/{entry.base_name}"
                 yield {"file_path": path, "size_bytes": size, "modified_at": entry.mtime}
 
     names = small_frame(root.spark, [{"folder": folder} for folder in folders], columns(folder=TEXT))
-    return _for_each_row(root, names, list_folder, FILE_LISTING)
+    return for_each_row(root, names, list_folder, FILE_LISTING, serial)
 
 
-def move_files(root: Location, moves: DataFrame) -> int:
+def move_files(root: Location, moves: DataFrame, serial: bool = False) -> int:
     """Move each `file_path` under the root to its `final_path`, and return how many files were moved.
 
     A file that is no longer there is passed over, so a retried task or a restarted job finishes the rest.
@@ -61,7 +67,7 @@ def move_files(root: Location, moves: DataFrame) -> int:
                 move(target, next(f"{target}.{n}" for n in count(1) if not exists(f"{target}.{n}")))
             files.create_dir(target.rpartition("/")[0])
             # On a local disk Hadoop keeps a checksum beside a file; left behind, it would fail the next of that name.
-            if exists(checksum(source)):
+            if len(checksum(source).rpartition("/")[2].encode()) <= 255 and exists(checksum(source)):
                 files.move(checksum(source), checksum(target))
             files.move(source, target)
 
@@ -70,29 +76,26 @@ def move_files(root: Location, moves: DataFrame) -> int:
             yield row
 
     spread = moves.repartition(root.spark.sparkContext.defaultParallelism, "final_path")
-    return _for_each_row(root, spread, move_file, columns(file_path=TEXT)).count()
+    return for_each_row(root, spread, move_file, columns(file_path=TEXT), serial).count()
 
 
-def _for_each_row(root: Location, rows: DataFrame, work: FileWork, schema: StructType) -> DataFrame:
-    # Arrow calls the scheme of Hadoop's S3 connector plain s3, and wants special characters escaped.
-    uri, arrow_schema = quote(re.sub(r"^s3[an]:", "s3:", root.uri), safe=":/@"), to_arrow_schema(schema)
+def for_each_row(root: Location, rows: DataFrame, work: FileWork, schema: StructType, serial: bool) -> DataFrame:
+    """The rows that `work` yields for all input rows, handed on in batches."""
+    arrow_schema, batch_rows = to_arrow_schema(schema), ROWS_PER_BATCH
 
-    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            results = [result for row in batch.to_pylist() for result in work(files, base, row)]
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+    def in_batches(files: fs.FileSystem | HadoopFiles, base: str, inputs: Iterable[dict]) -> Iterator[list[dict]]:
+        results = (result for row in inputs for result in work(files, base, row))
+        while batch := list(islice(results, batch_rows)):
+            yield batch
 
-    if _arrow_finds(uri):
-        return rows.mapInArrow(in_task, schema)
-    done = (result for row in rows.toLocalIterator() for result in work(HadoopFiles(root), root.uri, row.asDict()))
-    return small_frame(root.spark, done, schema)
+    if serial:
+        batches = in_batches(HadoopFiles(root), root.uri, (row.asDict() for row in rows.toLocalIterator()))
+        stored = [materialize(small_frame(root.spark, batch, schema)) for batch in batches]
+        return union_all(stored or [small_frame(root.spark, [], schema)])
+    uri = root.arrow_uri()
 
+    def in_task(inputs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_batches(*fs.FileSystem.from_uri(uri), (row for one in inputs for row in one.to_pylist())):
+            yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
-def _arrow_finds(uri: str) -> bool:
-    """Arrow knows fewer schemes than Hadoop, and none of the credentials that are set only in Hadoop's settings."""
-    try:
-        files, base = fs.FileSystem.from_uri(uri)
-        return files.get_file_info(base).type == fs.FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
+    return rows.mapInArrow(in_task, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from copy import copy
 from urllib.parse import quote
 from uuid import uuid4
@@ -102,15 +103,10 @@ class HadoopFiles:
     def __init__(self, root: Location):
         self._at = root._at
 
-    def get_file_info(self, path: str | fs.FileSelector) -> fs.FileInfo | list[fs.FileInfo]:
+    def get_file_info(self, path: str | fs.FileSelector) -> fs.FileInfo | Iterator[fs.FileInfo]:
         if isinstance(path, fs.FileSelector):
-            return [self.get_file_info(f"{path.base_dir}/{name}") for name in self._at(path.base_dir).names()]
-        entry = self._at(path)
-        if not entry.exists():
-            return fs.FileInfo(path, fs.FileType.NotFound)
-        status = entry._files.getFileStatus(entry._path)
-        kind = fs.FileType.File if status.isFile() else fs.FileType.Directory
-        return fs.FileInfo(path, kind, size=status.getLen(), mtime=status.getModificationTime() / 1000)
+            return self._entries(self._at(path.base_dir))
+        return fs.FileInfo(path, fs.FileType.Unknown if self._at(path).exists() else fs.FileType.NotFound)
 
     def create_dir(self, path: str) -> None:
         self._at(path).make_folder()
@@ -118,6 +114,14 @@ class HadoopFiles:
     def move(self, source: str, target: str) -> None:
         self._at(source).move_to(self._at(target))
 
+    def _entries(self, folder: Location) -> Iterator[fs.FileInfo]:
+        listing = folder._files.listStatusIterator(folder._path) if folder.exists() else None
+        while listing and listing.hasNext():
+            status = listing.next()
+            path, modified = (folder / status.getPath().getName()).uri, status.getModificationTime() / 1000
+            kind = fs.FileType.File if status.isFile() else fs.FileType.Directory
+            yield fs.FileInfo(path, kind, size=status.getLen(), mtime=modified)
+
 
 class TemporaryFolder:
     """A context that makes a new, uniquely named folder and removes that folder, and only it, at its end."""
@@ -132,9 +136,7 @@ class TemporaryFolder:
         self._folder._files.delete(self._folder._path, True)
 
 
-def write_parquet(
-    rows: DataFrame, folder: Location, partition_by: str | None = None, compression: str | None = None
-) -> None:
+def write_parquet(rows: DataFrame, folder: Location, partition_by: str | None = None, **options: str) -> None:
     """Write rows into a new folder. Nobody learns its name before it is complete, so it gets no success marker."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(folder.uri, partitionBy=partition_by, compression=compression)
+    writer.options(**options).parquet(folder.uri, partitionBy=partition_by)

@@ -11,16 +11,15 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import partial
+from hashlib import sha1
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.frames import small_frame
-from stratamart.session import in_parallel
 from stratamart.storage.location import Location, write_parquet
 
 # Facts take about three fifths of the space that they need with Snappy, and no longer to write or read.
@@ -29,6 +28,7 @@ COMPRESSION = "zstd"
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WRITE_FOLDER = "data/write=w[0-9a-f]{32}"
+_PIECE = "piece"
 
 Parts = Mapping[str, str]
 
@@ -39,19 +39,23 @@ class ConcurrentCommit(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its data folders by part name, and the note its writer left. 0 is no table."""
+    """One state of a table: its data folders by part name, and the note its writer left. 0 is no table.
+
+    The versions before `oldest_kept` have been given up.
+    """
 
     number: int = 0
     parts: Parts = field(default_factory=dict)
     note: Mapping = field(default_factory=dict)
     schema: Mapping | None = None
+    oldest_kept: int = 0
 
 
 class Table:
     """A Parquet table as it was when opened, plus this object's own commits.
 
     Without a declared schema it takes that of the rows written. With a `view` name, each commit also points
-    that catalog view at the new version, which gives SQL users read-only access.
+    that catalog view at the new version, which gives SQL users read-only access. `options` go to the Parquet writer.
     """
 
     def __init__(
@@ -60,14 +64,16 @@ class Table:
         schema: StructType | None = None,
         partition_by: str | None = None,
         view: str | None = None,
+        options: Mapping[str, str] | None = None,
     ):
+        self._options = {"compression": COMPRESSION, **(options or {})}
         self.location = location
         self.spark = location.spark
         self.partition_by = partition_by
         self.view = view
         self.head = self.version(self._last_number())
         self._declared_schema = schema
-        self.schema = schema or (StructType.fromJson(self.head.schema) if self.exists else None)
+        self.schema = StructType.fromJson(self.head.schema) if schema is None and self.exists else schema
 
     @property
     def exists(self) -> bool:
@@ -78,7 +84,7 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one. A table never written is empty."""
-        return self.read_parts((self.head if version is None else self.version(version)).parts)
+        return self.read_parts((self.head if version is None else self._kept_version(version)).parts)
 
     def read_parts(self, parts: Parts) -> DataFrame:
         if self.schema is None:
@@ -134,13 +140,14 @@ class Table:
 
         Committed folders never change, so those copied earlier are kept: after an append only the new rows move.
         """
-
-        def copy(folder: str) -> Parts:
-            copied = self.head.parts.get(folder)
-            return {folder: copied} if copied else self.stage(source.read_parts({folder: folder}), folder)
-
-        copies = in_parallel(self.spark, [partial(copy, folder) for folder in source.head.parts.values()])
-        parts = {part: folder for copied in copies for part, folder in copied.items()}
+        parts = {folder: self.head.parts[folder] for folder in source.head.parts.values() if folder in self.head.parts}
+        missing = {folder: folder for folder in source.head.parts.values() if folder not in parts}
+        if len(missing) == 1:
+            parts |= self.stage(source.read_parts(missing), *missing)
+        elif missing:
+            by_digest = {sha1(_own(folder).encode()).hexdigest(): folder for folder in missing}
+            copies = self.stage_pieces(source.read_parts(missing), F.sha1(_folder_of_row()))
+            parts |= {by_digest[digest]: copy for digest, copy in copies.items()}
         if not self.exists or parts != self.head.parts:
             self.commit(parts)
 
@@ -153,14 +160,18 @@ class Table:
         """The parts that a change to some rows has to rewrite. `pick` filters the table down to those rows."""
         if len(self.head.parts) <= 1:
             return self.head.parts
-        picked = pick(self.read().withColumn("_folder", F.regexp_extract("_metadata.file_path", _WRITE_FOLDER, 0)))
+        picked = pick(self.read().withColumn("_folder", _folder_of_row()))
         found = {row[0] for row in picked.select("_folder").distinct().collect()}
-        return {part: folder for part, folder in self.head.parts.items() if _write_folder(folder) in found}
+        return {part: folder for part, folder in self.head.parts.items() if _own(folder) in found}
 
     def replace_parts(self, parts: Collection[str], rows: DataFrame, note: Mapping | None = None) -> None:
         """Put the rows in the place of these parts. All others stay as they are."""
+        self.swap_parts(parts, self.stage(rows), note)
+
+    def swap_parts(self, parts: Collection[str], staged: Parts, note: Mapping | None = None) -> None:
+        """Put staged parts in the place of these parts."""
         untouched = {part: folder for part, folder in self.head.parts.items() if part not in parts}
-        self.commit({**untouched, **self.stage(rows)}, note)
+        self.commit({**untouched, **staged}, note)
 
     def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
         """Make the rows the content of the partitions with these values; any they leave empty is dropped."""
@@ -169,7 +180,7 @@ class Table:
 
     def restore(self, number: int) -> None:
         """Make an earlier version current again, as a new commit."""
-        earlier = self.version(number)
+        earlier = self._kept_version(number)
         self.commit(earlier.parts, earlier.note)
 
     def stale_folders(self, kept_versions: int) -> list[Location]:
@@ -179,32 +190,32 @@ class Table:
         """
         if kept_versions < 1:
             raise ValueError("the current version is always kept")
-        kept = range(max(self.head.number - kept_versions, 0) + 1, self.head.number + 1)
+        kept = range(max(self.head.number - kept_versions + 1, self.head.oldest_kept), self.head.number + 1)
         needed = {_write_folder(folder) for number in kept for folder in self.version(number).parts.values()}
         written = [f"data/{name}" for name in (self.location / "data").names()]
         return [self.location / folder for folder in written if folder not in needed]
 
     def stage(self, rows: DataFrame, part: str | None = None) -> Parts:
         """Write rows where no reader looks, and return the parts that `commit` would make visible."""
-        if self._declared_schema:
-            rows = rows.select(self._declared_schema.names).to(self._declared_schema)
-        else:
+        if not self._declared_schema:
             self.schema = rows.schema.toNullable()
-        write_id = uuid4().hex
-        folder = f"data/write=w{write_id}"
-        target = self.location / folder
-        if self.partition_by is None:
-            write_parquet(rows, target, compression=COMPRESSION)
-            return {part or write_id: folder}
-        # Rebalancing gathers a small partition into one file and still splits a large one over many tasks.
-        write_parquet(rows.hint("rebalance", self.partition_by), target, self.partition_by, COMPRESSION)
-        written = target.names(f"{self.partition_by}=*")
-        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in written}
+        if self.partition_by:
+            # Rebalancing gathers a small partition into one file and still splits a large one over many tasks.
+            return self._write(rows.hint("rebalance", self.partition_by), self.partition_by)
+        return {part or uuid4().hex: self._write(rows)[""]}
 
-    def commit(self, parts: Parts, note: Mapping | None = None) -> None:
-        """Switch readers to exactly these parts. The note is stored in the same step."""
+    def stage_pieces(self, rows: DataFrame, piece: Column, *order: str) -> Parts:
+        """Like `stage`, but with one part per value of `piece`, named by it, and each file sorted by `order`."""
+        return self._write(rows.withColumn(_PIECE, piece).sortWithinPartitions(_PIECE, *order), _PIECE)
+
+    def commit(self, parts: Parts, note: Mapping | None = None, keep_earlier: bool = True) -> None:
+        """Switch readers to exactly these parts. The note is stored in the same step.
+
+        Without `keep_earlier`, no earlier version can be read or restored afterwards, and their folders are stale.
+        """
         number = self.head.number + 1
         record = {"parts": dict(parts), "note": dict(note or {}), "schema": self.schema.jsonValue()}
+        record["oldest_kept"] = self.head.oldest_kept if keep_earlier else number
         try:
             self._commit_record(number).write_once(json.dumps(record))
         except FileExistsError as error:
@@ -224,6 +235,22 @@ class Table:
         scans = [f"SELECT {names} FROM parquet.`{path}`" for path in paths] or [f"SELECT {nulls} WHERE false"]
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} ({names}) AS {' UNION ALL '.join(scans)}")
 
+    def _kept_version(self, number: int) -> Version:
+        if number < self.head.oldest_kept:
+            raise LookupError(f"{self.location} has given up its versions before {self.head.oldest_kept}")
+        return self.version(number)
+
+    def _write(self, rows: DataFrame, split_by: str | None = None) -> Parts:
+        """The new folders by value of `split_by`; without that, one folder under the empty name."""
+        extra = [rows.schema[split_by]] if split_by == _PIECE else []
+        stored = StructType([*self.schema, *extra])
+        folder = f"data/write=w{uuid4().hex}"
+        write_parquet(rows.select(stored.names).to(stored), self.location / folder, split_by, **self._options)
+        if split_by is None:
+            return {"": folder}
+        written = (self.location / folder).names(f"{split_by}=*")
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in written}
+
     def _last_number(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last one however many a stream has made."""
         beyond = 1
@@ -244,3 +271,13 @@ def _write_folder(path: str) -> str:
     """The folder of the write that made the path; empty for linked data from elsewhere."""
     found = re.search(_WRITE_FOLDER, path)
     return found[0] if found else ""
+
+
+def _folder_of_row() -> Column:
+    """The folder of the part that a row of an unpartitioned table is read from, as `_own` gives it."""
+    return F.regexp_extract("_metadata.file_path", f"({_WRITE_FOLDER}(/{_PIECE}=[^/]+)?)/[^/]+$", 1)
+
+
+def _own(folder: str) -> str:
+    """A part's folder, or the empty text for linked data from elsewhere."""
+    return folder if folder.startswith("data/") else ""

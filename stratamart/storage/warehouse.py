@@ -1,5 +1,7 @@
 """The layout of a warehouse under its storage root."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -20,10 +22,14 @@ class Warehouse:
 
     The layers appear in the session's catalog as the namespaces `<namespace_prefix>bronze`, `...silver` and
     `...gold`. Give each warehouse of a catalog its own prefix, or None to stay out of the catalog.
+
+    Executors list and move landed files through `pyarrow.fs`. For storage that only Hadoop can open, `serial_files`
+    lets this process do it instead, one file at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace_prefix: str | None = ""):
+    def __init__(self, spark: SparkSession, root: str, namespace_prefix: str | None = "", serial_files: bool = False):
         self.spark = spark
+        self.serial_files = serial_files
         self.root = Location(spark, root)
         self.landing = self.root / LANDING_FOLDER
         self.namespace_prefix = namespace_prefix
@@ -59,6 +65,20 @@ class Warehouse:
         """Make the layer the session's current namespace, so that SQL can name its tables unqualified."""
         self.spark.catalog.setCurrentDatabase(self.namespace(layer))
 
+    @contextmanager
+    def using(self, layer: str) -> Iterator[None]:
+        """`use` the layer within the block, and go back to the caller's namespace however the block ends."""
+        current = self.spark.catalog.currentDatabase()
+        self.use(layer)
+        try:
+            yield
+        finally:
+            self.spark.catalog.setCurrentDatabase(current)
+
+    def landing_archive(self, source: str) -> Location:
+        """Where a source's files go when they leave the landing folder."""
+        return self.root / "archive/sftp" / source
+
     def layer_table(self, layer: str, name: str) -> Table:
         view = None if self.namespace_prefix is None else f"{self.namespace(layer)}.{name}"
         return Table(self.root / layer / name, LAYERS[layer][name], view=view)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stratamart.frames import union_all
@@ -12,10 +13,9 @@ from stratamart.operators.lookup import lookup
 from stratamart.operators.ordering import with_next_in_group
 from stratamart.operators.skew import is_skewed
 from stratamart.schemas import BIGINT, BOOLEAN, BRONZE, DATE, TIME, columns
-from stratamart.session import in_parallel
 from stratamart.storage.scratch import materialize
 from stratamart.storage.table import Table
-from stratamart.streaming.job import StreamJob, set_aside
+from stratamart.streaming.job import StreamJob
 from stratamart.streaming.keyed_table import KeyedTable
 
 _RECORD = BRONZE["raw_customers"]
@@ -24,24 +24,30 @@ _RECORD = BRONZE["raw_customers"]
 class CurrentCustomers(StreamJob):
     """Each customer's latest record, and how many records there were. Records without an id are quarantined.
 
-    Records are stored as sent and cleaned on reading, because ties between them go by the text as sent.
+    Spark's state store holds the latest record per customer, so a batch reads and writes only the customers that it
+    names. Records are stored as sent and cleaned on reading, because ties between them go by the text as sent.
     """
 
     name = "current_customers"
+    output_mode = "update"
+    # State lies on the executors' disks instead of their heaps, and a batch saves only what it changed.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def source(self) -> DataFrame:
-        return self.read_inbox("raw_customers")
+        return latest_per_id(self.read_inbox("raw_customers"), "customer_id", rows_seen=F.count("*"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.customers()
-        stored = table.rows_before(batch_id, batch.select("customer_id"))
-        records = stored.unionByName(batch.withColumn("rows_seen", F.lit(1)))
-        latest = latest_per_id(records, "customer_id", in_all=F.sum("rows_seen"))
-        jobs = [
-            lambda: table.upsert(batch_id, latest.withColumn("rows_seen", F.col("in_all"))),
-            lambda: set_aside(self.quarantine(), batch.where("customer_id IS NULL"), batch_id),
-        ]
-        in_parallel(self.spark, jobs)
+        # Spark saves a batch's state only if the batch is computed, even when the table has it from an earlier try.
+        self.customers().upsert(batch_id, materialize(batch))
+
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
+        nameless = self.read_inbox("raw_customers").where("customer_id IS NULL")
+        return [*super().start(interval), self.launch_quarantine(nameless, self.quarantine, interval)]
 
     def result(self) -> DataFrame:
         return clean_customers(self.customers().read())
@@ -57,7 +63,8 @@ class AddressHistory(StreamJob):
     """Where each customer lived from when to when, with late records fitted in between existing versions.
 
     A record that opens no version is kept too, since a late one before it can turn it into a move back. There is
-    one stored record per customer and load, and a batch works only on the customers that it names.
+    one stored record per customer and load, in the order of the customers. A batch reads only the pages that hold
+    the customers it names, and writes only the records that it changes.
     """
 
     name = "address_history"
@@ -67,14 +74,16 @@ class AddressHistory(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.records()
-        sent = table.rows_before(batch_id, batch.select("customer_id"), only=_RECORD.names).unionByName(batch)
+        stored = table.rows_before(batch_id, batch.select("customer_id"))
+        sent = materialize(union_all([batch, stored.select(*_RECORD.names, F.struct(table.columns).alias("stored"))]))
         skewed, place = is_skewed(sent, "customer_id"), F.array(F.trim("city"), F.trim("address"))
-        records = greatest_per_group(sent, table.key, []).withColumn("age", earliness("ingested_at"))
+        records = greatest_per_group(sent, table.key, [], before=F.max("stored"))
+        records = records.drop("stored").withColumn("age", earliness("ingested_at"))
         compared = with_next_in_group(records, ["customer_id"], ["age"], place, "place_before", skewed)
         marked = compared.withColumn("opens", ~place.eqNullSafe(F.col("place_before")))
         next_opening = F.when(F.col("opens"), F.col("ingested_at"))
         ended = with_next_in_group(marked, ["customer_id", "opens"], ["ingested_at"], next_opening, "valid_to", skewed)
-        table.upsert(batch_id, ended)
+        table.upsert(batch_id, ended.where(~F.struct(table.columns).eqNullSafe(F.col("before"))))
 
     def result(self) -> DataFrame:
         versions = clean_customers(self.records().read().where("opens"))
@@ -89,7 +98,7 @@ class AddressHistory(StreamJob):
 
     def records(self) -> KeyedTable:
         schema = StructType([*_RECORD, *columns(opens=BOOLEAN, valid_to=TIME)])
-        return self.keyed_table("records", schema, ["customer_id", "ingested_at"])
+        return KeyedTable(self.folder / "records", schema, ["customer_id", "ingested_at"], ordered=True)
 
 
 class SalesBeforeCustomer(StreamJob):

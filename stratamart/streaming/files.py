@@ -1,6 +1,7 @@
 """Streams of the CSV files that arrive in the landing folder."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from stratamart.functions.dates import earliness
 from stratamart.operators.latest import greatest_per_group
-from stratamart.plans.bronze import EVERY, Selection, delivery_ledger, line_quarantine, load_bronze
+from stratamart.plans.bronze import Selection, latest_stamp, line_quarantine
 from stratamart.plans.daily import TASK_LOG, Policy, layer_tasks, run_tasks, task_log
 from stratamart.schemas import BIGINT, TEXT, TIME, columns
 from stratamart.session import in_parallel
@@ -37,7 +38,7 @@ class LandingStream(StreamJob):
         taken = Journal(self.folder / "batch_files", columns(source_name=TEXT, file_name=TEXT))
         for entry in taken.get(str(batch_id - 1)) if batch_id else []:
             landed = self.warehouse.landing / entry["file_name"]
-            archived = self.warehouse.root / "archive/sftp" / entry["source_name"] / entry["file_name"]
+            archived = self.warehouse.landing_archive(entry["source_name"]) / entry["file_name"]
             if landed.exists() and not archived.exists():
                 landed.move_to(archived)
         arrived = deliveries_in(batch, feeds)
@@ -88,6 +89,9 @@ class ContinuousWarehouse(LandingStream):
     A batch adds facts for its own sales, fills in the keys of earlier ones whose records it brings, and copies only
     changed folders to Gold. The run date is that of the latest delivery so far. A gate that fails and is not
     `waived` stops the stream before the next task; started again, the stream takes that batch up at the gate.
+
+    Files may be late or come several times a day, so two rules are added to any policy. A row never overwrites one
+    from a later delivery, and a customer version that changes on the day it started is replaced in place.
     """
 
     name = "continuous_warehouse"
@@ -95,7 +99,8 @@ class ContinuousWarehouse(LandingStream):
     def __init__(self, warehouse: Warehouse, waived: Collection[str] = (), policy: Policy = CONTINUOUS_POLICY):
         super().__init__(warehouse)
         self.waived = waived
-        self.policy = policy
+        feeds = [replace(feed, keeps_later_rows=True) for feed in policy.feeds]
+        self.policy = replace(policy, feeds=feeds, history=replace(policy.history, replace_same_day=True))
 
     def source(self) -> DataFrame:
         return stream_paths(self.warehouse.landing, self.policy.feeds)
@@ -104,12 +109,9 @@ class ContinuousWarehouse(LandingStream):
         arrived = self.take_deliveries(batch, batch_id, self.policy.feeds)
         if not any(arrived.values()):
             return
-        merged = delivery_ledger(self.warehouse).keys()
-        run_date = max(file.stamp for feed, files in arrived.items() for file in files + feed.deliveries(merged)).date()
-        tasks = {
-            **layer_tasks(self.warehouse, EVERY, run_date, None, self.policy),
-            "bronze": lambda: load_bronze(self.warehouse, arrived, None, self.policy.strict),
-        }
+        merged = [latest_stamp(self.warehouse.bronze(feed.table)) for feed in arrived]
+        run_date = max(merged + [file.stamp for files in arrived.values() for file in files]).date()
+        tasks = layer_tasks(self.warehouse, lambda: arrived, run_date, None, self.policy)
         run_tasks(self.warehouse, f"{self.name}/batch_no={batch_id}", tasks, self.waived)
 
     def result(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: their inputs, their folder, and starting from saved progress."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,6 +33,8 @@ class StreamJob(ABC):
 
     name: str
     output_mode = "append"
+    # Spark settings for this job alone. A query copies the session's settings when it starts.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -67,7 +70,17 @@ class StreamJob(ABC):
 
     def launch(self, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return writer.option("checkpointLocation", (self.folder / checkpoint).uri).trigger(**trigger).start()
+        earlier = {name: self.spark.conf.get(name, None) for name in self.settings}
+        try:
+            self._configure(self.settings)
+            return writer.option("checkpointLocation", (self.folder / checkpoint).uri).trigger(**trigger).start()
+        finally:
+            self._configure(earlier)
+
+    def launch_quarantine(self, rows: DataFrame, table: Callable[[], Table], interval: str | None) -> StreamingQuery:
+        """A second query, for the rows that an aggregating job refuses and that never reach its batches."""
+        writer = rows.writeStream.foreachBatch(lambda batch, batch_id: set_aside(table(), batch, batch_id))
+        return self.launch(writer, "quarantine_progress", interval)
 
     def read_inbox(self, table: str) -> DataFrame:
         folder = inbox(self.warehouse, table)
@@ -77,6 +90,13 @@ class StreamJob(ABC):
     def keyed_table(self, name: str, schema: StructType, key: Names) -> KeyedTable:
         return KeyedTable(self.folder / name, schema, key)
 
+    def _configure(self, settings: Mapping[str, str | None]) -> None:
+        for name, value in settings.items():
+            if value is None:
+                self.spark.conf.unset(name)
+            else:
+                self.spark.conf.set(name, value)
+
     def _apply_with_scratch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
             self.apply(batch, batch_id)

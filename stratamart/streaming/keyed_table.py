@@ -1,6 +1,8 @@
 """A table that a stream upserts into without rewriting it for every batch."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,12 @@ from stratamart.storage.table import Parts, Table
 
 # Every so many batches are folded into one part, every so many of those parts into one, and so on.
 PARTS_PER_FOLD = 8
+# Up to this many values are looked up one by one in an ordered table. More are read as a range.
+MAX_POINT_LOOKUPS = 500
+# A lookup reads whole Parquet pages, so an ordered table has small ones.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# Spark tests a page against each value of a list only up to this length, and beyond it against their range.
+_VALUES_PER_LIST = 10
 
 _CHANGE_MARKS = columns(_batch=BIGINT, _deleted=BOOLEAN)
 
@@ -24,12 +32,15 @@ class KeyedTable:
 
     A batch reads the table as it was before that batch, and is committed at most once. When Spark replays a batch
     after a crash, the outcome is therefore the same, whichever of a job's tables the first try had reached.
+
+    Keys that rise over time are found by their range. For keys that do not, an `ordered` table sorts each part by key.
     """
 
-    def __init__(self, location: Location, schema: StructType, key: Names):
+    def __init__(self, location: Location, schema: StructType, key: Names, ordered: bool = False):
+        self.ordered = ordered
         self.key = name_list(key)
         self.columns = schema.names
-        self.changes = Table(location, StructType([*schema, *_CHANGE_MARKS]))
+        self.changes = Table(location, StructType([*schema, *_CHANGE_MARKS]), options=_SMALL_PAGES if ordered else None)
 
     def read(self, only: Sequence[str] = ()) -> DataFrame:
         """The current rows. Asking for `only` some columns, the key among them, keeps the rest out of the shuffle."""
@@ -41,6 +52,8 @@ class KeyedTable:
         earlier = self.changes.read_parts(parts)
         if not parts:
             return self._current(earlier, only)
+        if self.ordered:
+            earlier = _at_values(earlier, wanted, on[0])
         if on != self.key:
             return self._current(matching(earlier, wanted.distinct()), only)
         # A whole key is on at most one row per part, so none is hot, and one shuffle can serve all later steps.
@@ -62,7 +75,7 @@ class KeyedTable:
         part = str(batch_id)
         if part not in self.changes.head.parts:
             marked = rows.withColumns({"_batch": F.lit(batch_id), "_deleted": F.lit(delete_when).eqNullSafe(True)})
-            self.changes.commit({**self._folded_before(batch_id), **self.changes.stage(marked, part)})
+            self.changes.commit({**self._folded_before(batch_id), **self._stage(marked, part)})
         return self.changes.read_parts({part: self.changes.head.parts[part]})
 
     def _folded_before(self, batch_id: int) -> Parts:
@@ -77,7 +90,12 @@ class KeyedTable:
         last_changes = greatest_per_group(due, self.key, "_batch")
         # A deletion has to stay for as long as an older part may hold its key.
         folded = last_changes if older else last_changes.where("NOT _deleted")
-        return {**older, **self.changes.stage(folded, str(batch_id - 1))}
+        return {**older, **self._stage(folded, str(batch_id - 1))}
+
+    def _stage(self, rows: DataFrame, part: str) -> Parts:
+        if self.ordered:
+            rows = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+        return self.changes.stage(rows, part)
 
     def _parts_before(self, batch_id: int) -> Parts:
         parts = self.changes.head.parts
@@ -88,3 +106,12 @@ class KeyedTable:
     def _current(self, changes: DataFrame, only: Sequence[str] = ()) -> DataFrame:
         needed = changes.select(*(only or self.columns), "_batch", "_deleted")
         return greatest_per_group(needed, self.key, "_batch").where("NOT _deleted").drop("_batch", "_deleted")
+
+
+def _at_values(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows with the wanted values of the key, by a filter that reaches the scan, or all if the values are many."""
+    values = [row[0] for row in wanted.select(key).distinct().limit(MAX_POINT_LOOKUPS + 1).collect()]
+    if len(values) > MAX_POINT_LOOKUPS:
+        return rows
+    lists = [values[first : first + _VALUES_PER_LIST] for first in range(0, len(values), _VALUES_PER_LIST)]
+    return rows.where(reduce(operator.or_, map(F.col(key).isin, lists), F.lit(False)))

@@ -15,7 +15,7 @@ from stratamart.operators.star import current_prices, resolve_sales, with_sale_d
 from stratamart.schemas import BIGINT, BRONZE, DATE, DIMENSIONS, FIRST_TRADING_DAY, INT, MONEY_TOTAL, STAR, columns
 from stratamart.storage.journal import Journal
 from stratamart.storage.table import Table
-from stratamart.streaming.job import StreamJob, set_aside
+from stratamart.streaming.job import StreamJob
 from stratamart.streaming.keyed_table import KeyedTable
 
 # A raw sale in the order in which rows of one transaction are compared. It is stored to judge later arrivals by.
@@ -45,8 +45,8 @@ class LiveFacts(StreamJob):
         highest = marks.get(str(batch_id - 1))[0]["sales_sk"] if batch_id else 0
         dimensions = {dimension.table: self.warehouse.silver(dimension.table).read() for dimension in DIMENSIONS}
         sales = _winning_sales(table, batch, batch_id, "sales_sk").withColumn("sales_sk", F.col("stored.sales_sk"))
-        facts = resolve_sales(sales.drop("stored", "ingested_at"), dimensions, keys_like=batch)
-        written = table.upsert(batch_id, fill_missing_keys(facts, "sales_sk", F.lit(highest)))
+        keyed = fill_missing_keys(sales.drop("stored", "ingested_at"), "transaction_id", "sales_sk", F.lit(highest))
+        written = table.upsert(batch_id, resolve_sales(keyed, dimensions, keys_like=batch))
         if str(batch_id) not in marks:
             (highest,) = written.agg(F.greatest(F.max("sales_sk"), F.lit(highest))).first()
             marks.record(str(batch_id), [{"sales_sk": highest}])
@@ -119,7 +119,8 @@ class QualityMonitor(StreamJob):
     name = "quality_monitor"
     output_mode = "complete"
     window_days = 7
-    state_partitions = 4
+    # A query fixes its number of state stores from this setting when it first starts.
+    settings = {"spark.sql.shuffle.partitions": "4"}
     counts = ("row_count", "null_ids", "bad_quantities", "unknown_stores", "bad_dates", "bad_rows")
 
     def source(self) -> DataFrame:
@@ -149,17 +150,8 @@ class QualityMonitor(StreamJob):
         self.metrics().replace(windows)
 
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
-        # A query fixes its number of state stores from this setting when it first starts.
-        setting = "spark.sql.shuffle.partitions"
-        partitions = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, self.state_partitions)
-        try:
-            queries = super().start(interval)
-        finally:
-            self.spark.conf.set(setting, partitions)
-        untimed = self.read_inbox("raw_sales").where("ingested_at IS NULL").writeStream
-        writer = untimed.foreachBatch(lambda rows, batch_id: set_aside(self.quarantine(), rows, batch_id))
-        return [*queries, self.launch(writer, "quarantine_progress", interval)]
+        untimed = self.read_inbox("raw_sales").where("ingested_at IS NULL")
+        return [*super().start(interval), self.launch_quarantine(untimed, self.quarantine, interval)]
 
     def result(self) -> DataFrame:
         return self.metrics().read()
