@@ -12,10 +12,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stratamart.plans import bronze_upkeep, gates, gold, history
-from stratamart.plans.archival import archive_files
+from stratamart.plans.archival import ZONES, archive_files, recount_landing
 from stratamart.plans.bronze import catch_up, delivery_ledger
+from stratamart.plans.compaction import TARGET_FILE_BYTES, compact_by_month
 from stratamart.plans.daily import GATES, Policy, run_daily, run_first_load
+from stratamart.plans.erasure import erase_dormant_customers
+from stratamart.plans.rebuild import rebuild
 from stratamart.plans.silver import NULL_SAFE_HISTORY, STANDARD_HISTORY, reserve_sales_keys
+from stratamart.plans.summaries import catalog_inventory
+from stratamart.plans.validation import validate_deliveries
 from stratamart.quality.gate import GateFailure, gate_results, latest_verdicts
 from stratamart.queries.index import all_queries
 from stratamart.schemas import FIRST_TRADING_DAY
@@ -50,6 +55,7 @@ _ARGUMENTS = {
     "feed": dict(choices=_FEEDS),
     "job": dict(choices=_STREAMS),
     "--namespace-prefix": dict(default="", help="put before the catalog names bronze, silver and gold"),
+    "--serial-files": dict(action="store_true", help="list and move files here if executors cannot open the storage"),
     "--run-date": dict(type=date.fromisoformat, default=date.today(), help="default: today"),
     "--load-time": dict(type=datetime.fromisoformat, help=f"default: {SCHEDULED_TIME} on the run date"),
     "--waive": dict(action="append", default=[], choices=GATES, help="go on if this gate fails"),
@@ -60,6 +66,9 @@ _ARGUMENTS = {
     "--append-facts": dict(action=BooleanOptionalAction, help="add and check new sales only; do not restate history"),
     "--adjacent-versions": dict(action="store_true", help="check a version against the next one only"),
     "--first-day": dict(type=date.fromisoformat, default=FIRST_TRADING_DAY, help="the earliest likely sale date"),
+    "--require-files": dict(action="append", default=[], choices=ZONES, help="stop if a source has no file there"),
+    "--cutoff": dict(type=date.fromisoformat, required=True, help="the first day of activity that spares a customer"),
+    "--file-bytes": dict(type=int, default=TARGET_FILE_BYTES, help="the size that data files should have"),
     "--dry-run": dict(action="store_true", help="only store the manifest"),
     "--interval": dict(help="such as '1 minute'; without it, stop when nothing is waiting"),
     "--keep": dict(type=int, default=7, help="how many versions of each table must stay readable"),
@@ -67,7 +76,9 @@ _ARGUMENTS = {
 _WHEN = ("--run-date", "--load-time")
 _MERGING = ("--upsert", "--strict")
 _CHECKING = ("--adjacent-versions", "--first-day")
-_WHOLE_RUN = ("--waive", *_MERGING, "--null-safe-history", "--day-first-dates", "--append-facts", *_CHECKING)
+_POLICY = (*_MERGING, "--null-safe-history", "--day-first-dates", "--append-facts", *_CHECKING)
+_WHOLE_RUN = ("--waive", *_POLICY)
+_DAILY = (*_WHEN, *_WHOLE_RUN, "--require-files", "--serial-files")
 
 Action = Callable[[Warehouse, Namespace], DataFrame | None]
 
@@ -82,7 +93,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if options.command == "rehearse":
             result = all_queries()[options.query](spark, options.extract)
         else:
-            result = options.action(Warehouse(spark, options.root, options.namespace_prefix), options)
+            warehouse = Warehouse(spark, options.root, options.namespace_prefix, options.serial_files)
+            result = options.action(warehouse, options)
     except GateFailure as failure:
         print(failure, file=sys.stderr)
         return 1
@@ -101,15 +113,19 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, purpose: str, action: Action, *arguments: str) -> None:
         added = commands.add_parser(name, help=purpose, description=purpose)
-        added.set_defaults(action=action)
+        added.set_defaults(action=action, serial_files=False, require_files=[])
         for argument in ("root", "--namespace-prefix", *arguments):
             added.add_argument(argument, **_ARGUMENTS[argument])
 
     command("setup", "create the namespaces and tables that are missing", _plain(Warehouse.setup))
     command("first-load", "build all layers from the oldest files", partial(_run, run_first_load), *_WHEN, *_WHOLE_RUN)
-    command("daily", "archive older files and take the newest to Gold", partial(_run, run_daily), *_WHEN, *_WHOLE_RUN)
+    command("daily", "archive older files and take the newest to Gold", partial(_run, run_daily), *_DAILY)
     command("catch-up", "merge every waiting file into Bronze in stamp order", _catch_up, *_MERGING)
-    command("archive", "move all but the newest files to the archive", _archive, "--dry-run")
+    command("archive", "move all but the newest files to the archive", _archive, "--dry-run", "--serial-files")
+    command("recount", "count the files that each zone really holds", _recount, "--require-files", "--serial-files")
+    command("rebuild", "replay all landed and archived files into an empty warehouse", _rebuild, *_POLICY)
+    command("validate", "check every line of the newest files against Gold", _validate, "--day-first-dates")
+    command("inventory", "list the tables that the catalog shows in each namespace", _plain(catalog_inventory))
     command("gate", "check one layer", _gate, "layer", "--run-date", *_CHECKING)
     command("status", "show the last verdict of each gate", _status)
     command("continuous", "take files through all layers as they arrive", _continuous, "--interval", *_WHOLE_RUN)
@@ -117,6 +133,8 @@ def _parser() -> ArgumentParser:
     command("stream", "run one streaming job", _stream, "job", "--interval")
 
     command("deduplicate", "keep one Bronze row per id", _deduplicate, "feed")
+    command("compact", "merge a Bronze table's small files by month", _compact, "feed", "--file-bytes")
+    command("erase-dormant", "erase the details of customers who stopped buying", _erase_dormant, "--cutoff")
     command("correct", "upsert a feed's newest file into Bronze", _correct, "feed", *_WHEN)
     command("reserve-keys", "reserve consecutive keys for new sales", _plain(reserve_sales_keys))
     command("infer-members", "add placeholders for unknown ids", _dated(history.add_inferred_members), "--run-date")
@@ -150,6 +168,7 @@ def _policy(options: Namespace) -> Policy:
         restate_facts=not options.append_facts,
         adjacent_versions=options.adjacent_versions,
         first_day=options.first_day,
+        required_zones=options.require_files,
     )
 
 
@@ -178,6 +197,31 @@ def _archive(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return archive_files(warehouse, dry_run=options.dry_run)
 
 
+def _recount(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    report = recount_landing(warehouse, options.require_files)
+    report.enforce()
+    return report.results
+
+
+def _rebuild(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return rebuild(warehouse, _policy(options))
+
+
+def _validate(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return validate_deliveries(warehouse, options.day_first_dates).where("verdict != 'equal'")
+
+
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    months = compact_by_month(warehouse.bronze(_FEEDS[options.feed].table), options.file_bytes)
+    print(f"months rewritten: {len(months)}")
+
+
+def _erase_dormant(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    erased = erase_dormant_customers(warehouse, options.cutoff)
+    print("The old values remain in the folders that stale-folders lists until you delete those.", file=sys.stderr)
+    return erased
+
+
 def _gate(warehouse: Warehouse, options: Namespace) -> DataFrame:
     checks = {
         "bronze": gates.check_bronze,

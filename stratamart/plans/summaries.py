@@ -3,29 +3,62 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.frames import named, union_all
-from stratamart.functions.numbers import money_total
+from stratamart.frames import named, row_counts, small_frame, union_all
+from stratamart.functions.dates import month_of
+from stratamart.functions.numbers import money_total, total
 from stratamart.operators.star import lacks_a_key
-from stratamart.schemas import STAR, Tables
+from stratamart.plans.compaction import month_files
+from stratamart.schemas import BIGINT, BRONZE, INT, STAR, TEXT, Tables, columns
 from stratamart.storage.warehouse import LAYERS, Warehouse
 
+INVENTORY = columns(layer_name=TEXT, table_name=TEXT, column_count=INT, row_count=BIGINT)
+
+
+def catalog_tables(warehouse: Warehouse) -> dict[str, Tables]:
+    """For each layer whose namespace the catalog lists, the declared tables that a reader finds there by bare name.
+
+    A temporary view hides a table of the same name in every namespace, so such a table is named in full.
+    """
+    spark, listed, found = warehouse.spark, warehouse.namespaces(), {}
+    for layer in (name.removeprefix(warehouse.namespace_prefix) for name in listed):
+        with warehouse.using(layer):
+            entries = spark.sql("SHOW TABLES").collect()
+            hidden = {entry.tableName for entry in entries if entry.isTemporary}
+            found[layer] = {
+                name: spark.table(f"{namespace}.{name}" if name in hidden else name)
+                for namespace, name, is_temporary in entries
+                if not is_temporary and name in BRONZE | STAR
+            }
+    return found
+
 
 def catalog_columns(warehouse: Warehouse) -> DataFrame:
-    """One row per column of every table that the catalog shows in the warehouse, with the table's row count."""
-    spark, tables = warehouse.spark, []
-    for layer in LAYERS:
-        for listed in spark.sql(f"SHOW TABLES IN {warehouse.namespace(layer)}").where("NOT isTemporary").collect():
-            rows = spark.table(f"{listed.namespace}.{listed.tableName}")
-            described = [f"'{name}', {at + 1}, '{data_type}'" for at, (name, data_type) in enumerate(rows.dtypes)]
-            tables.append(
-                rows.agg(F.count("*").alias("row_count")).selectExpr(
-                    f"'{layer}' AS layer_name",
-                    f"'{listed.tableName}' AS table_name",
-                    f"stack({len(described)}, {', '.join(described)}) AS (column_name, column_no, data_type)",
-                    "row_count",
-                )
-            )
-    return union_all(tables)
+    """One row per column of the `catalog_tables`, with the table's row count."""
+
+    def describe(layer: str, table: str, rows: DataFrame) -> DataFrame:
+        described = [f"'{name}', {at + 1}, '{data_type}'" for at, (name, data_type) in enumerate(rows.dtypes)]
+        return rows.agg(F.count("*").alias("row_count")).selectExpr(
+            f"'{layer}' AS layer_name",
+            f"'{table}' AS table_name",
+            f"stack({len(described)}, {', '.join(described)}) AS (column_name, column_no, data_type)",
+            "row_count",
+        )
+
+    found = catalog_tables(warehouse)
+    return union_all(describe(layer, *table) for layer in found for table in found[layer].items())
+
+
+def catalog_inventory(warehouse: Warehouse) -> DataFrame:
+    """The columns and rows of each of the `catalog_tables`. A namespace without any gets one row of nulls."""
+    found, records = catalog_tables(warehouse), []
+    for layer, tables in found.items():
+        sizes = row_counts(tables) if tables else {}
+        described = [
+            {"table_name": name, "column_count": len(rows.columns), "row_count": sizes[name]}
+            for name, rows in tables.items()
+        ]
+        records += [{"layer_name": layer, **table} for table in described or [{}]]
+    return small_frame(warehouse.spark, records, INVENTORY)
 
 
 def star_summary(star: Tables) -> DataFrame:
@@ -79,6 +112,19 @@ def month_summary(monthly_facts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def compaction_summary(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per load month, what the compacted Bronze sales hold, and how many files held them before and after."""
+    contents = after.groupBy(month_of("ingested_at").alias("load_month")).agg(
+        F.size(F.collect_set(F.col("ingested_at").cast("date"))).alias("load_dates"),
+        *named(row_count=F.count("*"), transaction_count=F.count_distinct("transaction_id")),
+        total("quantity").alias("total_quantity"),
+    )
+    old = month_files(before).groupBy("load_month").agg(F.count("*").alias("files_before"))
+    new = month_files(after).groupBy("load_month").agg(*named(files_after=F.count("*"), bytes_after=F.sum("bytes")))
+    figures = union_all([contents, old, new])
+    return figures.groupBy("load_month").agg(*[F.max(name).alias(name) for name in figures.columns[1:]])
+
+
 def with_fact_counts(customers: DataFrame, facts: DataFrame) -> DataFrame:
     """Add `fact_rows`, the number of facts that point at each customer version."""
     counts = facts.groupBy("customer_sk").agg(F.count("*").alias("fact_rows"))

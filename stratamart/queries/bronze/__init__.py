@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from stratamart.analytics.estimates import dominant_ids
 from stratamart.plans.bronze import NEWEST, catch_up, delivery_ledger, load_bronze, load_report, select_deliveries
 from stratamart.plans.bronze_upkeep import apply_corrections, deduplicate
+from stratamart.plans.compaction import compact_by_month
 from stratamart.plans.gates import check_bronze
+from stratamart.plans.summaries import compaction_summary
 from stratamart.quality import bronze as profiles
 from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE, open_sandbox
 from stratamart.schemas import BRONZE, DIMENSIONS, FIRST_TRADING_DAY
@@ -61,6 +63,16 @@ def bronze_sales_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.bronze(SALES.table).read().join(removed, SALES.key, "left").fillna({"removed_rows": 0})
 
 
+def bronze_sales_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and files of each load month, after Bronze sales were stored day by day and then compacted."""
+    table = open_sandbox(spark, folder).bronze(SALES.table)
+    by_day = Extract(spark, folder)[SALES.table].withColumn("load_date", F.col("ingested_at").cast("date"))
+    table.commit(table.stage_pieces(by_day.hint("rebalance", "load_date"), F.col("load_date")))
+    before = table.read()
+    compact_by_month(table)
+    return compaction_summary(before, table.read())
+
+
 def sales_corrections_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The inserts and corrections that upserting the newest sales file makes."""
     return _corrections(spark, folder, SALES, "old_quantity")

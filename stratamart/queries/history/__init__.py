@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from stratamart.analytics import prices
 from stratamart.analytics.customers import facts_as_of
+from stratamart.frames import union_all
 from stratamart.operators.cleansing import customer_snapshot
 from stratamart.operators.history import expire_changed
-from stratamart.plans import history
+from stratamart.plans import erasure, history
 from stratamart.plans.silver import STANDARD_HISTORY
 from stratamart.plans.summaries import with_fact_counts
 from stratamart.quality.customers import change_preview, history_problems, identity_clusters
@@ -67,6 +68,17 @@ def retire_absent_customers(spark: SparkSession, folder: str) -> DataFrame:
     return with_fact_counts(versions, extract["fact_sales"])
 
 
+def dormant_customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer rows of all three layers after erasing the details of those who bought nothing for a year."""
+    warehouse = open_sandbox(spark, folder, ["raw_customers", "raw_sales", "dim_customer", "fact_sales"])
+    warehouse.gold("dim_customer").copy_from(warehouse.silver("dim_customer"))
+    erased = erasure.erase_dormant_customers(warehouse, RUN_DATE.replace(year=RUN_DATE.year - 1))
+    tables = erasure.customer_tables(warehouse)
+    stored = union_all(table.read().selectExpr(f"'{layer}' AS layer_name", "*") for layer, table in tables.items())
+    shown = stored.select("layer_name", "customer_sk", "customer_id", "customer_name", "email", "city", "address")
+    return erasure.with_erased(shown, erased).select(*shown.columns, "erased")
+
+
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's cluster of accounts linked by shared emails and addresses."""
     return identity_clusters(Extract(spark, folder)["raw_customers"])

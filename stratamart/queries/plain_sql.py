@@ -11,5 +11,9 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 def plain_sql(name: str) -> str:
     """The statement in `<name>.sql`, with those it builds on filled in as subqueries."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    return with_includes(_FILES[name].read_text(encoding="utf-8"))
+
+
+def with_includes(text: str) -> str:
+    """A statement with each `${name}` replaced by that statement."""
     return re.sub(r"\$\{(\w+)\}", lambda included: f"(\n{plain_sql(included[1])})", text)

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stratamart.frames import union_all
 from stratamart.operators.star import join_dimensions
 from stratamart.plans.archival import archival_manifest, check_landing
 from stratamart.plans.bronze import NEWEST, OLDEST
@@ -11,26 +12,50 @@ from stratamart.plans.daily import GATES, run_daily, run_first_load, run_increme
 from stratamart.plans.drill import run_recovery_drill
 from stratamart.plans.gates import check_bronze, check_gold, check_silver
 from stratamart.plans.gold import publish_gold
-from stratamart.plans.summaries import catalog_columns, id_summary
+from stratamart.plans.rebuild import rebuild
+from stratamart.plans.silver import load_silver
+from stratamart.plans.summaries import catalog_columns, catalog_inventory, id_summary
+from stratamart.plans.validation import validate_deliveries
 from stratamart.quality.gate import GateFailure, gate_results, latest_verdicts
 from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE, open_sandbox, stored_table
 from stratamart.schemas import BRONZE, FIRST_TRADING_DAY, STAR
 from stratamart.session import in_parallel
 from stratamart.sources.extract import Extract
 from stratamart.sources.feeds import FEEDS
+from stratamart.storage.warehouse import Warehouse
 
 _STORED_TABLES = (*BRONZE, *STAR)
 
 
 def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog's columns and row counts after setting up, loading the extract, and setting up again."""
-    extract, warehouse = Extract(spark, folder), open_sandbox(spark, folder, catalog=True)
-    warehouse.setup()
-    in_parallel(spark, [partial(stored_table(warehouse, name).append, extract[name]) for name in _STORED_TABLES])
+    warehouse = _set_up_and_loaded(spark, folder)
     warehouse.setup()
     return catalog_columns(warehouse)
 
 
+def warehouse_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables that each namespace shows after the setup, after Gold is published, and after a Silver load."""
+    warehouse, stocks = _set_up_and_loaded(spark, folder), []
+    steps = {"setup": Warehouse.setup, "published": publish_gold, "loaded": partial(load_silver, run_date=RUN_DATE)}
+    for stage, step in steps.items():
+        step(warehouse)
+        stocks.append(catalog_inventory(warehouse).selectExpr(f"'{stage}' AS stage_name", "*"))
+    return union_all(stocks)
+
+
+def warehouse_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of each Silver table after each day of rebuilding a lost warehouse from its delivered files."""
+    return rebuild(open_sandbox(spark, folder, feeds=FEEDS))
+
+
+def source_to_gold_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each line of the newest files shows in Gold after they were loaded, and which values do not."""
+    warehouse = open_sandbox(spark, folder, _STORED_TABLES, FEEDS, landed=NEWEST)
+    run_incremental_load(warehouse, RUN_DATE, LOAD_TIME, waived=GATES)
+    return validate_deliveries(warehouse)
+
+
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """The task log of a daily run in which each gate that stops it is waived for the next attempt."""
     warehouse = open_sandbox(spark, folder, _STORED_TABLES, FEEDS)
@@ -89,6 +114,13 @@ def gate_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return latest_verdicts(gate_results(warehouse).read())
 
 
+def _set_up_and_loaded(spark: SparkSession, folder: str) -> Warehouse:
+    extract, warehouse = Extract(spark, folder), open_sandbox(spark, folder, catalog=True)
+    warehouse.setup()
+    in_parallel(spark, [partial(stored_table(warehouse, name).append, extract[name]) for name in _STORED_TABLES])
+    return warehouse
+
+
 def _described_facts(facts: DataFrame, *dimensions: DataFrame) -> DataFrame:
     described = [name for dimension in dimensions for name in dimension.columns[1:]]
     return join_dimensions(facts, *dimensions).select("transaction_id", *described, "quantity", "amount", "txn_date")
