@@ -43,6 +43,26 @@ def bag(rows: DataFrame | Iterable[tuple], *names: str) -> Counter:
     return Counter(map(tuple, rows))
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Compute the rows and return the plan that Spark ended up running."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute the rows and return how many the scans of files handed on, after skipping what they could."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def store(warehouse: Warehouse, **tables: list[tuple]) -> None:
     """Make the rows the content of these Bronze or Silver tables."""
     for name, rows in tables.items():

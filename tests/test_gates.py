@@ -7,7 +7,8 @@ import pytest
 
 from stratamart import Warehouse
 from stratamart.frames import union_all
-from stratamart.plans.gates import check_bronze, check_silver
+from stratamart.plans.gates import check_bronze, check_gold, check_silver
+from stratamart.plans.gold import publish_gold
 from stratamart.quality.checks import bronze_checks, gold_checks, silver_checks
 from stratamart.quality.gate import GateFailure, gate_results, latest_verdicts, record_gate
 from stratamart.schemas import FIRST_TRADING_DAY, OPEN_END
@@ -123,11 +124,23 @@ def test_a_bronze_gate_on_new_sales_accepts_a_quiet_day_and_finds_a_repeat_of_an
     warehouse = Warehouse(large_spark, str(tmp_path), None)
     store(warehouse, **SOUND_BRONZE)
     for _ in range(2):
-        check_bronze(warehouse, new_sales_only=True).enforce()
+        assert bag(check_bronze(warehouse, new_sales_only=True).results, "row_count", "status") == {(1, "PASS"): 16}
     warehouse.bronze("raw_sales").append(frame(large_spark, "raw_sales", SOUND_BRONZE["raw_sales"]))
     assert check_bronze(warehouse, new_sales_only=True).failed_checks == ["raw_sales.duplicate_id"]
 
 
+def test_old_facts_are_checked_again_when_a_dimension_loses_a_key(warehouse):
+    def failed_checks():
+        publish_gold(warehouse)
+        reports = [check_silver(warehouse, False, True), check_gold(warehouse, FIRST_TRADING_DAY, DAY, True)]
+        return [report.failed_checks for report in reports]
+
+    store(warehouse, **SOUND_STAR)
+    assert failed_checks() == [[], []]
+    store(warehouse, dim_store=[(2, 7, "Mill", "West")], dim_product=[(1, 7, "Tea", "Drinks", Decimal(3), DAY)])
+    assert failed_checks() == failed_checks() == [["store_orphan"], ["store_orphan"]]
+
+
 def test_all_results_are_recorded_before_a_failure_is_raised(spark, warehouse):
     schema = "check_name string, failures bigint, status string"
     report = record_gate(warehouse, "door", frame(spark, schema, [("lock", 2, "FAIL"), ("hinge", 0, "PASS")]))

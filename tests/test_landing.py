@@ -7,12 +7,14 @@ import pytest
 
 from stratamart import Warehouse
 from stratamart.plans import bronze
-from stratamart.plans.archival import LISTING_TABLE, archive_files, check_landing, planned_moves
+from stratamart.plans.archival import LISTING_TABLE, archive_files, check_landing, planned_moves, recount_landing
 from stratamart.quality.gate import GateFailure
 from stratamart.sources.feeds import SALES, STORES
 from stratamart.sources.landing import read_deliveries, waiting_deliveries, write_files
-from stratamart.storage.bulk_files import move_files
+from stratamart.storage import bulk_files
+from stratamart.storage.bulk_files import list_files, move_files
 from stratamart.storage.journal import Journal
+from stratamart.storage.location import UnreachableFromTasks
 from tests.support import bag, deliver, frame, local_path
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 4 - month) for month in (1, 2, 3))
@@ -25,7 +27,7 @@ def anywhere(request, spark, warehouse, tmp_path):
         return warehouse
     mount = f"mount{uuid4().hex}"
     spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
-    return Warehouse(spark, f"viewfs://{mount}/data/shop", None)
+    return Warehouse(spark, f"viewfs://{mount}/data/shop", None, serial_files=True)
 
 
 def read_stores(warehouse):
@@ -116,7 +118,7 @@ def test_an_interrupted_archival_is_finished_and_loses_no_file(anywhere):
     warehouse = anywhere
     *older, newest = [deliver(warehouse, SALES, stamp, str(stamp)) for stamp in (JANUARY, FEBRUARY, MARCH)]
     planned = planned_moves(archive_files(warehouse, dry_run=True))
-    assert move_files(warehouse.root, planned.where(planned.file_path.endswith(older[0]))) == 1
+    assert move_files(warehouse.root, planned.where(planned.file_path.endswith(older[0])), warehouse.serial_files) == 1
     check_landing(warehouse, archive_files(warehouse)).enforce()
     assert warehouse.landing.names() == [newest]
     assert (warehouse.root / "archive/sftp/sales").names() == sorted(older)
@@ -139,3 +141,33 @@ def test_a_file_without_a_real_stamp_stays_and_fails_the_gate(warehouse):
     with pytest.raises(GateFailure, match="sftp.stores"):
         check_landing(warehouse, archive_files(warehouse)).enforce()
     assert len(warehouse.landing.names()) == 2
+
+
+@pytest.mark.parametrize("anywhere", ["mounted"], indirect=True)
+def test_files_are_handled_in_this_process_only_on_request(anywhere):
+    deliver(anywhere, STORES, JANUARY)
+    with pytest.raises(UnreachableFromTasks):
+        archive_files(Warehouse(anywhere.spark, anywhere.root.uri, None))
+
+
+def test_a_listing_in_batches_has_every_file_but_the_checksums(anywhere, monkeypatch):
+    monkeypatch.setattr(bulk_files, "ROWS_PER_BATCH", 2)
+    names = [".hidden", "_a", "a b%20[c]", "é.csv", "z"]
+    for name in names:
+        (anywhere.landing / name).write_once("text")
+    listing = list_files(anywhere.root, ["sftp-landing", "absent"], anywhere.serial_files)
+    assert bag(listing, "file_path", "size_bytes") == bag((f"sftp-landing/{name}", 4) for name in names)
+
+
+def test_the_recount_goes_by_the_folders_and_not_by_the_manifest(warehouse):
+    for stamp in (JANUARY, FEBRUARY):
+        kept = deliver(warehouse, STORES, stamp)
+    manifest = archive_files(warehouse)
+    report = recount_landing(warehouse)
+    assert report.failed_checks == []
+    assert bag(report.results.where("status != 'MISSING'")) == bag([("sftp", "stores", 1, 1, "OK", kept)])
+    assert recount_landing(warehouse, ["sftp"]).failed_checks == ["sftp.customers", "sftp.products", "sftp.sales"]
+
+    deliver(warehouse, STORES, MARCH)
+    assert check_landing(warehouse, manifest).failed_checks == []
+    assert recount_landing(warehouse).failed_checks == ["sftp.stores"]

@@ -55,11 +55,16 @@ def test_new_keys_are_distinct_and_do_not_depend_on_the_split(spark):
 
 def test_only_missing_keys_are_filled(spark):
     rows = spark.range(0, 1000, 1, 7).withColumn("sk", F.expr("if(id % 2 = 0, id, NULL)"))
-    keys = dict(fill_missing_keys(rows, "sk", highest_key("sk", rows)).collect())
+    keys = dict(fill_missing_keys(rows, "id", "sk", highest_key("sk", rows)).collect())
     assert len(set(keys.values())) == 1000
     assert all(key == number if number % 2 == 0 else key > 998 for number, key in keys.items())
 
 
+def test_keys_grow_in_proportion_to_the_new_rows(spark):
+    keyed = with_new_keys(spark.range(1_000_000), "id", "sk", F.lit(0))
+    assert keyed.agg(F.max("sk")).first()[0] < 2_000_000
+
+
 def test_a_new_member_does_not_inherit_the_facts_of_an_orphan_key(spark):
     stores = frame(spark, "dim_store", [(1, 10, "Old", "North")])
     facts = frame(spark, "store_sk bigint", [(500_000,), (None,), (2**63 - 1,)])

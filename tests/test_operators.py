@@ -15,6 +15,7 @@ from stratamart.operators.ordering import with_next, with_next_in_group, with_ro
 from stratamart.operators.pairs import repeated_pairs
 from stratamart.operators.skew import is_skewed
 from stratamart.operators.spans import as_of_join, in_force_on
+from stratamart.storage.scratch import shared_folder
 from tests.support import bag, frame
 
 DAYS = [date.min, date.max, *[date(2023, 1, 1) + timedelta(days=days) for days in range(0, 300, 7)]]
@@ -119,6 +120,8 @@ def test_components_span_a_chain_that_no_task_sees_whole(large_spark):
     large_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
     chain = random.Random(6).sample(range(-100, 200), 300)
     links = [*itertools.pairwise(chain), *[(1099, leaf) for leaf in range(1000, 1099)], (5000, 5000)]
+    stored = len(shared_folder(large_spark).names())
     roots = component_roots(frame(large_spark, "one bigint, other bigint", links), edges_in_memory=20)
     expected = dict.fromkeys(range(-99, 200), -100) | dict.fromkeys(range(1001, 1100), 1000)
     assert bag(roots) == bag(expected.items())
+    assert len(shared_folder(large_spark).names()) == stored + 1

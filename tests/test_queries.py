@@ -6,7 +6,7 @@ import pytest
 
 from stratamart.queries.index import all_queries
 from stratamart.queries.plain_sql import plain_sql
-from stratamart.schemas import DIMENSIONS
+from stratamart.schemas import DIMENSIONS, STAR_TABLE_OF
 from tests.extracts import awkward_tables, write_extract
 from tests.support import AS_IF_LARGE, bag, database, session_with
 
@@ -25,6 +25,7 @@ KEYED_LOADS = {
 PARTLY_STATED = {
     "inferred_dimension_members": "unknown_members",
     "stream_fact_load": "streamed_facts",
+    "bronze_sales_compaction": "sales_by_load_month",
     "approx_distinct_buyers": "sales_to_known_buyers",
     "approx_amount_quantiles": "amount_ranges",
     "audit_sample": "audit_strata",
@@ -34,7 +35,7 @@ PARTLY_STATED = {
     "customer_lapse_scores": "lapse_outcomes",
     "product_recommendations": "recommendation_ranks",
 }
-UNSTATED = ["approx_hot_keys", "stream_all_layers"]
+UNSTATED = ["approx_hot_keys", "stream_all_layers", "warehouse_rebuild"]
 EXACT = [name for name in QUERIES if name not in [*KEYED_LOADS, *PARTLY_STATED, *UNSTATED]]
 
 pytestmark = pytest.mark.parametrize("case", ["sample", "awkward", "shuffled", "empty"])
@@ -130,12 +131,40 @@ def test_hot_ids_are_within_their_bounds(name, result, db):
 @pytest.mark.parametrize("name", ["stream_all_layers"])
 def test_the_continuous_warehouse_ends_with_every_file_merged_and_gold_as_large_as_silver(name, result, db):
     sizes = dict(rows_of(result.sort_by("batch_no").select(["task_name", "layer_rows"])))
-    ledger = db.sql(f"SELECT max(row_count) FROM ({plain_sql('missed_deliveries_catch_up')}) GROUP BY table_name")
-    assert sizes.get("bronze", 0) == sum(row[0] for row in ledger.fetchall())
+    assert sizes.get("bronze", 0) == db.sql(plain_sql("bronze_rows_after_late_files")).fetchall()[0][0]
     assert sizes.get("gold") == sizes.get("silver")
     assert len(set(rows_of(result.select(["batch_no", "task_no"])))) == result.num_rows == 2 * len(sizes)
 
 
+@pytest.mark.parametrize("name", ["bronze_sales_compaction"])
+def test_compaction_leaves_one_file_for_a_small_month(name, result):
+    for month in result.to_pylist():
+        assert month["files_before"] >= max(month["load_dates"], 1)
+        assert month["files_after"] == 1 and month["bytes_after"] > 0
+
+
+@pytest.mark.parametrize("name", ["warehouse_rebuild"])
+def test_a_rebuild_equals_the_loads_stated_in_sql_applied_day_by_day(name, result, db):
+    def keep(table, statement):
+        db.execute(f"CREATE OR REPLACE TEMPORARY TABLE {table} AS {statement}")
+
+    deliveries = db.sql(f"SELECT file_ts, table_name, file_name FROM ({plain_sql('deliveries')}) ORDER BY ALL").fetchall()
+    keep("all_lines", "FROM landed_lines")
+    for table in (*STAR_TABLE_OF, *STAR_TABLE_OF.values()):
+        keep(table, f"FROM {table} LIMIT 0")
+    expected = []
+    for number, day in enumerate(sorted({stamp.date() for stamp, _, _ in deliveries}), start=2):
+        files = {table: file for stamp, table, file in deliveries if stamp.date() == day}
+        keep("landed_lines", f"FROM all_lines WHERE file_name IN {list(files.values())}")
+        for raw in STAR_TABLE_OF:
+            keep(raw, plain_sql(f"bronze_{raw.removeprefix('raw_')}_load"))
+        figures = {table: rest for table, *rest in db.sql(plain_sql("silver_layer_run")).fetchall()}
+        for (raw, table), loaded in zip(STAR_TABLE_OF.items(), ("customers", "products", "stores", "facts")):
+            keep(table, plain_sql(f"loaded_{loaded}").replace("1_000_", f"{number}_000_", 1))
+            expected.append((day, table, files.get(raw), len(db.sql(f"FROM {raw}")), *figures[table]))
+    assert bag(rows_of(result)) == bag(expected)
+
+
 def rows_of(table):
     return list(zip(*[column.to_pylist() for column in table.columns]))
 

@@ -1,5 +1,6 @@
 """A small shop's first days, from files to Gold. The people and their purchases are made up."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -9,8 +10,13 @@ from pyspark.errors import StreamingQueryException
 from stratamart import Warehouse
 from stratamart.analytics.sales import wide_sales
 from stratamart.cli import main
+from stratamart.operators import star
+from stratamart.plans.archival import archive_files, planned_moves
+from stratamart.plans.bronze import delivery_ledger
 from stratamart.plans.daily import Policy, run_daily, run_first_load
-from stratamart.plans.drill import OUTAGES, run_recovery_drill
+from stratamart.plans.drill import OUTAGES, BrokenOff, UnreliableWarehouse, run_recovery_drill
+from stratamart.plans.rebuild import rebuild
+from stratamart.plans.validation import validate_deliveries
 from stratamart.quality.gate import GateFailure
 from stratamart.schemas import OPEN_END
 from stratamart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, STORES
@@ -80,6 +86,78 @@ def test_a_failed_gate_stops_the_continuous_warehouse_until_it_is_waived(warehou
     assert warehouse.bronze("raw_stores").read().count() == 2
 
 
+def test_late_and_same_day_files_leave_the_latest_address_active_and_no_version_inverted(warehouse):
+    def versions_after(stamp, city):
+        deliver_a_move(warehouse, stamp, city)
+        ContinuousWarehouse(warehouse).run()
+        return bag(warehouse.gold("dim_customer").read(), "city", "start_date", "end_date", "is_active")
+
+    deliver_first_day(warehouse)
+    ContinuousWarehouse(warehouse).run()
+    first, since = ("Oakby", FIRST.date(), date(2024, 3, 9), 0), date(2024, 3, 10)
+    assert versions_after(datetime(2024, 3, 10, 6), "Oslo") == bag([first, ("Oslo", since, OPEN_END, 1)])
+    assert versions_after(datetime(2024, 3, 5, 6), "Bergen") == bag([first, ("Oslo", since, OPEN_END, 1)])
+    assert versions_after(datetime(2024, 3, 10, 9), "Molde") == bag([first, ("Molde", since, OPEN_END, 1)])
+    late = delivery_ledger(warehouse).read().where("day(file_ts) = 5")
+    assert bag(late, "updated_rows", "skipped_lines") == bag([(0, 1)])
+
+
+def test_a_delivery_that_a_misnamed_file_sends_to_the_archive_is_still_loaded(warehouse):
+    deliver_first_day(warehouse)
+    backup = f"{SALES.prefix}_09032024000000.csv.bak"
+    (warehouse.landing / backup).write_once("")
+    run_daily(warehouse, FIRST.date(), FIRST)
+    assert published(warehouse) == bag([FIRST_SALE])
+    assert warehouse.landing.names("sales*") == [backup] and len(warehouse.landing_archive("sales").names()) == 1
+    assert planned_moves(archive_files(warehouse)).isEmpty()
+    assert bag(validate_deliveries(warehouse), "verdict") == {("equal",): 4}
+
+
+def test_a_source_that_sent_nothing_stops_a_run_that_requires_it(warehouse):
+    deliver(warehouse, STORES, datetime(2024, 2, 1))
+    policy = Policy(required_zones=["sftp"])
+    with pytest.raises(GateFailure, match="archival failed: sftp.customers, sftp.products, sftp.sales"):
+        run_daily(warehouse, FIRST.date(), FIRST, policy=policy)
+    assert not warehouse.bronze("raw_stores").exists
+    deliver_first_day(warehouse)
+    run_daily(warehouse, FIRST.date(), FIRST, policy=policy)
+    assert published(warehouse) == bag([FIRST_SALE])
+
+
+def test_a_late_key_with_a_new_price_passes_the_gate_and_a_mispriced_new_fact_does_not(warehouse, monkeypatch):
+    policy = Policy(feeds=[CUSTOMERS, replace(PRODUCTS, updates=True), STORES, SALES], restate_facts=False)
+    deliver_first_day(warehouse)
+    deliver(warehouse, SALES, FIRST.replace(hour=6), "1,7,7,7,2,2024-02-29", "2,8,7,7,1,2024-02-29")
+    run_daily(warehouse, FIRST.date(), FIRST, ["gold_gate"], policy)
+    deliver(warehouse, CUSTOMERS, SECOND, "8,Bo Ek,bo@example.test,Elm,2 Dock Road,")
+    deliver(warehouse, PRODUCTS, SECOND, "7,Tea,Drinks,9.99")
+    run_daily(warehouse, SECOND.date(), SECOND, policy=policy)
+    assert published(warehouse) == bag([FIRST_SALE, (2, "Bo Ek", "Elm", Decimal("2.50"))])
+
+    monkeypatch.setattr(star, "line_amount", lambda quantity, unit_price: unit_price)
+    deliver(warehouse, SALES, THIRD, "3,7,7,7,2,2024-03-02")
+    with pytest.raises(GateFailure, match="silver_gate failed: amount_mismatch"):
+        run_daily(warehouse, THIRD.date(), THIRD, policy=policy)
+
+
+def test_corrections_that_could_never_reach_appended_facts_are_refused():
+    with pytest.raises(ValueError, match="no correction would reach"):
+        Policy(feeds=[replace(SALES, updates=True)], restate_facts=False)
+
+
+def test_a_rebuild_that_is_broken_off_brings_back_each_days_history(warehouse):
+    deliver_first_day(warehouse)
+    deliver_a_move(warehouse, THIRD, "Elm")
+    archive_files(warehouse)
+    with pytest.raises(BrokenOff):
+        rebuild(UnreliableWarehouse(warehouse, lambda layer, name: layer == "gold"))
+    figures = rebuild(warehouse).where("table_name = 'dim_customer'")
+    assert bag(figures, "run_date", "total_rows", "added_rows") == bag([(FIRST.date(), 1, 1), (THIRD.date(), 2, 1)])
+    history = [("Oakby", FIRST.date(), SECOND.date()), ("Elm", THIRD.date(), OPEN_END)]
+    assert bag(warehouse.gold("dim_customer").read(), "city", "start_date", "end_date") == bag(history)
+    assert warehouse.silver("dim_customer").head.number == 2
+
+
 def test_the_command_line_stops_at_a_gate_and_goes_on_when_it_is_waived(spark, tmp_path, capsys):
     warehouse = Warehouse(spark, str(tmp_path), "cli_")
     where = [str(tmp_path), "--namespace-prefix", "cli_"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratamart import Warehouse
 from stratamart.operators.keys import fill_missing_keys
+from stratamart.plans.summaries import catalog_inventory
 from stratamart.schemas import BIGINT, columns
 from stratamart.storage.location import Location
 from stratamart.storage.scratch import materialize, scratch_scope
@@ -55,7 +56,7 @@ def test_tasks_that_die_halfway_leave_no_rows_or_keys_twice(spark, warehouse):
 
     rows = spark.range(0, 50_000, 1, 2).mapInArrow(dying_once, NUMBERS).withColumn("sk", F.lit(None).cast(BIGINT))
     table = warehouse.table("keyed")
-    table.replace(fill_missing_keys(rows, "sk", F.lit(0)))
+    table.replace(fill_missing_keys(rows, "id", "sk", F.lit(0)))
     assert table.read().agg(F.count("*"), F.count_distinct("id"), F.count_distinct("sk")).first() == (50_000,) * 3
 
 
@@ -145,3 +146,29 @@ def test_sql_sees_each_commit_and_a_second_setup_harms_nothing(spark, tmp_path):
     assert session.sql("SELECT store_name FROM dim_store").collect() == [("Mill",)]
     with pytest.raises(ValueError, match="choose another prefix"):
         Warehouse(session, str(tmp_path / "other"), "shop_").setup()
+
+
+def test_an_inventory_reads_each_namespace_and_goes_back_to_the_callers(spark, tmp_path):
+    session = session_with(spark, {})
+    warehouse = Warehouse(session, str(tmp_path), "stock_")
+    assert catalog_inventory(warehouse).isEmpty() and warehouse.namespaces() == []
+    store(warehouse, dim_store=[(1, 10, "Mill", "West")])
+    warehouse.gold("dim_store").create()
+    warehouse.use("bronze")
+    session.range(9).createTempView("dim_store")
+    expected = [("bronze", None, None, None), ("silver", "dim_store", 4, 1), ("gold", "dim_store", 4, 0)]
+    assert bag(catalog_inventory(warehouse)) == bag(expected)
+    with pytest.raises(OSError), warehouse.using("gold"):
+        raise OSError("storage is away")
+    assert session.catalog.currentDatabase() == "stock_bronze"
+
+
+def test_several_new_parts_are_copied_each_to_a_part_of_its_own(spark, warehouse, tmp_path):
+    spark.range(100, 103).write.parquet(str(tmp_path / "elsewhere"))
+    table, copy = warehouse.table("numbers", NUMBERS), warehouse.table("copy", NUMBERS)
+    table.link(Location(spark, str(tmp_path / "elsewhere")))
+    table.swap_parts((), table.stage_pieces(spark.range(9), F.col("id") % 3))
+    copy.copy_from(table)
+    assert len(copy.head.parts) == 4
+    for source, copied in copy.head.parts.items():
+        assert ids(copy.read_parts({"": copied})) == ids(table.read_parts({"": source}))

@@ -14,10 +14,11 @@ from stratamart.sources.feeds import SALES
 from stratamart.streaming import keyed_table
 from stratamart.streaming.customers import AddressHistory, CurrentCustomers, SalesBeforeCustomer
 from stratamart.streaming.files import SalesFileIngest
+from stratamart.streaming.job import inbox
 from stratamart.streaming.replay import replay_rows
 from stratamart.streaming.sales import LiveFacts, QualityMonitor, StoreDailyTotals
 from tests.extracts import awkward_tables, write_extract
-from tests.support import bag, database, deliver, frame
+from tests.support import bag, database, deliver, frame, rows_scanned
 
 
 def crashing(job):
@@ -65,6 +66,29 @@ def test_a_crash_in_every_batch_loses_and_doubles_nothing(spark, extract, job, s
         assert bag(job(warehouse).quarantine().read()) == bag(tables[streamed[0]].where(quarantined))
 
 
+@pytest.mark.parametrize("job, table_of", [(CurrentCustomers, "customers"), (AddressHistory, "records")])
+def test_a_small_batch_reads_and_writes_a_small_part_of_a_large_state(spark, warehouse, job, table_of, monkeypatch):
+    def feed(name, ids, city, days):
+        blanks = [f"string(NULL) AS {column}" for column in ("customer_name", "email", "address", "last_updated")]
+        time = f"explode(transform(array({days}), day -> make_timestamp_ntz(2024, 1, day, 0, 0, 0))) AS ingested_at"
+        rows = ids.selectExpr("id AS customer_id", f"'{city}' AS city", *blanks, time)
+        rows.write.parquet((inbox(warehouse, "raw_customers") / name).uri)
+        job(warehouse).run()
+
+    feed("history", spark.range(50_000), "Oakby", "1, 2, 3")
+    scanned, rows_before = [], keyed_table.KeyedTable.rows_before
+
+    def measured(*arguments, **options):
+        scanned.append(rows_scanned(rows_before(*arguments, **options)))
+        return rows_before(*arguments, **options)
+
+    monkeypatch.setattr(keyed_table.KeyedTable, "rows_before", measured)
+    feed("moves", spark.range(0, 50_000, 4500), "Elm", "9")
+    changes = getattr(job(warehouse), table_of)().changes
+    assert sum(scanned) <= 15_000
+    assert changes.read().where("_batch = 1").count() == (12 if job is CurrentCustomers else 24)
+
+
 def test_an_earlier_file_that_comes_late_wins_and_finished_files_are_archived(warehouse):
     later = deliver(warehouse, SALES, datetime(2024, 2, 1), "1,7,7,7,9,", "2,7,7,7,9,")
     crashing(SalesFileIngest)(warehouse).run()

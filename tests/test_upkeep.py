@@ -1,13 +1,13 @@
 """What the loads and upkeep jobs leave in storage, and that running them again changes nothing."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from stratamart.plans import bronze_upkeep, gold, history, silver
+from stratamart.plans import bronze_upkeep, compaction, erasure, fact_ranges, gold, history, silver
 from stratamart.quality.customers import history_problems
 from stratamart.quality.facts import orphan_keys
 from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE, open_sandbox, stored_table
@@ -102,6 +102,86 @@ def test_appended_facts_keep_their_price_and_gain_keys_that_arrive_late(warehous
     assert first_load < files(facts)
 
 
+def test_one_late_key_leaves_all_other_id_ranges_untouched_in_silver_and_gold(warehouse):
+    add_sales(warehouse, *[(sale, None, None, 7 if sale == 9000 else None, 1) for sale in range(40_000)])
+    states = []
+    for stores in ([], [(7, "Mill", "West", LOAD_TIME)]):
+        store(warehouse, raw_stores=stores)
+        silver.load_silver(warehouse, RUN_DATE, restate_facts=False)
+        gold.publish_gold(warehouse)
+        states.append([files(warehouse.silver("fact_sales")), files(warehouse.gold("fact_sales"))])
+    for before, after in zip(*states):
+        rewritten = warehouse.spark.read.parquet(*(after - before))
+        low, high, size, keyed = rewritten.selectExpr(
+            "min(transaction_id)", "max(transaction_id)", "count(*)", "count(store_sk)"
+        ).first()
+        assert size == high - low + 1 < 10_000 and keyed == len(before - after) == 1
+    assert warehouse.gold("fact_sales").read().count() == 40_000
+
+
+def test_small_appends_do_not_pile_up_folders(warehouse, monkeypatch):
+    monkeypatch.setattr(fact_ranges, "MAX_SHORT_PARTS", 1)
+    for sale in range(4):
+        add_sales(warehouse, (sale, 7, 7, 7, 1))
+        silver.load_silver(warehouse, RUN_DATE, restate_facts=False)
+    facts = warehouse.silver("fact_sales")
+    assert len(facts.head.parts) == 2 and bag(facts.read(), "transaction_id") == bag(zip(range(4)))
+
+
+@pytest.mark.parametrize("load", [silver.load_facts, silver.append_facts])
+def test_new_facts_are_keyed_above_every_stored_key_even_near_the_limit(warehouse, load):
+    highest = 2**63 - 10**9
+    for key in (highest, 5):
+        warehouse.silver("fact_sales").append(frame(warehouse.spark, "fact_sales", [(key, -key, *[None] * 6)]))
+    add_sales(warehouse, *[(sale, 7, 7, 7, 1) for sale in range(5000)])
+    load(warehouse)
+    assert len(bag(warehouse.silver("fact_sales").read().where(F.col("sales_sk") > highest), "sales_sk")) == 5000
+
+
+def test_compaction_sizes_files_by_month_and_leaves_compact_months_alone(spark, warehouse):
+    table, target = warehouse.bronze("raw_sales"), 40_000
+    sales = spark.range(0, 24_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, NULL, xxhash64(id)) AS transaction_id",
+        *[f"NULL AS {name}" for name in SALES.columns[1:]],
+        "if(id % 2 = 0, TIMESTAMP_NTZ '2023-05-31 23:30:00', NULL) AS ingested_at",
+    )
+    table.append(sales)
+    table.append(sales.limit(5).withColumn("ingested_at", F.expr("TIMESTAMP_NTZ '2023-06-01 00:00:00'")))
+    rows, old_files = bag(table.read()), files(table)
+    assert compaction.compact_by_month(table, target) == ["", "2023-05-01"]
+    assert bag(table.read()) == rows and len(old_files & files(table)) == 1
+    listed = compaction.month_files(table.read()).collect()
+    assert len(listed) == len({row.file for row in listed}) > 3
+    assert sum(not target / 4 <= row.bytes <= 2 * target for row in listed) == 1
+    assert compaction.compact_by_month(table, target) == [] and table.head.number == 3
+
+
+def test_compacted_files_that_lack_a_row_are_never_shown(warehouse, monkeypatch):
+    for sale in range(2):
+        add_sales(warehouse, (sale, 7, 7, 7, 1))
+    monkeypatch.setattr(compaction, "_stage_months", lambda table, rows, *sizes: table.stage(rows.limit(1)))
+    with pytest.raises(RuntimeError, match="do not hold the same rows"):
+        compaction.compact_by_month(warehouse.bronze("raw_sales"))
+    assert warehouse.bronze("raw_sales").read().count() == 2
+
+
+def test_no_kept_version_holds_erased_details_and_a_second_erasure_writes_nothing(warehouse):
+    # The customers are made up.
+    details = ("Ann Lee", "ann@example.test", "Oakby", "1 Mill Lane")
+    versions = [(key, key, *details, date(2020, 1, 1), OPEN_END, 1) for key in (7, 8)]
+    store(warehouse, dim_customer=versions, raw_customers=[(key, *details, None, None) for key in (7, 8)])
+    add_sales(warehouse, (1, 8, 7, 7, 1))
+    gold.publish_gold(warehouse)
+    for _ in range(2):
+        erasure.erase_dormant_customers(warehouse, date(2023, 1, 1))
+    assert bag(erasure.erasure_log(warehouse).read()) == bag([(7,)])
+    for table in erasure.customer_tables(warehouse).values():
+        assert bag(table.read(), "customer_id", "email", "city") == bag([(7, None, "Oakby"), (8, *details[1:3])])
+        assert table.head.number == 2 and len(table.stale_folders(kept_versions=7)) == 1
+        with pytest.raises(LookupError):
+            table.restore(1)
+
+
 def test_the_fact_load_uses_reserved_keys(warehouse):
     store(warehouse, fact_sales=[(40, 5, None, None, None, None, None, None)])
     add_sales(warehouse, (9, 7, 7, 7, 1), (5, 7, 7, 7, 1), (2, 7, 7, 7, 1))
