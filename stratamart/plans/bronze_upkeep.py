@@ -11,8 +11,9 @@ from stratamart.functions.text import joined_labels
 from stratamart.operators.latest import latest_per_id
 from stratamart.operators.lookup import lookup, matching, repeated_ids
 from stratamart.plans.bronze import NEWEST, line_quarantine
+from stratamart.plans.silver import facts_are_appended
 from stratamart.session import in_parallel
-from stratamart.sources.feeds import Feed
+from stratamart.sources.feeds import SALES, Feed
 from stratamart.sources.landing import read_deliveries, waiting_deliveries
 from stratamart.sources.lines import rejected, requiring_id, well_formed
 from stratamart.storage.scratch import materialize, scratch_scope
@@ -53,8 +54,10 @@ def apply_corrections(warehouse: Warehouse, feed: Feed, load_time: datetime) ->
     """Upsert the newest delivery of an insert-only feed, and return the changes, which also go to a change log.
 
     A changed row replaces all stored rows of its id, and only the loads that held such a row are rewritten.
-    Malformed lines and null ids are quarantined.
+    Malformed lines and null ids are quarantined. Sales are refused while facts are only appended to.
     """
+    if feed.table == SALES.table and facts_are_appended(warehouse):
+        raise ValueError("sales cannot be corrected while facts are only appended: no correction would reach them")
     table, quarantine = warehouse.bronze(feed.table), line_quarantine(warehouse, f"{feed.name}_corrections")
     deliveries = waiting_deliveries(warehouse.landing, feed)[NEWEST]
     with scratch_scope(warehouse.spark):

@@ -28,7 +28,7 @@ def erasure_log(warehouse: Warehouse) -> Table:
 
 
 def dormant_customers(raw_sales: DataFrame, star: Tables, cutoff: date) -> DataFrame:
-    """The dimension's customers with no Bronze sale, and no version or fact from `cutoff` on. An undated fact counts."""
+    """The dimension's customers with no Bronze sale, no undated fact, and no version or fact from `cutoff` on."""
     recent = star["fact_sales"].where(F.isnull("txn_date") | (F.col("txn_date") >= cutoff)).select("customer_sk")
     versions = star[CUSTOMER.table].join(recent.distinct().withColumn("bought", F.lit(True)), "customer_sk", "left")
     signs = [
@@ -60,7 +60,8 @@ def erase_dormant_customers(warehouse: Warehouse, cutoff: date) -> DataFrame:
             blanked = rows.withColumns({name: F.when(~F.col("erased"), F.col(name)) for name in PERSONAL_COLUMNS})
             table.commit(table.stage(blanked), {**table.head.note, "erased_up_to": log.head.number}, keep_earlier=False)
 
-    in_parallel(warehouse.spark, [partial(erase, table) for table in customer_tables(warehouse).values() if table.exists])
+    tables = [table for table in customer_tables(warehouse).values() if table.exists]
+    in_parallel(warehouse.spark, [partial(erase, table) for table in tables])
     return dormant
 
 

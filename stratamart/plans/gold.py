@@ -32,15 +32,18 @@ def publish_gold(warehouse: Warehouse) -> None:
 def publish_with_quarantine(warehouse: Warehouse, first_day: date, last_day: date) -> None:
     """Publish the dimensions and the facts that pass the Gold row checks; quarantine the rest with reasons.
 
-    Neither fact output is committed unless the two, as written, add up to Silver.
+    One pass sorts all facts into the two kinds, and only the refused ones are read again for their reasons. Neither
+    output is committed unless the two, as written, add up to Silver.
     """
     star = warehouse.read_layer("silver")
     gold, quarantine = warehouse.gold("fact_sales"), warehouse.table(QUARANTINED_FACTS_TABLE)
 
     def stage_facts() -> tuple[Parts, Parts]:
-        failing = quarantine.stage(with_rejection_reasons(star, first_day, last_day).where("reasons IS NOT NULL"))
+        pieces = gold.stage_pieces(with_rejection_reasons(star, first_day, last_day), F.isnull("reasons"))
+        passing = {part: folder for part, folder in pieces.items() if part == "true"}
+        refused = gold.read_parts({part: folder for part, folder in pieces.items() if part not in passing})
+        failing = quarantine.stage(with_rejection_reasons({**star, "fact_sales": refused}, first_day, last_day))
         set_aside = quarantine.read_parts(failing)
-        passing = gold.stage(star["fact_sales"].join(set_aside, "sales_sk", "left_anti"))
         rows = row_counts({"silver": star["fact_sales"], "gold": gold.read_parts(passing), "set_aside": set_aside})
         if difference := rows["gold"] + rows["set_aside"] - rows["silver"]:
             raise RuntimeError(f"published and quarantined facts differ from Silver by {difference:+} rows")

@@ -14,7 +14,7 @@ from stratamart.plans.summaries import star_summary
 from stratamart.schemas import BIGINT, DATE, MONEY_TOTAL, STAR_TABLE_OF, TEXT, columns
 from stratamart.sources.landing import waiting_deliveries
 from stratamart.storage.table import Table
-from stratamart.storage.warehouse import Warehouse
+from stratamart.storage.warehouse import LAYERS, Warehouse
 
 DAILY_FIGURES = columns(
     run_date=DATE,
@@ -38,11 +38,16 @@ def rebuild(warehouse: Warehouse, policy: Policy = Policy()) -> DataFrame:
     is published after the last. All gates are recorded, and none stops the rebuild. Every day has a task log, so a
     restart goes on with the task that was broken off.
     """
+    has_rows = any(warehouse.layer_table(layer, name).head.parts for layer in LAYERS for name in LAYERS[layer])
+    if has_rows and not daily_figures(warehouse).exists:
+        raise ValueError(f"{warehouse.root} already holds rows that no rebuild has put there")
+    daily_figures(warehouse).create()
     days = _deliveries_by_day(warehouse, policy)
     for before, (day, selection) in zip([None, *days], days.items()):
         tasks = layer_tasks(warehouse, partial(dict, selection), day, None, policy)
-        figures = partial(_store_figures, warehouse, selection, day, before)
-        run_tasks(warehouse, f"rebuild/{day}", {**{name: tasks[name] for name in _DAILY_TASKS}, "figures": figures}, GATES)
+        daily = {name: tasks[name] for name in _DAILY_TASKS}
+        daily["figures"] = partial(_store_figures, warehouse, selection, day, before)
+        run_tasks(warehouse, f"rebuild/{day}", daily, GATES)
     last_day = max(days, default=policy.first_day)
     tasks = layer_tasks(warehouse, EVERY, last_day, None, policy)
     run_tasks(warehouse, f"rebuild/{last_day}-gold", {name: tasks[name] for name in ("gold", "gold_gate")}, GATES)

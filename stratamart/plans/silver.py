@@ -121,6 +121,11 @@ def append_facts(warehouse: Warehouse, day_first_dates: bool = False) -> None:
         table.swap_parts((), stage_ranges(table, facts, sales.count(), PRICED), {"bronze_version": raw.head.number})
 
 
+def facts_are_appended(warehouse: Warehouse) -> bool:
+    """Whether the facts were last loaded by `append_facts`, which never restates one."""
+    return "bronze_version" in warehouse.silver("fact_sales").head.note
+
+
 def complete_facts(warehouse: Warehouse) -> DataFrame:
     """Fill in the keys of facts whose customer, product or store arrived after them, and return those facts.
 

@@ -56,7 +56,9 @@ def line_verdicts(parsed: DataFrame, feed: Feed, star: Tables, day_first_dates:
     if feed.table == SALES.table:
         lines, rows = with_sale_dates(parsed, day_first_dates), with_natural_keys(rows, star)
     else:
-        lines, rows = cleaned(parsed, feed.table), rows.where("is_active = 1" if feed.table == CUSTOMERS.table else "true")
+        lines = cleaned(parsed, feed.table)
+    if feed.table == CUSTOMERS.table:
+        rows = rows.where("is_active = 1")
     surrogate_key = star[STAR_TABLE_OF[feed.table]].columns[0]
     shown = greatest_per_group(rows.select(feed.key, surrogate_key, F.struct(compared).alias("shown")), feed.key, [])
     differing = joined_labels({name: F.expr(f"{name} IS DISTINCT FROM shown.{name}") for name in compared})

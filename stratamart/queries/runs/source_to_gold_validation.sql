@@ -2,8 +2,8 @@ WITH raw_customers AS ${bronze_customers_load}, raw_products AS ${bronze_product
 raw_stores AS ${bronze_stores_load}, raw_sales AS ${bronze_sales_load},
 dim_customer AS ${loaded_customers}, dim_product AS ${loaded_products}, dim_store AS ${loaded_stores},
 gold AS (
-    SELECT 'customers' AS source_name, customer_id AS id, customer_sk AS sk, [customer_name, email, city, address] AS shown,
-        ['customer_name', 'email', 'city', 'address'] AS names
+    SELECT 'customers' AS source_name, customer_id AS id, customer_sk AS sk,
+        [customer_name, email, city, address] AS shown, ['customer_name', 'email', 'city', 'address'] AS names
     FROM dim_customer WHERE is_active = 1
     UNION ALL SELECT 'products', product_id, product_sk, [product_name, category, unit_price::VARCHAR],
         ['product_name', 'category', 'unit_price']
@@ -13,7 +13,8 @@ gold AS (
         [customer_id, product_id, store_id, quantity]::VARCHAR[] || [txn_date::VARCHAR],
         ['customer_id', 'product_id', 'store_id', 'quantity', 'txn_date']
     FROM ${loaded_facts}
-    LEFT JOIN dim_customer USING (customer_sk) LEFT JOIN dim_product USING (product_sk) LEFT JOIN dim_store USING (store_sk)
+    LEFT JOIN dim_customer USING (customer_sk) LEFT JOIN dim_product USING (product_sk)
+    LEFT JOIN dim_store USING (store_sk)
 ), lines AS (
     SELECT *, [trim(f, ' ') FOR f IN fields] AS trimmed, CASE source_name
         WHEN 'customers' THEN [

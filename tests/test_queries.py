@@ -148,7 +148,7 @@ def test_a_rebuild_equals_the_loads_stated_in_sql_applied_day_by_day(name, resul
     def keep(table, statement):
         db.execute(f"CREATE OR REPLACE TEMPORARY TABLE {table} AS {statement}")
 
-    deliveries = db.sql(f"SELECT file_ts, table_name, file_name FROM ({plain_sql('deliveries')}) ORDER BY ALL").fetchall()
+    deliveries = sorted(db.sql(f"SELECT file_ts, table_name, file_name FROM ({plain_sql('deliveries')})").fetchall())
     keep("all_lines", "FROM landed_lines")
     for table in (*STAR_TABLE_OF, *STAR_TABLE_OF.values()):
         keep(table, f"FROM {table} LIMIT 0")

@@ -13,9 +13,11 @@ from stratamart.cli import main
 from stratamart.operators import star
 from stratamart.plans.archival import archive_files, planned_moves
 from stratamart.plans.bronze import delivery_ledger
+from stratamart.plans.bronze_upkeep import apply_corrections
 from stratamart.plans.daily import Policy, run_daily, run_first_load
 from stratamart.plans.drill import OUTAGES, BrokenOff, UnreliableWarehouse, run_recovery_drill
 from stratamart.plans.rebuild import rebuild
+from stratamart.plans.silver import append_facts
 from stratamart.plans.validation import validate_deliveries
 from stratamart.quality.gate import GateFailure
 from stratamart.schemas import OPEN_END
@@ -73,6 +75,8 @@ def test_a_load_that_is_broken_off_three_times_ends_as_an_undisturbed_one(wareho
     assert published(warehouse) == bag([FIRST_SALE])
     tables = [warehouse.bronze("raw_customers"), warehouse.silver("dim_store"), warehouse.gold("dim_store")]
     assert [table.head.number for table in tables] == [1, 1, 1]
+    with pytest.raises(ValueError, match="already holds rows"):
+        rebuild(warehouse)
 
 
 def test_a_failed_gate_stops_the_continuous_warehouse_until_it_is_waived(warehouse):
@@ -140,9 +144,12 @@ def test_a_late_key_with_a_new_price_passes_the_gate_and_a_mispriced_new_fact_do
         run_daily(warehouse, THIRD.date(), THIRD, policy=policy)
 
 
-def test_corrections_that_could_never_reach_appended_facts_are_refused():
+def test_corrections_that_could_never_reach_appended_facts_are_refused(warehouse):
     with pytest.raises(ValueError, match="no correction would reach"):
         Policy(feeds=[replace(SALES, updates=True)], restate_facts=False)
+    append_facts(warehouse)
+    with pytest.raises(ValueError, match="no correction would reach"):
+        apply_corrections(warehouse, SALES, FIRST)
 
 
 def test_a_rebuild_that_is_broken_off_brings_back_each_days_history(warehouse):

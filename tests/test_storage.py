@@ -13,7 +13,7 @@ from stratamart.plans.summaries import catalog_inventory
 from stratamart.schemas import BIGINT, columns
 from stratamart.storage.location import Location
 from stratamart.storage.scratch import materialize, scratch_scope
-from stratamart.storage.table import ConcurrentCommit
+from stratamart.storage.table import ConcurrentCommit, Table
 from tests.support import bag, frame, session_with, store
 
 NUMBERS = columns(id=BIGINT)
@@ -165,10 +165,11 @@ def test_an_inventory_reads_each_namespace_and_goes_back_to_the_callers(spark, t
 
 def test_several_new_parts_are_copied_each_to_a_part_of_its_own(spark, warehouse, tmp_path):
     spark.range(100, 103).write.parquet(str(tmp_path / "elsewhere"))
-    table, copy = warehouse.table("numbers", NUMBERS), warehouse.table("copy", NUMBERS)
+    table, copy = Table(warehouse.root / "numbers", NUMBERS, view="in_pieces"), warehouse.table("copy", NUMBERS)
     table.link(Location(spark, str(tmp_path / "elsewhere")))
     table.swap_parts((), table.stage_pieces(spark.range(9), F.col("id") % 3))
     copy.copy_from(table)
-    assert len(copy.head.parts) == 4
+    table.append(spark.range(9, 10))
+    assert len(copy.head.parts) == 4 and ids(spark.table("in_pieces")) == [*range(10), 100, 101, 102]
     for source, copied in copy.head.parts.items():
         assert ids(copy.read_parts({"": copied})) == ids(table.read_parts({"": source}))
