@@ -6,7 +6,6 @@ every position of every text is looked up, and each hit is verified word by word
 shuffled. A benchmark too large to broadcast is joined on the windows' words instead, with the same result.
 """
 
-import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratamart.functions.text import ascii_lower
 from stratamart.llm.columns import pack, unpack, with_fields
 from stratamart.llm.scanning import Texts, Words, byte_class, lists_by_text, ranges, scramble, text_function, valid_text
 from stratamart.operators.lookup import lookup
@@ -168,7 +168,7 @@ def _by_broadcast(docs: DataFrame, items: DataFrame, window_words: int) -> DataF
 
 
 def _by_join(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = ascii_lower(F.col("text"))
 
     def windows(rows: DataFrame, lengths: Column) -> DataFrame:
         return (

@@ -97,7 +97,7 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Count n-grams and scripts in every whole text whose `lang` is not null. Languages without letters are left out."""
+    """Count n-grams and scripts in every text whose `lang` is not null. Languages without letters are left out."""
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), valid_text().alias("text"))
     names = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(names) > MAX_LANGUAGES:

@@ -37,7 +37,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in one of 24 shards of near-equal bytes, with equal texts side by side."""
-    digests = named(size=record_bytes(), text_crc32=F.crc32("text"), text_hash=F.xxhash64("text"))
+    digests = named(size=record_bytes(), text_crc32=F.expr("crc32(coalesce(text, ''))"), text_hash=F.xxhash64("text"))
     manifest = read_table(spark, folder, "documents").select("doc_id", *digests)
     # Adding a shard moves the splitters, so no row has a shard that it would be sure to get then.
     return assign_shards(manifest, SHARDS, size=F.col("size"), group="text_hash").selectExpr(

@@ -111,7 +111,8 @@ def _cut_ranges(sizes: DataFrame, range_bytes: float) -> tuple[list[int], list[R
             return splitters, ranges
         inside = ranged.where(F.col("range").isin([one.range for one in overfull]))
         # Cutting off each range's last key ensures progress even if the sample is unlucky.
-        splitters = sorted({*splitters, *_sampled_splitters(inside, range_bytes, draw), *(one.high for one in overfull)})
+        last_keys = [one.high for one in overfull]
+        splitters = sorted({*splitters, *_sampled_splitters(inside, range_bytes, draw), *last_keys})
 
 
 def _sampled_splitters(sizes: DataFrame, range_bytes: float, draw: int) -> Iterator[int]:

@@ -64,7 +64,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep exactly one row of each of the `near_duplicate_groups`, one with the least id, with all its columns."""
+    """Keep exactly one row of each of the `near_duplicate_groups`, one with the least id, with all its columns.
+
+    Texts under one id are ranked by a hash. Of rows that are equal in id and text, any one stays.
+    """
     leaders = _with_leaders(docs, shingle_words, max_distance).where("identity = leader.identity").select("identity")
     # Both sides shrink before their one shuffle, so even a row that is repeated without end overloads no task.
     rows = pack(docs, identity=_identity()).dropDuplicates(["identity"])
@@ -153,6 +156,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     rank = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "identity")
     classes = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("leader")))
     roots = component_roots(close_pairs(classes, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = materialize(classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    root = F.coalesce("root", "fingerprint")
+    rooted = materialize(classes.join(roots, "fingerprint", "left").withColumn("root", root))
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
     return lookup(rows, lookup(rooted.drop("leader"), leaders, "root").drop("root"), "fingerprint")

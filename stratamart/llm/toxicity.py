@@ -138,7 +138,8 @@ def _match_clauses(
     matched = np.flatnonzero(weights)
     bounds = np.stack([begins[(lasts - lengths + 1)[matched]], begins[lasts[matched]]])
     text = texts.text_at(bounds[0])
-    clauses = pa.StructArray.from_arrays([*texts.characters_before(bounds), weights[matched]], ["start", "end", "weight"])
+    fields = [*texts.characters_before(bounds), weights[matched]]
+    clauses = pa.StructArray.from_arrays(fields, ["start", "end", "weight"])
     return {
         "n_words": words.counts,
         "evidence": np.bincount(text, weights[matched], len(texts)),
@@ -156,7 +157,7 @@ def _document_counts(examples: DataFrame) -> DataFrame:
                 is_toxic = batch["label"][rows].to_numpy() == 1
                 for encoded in (form.dictionary_encode("encode") for form in forms):
                     text, form = _distinct_pairs(words.text, encoded.indices.to_numpy()[words.ids])
-                    counts = [np.bincount(seen, minlength=len(encoded.dictionary)) for seen in (form, form[is_toxic[text]])]
+                    counts = [np.bincount(form), np.bincount(form, is_toxic[text]).astype(np.int64)]
                     yield pa.table([encoded.dictionary, *counts], ["form", "documents", "toxic"]).drop_null()
 
     partial = examples.select("text", "label").mapInArrow(

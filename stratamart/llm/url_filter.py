@@ -5,7 +5,6 @@ another the blocked ones. A URL's log ratio is the difference of its log likelih
 logistic curve, fitted on decided URLs that the models did not see, turns the ratio into the chance of being unwanted.
 """
 
-import string
 from collections import defaultdict
 from collections.abc import Mapping
 
@@ -13,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratamart.functions.text import ascii_lower
 from stratamart.llm.columns import pack, unpack, with_fields
 from stratamart.llm.ngram_model import NgramModels, fit_ngram_models, model_id, witten_bell
 from stratamart.llm.scanning import text_function, valid_text
@@ -43,7 +43,7 @@ def judge_urls(
     learn from: the score is then 0. Each distinct host and path is one example, however many pages have it.
     """
     url = valid_text("url")
-    host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase)
+    host = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
     parsed = pack(pages, host=host, path=F.regexp_extract(url, _HOST_AND_PATH, 2))
     ruled = with_fields(parsed, _best_rule(pages.sparkSession, rules))
 

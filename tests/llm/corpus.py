@@ -23,13 +23,15 @@ SYLLABLES = {
 }
 ODD_TEXTS = [
     *[None, "", " ", "\n\n", "\t\x0b\x0c\r", "one", "One two", "ONE  two\tthree", "123 456", "!?", "\x00a\x1fb\x7f"],
-    *["a\u00a0b\u2003c\u0085d", "İSTANBUL ǅ ß É é", "😀 😀😀 ️", "e\u0301 \u0301", "你好，世界。こんにちは", "a" * 5000],
+    *["a\u00a0b\u2003c\u0085d", "İSTANBUL ǅ ß É é", "😀 😀😀 \ufe0f", "e\u0301 \u0301", "a" * 5000],
+    "你好，世界。こんにちは",
     *["x\n\nx\n \n \nx \nx\r\nx\r", "it's  <|endoftext|>  'll . , 3.5,\n next \n\n", "#*$%&|<> " * 30, "la " * 9],
 ]
 ODD_URLS = [
     *[None, "", "example.net/en/", "://", "http://net", "http://net/", "HTTP://A.Example.NET/en/x?y#z", "x://org/fr/"],
-    *["http://example.net/EN/", "http://notexample.net/en/", "http://example.com/de?/", "http://planet/", "a://É.org/fr/é"],
-    *["http://example.net:80/en/", "a://b://c.net/d", "http://a\n.org/fr/\n", "http://.net/", "http://" + "a." * 9999 + "net/"],
+    *["http://example.net/EN/", "http://notexample.net/en/", "http://example.com/de?/", "http://planet/"],
+    *["http://example.net:80/en/", "a://b://c.net/d", "http://a\n.org/fr/\n", "http://.net/", "a://É.org/fr/é"],
+    "http://" + "a." * 9999 + "net/",
 ]
 
 

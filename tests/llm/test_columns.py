@@ -24,9 +24,9 @@ from tests.llm.corpus import documents, prose
 from tests.support import bag, frame
 
 # Names that the operators use for their results or while they work.
-CLASHING = """row key bytes count range task place block tokens copies end model language identity leader label host path
-    rule verdict score shard slot epoch weight position fingerprint n_words n_hit spans item_ids hits evidence clauses
-    kept words statistics tie start text_hash _salt _key_hash""".split()
+CLASHING = """row key bytes count range task place block tokens copies end model language identity leader label host
+    path rule verdict score shard slot epoch weight position fingerprint n_words n_hit spans item_ids hits evidence
+    clauses kept words statistics counts measured tie start text_hash _salt _key_hash""".split()
 
 
 def crowded(spark):

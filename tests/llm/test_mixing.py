@@ -56,7 +56,7 @@ def test_the_draw_depends_on_the_seed_but_not_on_the_split(spark):
 
 
 def test_a_mixture_that_is_even_enough_stays_as_it_is_apart_from_sources_without_tokens(spark):
-    rows = [(1, "", "a", 5), (1, "", "a", 5), (None, None, "a", None), (2, "", "b", 9), (3, "", "b", -4), (4, "", "c", 0)]
+    rows = [*[(1, "", "a", 5)] * 2, (None, None, "a", None), (2, "", "b", 9), (3, "", "b", -4), (4, "", "c", 0)]
     docs = frame(spark, "doc_id int, text string, source string, size int", rows)
     assert bag(mix_sources(docs, 0.9, tokens=F.col("size")), *docs.columns) == bag(rows[:-1])
 

@@ -70,7 +70,8 @@ def test_scores_equal_the_textbook_whatever_part_of_a_model_is_broadcast(large_s
     assert len(models.arrays.value[0]) - 1 <= broadcast_entries
     assert models.arrays_are_complete == (broadcast_entries == 10**6)
 
-    by_name = {name: textbook_model([text for own, text in training if own == name], is_kneser_ney) for name, _ in asked}
+    corpora = {name: [text for own, text in training if own == name] for name, _ in asked}
+    by_name = {name: textbook_model(texts, is_kneser_ney) for name, texts in corpora.items()}
     assert sum(by_name["north"](b" ka" + bytes([last])) for last in range(256)) == pytest.approx(1)
     logs = [[math.log(by_name[name](gram)) for gram in grams_of(text)] for name, text in asked]
     expected = [sum(own) / len(own) for own in logs]
@@ -99,7 +100,8 @@ def test_the_bands_agree_with_the_quality_labels_of_the_sample(spark, data_dir):
 
 
 def test_calibration_recovers_a_logistic_curve_and_keeps_its_prior_without_examples(spark):
-    examples = spark.range(0, 50_000, 1, 2).selectExpr("randn(1) AS x", "int(rand(2) < 1 / (1 + exp(1 - 2 * x))) AS label")
+    label = "int(rand(2) < 1 / (1 + exp(1 - 2 * x))) AS label"
+    examples = spark.range(0, 50_000, 1, 2).selectExpr("randn(1) AS x", label)
     assert calibrate(examples, [F.col("x")], (0.0, 9.0)) == pytest.approx((-1, 2), abs=0.06)
     assert calibrate(examples.limit(0), [F.col("x")], (0.5, 9.0)) == (0.5, 9.0)
 
@@ -107,10 +109,10 @@ def test_calibration_recovers_a_logistic_curve_and_keeps_its_prior_without_examp
 def test_urls_without_a_rule_are_judged_like_those_they_resemble(spark):
     # The sites are made up.
     chance = random.Random(3)
-    words = {"allow": "library museum school garden recipes".split(), "block": "casino pills bets jackpot loans".split()}
+    words = {"allow": "library museum school garden recipes", "block": "casino pills bets jackpot loans"}
 
     def url(verdict, domain):
-        return f"https://{'-'.join(chance.choices(words[verdict], k=2))}.{domain}/{chance.randrange(999)}"
+        return f"https://{'-'.join(chance.choices(words[verdict].split(), k=2))}.{domain}/{chance.randrange(999)}"
 
     ruled = [(url(verdict, f"{verdict}.test"), verdict) for verdict in words for _ in range(200)]
     unruled = [(url(verdict, "test"), verdict) for verdict in words for _ in range(50)]

@@ -36,8 +36,9 @@ def runs(request, spark, folders):
         return getattr(queries, name)(session, folders[case]).collect()
 
     selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    wanted = dict.fromkeys((test["case"], test["name"]) for test in selected)
     with ThreadPoolExecutor(5) as pool:
-        yield {query: pool.submit(run, *query) for query in dict.fromkeys((test["case"], test["name"]) for test in selected)}
+        yield {query: pool.submit(run, *query) for query in wanted}
         pool.shutdown(cancel_futures=True)
 
 
@@ -62,8 +63,8 @@ def fields(rows, *names):
 
 @pytest.mark.parametrize("name", ["balanced_shards"])
 def test_shards_hold_every_row_in_gapless_slots_and_differ_by_a_row_at_most(name, result, texts):
-    encoded = [(doc_id, None if text is None else text.encode()) for doc_id, text in texts]
-    expected = [(doc_id, len(data or b"") + 8, None if data is None else zlib.crc32(data)) for doc_id, data in encoded]
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in texts]
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded]
     assert fields(result, "doc_id", "size", "text_crc32") == bag(expected)
     mean, largest = sum(row.size for row in result) / 24, max((row.size for row in result), default=0)
     assert {row.shard for row in result} == set(range(24) if texts else ())

@@ -25,7 +25,8 @@ def test_every_close_pair_is_found_once_however_crowded_the_buckets(large_spark,
 def test_fingerprints_of_other_shingles_and_of_long_texts(spark, width):
     texts = ["", "A b", "a b c d e f", "tie break", "word " * 70_000 + prose(random.Random(1), 3000)]
     prints = documents(spark, texts).withColumn("value", fingerprint(F.col("text"), width))
-    assert [value % 2**64 for value in in_order(prints, "value")] == [brute_force.simhash(text, width) for text in texts]
+    expected = [brute_force.simhash(text, width) for text in texts]
+    assert [value % 2**64 for value in in_order(prints, "value")] == expected
 
 
 def test_one_row_of_each_group_stays_even_if_ids_are_null_or_repeated(large_spark):

@@ -58,8 +58,8 @@ def test_an_encoder_that_has_to_forget_gives_the_same_ids(encoder, library, monk
 
 def test_another_kind_of_tokenizer_gets_whole_texts():
     other = definition("word_bpe_49k.json")
-    expected = [encoding.ids for encoding in Tokenizer.from_str(other).encode_batch(TEXTS[1:], add_special_tokens=False)]
-    assert encode_each(tokenizing.Encoder(other), TEXTS[1:]) == expected
+    encodings = Tokenizer.from_str(other).encode_batch(TEXTS[1:], add_special_tokens=False)
+    assert encode_each(tokenizing.Encoder(other), TEXTS[1:]) == [encoding.ids for encoding in encodings]
 
 
 def test_planes_hold_the_same_byte_or_bit_of_every_id():

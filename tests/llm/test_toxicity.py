@@ -45,7 +45,8 @@ def test_the_same_words_are_toxic_or_not_by_their_clause(spark):
 def test_matched_clauses_are_located_by_code_points(spark):
     text = "Ça va 😀. You are an idiot! Bien; I will hurt you"
     (clauses,) = in_order(ToxicityModel().score(documents(spark, [text])), "clauses")
-    assert [(text[start:end], weight) for start, end, weight in clauses] == [("You are an idiot", 2.5), ("I will hurt you", 5)]
+    found = [(text[start:end], weight) for start, end, weight in clauses]
+    assert found == [("You are an idiot", 2.5), ("I will hurt you", 5)]
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
