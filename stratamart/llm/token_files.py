@@ -38,6 +38,7 @@ from tokenizers import Tokenizer
 from stratamart.frames import constant_array
 from stratamart.llm.scanning import slices, valid_text
 from stratamart.llm.tokenizing import Encoder
+from stratamart.sizes import input_bytes, shuffle_tasks
 from stratamart.storage.location import Location, write_parquet
 from stratamart.storage.scratch import materialize, scratch_scope
 
@@ -78,7 +79,7 @@ class Layout:
 
 
 class TokenFiles:
-    """A folder that `write_token_files` has completed. Ids are returned as little-endian 32-bit integers in a binary."""
+    """A folder that `write_token_files` has completed. Ids are read as a binary of little-endian 32-bit integers."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = Location(spark, folder)
@@ -99,8 +100,8 @@ class TokenFiles:
                 if finished:
                     finished[0], unfinished = np.concatenate([*unfinished, finished[0]]), []
                     starts = [chunk["start"] + end - len(own) for end, own in zip(chunk["doc_ends"], finished)]
-                    doc_ids = pa.array(chunk["doc_ids"], pa.int64())
-                    yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": [own.tobytes() for own in finished]})
+                    doc_ids, packed = pa.array(chunk["doc_ids"], pa.int64()), [own.tobytes() for own in finished]
+                    yield pa.record_batch({"doc_id": doc_ids, "start": starts, "ids": packed})
                 unfinished.append(rest)
 
         return self._by_file(self.index).mapInArrow(read, "doc_id bigint, start bigint, ids binary")
@@ -130,12 +131,13 @@ def write_token_files(
     chunk_ids: int = 2**16,
     plane_bits: int = 8,
     level: int = 3,
+    part_bytes: int = 128 * 2**20,
 ) -> TokenFiles:
     """Encode every text, append `end_id`, and write the ids to a new folder in ascending order of `doc_id`.
 
     `tokenizer_file` is read here and sent to the executors; by default it is `DEFAULT_VOCABULARY` in the folder that
-    the variable TOKENIZER_DIR names. There are as many files as shuffle partitions at most. Executors write them
-    through `pyarrow.fs`, which must be able to open the folder.
+    the variable TOKENIZER_DIR names. There is a file for about every `part_bytes` of input, within the number of
+    shuffle partitions. Executors write the files through `pyarrow.fs`, which must be able to open the folder.
 
     A null or empty text is just the end id. Null ids come last, and rows with the same id are ordered by a hash of
     their texts. Without documents, the folder has an empty index.
@@ -162,7 +164,7 @@ def write_token_files(
     # Texts are put in order before they are encoded, since choosing the ranges evaluates its input a second time.
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).withColumn("tie", F.xxhash64("text"))
     order = [F.asc_nulls_last("doc_id"), "tie"]
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = texts.repartitionByRange(_part_count(texts, part_bytes), *order).sortWithinPartitions(*order)
     with scratch_scope(spark):
         index = materialize(ordered.mapInArrow(write, INDEX_SCHEMA))
         sizes = dict(index.groupBy("part").sum("n_ids").collect())
@@ -174,6 +176,12 @@ def write_token_files(
     return TokenFiles(spark, folder)
 
 
+def _part_count(texts: DataFrame, part_bytes: int) -> int:
+    """As few tasks as keep all cores busy to the end, since a task encodes each of its distinct words only once."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return min(cores * (input_bytes(texts) // (cores * part_bytes) + 1), shuffle_tasks(texts.sparkSession))
+
+
 # A chunk's ids, the documents that end in it, and where they end.
 _Chunk = tuple[np.ndarray, list[int | None], np.ndarray]
 

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from stratamart.llm.scanning import Texts, byte_class, strings_of
 
 # An encoder forgets the pieces it has seen when they are more than this many, or have this many bytes.
-REMEMBERED_PIECES, REMEMBERED_BYTES = 1_000_000, 32 * 2**20
+REMEMBERED_PIECES, REMEMBERED_BYTES = 1_500_000, 32 * 2**20
 # The library is given runs of about this many pieces, since it is slower on single words and on very long texts.
 _PIECES_PER_CALL = 128
 _IS_ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
@@ -57,7 +57,10 @@ class Encoder:
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
         if len(self._pieces) > REMEMBERED_PIECES or self._pieces.nbytes > REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(pieces, self._pieces).fill_null(-1).to_numpy().copy()
+        # The hash table is built from the few pieces at hand, not from the many remembered ones.
+        wanted_as = pc.index_in(self._pieces, pieces)
+        places = np.full(len(pieces), -1)
+        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
 
