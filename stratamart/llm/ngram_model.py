@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.frames import union_all
-from stratamart.llm.columns import with_fields
 from stratamart.llm.scanning import Texts, lists_by_text, slices, summed, text_function
 from stratamart.operators.lookup import lookup
 from stratamart.storage.scratch import materialize
@@ -36,6 +35,8 @@ _SLICE_BYTES = 2 * 2**20
 
 # Adds `own` and `escape` to n-grams (`model`, `n`, `gram`, `context`, `frequency`, `extensions`), given the top order.
 Smoothing = Callable[[DataFrame, int], DataFrame]
+# From a slice of texts to whether each of them passes.
+TextFilter = Callable[[pa.Array], np.ndarray]
 _Numbers = TypeVar("_Numbers", np.ndarray, Column)
 
 
@@ -87,10 +88,11 @@ class NgramModels:
     arrays: Broadcast
     arrays_are_complete: bool
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, **alongside: Column) -> DataFrame:
         """Replace the columns `model` and `text` by `log_probability`, in nats per byte, the end of the text included.
 
-        Under a model that saw no text, all 256 bytes are equally likely.
+        Under a model that saw no text, all 256 bytes are equally likely. Other functions of the text that are
+        given as `alongside` become columns too, and share one pass through Python.
         """
         order, arrays, complete = self.order, self.arrays, self.arrays_are_complete
         measure = text_function(
@@ -98,16 +100,18 @@ class NgramModels:
             "nats double, length bigint, deferred array<bigint>",
             _SLICE_BYTES,
         )
-        scored = with_fields(rows, measure("text", "model"))
+        scored = rows.withColumns({**alongside, "measured": measure("text", "model")})
+        scored = scored.select("*", "measured.*").drop("measured")
         if not complete:
             scored = materialize(scored.withColumn("text_hash", F.xxhash64("model", "text")).drop("text"))
             scored = lookup(scored, self._deferred_nats(scored), "text_hash")
             scored = scored.withColumn("nats", F.expr("nats + coalesce(deferred_nats, 0)"))
-        return scored.select(*rows.drop("model", "text").columns, F.expr("nats / length AS log_probability"))
+        kept = [*rows.drop("model", "text").columns, *alongside]
+        return scored.select(*kept, F.expr("nats / length AS log_probability"))
 
     def _deferred_nats(self, scored: DataFrame) -> DataFrame:
         """Per distinct text, the log probability of the n-grams for which the arrays did not suffice."""
-        texts = scored.where("size(deferred) > 0").select("text_hash", "model", "deferred").dropDuplicates(["text_hash"])
+        texts = scored.where("size(deferred) > 0").dropDuplicates(["text_hash"])
         uses = materialize(texts.select("text_hash", "model", F.explode("deferred").alias("gram")))
         keys = _keys(F.col("model"), F.col("gram"), self.order)
         grams = materialize(uses.select("model", "gram").distinct())
@@ -116,17 +120,25 @@ class NgramModels:
             F.coalesce(F.max(F.when(F.col("part") == part, F.col("value"))).cast("double"), F.lit(absent))
             for part, absent in enumerate(_absent_values(self.order))
         ]
-        found = lookup(needs, self.entries, "key").groupBy("model", "gram").agg(F.ln(_interpolate(values)).alias("nats"))
+        nats = F.ln(_interpolate(values)).alias("nats")
+        found = lookup(needs, self.entries, "key").groupBy("model", "gram").agg(nats)
         return lookup(uses, found, ["model", "gram"]).groupBy("text_hash").agg(F.sum("nats").alias("deferred_nats"))
 
 
 def fit_ngram_models(
-    rows: DataFrame, order: int, smoothing: Smoothing, broadcast_entries: int = BROADCAST_ENTRIES
+    rows: DataFrame,
+    order: int,
+    smoothing: Smoothing,
+    broadcast_entries: int = BROADCAST_ENTRIES,
+    admit: TextFilter | None = None,
 ) -> NgramModels:
-    """Fit one model per value of `model`, a `model_id`, on every byte of its rows' `text`, which is not null."""
+    """Fit one model per value of `model`, a `model_id`, on every byte of its rows' `text`, which is not null.
+
+    If `admit` is given, the texts that it refuses are not counted.
+    """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 1 and {MAX_ORDER}")
-    levels = [materialize(_count_grams(rows, order)).withColumns({"n": F.lit(order), "extensions": F.lit(0)})]
+    levels = [materialize(_count_grams(rows, order, admit)).withColumns({"n": F.lit(order), "extensions": F.lit(0)})]
     for n in range(order - 1, 0, -1):
         shorter = levels[-1].groupBy("model", (F.col("gram") % 256**n).alias("gram"), F.lit(n).alias("n"))
         levels.append(shorter.agg(F.sum("frequency").alias("frequency"), F.count("*").alias("extensions")))
@@ -148,12 +160,14 @@ def _in_context(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy("model", "n", "context"))
 
 
-def _count_grams(rows: DataFrame, order: int) -> DataFrame:
+def _count_grams(rows: DataFrame, order: int, admit: TextFilter | None) -> DataFrame:
     def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in batches:
-            for part in slices(batch["text"], _SLICE_BYTES):
-                grams, lengths = _grams(batch["text"][part], order)
-                ids, models, grams = _distinct(np.repeat(batch["model"][part].to_numpy(), lengths), grams)
+        for part in (batch[span] for batch in batches for span in slices(batch["text"], _SLICE_BYTES)):
+            if admit:
+                part = part.filter(admit(part["text"]))
+            if part.num_rows:
+                grams, lengths = _grams(part["text"], order)
+                ids, models, grams = _distinct(np.repeat(part["model"].to_numpy(), lengths), grams)
                 yield pa.table({"model": models, "gram": grams, "frequency": np.bincount(ids)})
 
     partial = rows.select("model", "text").mapInArrow(
@@ -221,8 +235,10 @@ def _score_slice(
     grams, lengths = _grams(strings, order)
     ids, models, grams = _distinct(np.repeat(models.to_numpy(), lengths), grams)
     parts, is_settled = [], np.ones(len(grams), bool)
+    # Searches are several times faster if each begins like the one before.
+    ascending, places = np.argsort(models + grams), np.empty(len(grams), np.int64)
     for wanted, absent in zip(_keys(models, grams, order), _absent_values(order)):
-        places = np.searchsorted(keys, wanted)
+        places[ascending] = np.searchsorted(keys, wanted[ascending])
         found = keys[places] == wanted
         parts.append(np.where(found, values[places], absent).astype(float))
         is_settled &= found | complete

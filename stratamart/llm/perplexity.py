@@ -8,14 +8,15 @@ of the same documents, so no labels are needed.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.frames import named
-from stratamart.llm.columns import unpack, with_fields
+from stratamart.llm.columns import unpack
 from stratamart.llm.ngram_model import BROADCAST_ENTRIES, fit_ngram_models, kneser_ney, model_id
 from stratamart.llm.scanning import valid_text
-from stratamart.llm.text_statistics import text_statistics
+from stratamart.llm.text_statistics import measure_texts, text_statistics
 from stratamart.operators.lookup import lookup
 from stratamart.storage.scratch import materialize
 
@@ -29,6 +30,9 @@ MIN_SPREAD = 0.02
 # The quartiles of a normal distribution lie this many standard deviations apart.
 _QUARTILE_DISTANCE = 1.349
 
+# The statistics of texts, as a struct column or as arrays within a task.
+_Counts = Column | dict[str, np.ndarray]
+
 
 def judge_by_perplexity(
     docs: DataFrame,
@@ -49,17 +53,18 @@ def judge_by_perplexity(
     rows count each time, and equal texts of one language get the same verdict. Carry `text` to filter without a join.
     """
     texts = docs.select(named(row=F.struct(*carry), model=model_id(F.col("lang")), text=valid_text()))
-    measured = with_fields(texts, text_statistics(F.col("text"))).select(
-        *texts.columns,
-        *REPORTED_STATISTICS,
-        F.col("model").alias("language"),
-        F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words AS base_failed"),
+    models = fit_ngram_models(texts, order, kneser_ney, broadcast_entries, lambda part: _is_prose(measure_texts(part)))
+    counts = F.col("counts")
+    scored = materialize(
+        models.score(texts, counts=text_statistics(F.col("text")), language=F.col("model")).select(
+            "row",
+            "language",
+            *[counts[name].alias(name) for name in REPORTED_STATISTICS],
+            *named(base_failed=_fails_base(counts), is_prose=_is_prose(counts), surprise=-F.col("log_probability")),
+        )
     )
-    is_prose = f"NOT base_failed AND 100 * n_symbols <= {MAX_PROSE_SYMBOLS} * n_words"
-    models = fit_ngram_models(measured.where(is_prose), order, kneser_ney, broadcast_entries)
-    scored = materialize(models.score(measured)).withColumn("surprise", -F.col("log_probability"))
 
-    bands = scored.where(is_prose).groupBy("language").agg(
+    bands = scored.where("is_prose").groupBy("language").agg(
         F.percentile_approx("surprise", [0.25, 0.5, 0.75]).alias("quartiles"),
         F.percentile_approx("word_chars", 0.5).alias("usual_chars"),
     )
@@ -75,3 +80,11 @@ def judge_by_perplexity(
     is_in_band = F.expr("(perplexity BETWEEN lower_bound AND upper_bound) IS TRUE")
     judged = judged.withColumn("kept", ~F.col("base_failed") & is_in_band)
     return unpack(judged, *REPORTED_STATISTICS, "base_failed", "kept", "perplexity", "lower_bound", "upper_bound")
+
+
+def _fails_base(counts: _Counts) -> Column | np.ndarray:
+    return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEATED_PERCENT * counts["n_words"])
+
+
+def _is_prose(counts: _Counts) -> Column | np.ndarray:
+    return ~_fails_base(counts) & (100 * counts["n_symbols"] <= MAX_PROSE_SYMBOLS * counts["n_words"])

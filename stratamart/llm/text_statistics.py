@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
 from stratamart.llm.scanning import Texts, Words, byte_class, scramble, text_function
@@ -37,10 +38,11 @@ def text_statistics(text: Column) -> Column:
     `n_repeat_words` are the words inside any window of eight that the text holds twice or more. `n_lines` are the
     lines that have a word, and `n_dup_lines` those of them that equal an earlier one.
     """
-    return text_function(_measure, ", ".join(f"{name} bigint" for name in STATISTICS))(text)
+    return text_function(measure_texts, ", ".join(f"{name} bigint" for name in STATISTICS), 2**20)(text)
 
 
-def _measure(strings: pa.Array) -> dict[str, np.ndarray]:
+def measure_texts(strings: pa.Array) -> dict[str, np.ndarray]:
+    """The same for a slice of texts within a task."""
     texts = Texts(strings)
     words = Words(texts, _IN_WORD[texts.data])
     return {
@@ -76,5 +78,6 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     while width < REPEAT_WINDOW:
         hashes, width = scramble(scramble(hashes[:-width]) + hashes[width:]), 2 * width
     firsts = np.flatnonzero(words.text[: len(hashes)] == words.text[REPEAT_WINDOW - 1 :])
-    _, window, uses = np.unique(hashes[firsts], return_inverse=True, return_counts=True)
-    return words.covered(firsts[uses[window] > 1], REPEAT_WINDOW)
+    ordered = np.sort(hashes[firsts])
+    is_repeated = pc.is_in(hashes[firsts], pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
+    return words.covered(firsts[is_repeated.to_numpy(zero_copy_only=False)], REPEAT_WINDOW)
