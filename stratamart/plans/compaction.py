@@ -22,6 +22,9 @@ FileSizes = dict[str, list[int]]
 def month_files(rows: DataFrame) -> DataFrame:
     """Each data `file` that the rows are read from, with its `bytes` on storage, once per `load_month` in it."""
     place = named(file=F.col("_metadata.file_path"), bytes=F.col("_metadata.file_size"))
+    if rows.isLocal():
+        # A table without any part has no rows, and is not read from files.
+        place = named(file=F.lit(""), bytes=F.lit(0).cast("bigint"))
     return rows.select(month_of("ingested_at").alias("load_month"), *place).distinct()
 
 
