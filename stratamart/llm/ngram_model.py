@@ -21,7 +21,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratamart.frames import union_all
 from stratamart.llm.scanning import Texts, lists_by_text, slices, summed, text_function
 from stratamart.operators.lookup import lookup
 from stratamart.storage.scratch import materialize
@@ -138,12 +137,8 @@ def fit_ngram_models(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 1 and {MAX_ORDER}")
-    levels = [materialize(_count_grams(rows, order, admit)).withColumns({"n": F.lit(order), "extensions": F.lit(0)})]
-    for n in range(order - 1, 0, -1):
-        shorter = levels[-1].groupBy("model", (F.col("gram") % 256**n).alias("gram"), F.lit(n).alias("n"))
-        levels.append(shorter.agg(F.sum("frequency").alias("frequency"), F.count("*").alias("extensions")))
-    grams = materialize(union_all(levels)).withColumn("context", F.shiftright("gram", 8))
-    smoothed = smoothing(grams, order).withColumns(
+    grams = materialize(_with_suffixes(_count_grams(rows, order, admit), order))
+    smoothed = smoothing(grams.withColumn("context", F.shiftright("gram", 8)), order).withColumns(
         {"context_frequency": _in_context(F.sum("frequency")), "is_first": F.col("gram") == _in_context(F.min("gram"))}
     )
 
@@ -176,6 +171,20 @@ def _count_grams(rows: DataFrame, order: int, admit: TextFilter | None) -> DataF
     return partial.groupBy("model", "gram").agg(F.sum("frequency").alias("frequency"))
 
 
+def _with_suffixes(longest: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every length `n`, each with its `frequency` and its `extensions`: the different bytes before it.
+
+    Those bytes are gathered as bits of four integers, so that one aggregation serves all lengths.
+    """
+    suffixes = longest.withColumn("n", F.expr(f"explode(sequence(1, {order}))")).withColumns(
+        {"gram": F.expr("gram % shiftleft(1L, 8 * n)"), "before": F.expr("int(shiftright(gram, 8 * n) & 255)")}
+    )
+    quarters = [f"bit_count(bit_or(if(before div 64 = {at}, shiftleft(1L, before % 64), 0)))" for at in range(4)]
+    return suffixes.groupBy("model", "n", "gram").agg(
+        F.sum("frequency").alias("frequency"), F.expr(" + ".join(quarters)).alias("extensions")
+    )
+
+
 def _most_used(entries: DataFrame, limit: int) -> tuple[Broadcast, bool]:
     """Sorted arrays of at most `limit` of the most used entries, and whether these are all."""
     graded = entries.withColumn("grade", F.floor(4 * F.log2("uses")))
