@@ -3,16 +3,22 @@
 Every stage takes `(spark, docs, sf_dir)`, where the folder holds the tables `documents`, `labels` and `benchmark`.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stratamart import build_session
 from stratamart.llm.columns import pack, unpack
 from stratamart.llm.decontamination import drop_contaminated
 from stratamart.llm.mixing import mix_sources
 from stratamart.llm.queries import MIXTURE, SHARDS, read_table
-from stratamart.llm.sharding import assign_shards
+from stratamart.llm.sharding import assign_shards, write_shards
 from stratamart.llm.simhash import drop_near_duplicates
 from stratamart.llm.toxicity import fit_toxicity
 from stratamart.llm.training import fold
+from stratamart.storage.location import TemporaryFolder
 from stratamart.storage.scratch import materialize, scratch_scope, shared_folder
 
 
@@ -51,9 +57,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read again; only the last one stays."""
-    docs = read_table(spark, sf_dir, "documents")
-    with scratch_scope(spark):
-        for _, stage in STAGES[:-1]:
-            docs = materialize(stage(spark, docs, sf_dir))
-        return materialize(STAGES[-1][1](spark, docs, sf_dir), shared_folder(spark))
+    """Apply the stages to `documents`. Each result is written as Parquet, and removed once the next is complete."""
+    docs, shared = read_table(spark, sf_dir, "documents"), shared_folder(spark)
+    with ExitStack() as previous:
+        for number, (_, stage) in enumerate(STAGES, start=1):
+            with scratch_scope(spark), ExitStack() as current:
+                folder = shared if number == len(STAGES) else current.enter_context(TemporaryFolder(shared))
+                docs = materialize(stage(spark, docs, sf_dir), folder)
+                previous.close()
+                previous.push(current.pop_all())
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages and write the shards."""
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="a new folder for the shards")
+    options = parser.parse_args(arguments)
+    write_shards(run(build_session(), options.tables), options.shards)
+
+
+if __name__ == "__main__":
+    main()
