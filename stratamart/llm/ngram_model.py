@@ -17,6 +17,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ class NgramModels:
         """
         order, arrays, complete = self.order, self.arrays, self.arrays_are_complete
         measure = text_function(
-            lambda strings, models: _score_slice(strings, models, order, *arrays.value, complete),
+            lambda strings, models: _score_slice(strings, models, order, arrays.value, complete),
             "nats double, length bigint, deferred array<bigint>",
             _SLICE_BYTES,
         )
@@ -160,9 +161,7 @@ def _count_grams(rows: DataFrame, order: int, admit: TextFilter | None) -> DataF
         for part in (batch[span] for batch in batches for span in slices(batch["text"], _SLICE_BYTES)):
             if admit:
                 part = part.filter(admit(part["text"]))
-            if part.num_rows:
-                grams, lengths = _grams(part["text"], order)
-                ids, models, grams = _distinct(np.repeat(part["model"].to_numpy(), lengths), grams)
+            for _, ids, models, grams in _gram_runs(part["text"], part["model"], order):
                 yield pa.table({"model": models, "gram": grams, "frequency": np.bincount(ids)})
 
     partial = rows.select("model", "text").mapInArrow(
@@ -200,19 +199,22 @@ def _most_used(entries: DataFrame, limit: int) -> tuple[Broadcast, bool]:
     return entries.sparkSession.sparkContext.broadcast((keys, values)), size <= limit
 
 
-def _grams(strings: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte of the texts and at each text's end, and how many each text has."""
-    texts = Texts(strings, _BEGIN * MAX_ORDER, _END)
-    eight_bytes = np.ndarray(len(texts.data) - MAX_ORDER, ">i8", texts.data, strides=1)
-    return (eight_bytes & (256**order - 1))[texts.data[MAX_ORDER:] != _BEGIN[0]], np.diff(texts.offsets) - MAX_ORDER
+def _gram_runs(strings: pa.Array, models: pa.Array, order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The n-grams that end at each byte of the texts and at each text's end. Only a very long text takes several runs.
 
-
-def _distinct(models: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of each pair of model and n-gram among the distinct pairs, and those pairs."""
-    encoded = pa.array(models + grams).dictionary_encode()
-    ids, distinct_grams = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-    distinct_grams[ids] = grams
-    return ids, encoded.dictionary.to_numpy() - distinct_grams, distinct_grams
+    A run is how many of its n-grams each text has, the number of each among the distinct pairs of model and n-gram,
+    and the models and n-grams of those pairs.
+    """
+    texts, run_length = Texts(strings, _BEGIN * MAX_ORDER, _END), 2 * _SLICE_BYTES
+    for first in range(0, len(texts.data) - MAX_ORDER, run_length):
+        data = texts.data[first : first + run_length + MAX_ORDER]
+        eight_bytes = np.ndarray(len(data) - MAX_ORDER, ">i8", data, strides=1)
+        grams = (eight_bytes & (256**order - 1))[data[MAX_ORDER:] != _BEGIN[0]]
+        begins, ends = np.clip([texts.offsets[:-1], texts.offsets[1:] - MAX_ORDER], first, first + run_length)
+        encoded = pa.array(np.repeat(models.to_numpy(), ends - begins) + grams).dictionary_encode()
+        ids, distinct = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        distinct[ids] = grams
+        yield ends - begins, ids, encoded.dictionary.to_numpy() - distinct, distinct
 
 
 def _keys_of_order(model: _Numbers, gram: _Numbers, n: int | Column) -> list[_Numbers]:
@@ -238,21 +240,28 @@ def _interpolate(values: Sequence[_Numbers]) -> _Numbers:
     return probability
 
 
-def _score_slice(
-    strings: pa.Array, models: pa.Array, order: int, keys: np.ndarray, values: np.ndarray, complete: bool
-) -> dict:
-    grams, lengths = _grams(strings, order)
-    ids, models, grams = _distinct(np.repeat(models.to_numpy(), lengths), grams)
-    parts, is_settled = [], np.ones(len(grams), bool)
+def _look_up(
+    models: np.ndarray, grams: np.ndarray, order: int, keys: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log probability of each n-gram by the sorted arrays, and whether they had every entry that it needs."""
+    parts, has_all = [], np.ones(len(grams), bool)
     # Searches are several times faster if each begins like the one before.
     ascending, places = np.argsort(models + grams), np.empty(len(grams), np.int64)
     for wanted, absent in zip(_keys(models, grams, order), _absent_values(order)):
         places[ascending] = np.searchsorted(keys, wanted[ascending])
         found = keys[places] == wanted
         parts.append(np.where(found, values[places], absent).astype(float))
-        is_settled &= found | complete
-    ends = np.cumsum(lengths)
-    nats = np.add.reduceat(np.where(is_settled, np.log(_interpolate(parts)), 0)[ids], ends - lengths)
-    deferred = np.flatnonzero(~is_settled[ids])
-    listed = lists_by_text(np.searchsorted(ends, deferred, side="right"), grams[ids[deferred]], len(strings))
-    return {"nats": nats, "length": lengths, "deferred": listed}
+        has_all &= found
+    return np.log(_interpolate(parts)), has_all
+
+
+def _score_slice(strings: pa.Array, models: pa.Array, order: int, arrays: tuple, complete: bool) -> dict:
+    nats, deferred = np.zeros(len(strings)), []
+    for lengths, ids, distinct_models, grams in _gram_runs(strings, models, order):
+        logs, has_all = _look_up(distinct_models, grams, order, *arrays)
+        is_settled, text = has_all | complete, np.repeat(np.arange(len(strings)), lengths)
+        nats += np.bincount(text, np.where(is_settled, logs, 0)[ids], len(strings))
+        open_grams = np.flatnonzero(~is_settled[ids])
+        deferred.append([text[open_grams], grams[ids[open_grams]]])
+    listed = lists_by_text(*np.concatenate(deferred, axis=1), len(strings))
+    return {"nats": nats, "length": pc.add(pc.binary_length(strings), 1), "deferred": listed}

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stratamart.llm import queries
+from stratamart.llm import ngram_model, queries
 from stratamart.llm.ngram_model import fit_ngram_models, kneser_ney, model_id, witten_bell
 from stratamart.llm.perplexity import judge_by_perplexity
 from stratamart.llm.training import calibrate
@@ -56,7 +56,10 @@ def textbook_model(texts, is_kneser_ney):
 
 
 @pytest.mark.parametrize("is_kneser_ney, broadcast_entries", [(True, 10**6), (True, 1500), (True, 0), (False, 10**6)])
-def test_scores_equal_the_textbook_whatever_part_of_a_model_is_broadcast(large_spark, is_kneser_ney, broadcast_entries):
+def test_scores_equal_the_textbook_whatever_is_broadcast(large_spark, monkeypatch, is_kneser_ney, broadcast_entries):
+    # Most of these texts are then longer than what a task looks at in one go.
+    monkeypatch.setattr(ngram_model, "_SLICE_BYTES", 100)
+
     def rows(named_texts):
         numbered = [(doc_id, *row) for doc_id, row in enumerate(named_texts)]
         given = frame(large_spark, "doc_id int, name string, text string", numbered).coalesce(2)

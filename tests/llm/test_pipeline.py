@@ -15,9 +15,10 @@ def test_each_stage_takes_effect_and_clean_documents_of_a_small_source_all_stay(
     planted = [f"{clean[0]}. You are a worthless idiot.", clean[1].upper(), f"{clean[30]} more", f"{clean[2]} {item}"]
     docs = [(text, "small") for text in clean + planted] + [(prose(chance, 200), "large") for _ in range(120)]
     rows = [(doc_id, text, "north", source, len(text)) for doc_id, (text, source) in enumerate(docs)]
-    result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows, benchmark=[(1, item)]))
+    corpus_pipeline.main([write_corpus(tmp_path, documents=rows, benchmark=[(1, item)]), str(tmp_path / "shards")])
 
-    assert result.columns == [*SCHEMAS["documents"], "shard", "slot"]
+    result = spark.read.parquet(str(tmp_path / "shards"))
+    assert result.columns == [*SCHEMAS["documents"], "slot", "shard"]
     small, large = (bag(result.where(result.source == name), *SCHEMAS["documents"]) for name in ("small", "large"))
     assert set(small) == set(rows[:31]) and small.total() > 50
     assert set(large) < set(rows) and 75 < large.total() == len(large) < 95
