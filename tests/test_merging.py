@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stratamart.operators.history import HistoryRules, load_versions, replay_versions
-from stratamart.operators.keys import fill_missing_keys, highest_key, with_new_keys
+from stratamart.operators.keys import fill_missing_keys, highest_dimension_key, highest_key, with_new_keys
 from stratamart.operators.latest import earliest_per_id, latest_per_id
 from stratamart.operators.merge import apply_merge, plan_merge, upsert_with_keys
 from stratamart.schemas import CUSTOMER, OPEN_END, STORE
@@ -69,7 +69,8 @@ def test_a_new_member_does_not_inherit_the_facts_of_an_orphan_key(spark):
     stores = frame(spark, "dim_store", [(1, 10, "Old", "North")])
     facts = frame(spark, "store_sk bigint", [(500_000,), (None,), (2**63 - 1,)])
     sent = frame(spark, "store_id bigint, store_name string, region string", [(10, "New", None), (11, "Mill", "West")])
-    known, added = sorted(upsert_with_keys(stores, sent, STORE, highest_key("store_sk", stores, facts)).collect())
+    keys_in_use = highest_dimension_key("store_sk", stores, facts)
+    known, added = sorted(upsert_with_keys(stores, sent, STORE, keys_in_use).collect())
     assert known == (1, 10, "New", None)
     assert added.store_sk > 500_000
 
