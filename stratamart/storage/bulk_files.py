@@ -83,7 +83,7 @@ def for_each_row(root: Location, rows: DataFrame, work: FileWork, schema: Struct
     """The rows that `work` yields for all input rows, handed on in batches."""
     arrow_schema, batch_rows = to_arrow_schema(schema), ROWS_PER_BATCH
 
-    def in_batches(files: fs.FileSystem | HadoopFiles, base: str, inputs: Iterable[dict]) -> Iterator[list[dict]]:
+    def in_batches(files: fs.FileSystem, base: str, inputs: Iterable[dict]) -> Iterator[list[dict]]:
         results = (result for row in inputs for result in work(files, base, row))
         while batch := list(islice(results, batch_rows)):
             yield batch

@@ -1,11 +1,14 @@
 """Helpers that the test modules share."""
 
+import subprocess
+import sys
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -63,6 +66,12 @@ def rows_scanned(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def load_without_the_package(task_code: object) -> None:
+    """Fail unless a Python worker that lacks this package could load the object."""
+    program = "import pickle, sys; sys.modules['stratamart'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(task_code), check=True)
+
+
 def store(warehouse: Warehouse, **tables: list[tuple]) -> None:
     """Make the rows the content of these Bronze or Silver tables."""
     for name, rows in tables.items():

@@ -15,7 +15,7 @@ from stratamart.storage import bulk_files
 from stratamart.storage.bulk_files import list_files, move_files
 from stratamart.storage.journal import Journal
 from stratamart.storage.location import UnreachableFromTasks
-from tests.support import bag, deliver, frame, local_path
+from tests.support import bag, deliver, frame, load_without_the_package, local_path
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 4 - month) for month in (1, 2, 3))
 
@@ -150,6 +150,15 @@ def test_files_are_handled_in_this_process_only_on_request(anywhere):
         archive_files(Warehouse(anywhere.spark, anywhere.root.uri, None))
 
 
+def test_tasks_that_list_and_move_files_do_not_need_the_package(spark, warehouse, monkeypatch):
+    shipped = []
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", lambda rows, work, schema: shipped.append(work) or rows)
+    list_files(warehouse.root, ["bronze"])
+    move_files(warehouse.root, frame(spark, "file_path string, final_path string", []))
+    assert len(shipped) == 2
+    load_without_the_package(shipped)
+
+
 def test_a_listing_in_batches_has_every_file_but_the_checksums(anywhere, monkeypatch):
     monkeypatch.setattr(bulk_files, "ROWS_PER_BATCH", 2)
     names = [".hidden", "_a", "a b%20[c]", "é.csv", "z"]
