@@ -46,10 +46,10 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is toxic, with the clauses that say so."""
+    """How likely each document is toxic, with the weight and the number of the clauses that say so."""
     docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), fold(5) == 0
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
-    return model.score(docs).select(*_classification(held_out), "evidence", "clauses")
+    return model.score(docs).select(*_classification(held_out), "evidence", F.size("clauses").alias("n_clauses"))
 
 
 def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,10 +88,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's main language, and its spans by language."""
+    """Each document's main language, and the languages of all its spans in order of appearance."""
     docs, held_out = read_table(spark, folder, "documents"), fold(5) == 0
     identified = fit_language_model(docs.where(~held_out)).identify(docs)
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+    languages = F.array_join(F.array_distinct("spans.lang"), ",").alias("languages")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", languages)
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,9 @@
 """No operator reserves a column name, minds the type of an extra column, or needs its package on the executors."""
 
 import random
-import subprocess
-import sys
 
 import pyarrow as pa
 import pytest
-from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from stratamart.llm import scanning
@@ -21,7 +18,7 @@ from stratamart.llm.token_files import write_token_files
 from stratamart.llm.toxicity import ToxicityModel, fit_toxicity
 from stratamart.llm.url_filter import judge_urls
 from tests.llm.corpus import documents, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, load_without_the_package
 
 # Names that the operators use for their results or while they work.
 CLASHING = """row key bytes count range task place block tokens copies end model language identity leader label host
@@ -100,7 +97,5 @@ def test_partial_counts_are_handed_on_when_memory_is_full(monkeypatch):
     assert dict(zip(*totals.to_pydict().values())) == {0: 29} | {key: key for key in range(1, 30)}
 
 
-def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
-    shipped = cloudpickle.dumps((scanning.Texts, scanning.Words, ToxicityModel().grammar))
-    program = "import sys; sys.modules['stratamart'] = None; import pickle; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", program], input=shipped, cwd=tmp_path, check=True)
+def test_task_code_loads_where_the_package_is_not_installed():
+    load_without_the_package((scanning.Texts, scanning.Words, ToxicityModel().grammar))
