@@ -1,17 +1,18 @@
 """Scoring texts for toxicity by the clauses that a weighted finite-state grammar matches in them.
 
 A lexicon turns words into the grammar's symbols. It starts from English word lists, and labelled documents add the
-insults of their own languages, as words or stems with a strength. The weights of a text's matched clauses are its
-evidence, and a logistic curve over the amount and the density of evidence gives the score.
+insults of their own languages, as words or stems with a strength. That includes stems that harmless texts use now and
+then, while toxic ones pile up their words. The weights of a text's matched clauses are its evidence, and a logistic
+curve over the amount and the density of evidence gives the score.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stratamart.llm.clause_grammar import ENGLISH, TRIGGERS, Grammar, Symbol, abuse_grammar
@@ -21,12 +22,19 @@ from stratamart.llm.training import calibrate, labelled_texts, logistic
 from stratamart.storage.scratch import materialize, scratch_scope
 
 # A stem, written like `idiot*`, stands for all words that begin with it. These are the lengths that stems may have.
-STEM_LETTERS = (5, 7)
+STEM_LETTERS = (3, 4, 5, 6, 7)
+# In training, a document uses a stem once for each different word of it, but at most this often.
+MAX_USES = 8
+# A stem needs this much more evidence, in nats, than one that is a letter longer: `idi*` would also take in "idiom".
+LETTER_EVIDENCE = 3.0
 # For the density of evidence, a text counts as having at least this many words.
 MIN_WORDS = 50
-# A word or stem is considered if its documents are this much likelier to be nine tenths toxic than to be ordinary.
+# A word or stem is considered if its uses are this much likelier to be nine tenths toxic than to be ordinary.
 MIN_LIKELIHOOD_RATIO = 100
-MIN_STRENGTH = 0.2
+# A toxic document is explained once the insults in it have this much strength together.
+EXPLAINED_AT = 3.0
+# A new insult has to explain about this many different documents.
+MIN_EXPLAINED = 2.0
 
 _PUNCTUATION = (byte_class(rb"[.!?;\n]") * Symbol.END + byte_class(rb"[,:]") * Symbol.PAUSE).astype(np.int8)
 _MATCH_SCHEMA = "n_words bigint, evidence double, clauses array<struct<start: bigint, end: bigint, weight: double>>"
@@ -83,10 +91,10 @@ def fit_toxicity(
         toxic_share = examples.agg(F.avg("label")).first()[0]
         if toxic_share in (None, 0, 1):
             return model
-        counts = materialize(_document_counts(examples))
+        counts = materialize(_use_counts(examples))
         listed = [word for word, symbol in model.word_classes.items() if symbol == Symbol.INSULT]
         # A listed insult loses strength as far as harmless documents use it.
-        checked = counts.where(F.col("form").isin(listed)).selectExpr("form", "(toxic + 2) / (documents + 2)")
+        checked = counts.where(F.col("form").isin(listed)).selectExpr("form", "(toxic + 2) / (uses + 2)")
         learned = _learn_strengths(examples, counts, toxic_share, max_insults)
         model = replace(model, strengths={**model.strengths, **learned, **dict(checked.collect())})
         intercept, *slopes = calibrate(model.score(examples), _features(), model.calibration)
@@ -98,16 +106,18 @@ def _features() -> list[Column]:
     return [F.log1p("evidence"), F.expr(f"log1p(100 * evidence / greatest(n_words, {MIN_WORDS}))")]
 
 
-def _read(strings: pa.Array) -> tuple[Texts, Words, list[pa.Array]]:
-    """The words of texts, and the forms under which a lexicon may list each distinct one: itself, and its stems."""
+def _read(strings: pa.Array) -> tuple[Texts, Words, pa.Array]:
+    """The words of texts, and their vocabulary in lower case."""
     texts = Texts(strings)
     words = Words(texts, texts.in_letter())
-    whole = pc.utf8_lower(words.vocabulary).cast(pa.string())
-    stems = [
-        pc.if_else(pc.less(pc.utf8_length(whole), letters), None, pc.utf8_replace_slice(whole, letters, 2**31, "*"))
-        for letters in STEM_LETTERS
-    ]
-    return texts, words, [whole, *stems]
+    return texts, words, pc.utf8_lower(words.vocabulary).cast(pa.string())
+
+
+def _stems(spellings: pa.Array) -> Iterator[pa.Array]:
+    """For each length of stem, the stem of every word; null if the word is shorter."""
+    lengths = pc.utf8_length(spellings)
+    for letters in STEM_LETTERS:
+        yield pc.if_else(pc.less(lengths, letters), None, pc.utf8_replace_slice(spellings, letters, 2**31, "*"))
 
 
 def _look_up(forms: pa.Array, entries: Mapping[str, float], missing: float) -> np.ndarray:
@@ -118,9 +128,9 @@ def _look_up(forms: pa.Array, entries: Mapping[str, float], missing: float) -> n
 def _match_clauses(
     strings: pa.Array, classes: Mapping[str, Symbol], insults: Mapping[str, float], grammar: Grammar
 ) -> dict:
-    texts, words, forms = _read(strings)
-    strength = np.max([_look_up(form, insults, 0.0) for form in forms], axis=0)
-    symbol = _look_up(forms[0], classes, Symbol.WORD).astype(np.int8)
+    texts, words, spellings = _read(strings)
+    strength = np.max([_look_up(form, insults, 0.0) for form in (spellings, *_stems(spellings))], axis=0)
+    symbol = _look_up(spellings, classes, Symbol.WORD).astype(np.int8)
     symbol[(symbol == Symbol.WORD) & (strength > 0)] = Symbol.INSULT
     strength[symbol != Symbol.INSULT] = 1
 
@@ -147,61 +157,89 @@ def _match_clauses(
     }
 
 
-def _document_counts(examples: DataFrame) -> DataFrame:
-    """For every `form` of a word, the number of `documents` that have it, and of `toxic` ones."""
+def _uses(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """For words and for each length of stem: the text and the form's number of every use, and the forms by number."""
+    _, words, lowered = _read(strings)
+    spellings = lowered.dictionary_encode()
+    text, word = _sorted_pairs(words.text, spellings.indices.to_numpy()[words.ids], 1)
+    yield text, word, spellings.dictionary
+    for stems in (one.dictionary_encode("encode") for one in _stems(spellings.dictionary)):
+        yield *_sorted_pairs(text, stems.indices.to_numpy()[word], MAX_USES), stems.dictionary
+
+
+def _sorted_pairs(text: np.ndarray, form: np.ndarray, max_repeats: int) -> tuple[np.ndarray, np.ndarray]:
+    pairs, repeats = np.unique(text << 32 | form, return_counts=True)
+    return np.divmod(np.repeat(pairs, np.minimum(repeats, max_repeats)), 2**32)
+
+
+def _use_counts(examples: DataFrame) -> DataFrame:
+    """For every `form`, a word or a stem, its number of `uses`, and how many of them are in `toxic` documents."""
 
     def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                _, words, forms = _read(batch["text"][rows])
                 is_toxic = batch["label"][rows].to_numpy() == 1
-                for encoded in (form.dictionary_encode("encode") for form in forms):
-                    text, form = _distinct_pairs(words.text, encoded.indices.to_numpy()[words.ids])
+                for text, form, forms in _uses(batch["text"][rows]):
                     counts = [np.bincount(form), np.bincount(form, is_toxic[text]).astype(np.int64)]
-                    yield pa.table([encoded.dictionary, *counts], ["form", "documents", "toxic"]).drop_null()
+                    yield pa.table([forms, *counts], ["form", "uses", "toxic"]).drop_null()
 
     partial = examples.select("text", "label").mapInArrow(
-        lambda batches: summed(per_slice(batches), ["form"]), "form string, documents bigint, toxic bigint"
+        lambda batches: summed(per_slice(batches), ["form"]), "form string, uses bigint, toxic bigint"
     )
-    return partial.groupBy("form").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-
-
-def _distinct_pairs(text: np.ndarray, form: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(text << 32 | form)
-    return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+    return partial.groupBy("form").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
 
 
 def _learn_strengths(examples: DataFrame, counts: DataFrame, toxic_share: float, max_insults: int) -> dict[str, float]:
-    """The words and stems that mark toxic documents, each with its chance of making a document toxic by itself."""
-    evidence = F.expr(f"toxic * ln(0.9 / {toxic_share}D) + (documents - toxic) * ln(0.1 / {1 - toxic_share}D)")
-    likely = counts.where((evidence > np.log(MIN_LIKELIHOOD_RATIO)) & F.expr(f"toxic > documents * {toxic_share}D"))
-    candidates = likely.orderBy(F.desc(evidence), "form").limit(max_insults).collect()
+    """The words and stems that mark toxic documents, each with the share of its uses that are toxic."""
+    evidence = F.expr(f"toxic * ln(0.9 / {toxic_share}D) + (uses - toxic) * ln(0.1 / {1 - toxic_share}D)")
+    likely = counts.where((evidence > np.log(MIN_LIKELIHOOD_RATIO)) & F.expr(f"toxic > uses * {toxic_share}D"))
+    letters = F.expr(f"if(endswith(form, '*'), length(form) - 1, {max(STEM_LETTERS) + 1})")
+    ranked = likely.orderBy(F.desc(evidence + LETTER_EVIDENCE * letters), "form").limit(max_insults).collect()
+    candidates = list(_without_overlaps(ranked))
     numbers = {candidate.form: number for number, candidate in enumerate(candidates)}
 
     def candidates_in(strings: pa.Array) -> dict:
-        _, words, forms = _read(strings)
-        found = np.stack([_look_up(form, numbers, -1)[words.ids] for form in forms])
-        text, number = _distinct_pairs(np.broadcast_to(words.text, found.shape)[found >= 0], found[found >= 0])
+        found = [[text, _look_up(forms, numbers, -1)[form]] for text, form, forms in _uses(strings)]
+        text, number = np.concatenate(found, axis=1)
+        text, number = _sorted_pairs(text[number >= 0], number[number >= 0], MAX_USES)
         return {"numbers": lists_by_text(text, number, len(strings))}
 
-    # At most max_examples sets of at most max_insults numbers. Copies of a document have the same set and count once.
+    # At most max_examples lists of max_insults different numbers. Copies of a document have the same and count once.
     present = text_function(candidates_in, "numbers array<int>")("text")["numbers"]
-    sets = examples.where("label = 1").select(present.alias("numbers")).distinct().toArrow()["numbers"].combine_chunks()
-    harmless = np.array([candidate.documents - candidate.toxic for candidate in candidates])
-    chances = _noisy_or(sets.value_parent_indices().to_numpy(), sets.flatten().to_numpy(), harmless)
-    return {form: round(chance, 6) for form, chance in zip(numbers, chances.tolist()) if chance >= MIN_STRENGTH}
+    used = examples.where("label = 1").select(present.alias("numbers")).distinct().toArrow()["numbers"].combine_chunks()
+    harmless = np.array([candidate.uses - candidate.toxic for candidate in candidates])
+    chosen = _greedy_cover(used.value_parent_indices().to_numpy(), used.flatten().to_numpy(), harmless)
+    return {candidates[number].form: round(strength, 6) for number, strength in chosen}
+
+
+def _without_overlaps(ranked: Iterable[Row]) -> Iterator[Row]:
+    """Pass over each form that shares words with an earlier one, so that no word counts again through its stems."""
+    taken, covering = set(), set()
+    for candidate in ranked:
+        spelling = candidate.form.removesuffix("*")
+        stems = {f"{spelling[:letters]}*" for letters in STEM_LETTERS if letters <= len(spelling)}
+        if candidate.form not in covering and taken.isdisjoint(stems):
+            taken.add(candidate.form)
+            covering |= stems
+            yield candidate
 
 
-def _noisy_or(document: np.ndarray, cause: np.ndarray, harmless: np.ndarray) -> np.ndarray:
-    """Fit "a document is toxic unless each of its words fails to make it so" by expectation maximisation.
+def _greedy_cover(document: np.ndarray, candidate: np.ndarray, harmless: np.ndarray) -> Iterator[tuple[int, float]]:
+    """Again and again, the candidate that best explains the toxic documents still unexplained, and its strength.
 
-    The first two arrays pair toxic documents with their candidates. A word that only ever accompanies real insults,
-    such as a rare word of one much copied text, is explained away by them.
+    The first two arrays give the toxic document and the candidate of each use. A word that only ever accompanies real
+    insults, such as a rare word of one much copied text, finds nothing left to explain.
     """
-    uses = np.bincount(cause, minlength=len(harmless)) + harmless + 1
-    chances = 1 - (harmless + 1) / uses
-    for _ in range(8):
-        # One document in a hundred is allowed to be toxic for no listed reason.
-        is_toxic = 1 - 0.99 * np.exp(np.bincount(document, np.log1p(-chances[cause])))
-        chances = chances * np.bincount(cause, 1 / is_toxic[document], len(chances)) / uses
-    return chances
+    toxic = np.bincount(candidate, minlength=len(harmless))
+    strengths = toxic / (toxic + harmless + 2)
+    unexplained = np.full(document.max(initial=0) + 1, EXPLAINED_AT)
+    while len(candidate):
+        # Rounding keeps the order of the documents from deciding ties.
+        gains = (np.bincount(candidate, np.minimum(unexplained, 1)[document], len(strengths)) * strengths).round(6)
+        best = int(gains.argmax())
+        if gains[best] < MIN_EXPLAINED:
+            return
+        yield best, float(strengths[best])
+        np.subtract.at(unexplained, document[candidate == best], strengths[best])
+        is_open = (candidate != best) & (unexplained[document] > 0)
+        document, candidate = document[is_open], candidate[is_open]

@@ -81,6 +81,21 @@ def test_insults_of_another_language_are_learned_but_not_the_words_of_a_much_cop
     assert in_order(model.drop_toxic(documents(spark, unseen)), "doc_id") == [2]
 
 
+def test_a_stem_is_learned_from_few_texts_that_pile_it_up_although_harmless_ones_use_it_too(spark):
+    chance = random.Random(2)
+
+    def using_the_stem(times):
+        return " ".join(f"{prose(chance, 150 // times)} glorp{end}" for end in chance.sample("abcdefghiklmnop", times))
+
+    toxic = [using_the_stem(5) for _ in range(4)]
+    harmless = [using_the_stem(1) for _ in range(4)] + [prose(chance, 150) for _ in range(92)]
+    labels = frame(spark, "doc_id bigint, toxic int", [(at, int(at < len(toxic))) for at in range(100)])
+    model = fit_toxicity(documents(spark, toxic + harmless), labels)
+    assert list(model.strengths) == ["glorp*"]
+    unseen = [using_the_stem(4), using_the_stem(1), "Gloria, glorious glory, glorify"]
+    assert in_order(model.drop_toxic(documents(spark, unseen)), "doc_id") == [1, 2]
+
+
 def test_without_both_labels_the_english_model_is_used(spark):
     labels = frame(spark, "doc_id bigint, toxic int", [(0, 0), (1, None), (None, 1), (9, 1)])
     model = fit_toxicity(documents(spark, ["a", "b"]), labels)
@@ -92,4 +107,15 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, data_dir):
     scored = queries.toxicity_scores(spark, folder).where("held_out")
     cases = bag(scored.join(queries.read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted")
     assert cases[1, 1] / (cases[1, 1] + cases[0, 1]) == pytest.approx(1, abs=0.03)
-    assert cases[1, 1] / (cases[1, 1] + cases[1, 0]) > 0.8
+    assert cases[1, 1] / (cases[1, 1] + cases[1, 0]) > 0.9
+
+
+def test_a_few_hundred_labels_are_enough_for_a_larger_corpus_in_four_languages(spark, data_dir):
+    (few_docs, few_labels), (docs, labels) = (
+        [queries.read_table(spark, str(data_dir / size), name) for name in ("documents", "labels")]
+        for size in ("sf0.01", "sf0.1")
+    )
+    scored = fit_toxicity(few_docs, few_labels).score(docs.join(labels, "doc_id").join(few_docs, "text", "left_anti"))
+    cases = bag(scored.selectExpr("toxic", "int(score >= 0.5) AS predicted"))
+    assert cases[1, 1] / (cases[1, 1] + cases[0, 1]) > 0.97
+    assert cases[1, 1] / (cases[1, 1] + cases[1, 0]) > 0.9
