@@ -165,8 +165,8 @@ def _merge(
     warehouse: Warehouse, table: Table, feed: Feed, deliveries: list[Delivery], load_time: datetime | None
 ) -> None:
     stored, plan = table.read(), _plan(warehouse, table, feed, deliveries, load_time)
-    # Each job below would repeat the plan's joins. Only for a large insert is that cheaper than writing it twice.
-    if feed.updates or has_small_inputs(plan):
+    # Two jobs below read the plan. Only for a large insert is repeating its joins cheaper than writing it twice.
+    if is_stored := feed.updates or has_small_inputs(plan):
         plan = materialize(plan)
 
     def stage_rows() -> Parts:
@@ -174,12 +174,13 @@ def _merge(
             return table.stage(merge.apply_merge(stored, plan, feed.key))
         return {**table.head.parts, **table.stage(merge.planned_inserts(stored, plan))}
 
-    def quarantine_lines() -> None:
+    def account_for_lines() -> dict[str, dict]:
+        outcomes = plan.withColumn("lines", F.lit(1)) if is_stored else materialize(_outcomes(plan))
         names = [delivery.file_name for delivery in deliveries]
-        line_quarantine(warehouse, feed.table).replace_partitions(rejected(plan), names)
+        quarantine = partial(line_quarantine(warehouse, feed.table).replace_partitions, rejected(outcomes), names)
+        return in_parallel(warehouse.spark, [partial(_line_counts, outcomes), quarantine])[0]
 
-    jobs = [stage_rows, stored.count, partial(_line_counts, plan), quarantine_lines]
-    parts, row_count, line_counts, _ = in_parallel(warehouse.spark, jobs)
+    parts, row_count, line_counts = in_parallel(warehouse.spark, [stage_rows, stored.count, account_for_lines])
     entries = []
     for delivery in deliveries:
         counts = line_counts.get(delivery.file_name) or dict.fromkeys(_LINE_COUNTS, 0)
@@ -190,14 +191,21 @@ def _merge(
     table.commit(parts, {"deliveries": entries, "latest_stamp": latest.isoformat()})
 
 
-def _line_counts(plan: DataFrame) -> dict[str, dict]:
+def _outcomes(plan: DataFrame) -> DataFrame:
+    """The refused lines one by one, and the others only as a number of `lines` per file and action."""
+    refusal = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in ("line_no", "field_no", "line_text")]
+    sums = named(lines=F.count("*"), matched_rows=F.sum("matched_rows"))
+    return plan.groupBy("file_name", "action", "reason", *refusal).agg(*sums)
+
+
+def _line_counts(outcomes: DataFrame) -> dict[str, dict]:
     """What the lines of each file do, by file name."""
-    action = F.col("action")
+    action, lines = F.col("action"), F.col("lines")
     figures = named(
-        malformed_lines=F.count_if(action.isNull()),
-        inserted_rows=F.count_if(action == merge.INSERT),
+        malformed_lines=total(F.when(action.isNull(), lines)),
+        inserted_rows=total(F.when(action == merge.INSERT, lines)),
         updated_rows=total(F.when(action == merge.UPDATE, F.col("matched_rows"))),
-        skipped_lines=F.count_if(action.isin(merge.IGNORE, merge.AMBIGUOUS)),
-        ambiguous_lines=F.count_if(action == merge.AMBIGUOUS),
+        skipped_lines=total(F.when(action.isin(merge.IGNORE, merge.AMBIGUOUS), lines)),
+        ambiguous_lines=total(F.when(action == merge.AMBIGUOUS, lines)),
     )
-    return {row.file_name: row.asDict() for row in plan.groupBy("file_name").agg(*figures).collect()}
+    return {row.file_name: row.asDict() for row in outcomes.groupBy("file_name").agg(*figures).collect()}

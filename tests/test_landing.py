@@ -11,10 +11,12 @@ from stratamart.plans.archival import LISTING_TABLE, archive_files, check_landin
 from stratamart.quality.gate import GateFailure
 from stratamart.sources.feeds import SALES, STORES
 from stratamart.sources.landing import read_deliveries, waiting_deliveries, write_files
+from stratamart.sources.lines import REJECTED_LINES
 from stratamart.storage import bulk_files
 from stratamart.storage.bulk_files import list_files, move_files
 from stratamart.storage.journal import Journal
 from stratamart.storage.location import UnreachableFromTasks
+from stratamart.storage.scratch import materialize
 from tests.support import bag, deliver, frame, load_without_the_package, local_path
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 4 - month) for month in (1, 2, 3))
@@ -82,6 +84,26 @@ def test_refused_lines_are_quarantined_and_a_delivery_is_merged_once(warehouse):
     assert bag(quarantined, "file_name", "line_no", "reason") == bag((name, *line) for line in reasons.items())
 
 
+def test_a_large_insert_counts_every_line_and_stores_only_the_refused_ones_twice(large_spark, tmp_path, monkeypatch):
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    sizes, warehouse = [], Warehouse(large_spark, str(tmp_path), None)
+    monkeypatch.setattr(bronze, "materialize", counting)
+    sales = [f"{number},1,1,1,1,2024-01-01" for number in range(300)]
+    deliver(warehouse, SALES, JANUARY, *sales[:100])
+    name = deliver(warehouse, SALES, FEBRUARY, "7,x,1,1,1,", "7,x,1,1,1,", "8", *sales[60:])
+    bronze.catch_up(warehouse, [SALES])
+    figures = ("inserted_rows", "skipped_lines", "malformed_lines", "row_count")
+    assert bag(bronze.delivery_ledger(warehouse).read(), *figures) == bag([(100, 0, 0, 100), (200, 40, 3, 300)])
+    refused = [(2, "bad_number", 2, "7,x,1,1,1,"), (3, "bad_number", 2, "7,x,1,1,1,"), (4, "field_count", None, "8")]
+    quarantined = bronze.line_quarantine(warehouse, "raw_sales").read()
+    assert bag(quarantined, *REJECTED_LINES.names) == bag((name, *line) for line in refused)
+    assert sizes == [len(refused) + 3]
+
+
 def test_a_strict_load_refuses_an_ambiguous_delivery_before_writing(warehouse):
     deliver(warehouse, STORES, JANUARY, "1,Mill,West")
     load_newest(warehouse, strict=True)
