@@ -71,9 +71,14 @@ def assign_shards(
     return unpack(placed.repartitionById(tasks, "task").withColumn("slot", slot), "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as Parquet files in slot order under `shard=<n>/`."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, shuffle_seed: int | None = None) -> None:
+    """Write the result of `assign_shards` to a new folder, as Parquet files in slot order under `shard=<n>/`.
+
+    Copies have neighbouring slots. With a `shuffle_seed`, each file has its rows in a repeatable random order instead,
+    so that training does not read a repeated document several times in a row. Neither order moves rows between tasks.
+    """
+    order = F.col("slot") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "shard", "slot")
+    sharded.sortWithinPartitions("shard", order).write.partitionBy("shard").parquet(folder)
 
 
 def _key(group: Column, member: Column) -> Column:

@@ -1,5 +1,6 @@
 """Shards under hot groups, repeated rows and too few rows."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +48,15 @@ def test_the_rows_are_shuffled_once_without_python_and_written_in_slot_order(lar
     write_shards(sharded, str(tmp_path / "shards"))
     written = large_spark.read.parquet(str(tmp_path / "shards")).select("_metadata.file_path", "slot").toPandas()
     assert len(written) == 30_000 and written.groupby("file_path")["slot"].diff().dropna().eq(1).all()
+
+
+def test_a_seed_scatters_the_repeats_in_each_file_the_same_way_every_time(spark, tmp_path):
+    sharded = assign_shards(spark.range(3000).selectExpr("id % 1000 AS doc_id", "string(id % 1000) AS text"), 2)
+
+    def written_ids(name, seed):
+        write_shards(sharded, str(tmp_path / name), seed)
+        return pq.read_table(sorted((tmp_path / name).glob("*/*.parquet")))["doc_id"].to_numpy()
+
+    by_slot, scattered, again = written_ids("by_slot", None), written_ids("scattered", 0), written_ids("again", 0)
+    assert sorted(scattered) == sorted(by_slot) and list(scattered) == list(again)
+    assert (by_slot[1:] == by_slot[:-1]).sum() == 2000 and (scattered[1:] == scattered[:-1]).sum() < 50
