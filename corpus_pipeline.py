@@ -70,12 +70,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the stages and write the shards."""
+    """Run the stages and write the shards, with the repeats of a document scattered through its file."""
     parser = ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("shards", help="a new folder for the shards")
     options = parser.parse_args(arguments)
-    write_shards(run(build_session(), options.tables), options.shards)
+    write_shards(run(build_session(), options.tables), options.shards, shuffle_seed=0)
 
 
 if __name__ == "__main__":
