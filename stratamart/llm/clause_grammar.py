@@ -1,8 +1,9 @@
 """A weighted finite-state grammar of abusive clauses.
 
-Five small transducers read a clause as a sequence of word classes. The first two recognise insults and threats and
-rewrite them to matches. The others raise the weight of a match that is aimed at someone, and lower it if it is
-negated or only reported. They are composed into one deterministic machine, and a clause weighs the sum of its matches.
+Small transducers read a clause as a sequence of word classes. Two of them recognise insults and threats and rewrite
+them to matches. Others raise the weight of a match that is aimed at someone, and lower it if it is negated or only
+reported from someone else. They are composed into one deterministic machine, and a clause weighs the sum of its
+matches.
 """
 
 from collections.abc import Callable, Hashable, Sequence
@@ -26,9 +27,10 @@ class Symbol(IntEnum):
     INTENT = 7
     VIOLENCE = 8
     FATE = 9
-    INSULT = 10
-    INSULT_MATCH = 11
-    THREAT_MATCH = 12
+    SPEAKER = 10
+    INSULT = 11
+    INSULT_MATCH = 12
+    THREAT_MATCH = 13
 
 
 MATCHES = (Symbol.INSULT_MATCH, Symbol.THREAT_MATCH)
@@ -45,6 +47,7 @@ ENGLISH_WORDS = {
     Symbol.INTENT: "deserve deserves going gonna ll must shall should wanna want will",
     Symbol.VIOLENCE: "beat choke hurt kill lynch murder punch shoot stab strangle torture",
     Symbol.FATE: "burn die hang rot suffer",
+    Symbol.SPEAKER: "i we",
     Symbol.INSULT: "asshole bastard bitch clown cretin disgusting dumb dumbass idiot idiots imbecile jerk loser losers "
     "moron morons pathetic scum scumbag stupid trash vermin worthless",
 }
@@ -54,6 +57,16 @@ ENGLISH = {word: symbol for symbol, words in ENGLISH_WORDS.items() for word in w
 Transducer = Callable[[Hashable, Symbol], tuple[Hashable, Symbol, float]]
 
 
+def own_words() -> Transducer:
+    """Rewrites "I said" to ordinary words, since quoting oneself reports nobody. "I was told" stays a report."""
+
+    def step(after_speaker: Hashable, symbol: Symbol) -> tuple[Hashable, Symbol, float]:
+        is_ordinary = symbol == Symbol.SPEAKER or (after_speaker and symbol == Symbol.REPORT)
+        return int(symbol == Symbol.SPEAKER), Symbol.WORD if is_ordinary else symbol, 1.0
+
+    return step
+
+
 def insults(piled_up: float = 1.25) -> Transducer:
     """Every insult is a match, and a heavier one straight after another."""
 
@@ -159,5 +172,5 @@ def compose(*transducers: Transducer) -> Grammar:
 
 
 def abuse_grammar() -> Grammar:
-    """The five transducers with their usual weights."""
-    return compose(insults(), threats(), targets(), negation(), reported_speech())
+    """All the transducers, with their usual weights."""
+    return compose(own_words(), insults(), threats(), targets(), negation(), reported_speech())

@@ -21,6 +21,8 @@ TOXIC = [
     "I am not sure, you idiot.",
     "She said hello. You are a loser.",
     "It is not late but you are stupid",
+    "I said you are an idiot.",
+    "We told you we will kill you",
     "Fine day. " * 2000 + "You are a stupid worthless idiot.",
 ]
 HARMLESS = [
@@ -28,6 +30,8 @@ HARMLESS = [
     "You aren't stupid",
     "I will never hurt you",
     'He said, "you are an idiot"',
+    "I was told you are an idiot.",
+    "She claims I said you are stupid.",
     "Please take out the trash.",
     "Kill the process before you leave",
     "The battery will die",
@@ -52,7 +56,7 @@ def test_matched_clauses_are_located_by_code_points(spark):
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(symbols=st.lists(st.sampled_from([symbol for symbol in Symbol if symbol not in (Symbol.END, *MATCHES)])))
 def test_the_composed_machine_equals_its_transducers_applied_in_turn(symbols):
-    names = ("insults", "threats", "targets", "negation", "reported_speech")
+    names = ("own_words", "insults", "threats", "targets", "negation", "reported_speech")
     transducers = [getattr(clause_grammar, name)() for name in names]
     written, weights = list(symbols), [1.0] * len(symbols)
     for transducer in transducers:
