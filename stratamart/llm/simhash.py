@@ -20,11 +20,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.frames import constant_array, union_all
+from stratamart.frames import constant_array, named, union_all
 from stratamart.llm.columns import pack, unpack
 from stratamart.llm.scanning import text_function, valid_text
 from stratamart.operators.components import component_roots
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import lookup, measured
 from stratamart.storage.scratch import materialize
 
 HASH_SEED = 42
@@ -59,19 +59,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     without words are linked to each other. Null ids count last, so `component_id` is null only in a group of null ids.
     Rows that merely share an id are not linked.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance)
-    return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    grouped = _with_leaders(_fingerprinted(docs, shingle_words), max_distance)
+    return grouped.select("identity.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`, one with the least id, with all its columns.
 
     Texts under one id are ranked by a hash. Of rows that are equal in id and text, any one stays.
+
+    The corpus is joined with a list of the rows that have to go. While that list is within the session's broadcast
+    threshold, the texts are filtered where they lie; beyond it they are shuffled once.
     """
-    leaders = _with_leaders(docs, shingle_words, max_distance).where("identity = leader.identity").select("identity")
-    # Both sides shrink before their one shuffle, so even a row that is repeated without end overloads no task.
-    rows = pack(docs, identity=_identity()).dropDuplicates(["identity"])
-    return unpack(rows.join(leaders.distinct(), "identity"))
+    prints = _fingerprinted(docs, shingle_words)
+    grouped = _with_leaders(prints, max_distance).selectExpr("identity", "identity = leader AS leads")
+    surplus = materialize(grouped.groupBy("identity", "leads").count().where("count > 1 OR NOT leads").drop("count"))
+    rows = pack(docs, identity=_identity())
+    kept = lookup(rows, surplus, "identity", "left_anti", keys_like=prints)
+    repeated_leaders = measured(surplus.where("leads"))
+    if not repeated_leaders.isEmpty():
+        repeats = lookup(rows, repeated_leaders, "identity", "left_semi", keys_like=prints)
+        kept = kept.unionByName(repeats.dropDuplicates(["identity"]))
+    return unpack(kept)
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -145,16 +154,21 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 
 
 def _identity() -> Column:
-    """Tells rows apart even where ids are null or repeated."""
-    return F.xxhash64("doc_id", "text")
+    """Tells rows apart even where ids are null or repeated, and ranks them by id with null last.
+
+    The id is not part of the hash: among billions of rows, some would share all 64 bits and be taken for repeats.
+    """
+    return F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Each row's `identity` and `fingerprint`, stored."""
+    return materialize(docs.select(named(identity=_identity(), fingerprint=fingerprint(valid_text(), shingle_words))))
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's `doc_id`, `identity` and `fingerprint`, and the first two for the `leader` of its group."""
-    value = fingerprint(valid_text(), shingle_words)
-    rows = materialize(docs.select("doc_id", _identity().alias("identity"), value.alias("fingerprint")))
-    rank = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "identity")
-    classes = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("leader")))
+def _with_leaders(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Add to fingerprinted rows the `leader` of their group, which is its least identity."""
+    classes = materialize(rows.groupBy("fingerprint").agg(F.min("identity").alias("leader")))
     roots = component_roots(close_pairs(classes, max_distance)).withColumnRenamed("node", "fingerprint")
     root = F.coalesce("root", "fingerprint")
     rooted = materialize(classes.join(roots, "fingerprint", "left").withColumn("root", root))

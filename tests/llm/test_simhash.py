@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratamart.llm.simhash import close_pairs, drop_near_duplicates, fingerprint
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, prose
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 
 @pytest.mark.parametrize("distance, bucket_limit", [(0, 1), (1, 1), (2, 1), (2, 1000), (3, 40)])
@@ -36,3 +36,18 @@ def test_one_row_of_each_group_stays_even_if_ids_are_null_or_repeated(large_spar
     dropped = [(1, long), (2, f"{long} more"), (None, long.upper()), (None, third), (8, ""), (9, " \n")]
     docs = frame(large_spark, "doc_id bigint, text string", dropped + kept + [(3, other)] * 50)
     assert bag(drop_near_duplicates(docs)) == bag(kept)
+
+
+def test_rows_whose_id_and_text_hash_alike_both_stay(large_spark):
+    rows = [(None, "abcdefgh"), (int.from_bytes(b"abcdefgh", "little"), None)]
+    docs = frame(large_spark, "doc_id bigint, text string", rows)
+    assert len(bag(docs.select(F.xxhash64("doc_id", "text")))) == 1
+    assert bag(drop_near_duplicates(docs)) == bag(rows)
+
+
+def test_no_text_is_shuffled_while_the_rows_to_drop_can_be_broadcast(spark, tmp_path):
+    texts = [prose(random.Random(seed), 50) for seed in range(20)]
+    documents(spark, texts + texts[:5]).write.parquet(str(tmp_path / "docs"))
+    kept = drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    assert "partitioning(" not in final_plan(kept)
+    assert in_order(kept, "text") == texts
