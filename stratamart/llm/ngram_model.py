@@ -32,6 +32,8 @@ BROADCAST_ENTRIES = 4_000_000
 # The marks before and behind a text are bytes that UTF-8 never uses.
 _BEGIN, _END = b"\xff", b"\xfe"
 _SLICE_BYTES = 2 * 2**20
+# Two independent hashes name a text, since among billions of texts some would share one of 64 bits.
+_TEXT_KEY = ["text_hash", "text_crc"]
 
 # Adds `own` and `escape` to n-grams (`model`, `n`, `gram`, `context`, `frequency`, `extensions`), given the top order.
 Smoothing = Callable[[DataFrame, int], DataFrame]
@@ -103,16 +105,17 @@ class NgramModels:
         scored = rows.withColumns({**alongside, "measured": measure("text", "model")})
         scored = scored.select("*", "measured.*").drop("measured")
         if not complete:
-            scored = materialize(scored.withColumn("text_hash", F.xxhash64("model", "text")).drop("text"))
-            scored = lookup(scored, self._deferred_nats(scored), "text_hash")
+            hashes = dict(zip(_TEXT_KEY, (F.xxhash64("model", "text"), F.crc32("text"))))
+            scored = materialize(scored.withColumns(hashes).drop("text"))
+            scored = lookup(scored, self._deferred_nats(scored), _TEXT_KEY)
             scored = scored.withColumn("nats", F.expr("nats + coalesce(deferred_nats, 0)"))
         kept = [*rows.drop("model", "text").columns, *alongside]
         return scored.select(*kept, F.expr("nats / length AS log_probability"))
 
     def _deferred_nats(self, scored: DataFrame) -> DataFrame:
         """Per distinct text, the log probability of the n-grams for which the arrays did not suffice."""
-        texts = scored.where("size(deferred) > 0").dropDuplicates(["text_hash"])
-        uses = materialize(texts.select("text_hash", "model", F.explode("deferred").alias("gram")))
+        texts = scored.where("size(deferred) > 0").dropDuplicates(_TEXT_KEY)
+        uses = materialize(texts.select(*_TEXT_KEY, "model", F.explode("deferred").alias("gram")))
         keys = _keys(F.col("model"), F.col("gram"), self.order)
         grams = materialize(uses.select("model", "gram").distinct())
         needs = grams.select("*", F.posexplode(F.array(*keys)).alias("part", "key"))
@@ -122,7 +125,7 @@ class NgramModels:
         ]
         nats = F.ln(_interpolate(values)).alias("nats")
         found = lookup(needs, self.entries, "key").groupBy("model", "gram").agg(nats)
-        return lookup(uses, found, ["model", "gram"]).groupBy("text_hash").agg(F.sum("nats").alias("deferred_nats"))
+        return lookup(uses, found, ["model", "gram"]).groupBy(_TEXT_KEY).agg(F.sum("nats").alias("deferred_nats"))
 
 
 def fit_ngram_models(
