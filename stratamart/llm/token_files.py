@@ -132,6 +132,7 @@ def write_token_files(
     plane_bits: int = 8,
     level: int = 3,
     part_bytes: int = 128 * 2**20,
+    escape_special: bool = False,
 ) -> TokenFiles:
     """Encode every text, append `end_id`, and write the ids to a new folder in ascending order of `doc_id`.
 
@@ -139,6 +140,9 @@ def write_token_files(
     the variable TOKENIZER_DIR names. There is a file for about every `part_bytes` of input, within the number of
     shuffle partitions. Executors write the files through `pyarrow.fs`, which must be able to open the folder.
 
+    A text that spells out a special token gets that token's id. Set `escape_special` to encode it as ordinary
+    characters instead, so that no text can fake the end of a document where `end_id` is a special token.
+
     A null or empty text is just the end id. Null ids come last, and rows with the same id are ordered by a hash of
     their texts. Without documents, the folder has an empty index.
     """
@@ -157,7 +161,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
-            chunks = _chunks(chain([first], batches), Encoder(vocabulary.value), end_id, chunk_ids)
+            chunks = _chunks(chain([first], batches), Encoder(vocabulary.value, escape_special), end_id, chunk_ids)
             for entry in _write_part(chunks, uri, layout, level):
                 yield pa.RecordBatch.from_pylist([entry], schema)
 

@@ -22,14 +22,17 @@ class Encoder:
 
     A plain byte-level BPE never merges across certain boundaries, such as the space after a word. Its texts are cut
     there, and the library encodes each distinct piece once. Any other tokenizer gets the whole texts.
+
+    With `escape_special`, the string of a special token within a text is encoded as ordinary characters.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, escape_special: bool = False):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = escape_special
         self._token_bytes = _token_bytes(json.loads(definition))
         self._forget()
 

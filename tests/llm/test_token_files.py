@@ -82,6 +82,16 @@ def test_files_give_back_documents_and_any_stretch(large_spark, tmp_path, librar
         write_token_files(docs, folder)
 
 
+def test_escaped_special_tokens_cannot_end_a_document(spark, tmp_path):
+    tokenizer, texts = Tokenizer.from_str(definition()), ["one<|endoftext|>two", "<|endoftext|>", "a <|endoftext|>. b"]
+    end_id = tokenizer.token_to_id("<|endoftext|>")
+    tokenizer.encode_special_tokens = True
+    files = write_token_files(documents(spark, texts), str(tmp_path), end_id=end_id, escape_special=True)
+    found = stream(files.documents())
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for text in texts]
+    assert [ids.count(end_id) for ids in found] == [1, 1, 1]
+
+
 def test_files_of_tasks_that_died_are_not_read(spark, tmp_path, library, monkeypatch):
     write_part = token_files._write_part
 
