@@ -6,8 +6,9 @@ then, while toxic ones pile up their words. The weights of a text's matched clau
 curve over the amount and the density of evidence gives the score.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stratamart.llm.clause_grammar import ENGLISH, TRIGGERS, Grammar, Symbol, abuse_grammar
 from stratamart.llm.columns import with_fields
+from stratamart.llm.families import in_families
 from stratamart.llm.scanning import Texts, Words, byte_class, lists_by_text, slices, summed, text_function, valid_text
 from stratamart.llm.training import calibrate, labelled_texts, logistic
 from stratamart.storage.scratch import materialize, scratch_scope
@@ -35,6 +37,8 @@ MIN_LIKELIHOOD_RATIO = 100
 EXPLAINED_AT = 3.0
 # A new insult has to explain about this many different documents.
 MIN_EXPLAINED = 2.0
+# This many candidates are collected at a time. The lexicon is the same for any number.
+CANDIDATES_PER_BATCH = 1_000
 
 _PUNCTUATION = (byte_class(rb"[.!?;\n]") * Symbol.END + byte_class(rb"[,:]") * Symbol.PAUSE).astype(np.int8)
 _MATCH_SCHEMA = "n_words bigint, evidence double, clauses array<struct<start: bigint, end: bigint, weight: double>>"
@@ -83,11 +87,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Extend the lexicon by at most `max_insults` entries, and calibrate, on at most `max_examples` labelled documents.
 
+    The entries are the best of all words and stems, however many qualify. Copies and near copies with the same label
+    count as one example, which has all their words.
+
     Without examples of both labels, the result is the model to `start` from, by default the English one.
     """
     model = start or ToxicityModel()
     with scratch_scope(docs.sparkSession):
-        examples = labelled_texts(docs, labels, label, max_examples)
+        texts = in_families(labelled_texts(docs, labels, label, max_examples))
+        examples = _pooled(texts)
         toxic_share = examples.agg(F.avg("label")).first()[0]
         if toxic_share in (None, 0, 1):
             return model
@@ -97,11 +105,25 @@ def fit_toxicity(
         checked = counts.where(F.col("form").isin(listed)).selectExpr("form", "(toxic + 2) / (uses + 2)")
         learned = _learn_strengths(examples, counts, toxic_share, max_insults)
         model = replace(model, strengths={**model.strengths, **learned, **dict(checked.collect())})
-        intercept, *slopes = calibrate(model.score(examples), _features(), model.calibration)
+        intercept, *slopes = calibrate(model.score(texts), _features(), model.calibration, 1 / F.col("members"))
     # Whatever the labels say, no text is toxic without a match, and a match never speaks for a text.
     return replace(model, calibration=(min(intercept, -1.0), *(max(slope, 0.0) for slope in slopes)))
 
 
+def _pooled(examples: DataFrame) -> DataFrame:
+    """One example per family, with the family as its `doc_id` and a text that has the words of all its members."""
+
+    def words_of(strings: pa.Array) -> dict:
+        text, word, spellings = next(_uses(strings))
+        return {"words": lists_by_text(text, spellings.take(word), len(strings))}
+
+    texts = examples.withColumn("doc_id", F.col("family"))
+    words = with_fields(texts.where("members > 1"), text_function(words_of, "words array<string>")("text"))
+    distinct = words.select("doc_id", "label", F.explode("words").alias("word")).distinct()
+    pooled = distinct.groupBy("doc_id", "label").agg(F.array_join(F.collect_list("word"), " ").alias("text"))
+    return texts.where("members = 1").select(pooled.columns).union(materialize(pooled))
+
+
 def _features() -> list[Column]:
     return [F.log1p("evidence"), F.expr(f"log1p(100 * evidence / greatest(n_words, {MIN_WORDS}))")]
 
@@ -191,55 +213,106 @@ def _use_counts(examples: DataFrame) -> DataFrame:
 
 def _learn_strengths(examples: DataFrame, counts: DataFrame, toxic_share: float, max_insults: int) -> dict[str, float]:
     """The words and stems that mark toxic documents, each with the share of its uses that are toxic."""
+    candidates = materialize(_candidates(counts, toxic_share))
+    uses = materialize(_candidate_uses(examples.where("label = 1"), candidates))
+    counted = uses.groupBy("form").agg(F.count("*").alias("toxic")).join(candidates, "form")
+    rated = materialize(counted.selectExpr("form", "merit", "toxic / (toxic + harmless + 2) AS strength"))
+    chosen = islice(_greedy_cover(uses.join(rated, "form")), max_insults)
+    return {candidate.form: round(candidate.strength, 6) for candidate in chosen}
+
+
+def _candidates(counts: DataFrame, toxic_share: float) -> DataFrame:
+    """Every likely `form` that shares no words with a better one, with its `merit` and its `harmless` uses."""
     evidence = F.expr(f"toxic * ln(0.9 / {toxic_share}D) + (uses - toxic) * ln(0.1 / {1 - toxic_share}D)")
     likely = counts.where((evidence > np.log(MIN_LIKELIHOOD_RATIO)) & F.expr(f"toxic > uses * {toxic_share}D"))
     letters = F.expr(f"if(endswith(form, '*'), length(form) - 1, {max(STEM_LETTERS) + 1})")
-    ranked = likely.orderBy(F.desc(evidence + LETTER_EVIDENCE * letters), "form").limit(max_insults).collect()
-    candidates = list(_without_overlaps(ranked))
-    numbers = {candidate.form: number for number, candidate in enumerate(candidates)}
+    merit = evidence + LETTER_EVIDENCE * letters
+    rated = likely.select("form", merit.alias("merit"), F.expr("uses - toxic AS harmless"))
+    # Only forms that begin alike can share words.
+    beginning = F.substring("form", 1, min(STEM_LETTERS))
+    ranked = rated.repartition(beginning).sortWithinPartitions(beginning, F.desc("merit"), "form")
+    return ranked.mapInArrow(_without_overlaps, rated.schema)
 
-    def candidates_in(strings: pa.Array) -> dict:
-        found = [[text, _look_up(forms, numbers, -1)[form]] for text, form, forms in _uses(strings)]
-        text, number = np.concatenate(found, axis=1)
-        text, number = _sorted_pairs(text[number >= 0], number[number >= 0], MAX_USES)
-        return {"numbers": lists_by_text(text, number, len(strings))}
 
-    # At most max_examples lists of max_insults different numbers. Copies of a document have the same and count once.
-    present = text_function(candidates_in, "numbers array<int>")("text")["numbers"]
-    used = examples.where("label = 1").select(present.alias("numbers")).distinct().toArrow()["numbers"].combine_chunks()
-    harmless = np.array([candidate.uses - candidate.toxic for candidate in candidates])
-    chosen = _greedy_cover(used.value_parent_indices().to_numpy(), used.flatten().to_numpy(), harmless)
-    return {candidates[number].form: round(strength, 6) for number, strength in chosen}
-
-
-def _without_overlaps(ranked: Iterable[Row]) -> Iterator[Row]:
+def _without_overlaps(ranked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass over each form that shares words with an earlier one, so that no word counts again through its stems."""
-    taken, covering = set(), set()
-    for candidate in ranked:
-        spelling = candidate.form.removesuffix("*")
-        stems = {f"{spelling[:letters]}*" for letters in STEM_LETTERS if letters <= len(spelling)}
-        if candidate.form not in covering and taken.isdisjoint(stems):
-            taken.add(candidate.form)
-            covering |= stems
+    beginning, taken, covering = None, set(), set()
+    for batch in ranked:
+        is_kept = np.zeros(len(batch), bool)
+        for row, form in enumerate(batch["form"].to_pylist()):
+            if form[: min(STEM_LETTERS)] != beginning:
+                beginning, taken, covering = form[: min(STEM_LETTERS)], set(), set()
+            spelling = form.removesuffix("*")
+            stems = {f"{spelling[:letters]}*" for letters in STEM_LETTERS if letters <= len(spelling)}
+            if form not in covering and taken.isdisjoint(stems):
+                taken.add(form)
+                covering |= stems
+                is_kept[row] = True
+        yield batch.filter(is_kept)
+
+
+def _candidate_uses(examples: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The `doc_id` and `form` of each use of a candidate."""
+
+    def per_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            for text, form, forms in _uses(part["text"]):
+                yield pa.record_batch([part["doc_id"].take(text), forms.take(form)], ["doc_id", "form"]).drop_null()
+
+    texts = examples.select("doc_id", "text")
+    uses = texts.mapInArrow(per_slice, texts.withColumnRenamed("text", "form").schema)
+    return uses.join(candidates, "form", "left_semi")
+
+
+def _greedy_cover(uses: DataFrame) -> Iterator[Row]:
+    """Again and again, the candidate that best explains the toxic documents still unexplained.
+
+    Each use has its toxic document's `doc_id` and its candidate's `form`, `merit` and `strength`. A word that only
+    ever accompanies real insults, such as a rare word of one much copied text, finds nothing left to explain.
+
+    Spark counts the gains of all candidates, and a batch of the best is collected. Gains never rise, so the batch
+    serves until one outside it might be the best. Then all are counted again.
+    """
+    chosen, is_last = [], False
+    while not is_last:
+        is_chosen = F.col("form").isin(chosen)
+        explained = uses.where(is_chosen).groupBy("doc_id").agg(F.sum("strength").alias("explained"))
+        still_open = (
+            uses.where(~is_chosen)
+            .join(explained, "doc_id", "left")
+            .withColumn("unexplained", EXPLAINED_AT - F.coalesce("explained", F.lit(0.0)))
+            .where("unexplained > 0")
+        )
+        gain = F.expr("round(sum(least(unexplained, 1)) * strength, 6) AS gain")
+        gaining = still_open.groupBy("form", "merit", "strength").agg(gain).where(F.col("gain") >= MIN_EXPLAINED)
+        batch = gaining.orderBy(F.desc("gain"), F.desc("merit"), "form").take(CANDIDATES_PER_BATCH)
+        if not batch:
+            return
+        is_last = len(batch) < CANDIDATES_PER_BATCH
+        for candidate in _choose_from(batch, still_open, is_last):
+            chosen.append(candidate.form)
             yield candidate
 
 
-def _greedy_cover(document: np.ndarray, candidate: np.ndarray, harmless: np.ndarray) -> Iterator[tuple[int, float]]:
-    """Again and again, the candidate that best explains the toxic documents still unexplained, and its strength.
-
-    The first two arrays give the toxic document and the candidate of each use. A word that only ever accompanies real
-    insults, such as a rare word of one much copied text, finds nothing left to explain.
-    """
-    toxic = np.bincount(candidate, minlength=len(harmless))
-    strengths = toxic / (toxic + harmless + 2)
-    unexplained = np.full(document.max(initial=0) + 1, EXPLAINED_AT)
+def _choose_from(batch: list[Row], uses: DataFrame, is_last: bool) -> Iterator[Row]:
+    """The next choices of the cover, for as long as no candidate outside the batch can be better."""
+    batch = sorted(batch, key=lambda row: (-row.merit, row.form))
+    forms, strengths = [row.form for row in batch], np.array([row.strength for row in batch])
+    # At most max_examples lists of CANDIDATES_PER_BATCH different numbers.
+    numbers = F.collect_list((F.array_position(F.lit(forms), F.col("form")) - 1).cast("int")).alias("numbers")
+    lists = uses.where(F.col("form").isin(forms)).groupBy("doc_id", "unexplained").agg(numbers).drop("doc_id").toArrow()
+    used, unexplained = lists["numbers"].combine_chunks(), lists["unexplained"].to_numpy().copy()
+    document, candidate = used.value_parent_indices().to_numpy(), used.flatten().to_numpy()
+    floor = (MIN_EXPLAINED, -len(batch)) if is_last else None
     while len(candidate):
         # Rounding keeps the order of the documents from deciding ties.
         gains = (np.bincount(candidate, np.minimum(unexplained, 1)[document], len(strengths)) * strengths).round(6)
+        # All candidates outside the batch rank below the place at which its weakest one began.
+        floor = floor or min((gain, -number) for number, gain in enumerate(gains))
         best = int(gains.argmax())
-        if gains[best] < MIN_EXPLAINED:
+        if (gains[best], -best) < floor:
             return
-        yield best, float(strengths[best])
+        yield batch[best]
         np.subtract.at(unexplained, document[candidate == best], strengths[best])
         is_open = (candidate != best) & (unexplained[document] > 0)
         document, candidate = document[is_open], candidate[is_open]

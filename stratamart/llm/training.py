@@ -31,14 +31,18 @@ def logistic(log_odds: Column) -> Column:
     return (1 + F.tanh(log_odds / 2)) / 2
 
 
-def calibrate(examples: DataFrame, features: list[Column], prior: tuple[float, ...]) -> tuple[float, ...]:
+def calibrate(
+    examples: DataFrame, features: list[Column], prior: tuple[float, ...], share: Column | int = 1
+) -> tuple[float, ...]:
     """The intercept and slopes of a logistic regression of `label` on one or two features of a small range.
 
     Spark counts the examples by their features rounded to hundredths, and Newton's method runs on that grid. A ridge
     penalty pulls towards `prior`, which is the result when there are no examples and keeps separable ones finite.
+    Each row counts as `share` of an example.
     """
     cells = [F.round(feature, 2).alias(f"x{index}") for index, feature in enumerate(features)]
-    counted = examples.groupBy(*cells).agg(F.sum("label"), F.count("*")).collect()
+    sums = [F.round(F.sum(value * share), 6) for value in (F.col("label"), F.lit(1))]
+    counted = examples.groupBy(*cells).agg(*sums).collect()
     grid = np.array(sorted(counted), float).reshape(-1, len(features) + 2)
     inputs, positives, sizes = np.insert(grid[:, :-2], 0, 1, axis=1), grid[:, -2], grid[:, -1]
     weights = np.array(prior, float)

@@ -1,13 +1,15 @@
 """The grammar on single clauses, and the learned lexicon on held-out documents. The insults and threats are made up."""
 
 import random
+from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stratamart.llm import clause_grammar, queries
+from stratamart.llm import clause_grammar, queries, toxicity
 from stratamart.llm.clause_grammar import MATCHES, Symbol
 from stratamart.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.corpus import documents, in_order, prose
@@ -100,6 +102,43 @@ def test_a_stem_is_learned_from_few_texts_that_pile_it_up_although_harmless_ones
     assert in_order(model.drop_toxic(documents(spark, unseen)), "doc_id") == [1, 2]
 
 
+def fitted(spark, toxic, harmless, **options):
+    texts = toxic + harmless
+    labels = frame(spark, "doc_id bigint, toxic int", [(at, int(at < len(toxic))) for at in range(len(texts))])
+    return fit_toxicity(documents(spark, texts), labels, **options)
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_the_insults_of_other_texts(spark, exact):
+    chance = random.Random(3)
+    words = ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(2000)]
+    variants = [words if exact else words[:copy] + words[copy + 1 :] for copy in range(40)]
+    copies = [" ".join([*variant, "blorf snarg vrexx quolm"]) for variant in variants]
+    insults = ["wumpf grobnak xyrth jibbo", "blorf snarg vrexx quolm"]
+    mixes = [mix for some in insults for size in (2, 3) for mix in combinations(some.split(), size)]
+    toxic = [" ".join([prose(chance, 60), *mix]) for mix in mixes]
+    harmless = [prose(chance, 60) for _ in range(300)]
+    model = fitted(spark, toxic + copies, harmless)
+    assert set(model.strengths) == set(" ".join(insults).split())
+    unseen = [f"{prose(chance, 60)} grobnak wumpf", prose(chance, 60), " ".join(words)]
+    assert in_order(model.drop_toxic(documents(spark, unseen)), "doc_id") == [1, 2]
+    if exact:
+        once = fitted(spark, toxic + copies[:1], harmless)
+        assert (model.strengths, model.calibration) == (once.strengths, once.calibration)
+
+
+def test_the_best_insults_are_chosen_whatever_the_size_of_a_batch_or_of_the_lexicon(spark, monkeypatch):
+    chance = random.Random(4)
+    insults = ["blorf snarg vrexx quolm xyrth jibbo"] * 20 + ["wumpf blorf"] * 6 + ["grobnak wumpf"] * 5
+    toxic, harmless = [f"{prose(chance, 40)} {one}" for one in insults], [prose(chance, 40) for _ in range(200)]
+    toxic = [" ".join([text, *chance.sample("yarp gnuv twib crog".split(), 2)]) for text in toxic]
+    whole = list(fitted(spark, toxic, harmless).strengths.items())
+    assert len(whole) > 3
+    assert list(fitted(spark, toxic, harmless, max_insults=3).strengths.items()) == whole[:3]
+    monkeypatch.setattr(toxicity, "CANDIDATES_PER_BATCH", 3)
+    assert list(fitted(spark, toxic, harmless).strengths.items()) == whole
+
+
 def test_without_both_labels_the_english_model_is_used(spark):
     labels = frame(spark, "doc_id bigint, toxic int", [(0, 0), (1, None), (None, 1), (9, 1)])
     model = fit_toxicity(documents(spark, ["a", "b"]), labels)
