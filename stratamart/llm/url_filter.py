@@ -27,6 +27,7 @@ CALIBRATION_ONE_IN = 5
 # The intercept and slope that calibration starts from.
 _PRIOR = (0.0, 4.0)
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_SCHEME_AND_HOST = r"(?s)^.*?://[^/?#]*"
 
 
 def judge_urls(
@@ -35,20 +36,22 @@ def judge_urls(
     """Add the `host` and `path` of each `url`, the `rule` that fits it, its `log_ratio` and `score`, and the `verdict`.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased, and the path goes on up to `?` or `#`.
-    Both are empty for a null URL or one without `://`, which the models then judge like any other.
+    Both are empty for a null URL or one without `://`. The models read the whole URL, query and fragment included,
+    with A-Z lower-cased up to the end of the host; a null URL is the empty text to them.
 
     `rules` maps texts like `example.org/news/` to "allow" or "block". A rule fits its host and all subdomains, if
     the path starts with the rule's. The longest wins, and of equally long ones that with the longer host. Without a
     rule, a `score` above `threshold` blocks. Unless the rules both allow and block some URL, there is nothing to
-    learn from: the score is then 0. Each distinct host and path is one example, however many pages have it.
+    learn from: the score is then 0. Each distinct URL is one example, however many pages have it.
     """
     url = valid_text("url")
     host = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1))
-    parsed = pack(pages, host=host, path=F.regexp_extract(url, _HOST_AND_PATH, 2))
+    parsed = pack(pages, host=host, path=F.regexp_extract(url, _HOST_AND_PATH, 2), url=_with_lower_host(url))
     ruled = with_fields(parsed, _best_rule(pages.sparkSession, rules))
 
-    decided = ruled.where("rule IS NOT NULL").selectExpr("host", "path", f"int(verdict = '{BLOCK}') AS label")
+    decided = ruled.where("rule IS NOT NULL").selectExpr("host", "path", "url", f"int(verdict = '{BLOCK}') AS label")
     examples = materialize(decided.distinct())
+    # URLs of one host and path stay on one side, so that calibration meets no page that the models have learned.
     is_held_out = F.pmod(F.xxhash64("host", "path"), F.lit(CALIBRATION_ONE_IN)) == 0
     training = examples.where(~is_held_out).withColumns(_model_input(F.col("label")))
     models = fit_ngram_models(training, order, witten_bell(min_context))
@@ -62,8 +65,13 @@ def judge_urls(
     return unpack(judged, "host", "path", "rule", "verdict", "log_ratio", "score")
 
 
+def _with_lower_host(url: Column) -> Column:
+    front = F.regexp_extract(url, _SCHEME_AND_HOST, 0)
+    return F.concat(ascii_lower(front), F.substr(url, F.length(front) + 1))
+
+
 def _model_input(label: Column) -> dict[str, Column]:
-    return {"model": model_id(label), "text": F.concat("host", "path")}
+    return {"model": model_id(label), "text": F.col("url")}
 
 
 def _with_ratio(urls: DataFrame, models: NgramModels) -> DataFrame:

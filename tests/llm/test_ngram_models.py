@@ -124,3 +124,22 @@ def test_urls_without_a_rule_are_judged_like_those_they_resemble(spark):
     assert judged.where("rule IS NULL").count() == 100 and judged.where("verdict != truth").isEmpty()
     one_sided = judge_urls(pages, {"block.test/": "block"})
     assert one_sided.where("rule IS NULL").select("verdict", "score").distinct().collect() == [("allow", 0)]
+
+
+@pytest.mark.parametrize("mark", ["?", "#"])
+def test_the_models_read_queries_fragments_and_urls_without_a_scheme(spark, mark):
+    # The sites are made up.
+    chance = random.Random(4)
+    words = {"allow": "library museum school garden recipes", "block": "casino pills bets jackpot loans"}
+
+    def url(front, verdict):
+        return f"{front}{mark}to={'-'.join(chance.choices(words[verdict].split(), k=4))}"
+
+    ruled = [(url(f"https://{verdict}.test/{page}", verdict), verdict) for verdict in words for page in range(100)]
+    unruled = [(url(front, verdict), verdict) for verdict in words for front in ("https://c.test/go", "c.test/go")]
+    cased = [(f"{front}/go{mark}to=casino-pills", "block") for front in ("https://d.test", "HTTPS://D.TEST")]
+    pages = frame(spark, "url string, truth string", ruled + unruled + cased)
+    judged = judge_urls(pages, {"allow.test/": "allow", "block.test/": "block"}).where("rule IS NULL").collect()
+    assert {row.url: row.verdict for row in judged} == dict(unruled + cased)
+    assert {(row.host, row.path) for row in judged} == {("c.test", "/go"), ("d.test", "/go"), ("", "")}
+    assert len({row.score for row in judged if row.host == "d.test"}) == 1
