@@ -9,6 +9,30 @@ from pyspark.sql import functions as F
 
 from stratamart.frames import union_all
 from stratamart.operators.ordering import with_next, with_running_total
+from stratamart.sizes import fits_broadcast
+from stratamart.storage.scratch import materialize
+
+
+class IdSet:
+    """The non-null ids of some rows, to filter other rows by.
+
+    Packed, a set can be broadcast long after a list of its ids has grown too large, and the rows then stay in place.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        words = _packed(key, bits=rows).toDF("_base", "_bits")
+        # Only once the words are stored does the optimizer know how few they are.
+        self._words = words if fits_broadcast(words) else materialize(words)
+        self._has_id = F.expr(f"({key} & -64L) = _base AND getbit(_bits, int({key} & 63)) = 1")
+        self.is_small = fits_broadcast(self._words)
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """At least the rows whose id is in the set: just those if it `is_small`, else all, to save a shuffle."""
+        return rows.join(self._words, self._has_id, "left_semi") if self.is_small else rows
+
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose id is null or not in the set."""
+        return rows.join(self._words, self._has_id, "left_anti")
 
 
 def numbered_new_ids(rows: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:

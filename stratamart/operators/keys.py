@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stratamart.frames import union_all
 
 KEY_LANES = 2**14
+LANE = "_lane"
 # A fact that points this close to the 64-bit limit means "unknown", not a key that counting could ever reach.
 SENTINEL_KEYS_FROM = 2**63 - 2**32
 
@@ -34,14 +35,32 @@ def with_new_keys(rows: DataFrame, natural_key: str | Column, surrogate_key: str
     Rows are hashed into lanes, and lane n hands out every KEY_LANES-th key starting from n. Lanes fill about
     evenly, so a large load skips few keys. The keys depend only on the rows, so a retried task assigns the same ones.
     """
-    lane = F.pmod(F.xxhash64(natural_key), F.lit(KEY_LANES))
+    lane = _lane_of(natural_key)
     place = F.row_number().over(Window.partitionBy(lane).orderBy(natural_key)).cast("bigint") - 1
     return rows.withColumn(surrogate_key, place * KEY_LANES + lane + 1).withColumn(
         surrogate_key, F.col(surrogate_key) + above
     )
 
 
+def in_lanes(rows: DataFrame, natural_key: str) -> DataFrame:
+    """Shuffle the rows by their LANE, and add it. That one shuffle serves both work per natural key and new keys."""
+    lane = _lane_of(natural_key)
+    return rows.repartition(lane).withColumn(LANE, lane)
+
+
 def fill_missing_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above: Column) -> DataFrame:
-    """Apply `with_new_keys` to the rows whose surrogate key is null. Only those are shuffled."""
+    """Apply `with_new_keys` to the rows whose surrogate key is null.
+
+    Only those are shuffled, and none if the rows are `in_lanes` already.
+    """
     is_new = F.isnull(surrogate_key)
-    return rows.where(~is_new).unionByName(with_new_keys(rows.where(is_new), natural_key, surrogate_key, above))
+    if LANE not in rows.columns:
+        return rows.where(~is_new).unionByName(with_new_keys(rows.where(is_new), natural_key, surrogate_key, above))
+    so_far = Window.partitionBy(LANE).orderBy(natural_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumn("_place", F.count_if(is_new).over(so_far) - 1)
+    new_key = F.col("_place") * KEY_LANES + F.col(LANE) + 1 + above
+    return placed.withColumn(surrogate_key, F.coalesce(surrogate_key, new_key)).drop(LANE, "_place")
+
+
+def _lane_of(natural_key: str | Column) -> Column:
+    return F.pmod(F.xxhash64(natural_key), F.lit(KEY_LANES))

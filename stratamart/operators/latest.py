@@ -28,6 +28,12 @@ def earliest_per_id(rows: DataFrame, key: str, order_by: Names = "ingested_at")
     return _extreme_row(F.min, rows.where(F.isnotnull(key)), [key], name_list(order_by), {})
 
 
+def row_rank(rows: DataFrame, group: Names, order_by: Names) -> Column:
+    """A struct of all columns outside the group, in the order in which its rows are compared."""
+    group, order_by = name_list(group), name_list(order_by)
+    return F.struct(order_by + [name for name in rows.columns if name not in group + order_by])
+
+
 def _extreme_row(
     extreme: Callable[[Column], Column],
     rows: DataFrame,
@@ -35,6 +41,5 @@ def _extreme_row(
     order_by: list[str],
     totals: dict[str, Column],
 ) -> DataFrame:
-    ranked = order_by + [name for name in rows.columns if name not in group + order_by]
-    winners = rows.groupBy(group).agg(*named(_winner=extreme(F.struct(ranked)), **totals))
+    winners = rows.groupBy(group).agg(*named(_winner=extreme(row_rank(rows, group, order_by)), **totals))
     return winners.select(*[name if name in group else f"_winner.{name}" for name in rows.columns], *totals)

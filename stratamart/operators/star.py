@@ -1,16 +1,21 @@
 """Moving between sales, facts and the dimensions of the star."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratamart.frames import union_all
 from stratamart.functions.dates import day_first_date, year_first_date
 from stratamart.functions.numbers import line_amount
-from stratamart.operators.keys import fill_missing_keys, highest_key
-from stratamart.operators.latest import greatest_per_group, latest_per_id
-from stratamart.operators.lookup import in_key_range, lookup, matching, measured, unmatched
-from stratamart.operators.skew import KeyProfile
+from stratamart.operators.id_sets import IdSet
+from stratamart.operators.keys import LANE, fill_missing_keys, highest_key, in_lanes
+from stratamart.operators.latest import greatest_per_group, latest_per_id, row_rank
+from stratamart.operators.lookup import in_key_range, lookup, matching, measured
+from stratamart.operators.skew import KeyProfile, is_skewed
 from stratamart.schemas import DIMENSIONS, Tables
+from stratamart.sizes import fits_broadcast
+
+# What is known of one transaction, in the order in which it is gone through.
+_RESERVED_KEY, _SALE, _STORED_FACT = range(3)
 
 
 def join_dimensions(
@@ -54,8 +59,10 @@ def resolve_sales(sales: DataFrame, star: Tables, keys_like: DataFrame | None =
     """
     stores = star["dim_store"].groupBy("store_id").agg(F.max("store_sk").alias("store_sk"))
     members = [stores, current_prices(star["dim_product"]), active_customers(star["dim_customer"])]
+    # Lookups that shuffle the sales come first, while the rows are narrowest.
     return (
-        join_dimensions(sales, *members, keys_like=keys_like)
+        join_dimensions(sales, *sorted(members, key=fits_broadcast), keys_like=keys_like)
+        .select(*sales.columns, *[name for member in members for name in member.columns[1:]])
         .withColumn("amount", line_amount(F.col("quantity"), F.col("unit_price")))
         .drop("unit_price", *[dimension.natural_key for dimension in DIMENSIONS])
     )
@@ -83,10 +90,11 @@ def new_facts(
 ) -> DataFrame:
     """The facts that `merge_facts` would insert, ready to be appended. Of the stored facts only keys are read."""
     facts = star["fact_sales"]
-    sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"), day_first_dates)
-    unloaded = unmatched(sales, in_key_range(facts, raw_sales, "transaction_id"), "transaction_id")
-    keyed = _with_sales_keys(unloaded.withColumn("sales_sk", F.lit(None)), reserved_keys, keys_above)
-    return resolve_sales(keyed, star, keys_like=raw_sales).select(facts.columns)
+    sales, stored = raw_sales, in_key_range(facts, raw_sales, "transaction_id")
+    if (loaded := IdSet(stored, "transaction_id")).is_small:
+        sales, stored = loaded.remove_from(raw_sales), stored.where("false")
+    keyed = _keyed_sales(sales, stored, reserved_keys, keys_above, restate=False)
+    return resolve_sales(with_sale_dates(keyed, day_first_dates), star, keys_like=raw_sales).select(facts.columns)
 
 
 def lacks_a_key() -> Column:
@@ -119,3 +127,35 @@ def _with_sales_keys(sales: DataFrame, reserved_keys: DataFrame, keys_above: Col
     met = sales.join(reserved_keys.selectExpr("transaction_id", "sales_sk AS _reserved"), "transaction_id", "left")
     known = met.withColumn("sales_sk", F.coalesce("sales_sk", "_reserved")).drop("_reserved", "ingested_at")
     return fill_missing_keys(known, "transaction_id", "sales_sk", keys_above)
+
+
+def _keyed_sales(
+    raw_sales: DataFrame, facts: DataFrame, reserved_keys: DataFrame, keys_above: Column, restate: bool
+) -> DataFrame:
+    """The latest sale of each transaction without a fact, under its reserved `sales_sk` or else a new one.
+
+    With `restate`, also that of each stored fact, under the fact's key. Sales and known keys meet in the lanes that
+    hand out new keys, so the sales are shuffled and sorted once for all of this.
+    """
+    key = "transaction_id"
+    sales = raw_sales.where(F.isnotnull(key))
+    if is_skewed(sales, key):
+        sales = latest_per_id(sales, key)
+    sources = {
+        _RESERVED_KEY: reserved_keys.selectExpr(key, "sales_sk AS _reserved"),
+        _SALE: sales.select(key, row_rank(sales, key, "ingested_at").alias("_sale")),
+        _STORED_FACT: facts.where(F.isnotnull(key)).select([key, "sales_sk"] if restate else key),
+    }
+    known = union_all(rows.withColumn("_source", F.lit(source)) for source, rows in sources.items())
+    in_turn = Window.partitionBy(LANE, key).orderBy("_source", "_sale")
+    so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_new = (F.col("_source") == _SALE) & F.lead("_source").over(in_turn).isNull()
+    met = in_lanes(known, key).select(
+        LANE,
+        key,
+        F.coalesce("sales_sk" if restate else F.lit(None), F.max("_reserved").over(so_far)).alias("sales_sk"),
+        F.last("_sale", ignorenulls=True).over(so_far).alias("_latest"),
+        (is_new | ((F.col("_source") == _STORED_FACT) & restate)).alias("_is_due"),
+    )
+    keyed = fill_missing_keys(met.where("_is_due AND _latest IS NOT NULL"), key, "sales_sk", keys_above)
+    return keyed.select(key, "_latest.*", "sales_sk").drop("ingested_at")

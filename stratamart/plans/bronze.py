@@ -20,7 +20,7 @@ from stratamart.sources.landing import read_deliveries, waiting_deliveries
 from stratamart.sources.lines import REJECTED_LINES, rejected
 from stratamart.storage.journal import Journal
 from stratamart.storage.scratch import materialize, scratch_scope
-from stratamart.storage.table import Parts, Table
+from stratamart.storage.table import COMPRESSION, Parts, Table
 from stratamart.storage.warehouse import Warehouse
 
 # Which of a feed's waiting deliveries, ordered from oldest to newest, a load takes.
@@ -167,7 +167,7 @@ def _merge(
     stored, plan = table.read(), _plan(warehouse, table, feed, deliveries, load_time)
     # Two jobs below read the plan. Only for a large insert is repeating its joins cheaper than writing it twice.
     if is_stored := feed.updates or has_small_inputs(plan):
-        plan = materialize(plan)
+        plan = materialize(plan, compression=COMPRESSION)
 
     def stage_rows() -> Parts:
         if feed.updates:

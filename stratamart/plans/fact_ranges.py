@@ -6,6 +6,7 @@ and whether its facts were priced when it was written or only carried over from
 """
 
 import math
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from stratamart.storage.table import Parts, Table
 # A range has this many times the square root of the table's rows: 32,000 of a million, 32 million of a trillion.
 RANGE_FACTOR = 32
 MAX_SHORT_PARTS = 8
+# In lengths of a range: files this short on average are gathered anew, and a file is cut after this many rows.
+SHORTEST_RUN, LONGEST_RUN = 0.25, 1.5
 PRICED, CARRIED = "priced", "carried"
 _SHORT = "short"
 _KEY = "transaction_id"
@@ -23,7 +26,7 @@ _KEY = "transaction_id"
 
 def stage_ranges(table: Table, facts: DataFrame, expected_rows: int, origin: str) -> Parts:
     """Stage about so many PRICED or CARRIED facts as one part per id range."""
-    ranges = int(expected_rows / (RANGE_FACTOR * math.sqrt(max(table.read().count(), expected_rows, 1))))
+    ranges = int(expected_rows / _range_length(table, expected_rows))
     name = f"{origin}-{uuid4().hex}"
     if ranges <= 1:
         return table.stage(facts, name if ranges else f"{name}-{_SHORT}")
@@ -31,6 +34,22 @@ def stage_ranges(table: Table, facts: DataFrame, expected_rows: int, origin: str
     return {f"{name}-{piece}": folder for piece, folder in pieces.items()}
 
 
+def stage_remainder(table: Table, parts: Parts, keep: Callable[[DataFrame], DataFrame]) -> Parts:
+    """Stage the facts of these parts that the filter `keep` lets through, as CARRIED ones.
+
+    Dropping rows leaves a range a range, so its file is rewritten without a shuffle. A longer file is cut into runs
+    of neighbouring rows, each a part. Only files that would make many tiny parts are gathered by id.
+    """
+    facts, length = table.read_parts(parts), _range_length(table)
+    size = facts.count()
+    if size < 2 * length or size < len(facts.inputFiles()) * SHORTEST_RUN * length:
+        return stage_ranges(table, keep(facts), size, CARRIED)
+    run = F.expr(f"xxhash64(_metadata.file_path, _metadata.row_index DIV {math.ceil(LONGEST_RUN * length)})")
+    pieces = table.stage_pieces(keep(facts.withColumn("_run", run)), F.col("_run"), _KEY)
+    name = f"{CARRIED}-{uuid4().hex}"
+    return {f"{name}-{piece}": folder for piece, folder in pieces.items()}
+
+
 def merge_short_parts(table: Table) -> None:
     """Rewrite the short parts together once there are too many, so that small batches do not pile up folders."""
     short = {part: folder for part, folder in table.head.parts.items() if part.endswith(_SHORT)}
@@ -42,3 +61,7 @@ def merge_short_parts(table: Table) -> None:
 def newly_priced(parts: Parts) -> Parts:
     """The parts without those that only carry earlier facts, whose amounts are at the prices of their own day."""
     return {part: folder for part, folder in parts.items() if not part.startswith(CARRIED)}
+
+
+def _range_length(table: Table, expected_rows: int = 0) -> float:
+    return RANGE_FACTOR * math.sqrt(max(table.read().count(), expected_rows, 1))

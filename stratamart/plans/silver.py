@@ -6,15 +6,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.frames import union_all
 from stratamart.operators.cleansing import customer_snapshot, product_snapshot, store_snapshot
 from stratamart.operators.history import HistoryRules, load_versions
-from stratamart.operators.id_sets import numbered_new_ids
+from stratamart.operators.id_sets import IdSet, numbered_new_ids
 from stratamart.operators.keys import highest_dimension_key, highest_key
 from stratamart.operators.lookup import matching
 from stratamart.operators.merge import upsert_with_keys
 from stratamart.operators.star import completed_facts, merge_facts, new_facts
-from stratamart.plans.fact_ranges import CARRIED, PRICED, merge_short_parts, stage_ranges
+from stratamart.plans.fact_ranges import CARRIED, PRICED, merge_short_parts, stage_ranges, stage_remainder
 from stratamart.schemas import BIGINT, BOOLEAN, CUSTOMER, DIMENSIONS, PRODUCT, STORE, Dimension, columns
 from stratamart.session import in_parallel
 from stratamart.storage.scratch import scratch_scope
@@ -142,10 +141,12 @@ def complete_facts(warehouse: Warehouse) -> DataFrame:
     completed = report.read_parts(found)
     size, priced = completed.agg(F.count("*"), F.count_if("newly_priced")).first()
     if size:
-        outdated = table.parts_holding(lambda facts: matching(facts, completed.select("transaction_id", "sales_sk")))
-        stored = table.read_parts(outdated)
-        carried = union_all([stored.join(completed, "sales_sk", "left_anti"), completed.where("NOT newly_priced")])
-        staged = stage_ranges(table, carried, stored.count(), CARRIED)
+        with scratch_scope(warehouse.spark):
+            keys, replaced = completed.select("transaction_id", "sales_sk"), IdSet(completed, "sales_sk")
+            outdated = table.parts_holding(lambda facts: matching(replaced.narrow(facts), keys))
+            staged = stage_remainder(table, outdated, replaced.remove_from)
+        if priced < size:
+            staged = {**staged, **stage_ranges(table, completed.where("NOT newly_priced"), size - priced, CARRIED)}
         if priced:
             staged = {**staged, **stage_ranges(table, completed.where("newly_priced"), priced, PRICED)}
         table.swap_parts(outdated, staged, table.head.note)

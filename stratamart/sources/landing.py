@@ -19,6 +19,7 @@ from stratamart.sources.feeds import Delivery, Feed
 from stratamart.sources.lines import parse_lines
 from stratamart.storage.location import Location, TemporaryFolder
 from stratamart.storage.scratch import materialize
+from stratamart.storage.table import COMPRESSION
 
 # A task that writes a file takes about this many of its lines.
 LINES_PER_PART = 250_000
@@ -78,7 +79,8 @@ def parse_text(text: DataFrame, feed: Feed) -> DataFrame:
     """
     parsed = parse_lines(text.withColumn("_place", F.monotonically_increasing_id()), feed)
     may_be_refused = F.lit(feed.updates) | F.isnotnull("reason") | F.isnull(feed.key)
-    stored = materialize(parsed.withColumn("line_text", F.when(may_be_refused, F.col("line_text"))))
+    kept = parsed.withColumn("line_text", F.when(may_be_refused, F.col("line_text")))
+    stored = materialize(kept, compression=COMPRESSION)
     # One row per input split, a list that Spark itself has just held in memory to plan the scan.
     shifts = F.broadcast(small_frame(text.sparkSession, _split_shifts(stored, feed), _SPLIT_SHIFTS))
     return (

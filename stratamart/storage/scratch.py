@@ -39,12 +39,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _open_scope.reset(token)
 
 
-def materialize(rows: DataFrame, under: Location | None = None) -> DataFrame:
+def materialize(rows: DataFrame, under: Location | None = None, **options: str) -> DataFrame:
     """Compute the rows once into a new folder, by default in shared storage, and read them back.
 
     This cuts lineage, fixes values that depend on partitioning, and gives the optimizer their true size.
+    `options` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = (under or _open_scope.get() or shared_folder(spark)) / f"rows-{uuid4().hex}"
-    write_parquet(rows, folder)
+    write_parquet(rows, folder, **options)
     return spark.read.schema(rows.schema).parquet(folder.uri)

@@ -66,6 +66,21 @@ def rows_scanned(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def rows_shuffled(rows: DataFrame) -> list[int]:
+    """Compute the rows and return how many went into each shuffle."""
+
+    def below(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        return own + [size for index in range(node.children().size()) for size in below(node.children().apply(index))]
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def load_without_the_package(task_code: object) -> None:
     """Fail unless a Python worker that lacks this package could load the object."""
     program = "import pickle, sys; sys.modules['stratamart'] = None; pickle.load(sys.stdin.buffer)"
