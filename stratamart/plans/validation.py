@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratamart.frames import named, union_all
 from stratamart.functions.text import joined_labels
 from stratamart.operators.cleansing import cleaned
+from stratamart.operators.id_sets import IdSet
 from stratamart.operators.latest import greatest_per_group
 from stratamart.operators.lookup import in_key_range, lookup
 from stratamart.operators.star import with_natural_keys, with_sale_dates
@@ -52,7 +53,8 @@ def line_verdicts(parsed: DataFrame, feed: Feed, star: Tables, day_first_dates:
     fourth, `differing_columns` names the values that differ.
     """
     compared = [name for name in feed.columns[1:] if name != "last_updated"]
-    rows = in_key_range(star[STAR_TABLE_OF[feed.table]], parsed, feed.key)
+    # One old id in a delivery stretches its range over all history, so the ids themselves are tested too.
+    rows = IdSet(parsed, feed.key).narrow(in_key_range(star[STAR_TABLE_OF[feed.table]], parsed, feed.key))
     if feed.table == SALES.table:
         lines, rows = with_sale_dates(parsed, day_first_dates), with_natural_keys(rows, star)
     else:
