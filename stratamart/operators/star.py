@@ -110,11 +110,12 @@ def completed_facts(raw_sales: DataFrame, star: Tables) -> DataFrame:
     """
     keys = [dimension.surrogate_key for dimension in DIMENSIONS]
     incomplete = measured(star["fact_sales"].where(lacks_a_key()))
-    sales = latest_per_id(matching(raw_sales, incomplete.select("transaction_id").distinct()), "transaction_id")
-    ids = sales.select("transaction_id", *[dimension.natural_key for dimension in DIMENSIONS])
+    candidates = IdSet(incomplete, "transaction_id").narrow(raw_sales)
+    sales = latest_per_id(matching(candidates, incomplete.select("transaction_id").distinct()), "transaction_id")
+    ids = measured(sales.select("transaction_id", *[dimension.natural_key for dimension in DIMENSIONS]))
     held = incomplete.withColumn("_held", F.struct(*keys, "amount")).drop(*keys, "amount")
     return (
-        resolve_sales(held.join(ids, "transaction_id"), star)
+        resolve_sales(held.join(ids, "transaction_id"), star, keys_like=ids)
         .where(" OR ".join(f"(_held.{key} IS NULL AND {key} IS NOT NULL)" for key in keys))
         .withColumns({key: F.coalesce(f"_held.{key}", key) for key in keys})
         .withColumn("amount", F.expr("coalesce(_held.amount, if(_held.product_sk IS NULL, amount, NULL))"))
