@@ -77,12 +77,11 @@ def merge_facts(
     fresh one. Only Bronze sales go through the dimension lookups. Facts that Bronze no longer holds are added back
     as they are.
     """
-    facts = star["fact_sales"]
-    sales = with_sale_dates(latest_per_id(raw_sales, "transaction_id"), day_first_dates)
-    met = sales.join(facts.select("transaction_id", "sales_sk"), "transaction_id", "left")
-    keyed = _with_sales_keys(met, reserved_keys, highest_key("sales_sk", union_all([facts, reserved_keys])))
-    untouched = facts.join(raw_sales.select("transaction_id").distinct(), "transaction_id", "left_anti")
-    return resolve_sales(keyed, star, keys_like=raw_sales).select(facts.columns).unionByName(untouched)
+    facts, sent = star["fact_sales"], IdSet(raw_sales, "transaction_id")
+    keys_above = highest_key("sales_sk", union_all([facts, reserved_keys]))
+    keyed = _keyed_sales(raw_sales, sent.narrow(facts), reserved_keys, keys_above, restate=True)
+    restated = resolve_sales(with_sale_dates(keyed, day_first_dates), star, keys_like=raw_sales)
+    return restated.select(facts.columns).unionByName(sent.remove_from(facts))
 
 
 def new_facts(
@@ -123,13 +122,6 @@ def completed_facts(raw_sales: DataFrame, star: Tables) -> DataFrame:
     )
 
 
-def _with_sales_keys(sales: DataFrame, reserved_keys: DataFrame, keys_above: Column) -> DataFrame:
-    """Give each sale without a `sales_sk` its reserved key, or else a new one."""
-    met = sales.join(reserved_keys.selectExpr("transaction_id", "sales_sk AS _reserved"), "transaction_id", "left")
-    known = met.withColumn("sales_sk", F.coalesce("sales_sk", "_reserved")).drop("_reserved", "ingested_at")
-    return fill_missing_keys(known, "transaction_id", "sales_sk", keys_above)
-
-
 def _keyed_sales(
     raw_sales: DataFrame, facts: DataFrame, reserved_keys: DataFrame, keys_above: Column, restate: bool
 ) -> DataFrame:

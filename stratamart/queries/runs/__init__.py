@@ -123,4 +123,6 @@ def _set_up_and_loaded(spark: SparkSession, folder: str) -> Warehouse:
 
 def _described_facts(facts: DataFrame, *dimensions: DataFrame) -> DataFrame:
     described = [name for dimension in dimensions for name in dimension.columns[1:]]
-    return join_dimensions(facts, *dimensions).select("transaction_id", *described, "quantity", "amount", "txn_date")
+    # The widest dimension comes last, so that no shuffle carries its values.
+    joined = join_dimensions(facts, *sorted(dimensions, key=lambda dimension: len(dimension.columns)))
+    return joined.select("transaction_id", *described, "quantity", "amount", "txn_date")

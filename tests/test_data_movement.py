@@ -111,3 +111,13 @@ def test_only_the_sales_of_incomplete_facts_are_shuffled_to_complete_them(shop):
     store(shop, dim_store=[(1, 7, "Mill", "West")])
     assert max(shuffled_for_writes(silver.complete_facts, shop)) <= SALES / 2
     assert bag(shop.table(silver.COMPLETED_FACTS_TABLE).read(), "transaction_id") == bag(zip(range(0, SALES, 2)))
+
+
+def test_a_fact_load_shuffles_sales_once_and_leaves_other_facts_in_place(shop):
+    add_facts(shop)
+    add_sales(shop, first=SALES - 100)
+    keys = bag(shop.silver("fact_sales").read(), "sales_sk", "transaction_id")
+    assert sum(shuffled_for_writes(silver.load_facts, shop)) < 1.1 * SALES
+    facts = shop.silver("fact_sales").read()
+    assert keys < bag(facts, "sales_sk", "transaction_id")
+    assert bag(facts, "store_sk") == {(1,): SALES - 100, (None,): SALES}
