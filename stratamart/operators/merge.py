@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratamart.frames import named
+from stratamart.frames import named, union_all
+from stratamart.operators.id_sets import IdSet
 from stratamart.operators.keys import with_new_keys
 from stratamart.operators.latest import latest_per_id
 from stratamart.operators.lookup import lookup, measured, unmatched
-from stratamart.schemas import Dimension
+from stratamart.schemas import BIGINT, Dimension
+from stratamart.sizes import fits_broadcast, has_small_inputs
 
 INSERT = "insert"
 UPDATE = "update"
@@ -18,10 +20,14 @@ IGNORE = "ignore"
 def update_matches(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Overwrite, even with nulls, the columns that `updates` carries in every target row with the same key.
 
-    `updates` has at most one row per key.
+    `updates` has at most one row per key. Rows without an update are not shuffled while its ids can be broadcast.
     """
     changed = [name for name in updates.columns if name != key]
-    matched = lookup(target, updates.select(key, F.struct(changed).alias("_update")), key)
+    values = updates.select(key, F.struct(changed).alias("_update"))
+    if not fits_broadcast(values) and (updated := _ids_to_split_by(target, updates, key)):
+        matched = union_all([lookup(updated.narrow(target), values, key), updated.remove_from(target)])
+    else:
+        matched = lookup(target, values, key)
     overwritten = {name: F.expr(f"if(_update IS NULL, {name}, _update.{name})") for name in changed}
     return matched.withColumns(overwritten).select(target.columns)
 
@@ -96,3 +102,11 @@ def apply_merge(target: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     """The target after a plan from `plan_merge`. Of several updates to a key, the last batch's stands."""
     updates = latest_per_id(plan.where(F.col("action") == UPDATE).select("batch_no", *target.columns), key, "batch_no")
     return update_matches(target.unionByName(planned_inserts(target, plan)), updates.drop("batch_no"), key)
+
+
+def _ids_to_split_by(rows: DataFrame, other: DataFrame, key: str) -> IdSet | None:
+    """The ids of `other`, if the rows are many and can be tested against them without a shuffle."""
+    if has_small_inputs(rows) or any(side.schema[key].dataType != BIGINT for side in (rows, other)):
+        return None
+    ids = IdSet(other, key)
+    return ids if ids.is_small else None

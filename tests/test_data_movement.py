@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stratamart import Warehouse
-from stratamart.operators import id_sets, star
+from stratamart.operators import id_sets, merge, star
 from stratamart.operators.keys import with_new_keys
 from stratamart.operators.latest import latest_per_id
 from stratamart.plans import silver, validation
@@ -121,3 +121,11 @@ def test_a_fact_load_shuffles_sales_once_and_leaves_other_facts_in_place(shop):
     facts = shop.silver("fact_sales").read()
     assert keys < bag(facts, "sales_sk", "transaction_id")
     assert bag(facts, "store_sk") == {(1,): SALES - 100, (None,): SALES}
+
+
+def test_a_large_upsert_shuffles_only_the_rows_that_it_overwrites(shop):
+    add_sales(shop, transaction_id="nullif(id, 1)")
+    stored, is_updated = shop.bronze("raw_sales").read(), F.expr("transaction_id % 4 = 0")
+    merged = merge.update_matches(stored, stored.where(is_updated).withColumn("quantity", F.lit(-1)), "transaction_id")
+    assert max(rows_shuffled(merged)) <= SALES / 4
+    assert bag(merged) == bag(stored.withColumn("quantity", F.when(is_updated, -1).otherwise(F.col("quantity"))))
