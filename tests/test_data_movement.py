@@ -8,8 +8,8 @@ from stratamart import Warehouse
 from stratamart.operators import id_sets, merge, star
 from stratamart.operators.keys import with_new_keys
 from stratamart.operators.latest import latest_per_id
-from stratamart.plans import silver, validation
-from stratamart.queries.sandbox import LOAD_TIME
+from stratamart.plans import daily, silver, validation
+from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE
 from stratamart.sources import feeds
 from tests.support import bag, deliver, frame, rows_shuffled, session_with, store
 
@@ -129,3 +129,11 @@ def test_a_large_upsert_shuffles_only_the_rows_that_it_overwrites(shop):
     merged = merge.update_matches(stored, stored.where(is_updated).withColumn("quantity", F.lit(-1)), "transaction_id")
     assert max(rows_shuffled(merged)) <= SALES / 4
     assert bag(merged) == bag(stored.withColumn("quantity", F.when(is_updated, -1).otherwise(F.col("quantity"))))
+
+
+def test_the_writes_of_a_daily_run_shuffle_the_sales_once(shop):
+    add_facts(shop)
+    add_sales(shop, first=SALES)
+    deliver(shop, feeds.SALES, LOAD_TIME, f"{2 * SALES},7,7,7,1,2024-01-31")
+    assert sum(shuffled_for_writes(daily.run_daily, shop, RUN_DATE, LOAD_TIME, daily.GATES)) < 1.1 * SALES
+    assert shop.gold("fact_sales").read().count() == 2 * SALES + 1
