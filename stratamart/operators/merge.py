@@ -42,12 +42,18 @@ def upsert_with_keys(target: DataFrame, source: DataFrame, dimension: Dimension,
     return update_matches(target, source, key).unionByName(inserted)
 
 
+def side_by_side(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The full outer join of two states of a table. Rows under new ids have no partner, and skip the shuffle."""
+    if old := _ids_to_split_by(after, before, key):
+        return union_all([before.join(old.narrow(after), key, "full"), old.remove_from(after)])
+    return before.join(after, key, "full")
+
+
 def row_changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The rows that only one of two states of a table has, with `change` 'removed' or 'added'. `key` is unique."""
     content = F.struct(after.drop(key).columns)
     return (
-        before.select(key, content.alias("removed"))
-        .join(after.select(key, content.alias("added")), key, "full")
+        side_by_side(before.select(key, content.alias("removed")), after.select(key, content.alias("added")), key)
         .where("removed IS DISTINCT FROM added")
         .unpivot(key, ["removed", "added"], "change", "content")
         .where("content IS NOT NULL")

@@ -137,3 +137,20 @@ def test_the_writes_of_a_daily_run_shuffle_the_sales_once(shop):
     deliver(shop, feeds.SALES, LOAD_TIME, f"{2 * SALES},7,7,7,1,2024-01-31")
     assert sum(shuffled_for_writes(daily.run_daily, shop, RUN_DATE, LOAD_TIME, daily.GATES)) < 1.1 * SALES
     assert shop.gold("fact_sales").read().count() == 2 * SALES + 1
+
+
+@pytest.fixture
+def two_states(shop):
+    """Facts before and after one was dropped, one was changed and twice as many as there were got added."""
+    add_facts(shop)
+    before = shop.silver("fact_sales").read()
+    for first in (SALES, 2 * SALES):
+        add_facts(shop, first)
+    after = shop.silver("fact_sales").read().where("sales_sk != 1")
+    return before, after.withColumn("quantity", F.expr("if(sales_sk = 2, NULL, quantity)"))
+
+
+def test_added_rows_are_listed_as_changes_without_being_shuffled(two_states):
+    changes = merge.row_changes(*two_states, "sales_sk")
+    assert max(rows_shuffled(changes)) <= SALES
+    assert bag(changes, "change") == {("removed",): 2, ("added",): 2 * SALES + 1}
