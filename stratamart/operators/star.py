@@ -51,11 +51,13 @@ def with_sale_dates(sales: DataFrame, day_first_dates: bool = False) -> DataFram
     return sales.withColumn("txn_date", F.coalesce(*[read(F.col("txn_date")) for read in forms]))
 
 
-def resolve_sales(sales: DataFrame, star: Tables, keys_like: DataFrame | None = None) -> DataFrame:
+def resolve_sales(
+    sales: DataFrame, star: Tables, keys_like: DataFrame | None = None, keep_ids: bool = False
+) -> DataFrame:
     """Swap the three ids of each sale for surrogate keys, and price its quantity as `amount`.
 
     A sale is never dropped. An unknown id gives a null key, and a missing price or a product too large to store
-    a null amount.
+    a null amount. With `keep_ids`, the ids stay beside their keys.
     """
     stores = star["dim_store"].groupBy("store_id").agg(F.max("store_sk").alias("store_sk"))
     members = [stores, current_prices(star["dim_product"]), active_customers(star["dim_customer"])]
@@ -64,7 +66,7 @@ def resolve_sales(sales: DataFrame, star: Tables, keys_like: DataFrame | None =
         join_dimensions(sales, *sorted(members, key=fits_broadcast), keys_like=keys_like)
         .select(*sales.columns, *[name for member in members for name in member.columns[1:]])
         .withColumn("amount", line_amount(F.col("quantity"), F.col("unit_price")))
-        .drop("unit_price", *[dimension.natural_key for dimension in DIMENSIONS])
+        .drop("unit_price", *[dimension.natural_key for dimension in DIMENSIONS if not keep_ids])
     )
 
 

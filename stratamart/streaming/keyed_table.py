@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratamart.frames import Names, name_list
+from stratamart.operators.id_sets import IdSet
 from stratamart.operators.latest import greatest_per_group
 from stratamart.operators.lookup import in_key_range, matching
 from stratamart.schemas import BIGINT, BOOLEAN, columns
+from stratamart.sizes import has_small_inputs
 from stratamart.storage.location import Location
 from stratamart.storage.table import Parts, Table
 
@@ -56,6 +58,8 @@ class KeyedTable:
             earlier = _at_values(earlier, wanted, on[0])
         if on != self.key:
             return self._current(matching(earlier, wanted.distinct()), only)
+        if wanted.schema[on[0]].dataType == BIGINT and not has_small_inputs(wanted):
+            earlier = IdSet(wanted, on[0]).narrow(earlier)
         # A whole key is on at most one row per part, so none is hot, and one shuffle can serve all later steps.
         return self._current(in_key_range(earlier, wanted, on[0]).join(wanted.distinct(), on, "left_semi"), only)
 

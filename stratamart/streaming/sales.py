@@ -29,7 +29,7 @@ def _winning_sales(table: KeyedTable, batch: DataFrame, batch_id: int, *carried:
     """The batch's sales that are new or later than the stored row, with its `carried` columns in `stored`."""
     latest = latest_per_id(batch, "transaction_id").withColumn("sent", F.struct(_SENT.names))
     needed = ["transaction_id", "sent", *carried]
-    return with_sale_dates(table.improvements(batch_id, latest, F.col("sent"), keys=batch, only=needed))
+    return table.improvements(batch_id, latest, F.col("sent"), keys=batch, only=needed)
 
 
 class LiveFacts(StreamJob):
@@ -45,8 +45,10 @@ class LiveFacts(StreamJob):
         highest = marks.get(str(batch_id - 1))[0]["sales_sk"] if batch_id else 0
         dimensions = {dimension.table: self.warehouse.silver(dimension.table).read() for dimension in DIMENSIONS}
         sales = _winning_sales(table, batch, batch_id, "sales_sk").withColumn("sales_sk", F.col("stored.sales_sk"))
-        keyed = fill_missing_keys(sales.drop("stored", "ingested_at"), "transaction_id", "sales_sk", F.lit(highest))
-        written = table.upsert(batch_id, resolve_sales(keyed, dimensions, keys_like=batch))
+        # `sent` repeats a sale's values, so it is put together again after the shuffles.
+        keyed = fill_missing_keys(sales.drop("stored", "sent"), "transaction_id", "sales_sk", F.lit(highest))
+        facts = resolve_sales(keyed, dimensions, keys_like=batch, keep_ids=True)
+        written = table.upsert(batch_id, with_sale_dates(facts.withColumn("sent", F.struct(_SENT.names))))
         if str(batch_id) not in marks:
             (highest,) = written.agg(F.greatest(F.max("sales_sk"), F.lit(highest))).first()
             marks.record(str(batch_id), [{"sales_sk": highest}])
@@ -76,7 +78,7 @@ class StoreDailyTotals(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted, totals = self.counted_sales(), self.totals()
         prices = current_prices(self.warehouse.silver("dim_product").read())
-        sales = _winning_sales(counted, batch, batch_id, *_CONTRIBUTION.names)
+        sales = with_sale_dates(_winning_sales(counted, batch, batch_id, *_CONTRIBUTION.names))
         winners = lookup(sales, prices, "product_id", keys_like=batch)
         replaced = F.struct([f"stored.{name}" for name in _CONTRIBUTION.names])
         revenue = F.expr("quantity * unit_price").cast(MONEY_TOTAL)

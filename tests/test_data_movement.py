@@ -11,6 +11,7 @@ from stratamart.operators.latest import latest_per_id
 from stratamart.plans import daily, silver, validation
 from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE
 from stratamart.sources import feeds
+from stratamart.streaming.sales import LiveFacts
 from tests.support import bag, deliver, frame, rows_shuffled, session_with, store
 
 SALES = 20_000
@@ -154,3 +155,14 @@ def test_added_rows_are_listed_as_changes_without_being_shuffled(two_states):
     changes = merge.row_changes(*two_states, "sales_sk")
     assert max(rows_shuffled(changes)) <= SALES
     assert bag(changes, "change") == {("removed",): 2, ("added",): 2 * SALES + 1}
+
+
+def test_a_batch_whose_ids_lie_between_stored_ones_does_not_shuffle_the_stored_facts(shop):
+    for first in (0, SALES):
+        add_sales(shop, first, transaction_id="2 * id")
+    job, raw = LiveFacts(shop), shop.bronze("raw_sales")
+    job.apply(raw.read(), 0)
+    raw.commit({})
+    add_sales(shop, transaction_id="if(id < 10, 4 * id, 4 * id + 1)")
+    assert max(shuffled_for_writes(job.apply, shop.bronze("raw_sales").read(), 1)) <= SALES
+    assert job.result().count() == 3 * SALES - 10
