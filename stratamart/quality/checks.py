@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stratamart.frames import named, union_all
 from stratamart.functions.numbers import total
+from stratamart.operators.merge import side_by_side
 from stratamart.quality.customers import history_problems
 from stratamart.quality.facts import amount_mismatches, fact_faults, lacks_an_amount
 from stratamart.quality.gate import with_status
@@ -82,7 +83,7 @@ def publication_drift(gold: Tables, silver: Tables) -> DataFrame:
             withdrawn_rows=_count("loaded IS NULL"),
             unpublished_rows=_count("published IS NULL"),
         )
-        return published.join(loaded, key, "full").agg(F.lit(name).alias("table_name"), *counts)
+        return side_by_side(published, loaded, key).agg(F.lit(name).alias("table_name"), *counts)
 
     return union_all(map(drift, STAR))
 

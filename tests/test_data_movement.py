@@ -9,6 +9,7 @@ from stratamart.operators import id_sets, merge, star
 from stratamart.operators.keys import with_new_keys
 from stratamart.operators.latest import latest_per_id
 from stratamart.plans import daily, silver, validation
+from stratamart.quality.checks import publication_drift
 from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE
 from stratamart.sources import feeds
 from stratamart.streaming.sales import LiveFacts
@@ -166,3 +167,9 @@ def test_a_batch_whose_ids_lie_between_stored_ones_does_not_shuffle_the_stored_f
     add_sales(shop, transaction_id="if(id < 10, 4 * id, 4 * id + 1)")
     assert max(shuffled_for_writes(job.apply, shop.bronze("raw_sales").read(), 1)) <= SALES
     assert job.result().count() == 3 * SALES - 10
+
+
+def test_unpublished_rows_are_counted_without_being_shuffled(shop, two_states):
+    drift = publication_drift(*[{**shop.read_layer("silver"), "fact_sales": facts} for facts in two_states])
+    assert max(rows_shuffled(drift)) <= SALES
+    assert ("fact_sales", SALES - 2, 1, 1, 2 * SALES) in bag(drift)
