@@ -9,9 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratamart.frames import named, union_all
 from stratamart.operators.keys import with_new_keys
 from stratamart.operators.lookup import lookup, unmatched
+from stratamart.operators.merge import ids_to_split_by
 from stratamart.schemas import OPEN_END, Dimension
+from stratamart.sizes import has_small_inputs
+from stratamart.storage.scratch import materialize
+from stratamart.storage.table import COMPRESSION
 
 
 @dataclass(frozen=True)
@@ -67,13 +72,19 @@ def load_versions(
 ) -> DataFrame:
     """One day's load: expire changed versions, then open one for every id that is left without an active one.
 
-    `snapshot` has one row per id. Both steps are one result, so no reader sees an id between versions.
+    `snapshot` has one row per id. Both steps are one result, so no reader sees an id between versions. A large
+    history is first compared with it once, and only the ids that may have changed go through these steps.
     """
-    key = dimension.natural_key
+    key, untouched = dimension.natural_key, []
+    is_small = has_small_inputs(versions) and has_small_inputs(snapshot)
+    if not is_small and not versions.isEmpty():
+        snapshot = materialize(_without_unchanged(snapshot, versions, key, rules), compression=COMPRESSION)
+        if changed := ids_to_split_by(versions, snapshot, key):
+            versions, untouched = changed.narrow(versions), [changed.remove_from(versions)]
     stored = expire_changed(versions, snapshot, key, rules, run_date)
     unserved = unmatched(snapshot, stored.where("is_active = 1"), key)
     opened = with_new_keys(unserved, key, dimension.surrogate_key, keys_above)
-    return stored.unionByName(opened.withColumns(open_version(run_date)))
+    return union_all([stored, *untouched, opened.withColumns(open_version(run_date))])
 
 
 def open_version(start_date: date) -> dict[str, Column]:
@@ -120,3 +131,11 @@ def replay_versions(days: DataFrame, key: str, rules: HistoryRules) -> DataFrame
     opened = F.aggregate("_days", F.slice("_days", 1, 1), open_if_changed)
     versions = timelines.select(key, F.posexplode(opened)).selectExpr(key, "pos + 1 AS version_no", "col.*")
     return with_end_dates(versions, key)
+
+
+def _without_unchanged(snapshot: DataFrame, versions: DataFrame, key: str, rules: HistoryRules) -> DataFrame:
+    """The snapshot less the rows that repeat their id's only active version in all that the rules look at."""
+    values = F.struct(*(snapshot.drop(key).columns if rules.refresh_in_place else rules.tracked))
+    active = versions.where("is_active = 1").groupBy(key).agg(*named(_versions=F.count("*"), _values=F.max(values)))
+    is_unchanged = F.col("_versions").eqNullSafe(1) & F.col("_values").eqNullSafe(values)
+    return snapshot.join(active, key, "left").where(~is_unchanged).select(snapshot.columns)

@@ -24,7 +24,7 @@ def update_matches(target: DataFrame, updates: DataFrame, key: str) -> DataFrame
     """
     changed = [name for name in updates.columns if name != key]
     values = updates.select(key, F.struct(changed).alias("_update"))
-    if not fits_broadcast(values) and (updated := _ids_to_split_by(target, updates, key)):
+    if not fits_broadcast(values) and (updated := ids_to_split_by(target, updates, key)):
         matched = union_all([lookup(updated.narrow(target), values, key), updated.remove_from(target)])
     else:
         matched = lookup(target, values, key)
@@ -44,7 +44,7 @@ def upsert_with_keys(target: DataFrame, source: DataFrame, dimension: Dimension,
 
 def side_by_side(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The full outer join of two states of a table. Rows under new ids have no partner, and skip the shuffle."""
-    if old := _ids_to_split_by(after, before, key):
+    if old := ids_to_split_by(after, before, key):
         return union_all([before.join(old.narrow(after), key, "full"), old.remove_from(after)])
     return before.join(after, key, "full")
 
@@ -110,7 +110,7 @@ def apply_merge(target: DataFrame, plan: DataFrame, key: str) -> DataFrame:
     return update_matches(target.unionByName(planned_inserts(target, plan)), updates.drop("batch_no"), key)
 
 
-def _ids_to_split_by(rows: DataFrame, other: DataFrame, key: str) -> IdSet | None:
+def ids_to_split_by(rows: DataFrame, other: DataFrame, key: str) -> IdSet | None:
     """The ids of `other`, if the rows are many and can be tested against them without a shuffle."""
     if has_small_inputs(rows) or any(side.schema[key].dataType != BIGINT for side in (rows, other)):
         return None

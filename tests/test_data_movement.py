@@ -1,16 +1,19 @@
 """How many rows the loads shuffle when the tables are too large to broadcast, but their packed ids are not."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stratamart import Warehouse
-from stratamart.operators import id_sets, merge, star
+from stratamart.operators import history, id_sets, merge, star
 from stratamart.operators.keys import with_new_keys
 from stratamart.operators.latest import latest_per_id
 from stratamart.plans import daily, silver, validation
 from stratamart.quality.checks import publication_drift
 from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE
+from stratamart.schemas import CUSTOMER
 from stratamart.sources import feeds
 from stratamart.streaming.sales import LiveFacts
 from tests.support import bag, deliver, frame, rows_shuffled, session_with, store
@@ -173,3 +176,40 @@ def test_unpublished_rows_are_counted_without_being_shuffled(shop, two_states):
     drift = publication_drift(*[{**shop.read_layer("silver"), "fact_sales": facts} for facts in two_states])
     assert max(rows_shuffled(drift)) <= SALES
     assert ("fact_sales", SALES - 2, 1, 1, 2 * SALES) in bag(drift)
+
+
+@pytest.mark.parametrize(
+    "rules",
+    [silver.STANDARD_HISTORY, silver.NULL_SAFE_HISTORY, replace(silver.STANDARD_HISTORY, replace_same_day=True)],
+)
+def test_unchanged_customers_are_compared_once_and_their_versions_stay_in_place(shop, rules):
+    def customers(size, *columns):
+        return shop.spark.range(0, size, 1, 2).selectExpr("'' AS email", "'Mill Lane' AS address", *columns)
+
+    table, size = shop.silver(CUSTOMER.table), 10_000
+    # The first twenty customers have a second version, and the sixth has no active one.
+    stored = customers(
+        size + 20,
+        "xxhash64(id) AS customer_sk",
+        f"nullif(id % {size}, 30) AS customer_id",
+        "'A' AS customer_name",
+        f"if(id = {size}, 'York', 'Leeds') AS city",
+        f"if(id = 1, DATE '{RUN_DATE}', DATE '2023-01-01') AS start_date",
+        "DATE '9999-12-31' AS end_date",
+        f"int(id % {size} != 5) AS is_active",
+    )
+    table.replace(stored)
+    snapshot = customers(
+        size + 5,
+        "id AS customer_id",
+        "if(id = 41, 'B', 'A') AS customer_name",
+        "CASE WHEN id IN (1, 42) THEN 'Hull' WHEN id != 43 THEN 'Leeds' END AS city",
+    ).where("customer_id != 44")
+
+    def loaded():
+        return history.load_versions(table.read(), snapshot, CUSTOMER, rules, RUN_DATE, F.lit(70))
+
+    result = shop.table("loaded")
+    assert sum(shuffled_for_writes(lambda: result.replace(loaded()))) < 2.1 * size
+    shop.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert bag(result.read()) == bag(loaded())
