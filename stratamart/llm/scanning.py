@@ -1,7 +1,7 @@
 """Reading batches of texts as arrays, so that a task makes no Python object per word.
 
 Spark's batches are cut into slices of a few megabytes. A task's memory therefore follows the slice size, or the
-longest single text if that is larger, and not the size of its partition.
+longest single text if that is larger, and not the size of its partition. Working memory is released after each batch.
 """
 
 import re
@@ -44,10 +44,21 @@ def text_function(work: Callable[..., Mapping], schema: str, slice_bytes: int =
 
 
 def slices(strings: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that together have about `slice_bytes`."""
+    """Runs of whole texts that together have about `slice_bytes`. After the last, their working memory is released."""
     sizes = pc.binary_length(strings).to_numpy().astype(np.int64) + 1
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes, prepend=-1)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(strings)])
+    yield from map(slice, firsts, [*firsts[1:], len(strings)])
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give the memory of freed Arrow and NumPy arrays back to the operating system.
+
+    Each of the two allocators keeps it for its own reuse, and Spark reuses Python workers. Without this, a worker
+    holds the greatest needs of both at once, long after the stages that had them have ended.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def summed(tables: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +66,10 @@ def summed(tables: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.Recor
 
     def merged(parts: list[pa.Table]) -> pa.Table:
         values = [name for name in parts[0].column_names if name not in keys]
+        release_memory()
         sums = pa.concat_tables(parts).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in values])
+        parts.clear()
+        release_memory()
         return sums.rename_columns([*keys, *values])
 
     held = []
@@ -67,6 +81,7 @@ def summed(tables: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.Recor
                 yield from held.pop().to_batches(2**16)
     if held:
         yield from merged(held).to_batches(2**16)
+    release_memory()
 
 
 def byte_class(pattern: bytes) -> np.ndarray:

@@ -114,7 +114,7 @@ def _pooled(examples: DataFrame) -> DataFrame:
     """One example per family, with the family as its `doc_id` and a text that has the words of all its members."""
 
     def words_of(strings: pa.Array) -> dict:
-        text, word, spellings = next(_uses(strings))
+        text, word, spellings = _distinct_words(strings)
         return {"words": lists_by_text(text, spellings.take(word), len(strings))}
 
     texts = examples.withColumn("doc_id", F.col("family"))
@@ -181,14 +181,19 @@ def _match_clauses(
 
 def _uses(strings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
     """For words and for each length of stem: the text and the form's number of every use, and the forms by number."""
-    _, words, lowered = _read(strings)
-    spellings = lowered.dictionary_encode()
-    text, word = _sorted_pairs(words.text, spellings.indices.to_numpy()[words.ids], 1)
-    yield text, word, spellings.dictionary
-    for stems in (one.dictionary_encode("encode") for one in _stems(spellings.dictionary)):
+    text, word, spellings = _distinct_words(strings)
+    yield text, word, spellings
+    for stems in (one.dictionary_encode("encode") for one in _stems(spellings)):
         yield *_sorted_pairs(text, stems.indices.to_numpy()[word], MAX_USES), stems.dictionary
 
 
+def _distinct_words(strings: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The text and the word's number for each different word of each text, and the words by number."""
+    words, lowered = _read(strings)[1:]
+    spellings = lowered.dictionary_encode()
+    return *_sorted_pairs(words.text, spellings.indices.to_numpy()[words.ids], 1), spellings.dictionary
+
+
 def _sorted_pairs(text: np.ndarray, form: np.ndarray, max_repeats: int) -> tuple[np.ndarray, np.ndarray]:
     pairs, repeats = np.unique(text << 32 | form, return_counts=True)
     return np.divmod(np.repeat(pairs, np.minimum(repeats, max_repeats)), 2**32)
