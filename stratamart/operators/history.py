@@ -14,7 +14,7 @@ from stratamart.operators.keys import with_new_keys
 from stratamart.operators.lookup import lookup, unmatched
 from stratamart.operators.merge import ids_to_split_by
 from stratamart.schemas import OPEN_END, Dimension
-from stratamart.sizes import has_small_inputs
+from stratamart.sizes import fits_broadcast, has_small_inputs
 from stratamart.storage.scratch import materialize
 from stratamart.storage.table import COMPRESSION
 
@@ -82,6 +82,9 @@ def load_versions(
         if changed := ids_to_split_by(versions, snapshot, key):
             versions, untouched = changed.narrow(versions), [changed.remove_from(versions)]
     stored = expire_changed(versions, snapshot, key, rules, run_date)
+    if untouched and not fits_broadcast(snapshot):
+        # These versions are read twice below, which would shuffle both sides of their comparison twice.
+        stored = materialize(stored, compression=COMPRESSION)
     unserved = unmatched(snapshot, stored.where("is_active = 1"), key)
     opened = with_new_keys(unserved, key, dimension.surrogate_key, keys_above)
     return union_all([stored, *untouched, opened.withColumns(open_version(run_date))])

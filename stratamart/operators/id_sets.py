@@ -4,7 +4,7 @@ Each task packs its ids 64 to a word before anything is shuffled. Serial numbers
 far fewer words than rows to move and to sort; scattered ids cost one word each.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratamart.frames import union_all
@@ -23,7 +23,7 @@ class IdSet:
         words = _packed(key, bits=rows).toDF("_base", "_bits")
         # Only once the words are stored does the optimizer know how few they are.
         self._words = words if fits_broadcast(words) else materialize(words)
-        self._has_id = F.expr(f"({key} & -64L) = _base AND getbit(_bits, int({key} & 63)) = 1")
+        self._has_id = _in_word(key)
         self.is_small = fits_broadcast(self._words)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -34,6 +34,37 @@ class IdSet:
         """Exactly the rows whose id is null or not in the set."""
         return rows.join(self._words, self._has_id, "left_anti")
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """The rows, and under `name` whether their id is in the set."""
+        met = rows.join(self._words, self._has_id, "left")
+        return met.withColumn(name, F.isnotnull("_base")).drop(*self._words.columns)
+
+
+def packed_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """A left or inner join to a table with one row per id, which is broadcast with 64 ids to a row.
+
+    Beside each word lie the values of its ids in order, so the bits below an id's own count its place among them.
+    """
+    lists = {name: f"_all_{name}" for name in table.columns if name != key}
+    words = (
+        table.where(F.isnotnull(key))
+        .groupBy(F.expr(f"{key} & -64L").alias("_base"))
+        .agg(
+            F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS _bits"),
+            F.sort_array(F.collect_list(F.struct(key, *lists))).alias("_rows"),
+        )
+        .select("_base", "_bits", *[F.col("_rows")[name].alias(listed) for name, listed in lists.items()])
+    )
+    place = F.expr(f"bit_count(_bits & ~shiftleft(-1L, int({key} & 63)))")
+    values = [F.get(listed, place).alias(name) for name, listed in lists.items()]
+    return rows.join(F.broadcast(words), _in_word(key), how).select(key, *rows.drop(key).columns, *values)
+
+
+def packed_bytes(table: DataFrame, key: str) -> int:
+    """About how much memory `packed_join` needs for a table of numbers."""
+    ids, words = table.agg(F.count(key), F.expr(f"approx_count_distinct({key} & -64L)")).first()
+    return 64 * words + (len(table.columns) - 1) * (24 * words + 8 * ids)
+
 
 def numbered_new_ids(rows: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
     """The distinct non-null ids of the rows that `known` lacks, numbered 1, 2, 3 and so on in ascending order."""
@@ -65,6 +96,10 @@ def id_gaps(key: str, *tables: DataFrame) -> DataFrame:
     )
 
 
+def _in_word(key: str) -> Column:
+    return F.expr(f"({key} & -64L) = _base AND getbit(_bits, int({key} & 63)) = 1")
+
+
 def _packed(key: str, **sets: DataFrame) -> DataFrame:
     """One row per `base`, a multiple of 64, and one word per set, whose bit n stands for the id base + n."""
     single_bits = union_all(

@@ -42,10 +42,11 @@ def with_new_keys(rows: DataFrame, natural_key: str | Column, surrogate_key: str
     )
 
 
-def in_lanes(rows: DataFrame, natural_key: str) -> DataFrame:
+def in_lanes(rows: DataFrame, natural_key: str, tasks: int | None = None) -> DataFrame:
     """Shuffle the rows by their LANE, and add it. That one shuffle serves both work per natural key and new keys."""
     lane = _lane_of(natural_key)
-    return rows.repartition(lane).withColumn(LANE, lane)
+    dealt = rows.repartition(min(tasks, KEY_LANES), lane) if tasks else rows.repartition(lane)
+    return dealt.withColumn(LANE, lane)
 
 
 def fill_missing_keys(rows: DataFrame, natural_key: str, surrogate_key: str, above: Column) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from stratamart.frames import Names, name_list
+from stratamart.operators.id_sets import packed_bytes, packed_join
 from stratamart.operators.skew import KeyProfile, salted_join
-from stratamart.sizes import fits_broadcast, has_small_inputs
+from stratamart.sizes import broadcast_threshold, fits_broadcast, has_small_inputs, input_bytes
 from stratamart.storage.scratch import materialize
 
+# Spark holds the broadcast threshold against compressed files. In memory their rows take about this many times more.
+MEMORY_PER_FILE_BYTE = 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Names, how: str = "left", keys_like: DataFrame | KeyProfile | None = None
@@ -32,6 +37,24 @@ def lookup(
     return salted_join(rows, table, on, how, hot) if hot else rows.join(table, on, how)
 
 
+def lookup_by_id(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", profile: KeyProfile | None = None
+) -> DataFrame:
+    """A `lookup` by a serial number, which leaves the rows in place for much larger tables of numbers.
+
+    Such a table is broadcast packed, if it then takes no more memory than one at the broadcast threshold would, and
+    less space than the rows.
+    """
+    profile, values = profile or KeyProfile(rows, [key]), table.drop(key).schema
+    has_ids = all((key, "bigint") in side.dtypes for side in (rows, table))
+    can_pack = has_ids and how in ("left", "inner") and all(isinstance(one.dataType, NumericType) for one in values)
+    if can_pack and not has_small_inputs(profile.rows) and not fits_broadcast(table):
+        room = min(MEMORY_PER_FILE_BYTE * broadcast_threshold(rows.sparkSession), input_bytes(profile.rows))
+        if room > 0 and packed_bytes(table, key) <= room:
+            return packed_join(rows, table, key, how)
+    return lookup(rows, table, key, how, profile)
+
+
 def measured(table: DataFrame) -> DataFrame:
     """The same rows, stored first if the optimizer thinks them too large to broadcast.
 

@@ -73,8 +73,10 @@ def plan_merge(target: DataFrame, source: DataFrame, key: str, batches: int, upd
 
     A key's number of rows is settled by the first batch that has it, counting the target as batch 0. So one
     aggregation, of each key's rows per batch, is enough to replay all the batches. If few keys come again, the
-    source's rows are not shuffled at all.
+    source's rows are not shuffled at all. Nor are the target's other keys, while the source's can be broadcast.
     """
+    if sent := ids_to_split_by(target, source, key):
+        target = sent.narrow(target)
     keys = source.select(key, "batch_no").unionByName(target.selectExpr(key, "0 AS batch_no"))
     per_batch = ", ".join(f"count_if(batch_no = {batch_no})" for batch_no in range(batches + 1))
     met_again = (

@@ -9,10 +9,10 @@ from stratamart.functions.numbers import line_amount
 from stratamart.operators.id_sets import IdSet
 from stratamart.operators.keys import LANE, fill_missing_keys, highest_key, in_lanes
 from stratamart.operators.latest import greatest_per_group, latest_per_id, row_rank
-from stratamart.operators.lookup import in_key_range, lookup, matching, measured
+from stratamart.operators.lookup import in_key_range, lookup_by_id, matching, measured
 from stratamart.operators.skew import KeyProfile, is_skewed
 from stratamart.schemas import DIMENSIONS, Tables
-from stratamart.sizes import fits_broadcast
+from stratamart.sizes import fits_broadcast, sorting_tasks
 
 # What is known of one transaction, in the order in which it is gone through.
 _RESERVED_KEY, _SALE, _STORED_FACT = range(3)
@@ -24,7 +24,7 @@ def join_dimensions(
     """Add the columns of each dimension, joined on its first column, which must be unique."""
     profile = KeyProfile(rows if keys_like is None else keys_like, [dimension.columns[0] for dimension in dimensions])
     for dimension in dimensions:
-        rows = lookup(rows, dimension, dimension.columns[0], how, profile)
+        rows = lookup_by_id(rows, dimension, dimension.columns[0], how, profile)
     return rows
 
 
@@ -61,9 +61,9 @@ def resolve_sales(
     """
     stores = star["dim_store"].groupBy("store_id").agg(F.max("store_sk").alias("store_sk"))
     members = [stores, current_prices(star["dim_product"]), active_customers(star["dim_customer"])]
-    # Lookups that shuffle the sales come first, while the rows are narrowest.
+    # Lookups that may shuffle the sales come first, the customers' above all, while the rows are narrowest.
     return (
-        join_dimensions(sales, *sorted(members, key=fits_broadcast), keys_like=keys_like)
+        join_dimensions(sales, *sorted(reversed(members), key=fits_broadcast), keys_like=keys_like)
         .select(*sales.columns, *[name for member in members for name in member.columns[1:]])
         .withColumn("amount", line_amount(F.col("quantity"), F.col("unit_price")))
         .drop("unit_price", *[dimension.natural_key for dimension in DIMENSIONS if not keep_ids])
@@ -145,7 +145,7 @@ def _keyed_sales(
     in_turn = Window.partitionBy(LANE, key).orderBy("_source", "_sale")
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_new = (F.col("_source") == _SALE) & F.lead("_source").over(in_turn).isNull()
-    met = in_lanes(known, key).select(
+    met = in_lanes(known, key, sorting_tasks(raw_sales)).select(
         LANE,
         key,
         F.coalesce("sales_sk" if restate else F.lit(None), F.max("_reserved").over(so_far)).alias("sales_sk"),

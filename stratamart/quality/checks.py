@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from stratamart.frames import named, union_all
 from stratamart.functions.numbers import total
+from stratamart.operators.id_sets import IdSet
 from stratamart.operators.merge import side_by_side
 from stratamart.quality.customers import history_problems
 from stratamart.quality.facts import amount_mismatches, fact_faults, lacks_an_amount
 from stratamart.quality.gate import with_status
 from stratamart.schemas import BRONZE, DIMENSIONS, STAR, Dimension, Tables
+from stratamart.sizes import has_small_inputs
 
 
 def bronze_checks(bronze: Tables, sales: DataFrame | None = None) -> DataFrame:
@@ -148,8 +150,23 @@ def _history_checks(customers: DataFrame) -> DataFrame:
 def _fact_checks(facts: DataFrame, star: Tables, faults: dict[str, Column], null_is_orphan: bool) -> DataFrame:
     """The facts with each of the `faults`, and those whose key each dimension lacks, from a single scan.
 
-    Facts are counted per key before they meet the dimensions, so a busy key costs no more than any other.
+    Many facts are held against the packed keys of the dimensions where they lie, as long as those can be broadcast.
     """
+    if has_small_inputs(facts):
+        return _fact_checks_per_key(facts, star, faults, null_is_orphan)
+    marked, failing = facts, dict(faults)
+    for dimension in DIMENSIONS:
+        key, is_known = dimension.surrogate_key, f"_known_{dimension.name}"
+        known = IdSet(star[dimension.table], key)
+        if not known.is_small:
+            return _fact_checks_per_key(facts, star, faults, null_is_orphan)
+        marked = known.mark(marked, is_known)
+        failing[f"{dimension.name}_orphan"] = ~F.col(is_known) & (F.isnotnull(key) | null_is_orphan)
+    return _tally(marked, **{name: F.count_if(fails) for name, fails in failing.items()})
+
+
+def _fact_checks_per_key(facts: DataFrame, star: Tables, faults: dict[str, Column], null_is_orphan: bool) -> DataFrame:
+    """Facts are counted per key before they meet the dimensions, so a busy key costs no more than any other."""
     keys = [dimension.surrogate_key for dimension in DIMENSIONS]
     uses = (
         facts.select(F.posexplode(F.array(keys)).alias("dimension", "key"), *named(**faults))

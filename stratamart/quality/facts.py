@@ -10,7 +10,7 @@ from stratamart.functions.dates import month_of, within
 from stratamart.functions.numbers import money_total, total
 from stratamart.functions.text import joined_labels
 from stratamart.operators.latest import latest_per_id
-from stratamart.operators.lookup import lookup
+from stratamart.operators.lookup import lookup_by_id
 from stratamart.operators.star import join_dimensions, lacks_a_key, with_natural_keys, with_sale_dates
 from stratamart.schemas import AMOUNT_TOLERANCE, DIMENSIONS, MONEY_TOTAL, Dimension, Tables
 
@@ -73,7 +73,7 @@ def amount_mismatches(facts: DataFrame, products: DataFrame) -> DataFrame:
     difference = F.col("difference")
     problem = F.when(difference.isNull(), "missing").when(difference > 0, "too_high").otherwise("too_low")
     return (
-        lookup(facts.where("quantity IS NOT NULL"), prices, "product_sk", "inner")
+        lookup_by_id(facts.where("quantity IS NOT NULL"), prices, "product_sk", "inner")
         .withColumn("expected_amount", F.expr("quantity * unit_price").cast(MONEY_TOTAL))
         .withColumn("difference", F.expr("amount - expected_amount").cast(MONEY_TOTAL))
         .where(difference.isNull() | (F.abs(difference) > AMOUNT_TOLERANCE))

@@ -7,6 +7,10 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# This much compressed Parquet becomes a few hundred megabytes of rows at most, which a task sorts without spilling.
+SORTED_BYTES_PER_TASK = 8 * 1024**2
+
+_UNKNOWN_SIZE = 2**63 - 1
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -36,3 +40,10 @@ def broadcast_threshold(spark: SparkSession) -> int:
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a shuffle feeds before adaptive execution merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def sorting_tasks(rows: DataFrame) -> int | None:
+    """How many tasks can sort the rows in memory; None if one per core is enough, or if their size is unknown."""
+    size = input_bytes(rows)
+    tasks = 0 if size >= _UNKNOWN_SIZE else size // SORTED_BYTES_PER_TASK
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else None

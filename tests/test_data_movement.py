@@ -11,9 +11,10 @@ from stratamart.operators import history, id_sets, merge, star
 from stratamart.operators.keys import with_new_keys
 from stratamart.operators.latest import latest_per_id
 from stratamart.plans import daily, silver, validation
-from stratamart.quality.checks import publication_drift
+from stratamart.quality.checks import gold_checks, publication_drift, silver_checks
 from stratamart.queries.sandbox import LOAD_TIME, RUN_DATE
-from stratamart.schemas import CUSTOMER
+from stratamart.schemas import CUSTOMER, PRODUCT
+from stratamart.sizes import input_bytes
 from stratamart.sources import feeds
 from stratamart.streaming.sales import LiveFacts
 from tests.support import bag, deliver, frame, rows_shuffled, session_with, store
@@ -213,3 +214,87 @@ def test_unchanged_customers_are_compared_once_and_their_versions_stay_in_place(
     assert sum(shuffled_for_writes(lambda: result.replace(loaded()))) < 2.1 * size
     shop.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
     assert bag(result.read()) == bag(loaded())
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_packed_join_is_exact_for_negative_extreme_and_null_ids_and_null_values(spark, how):
+    held, others = [2**63 - 1, 63, 5, 0, -1, -3, -65, -(2**63), None], [1 - 2**63, -64, 1, 64, 2**63 - 2]
+    entries = [(one, None if place % 3 == 0 else place) for place, one in enumerate(held)]
+    table = frame(spark, "id bigint, sk bigint", entries).withColumn("price", F.expr("pmod(id, 7) * 0.25"))
+    rows = frame(spark, "place int, id bigint", enumerate(2 * held + others))
+    packed, plain = id_sets.packed_join(rows, table, "id", how), rows.join(table, "id", how)
+    assert packed.dtypes == plain.dtypes and bag(packed) == bag(plain)
+
+
+@pytest.fixture
+def chain(shop):
+    """A shop with too many customers and products to broadcast their tables. Some sales name none that it knows."""
+    members = shop.spark.range(0, SALES // 5, 1, 2)
+    given = {"sk": "3 * id", "id": "id"}
+    for dimension in (CUSTOMER, PRODUCT):
+        table = shop.silver(dimension.table)
+        values = {f"{dimension.name}_{name}": value for name, value in {**given, "name": "sha1(string(id))"}.items()}
+        values |= {"is_active": "1", "unit_price": "id % 9 + 0.5"}
+        table.replace(members.selectExpr(*[f"{values.get(name, 'NULL')} AS {name}" for name in table.schema.names]))
+    for first in range(0, 5 * SALES, SALES):
+        add_sales(shop, first)
+    raw = shop.bronze("raw_sales")
+    ids = {name: f"nullif(pmod(xxhash64(quantity, '{name}'), 4100), 1)" for name in ("customer_id", "product_id")}
+    raw.replace(raw.read().withColumns({name: F.expr(value) for name, value in ids.items()}))
+    return shop
+
+
+def test_large_dimensions_do_not_make_a_fact_load_shuffle_the_sales_again(chain):
+    sales, before = chain.bronze("raw_sales").read(), chain.read_layer("silver")
+    assert sum(shuffled_for_writes(silver.load_facts, chain)) < 1.2 * sales.count()
+    chain.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    expected = star.merge_facts(sales, before, silver.sales_key_map(chain).read())
+    assert bag(chain.silver("fact_sales").read()) == bag(expected)
+
+
+@pytest.mark.parametrize("checks", [silver_checks, lambda tables: gold_checks(tables, tables, RUN_DATE, RUN_DATE)])
+def test_gates_hold_facts_against_large_dimensions_without_shuffling_them(chain, checks):
+    silver.load_facts(chain)
+    facts = chain.silver("fact_sales")
+    spoilt = {name: F.expr(f"{name} + int(sales_sk % 50 = 0)") for name in ("customer_sk", "product_sk")}
+    facts.replace(facts.read().withColumns({**spoilt, "amount": F.expr("if(sales_sk % 70 = 0, 0, amount)")}))
+    found = checks(chain.read_layer("silver"))
+    assert max(rows_shuffled(found)) <= SALES // 5
+    chain.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert bag(found) == bag(checks(chain.read_layer("silver")))
+
+
+def test_the_tasks_that_sort_sales_grow_with_them_and_give_the_same_keys(shop, monkeypatch):
+    add_sales(shop)
+    sales, tasks = shop.bronze("raw_sales").read(), shop.spark.sparkContext.defaultParallelism + 8
+
+    def merged():
+        return star.merge_facts(sales, shop.read_layer("silver"), silver.sales_key_map(shop).read())
+
+    expected = bag(merged())
+    monkeypatch.setattr("stratamart.sizes.SORTED_BYTES_PER_TASK", input_bytes(sales) // tasks)
+    assert len(bag(merged().select(F.spark_partition_id()))) >= tasks
+    assert bag(merged()) == expected
+
+
+def test_a_delivery_with_old_and_new_ids_is_planned_without_shuffling_the_stored_ids(shop):
+    add_sales(shop)
+    source = frame(shop.spark, "transaction_id bigint, batch_no int", [(0, 1), (SALES, 1), (None, 1)])
+    plan = merge.plan_merge(shop.bronze("raw_sales").read(), source, "transaction_id", 1, update=False)
+    assert bag(plan, "transaction_id", "action") == bag([(0, "ignore"), (SALES, "insert"), (None, "insert")])
+    while_planning = shuffled_for_writes(
+        merge.plan_merge, shop.bronze("raw_sales").read(), source, "transaction_id", 1, False
+    )
+    assert sum(while_planning + rows_shuffled(plan)) < 10
+
+
+def test_many_changed_customers_are_not_compared_again_to_open_their_versions(chain):
+    versions, result = chain.silver(CUSTOMER.table).read(), chain.table("loaded")
+    snapshot = versions.selectExpr("customer_id", "customer_name", "email", "customer_name AS city", "address")
+    rules, size = replace(silver.STANDARD_HISTORY, nulls_differ=True), versions.count()
+
+    def load():
+        result.replace(history.load_versions(versions, snapshot, CUSTOMER, rules, RUN_DATE, F.lit(SALES)))
+
+    assert sum(shuffled_for_writes(load)) < 6.1 * size
+    assert bag(result.read(), "is_active") == {(0,): size, (1,): size}
